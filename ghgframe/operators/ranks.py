@@ -9,7 +9,9 @@ a single task.  ``group_positions`` instead numbers rows with a global sort:
 1. range-partition on ``(group keys, order)`` into ``P`` partitions and sort
    within each, so a large group is spread over many partitions in order;
 2. number the rows of each partition locally (``monotonically_increasing_id``
-   holds the partition in its upper bits and the local row number below);
+   holds the partition in its upper bits and the local row number below) and
+   save the numbered rows with a reliable checkpoint, so every later step
+   reads the same numbering;
 3. add the row counts of all earlier partitions (a table of ``P`` rows, which
    is broadcast: its size is the partition count, not the data size);
 4. subtract the global index of the group's first row, a per-group minimum
@@ -28,6 +30,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
+
+from ghgframe.session import checkpoint_root
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
@@ -39,16 +44,32 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Range bounds come from a sample of the input, and the input order of a
+    shuffled table varies between runs, so two evaluations of the numbering
+    could disagree.  Saving it makes every later branch read one numbering,
+    and a lost executor re-reads the saved files instead of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
+
+
 def group_positions(df: DataFrame, keys: list[str], order: list[str],
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``_pos`` (0-based position within the group by ``order``) and ``_n`` (group size)."""
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(parts, *keys, *order)
-               .sortWithinPartitions(*keys, *order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_lid", F.monotonically_increasing_id()
-                           - F.shiftleft(F.col("_pid").cast("long"), 33)))
+    numbered = (df.repartitionByRange(parts, *keys, *order)
+                .sortWithinPartitions(*keys, *order)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_lid", F.monotonically_increasing_id()
+                            - F.shiftleft(F.col("_pid").cast("long"), 33)))
+    ordered = _saved(numbered)
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
                .select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0))

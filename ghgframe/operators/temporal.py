@@ -88,15 +88,21 @@ def state_trend_projection(totals: DataFrame) -> DataFrame:
 # --- daily readings -----------------------------------------------------------------------
 
 def unique_readings(readings: DataFrame) -> DataFrame:
-    """One row per ``reading_id``, emissions with NaN as null."""
+    """One row per ``reading_id``, emissions with NaN as null.
+
+    The values are those of the earliest-received copy, as a stream that
+    keeps the first delivery would have them; copies received at the same
+    moment are identical.
+    """
+    first = F.min_by(F.struct("facility_id", "unit_id", "reading_date", "emissions"),
+                     "received_at")
     return (readings.groupBy("reading_id")
-            .agg(F.first("facility_id").alias("facility_id"),
-                 F.first("unit_id").alias("unit_id"),
-                 F.first("reading_date").alias("reading_date"),
-                 F.first("emissions").alias("emissions_raw"),
+            .agg(first.alias("_r"),
                  F.min("received_at").alias("first_received_at"),
                  F.count(F.lit(1)).alias("n_copies"))
-            .withColumn("emissions", nan_to_null("emissions_raw")))
+            .select("reading_id", "_r.facility_id", "_r.unit_id", "_r.reading_date",
+                    F.col("_r.emissions").alias("emissions_raw"), "first_received_at",
+                    "n_copies", nan_to_null("_r.emissions").alias("emissions")))
 
 
 def monthly_trend(readings: DataFrame) -> DataFrame:
