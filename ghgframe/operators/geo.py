@@ -51,7 +51,7 @@ def match_counties(counties: DataFrame, shapes: DataFrame) -> DataFrame:
     name with the smallest file position wins, even over an exact match.
     Returns ``state, county, geoid`` with a null geoid where nothing matches.
     """
-    keyed = counties.select("state", "county", state_fips(F.col("state")).alias("statefp"))
+    keyed = counties.select("state", "county", state_fips(state_code("state")).alias("statefp"))
     names = boundary_names(shapes)
     # boundary name inside the county name
     county_parts = keyed.where(F.col("statefp").isNotNull()).select(
@@ -74,7 +74,7 @@ def emitting_boundaries(emitter_states: DataFrame, shapes: DataFrame) -> DataFra
     ``emitter_states`` has a ``state`` column.  The codes are at most the 56
     known ones, so the side joined by broadcast has a fixed bound.
     """
-    codes = (emitter_states.select(state_fips(F.col("state")).alias("statefp"))
+    codes = (emitter_states.select(state_fips(state_code("state")).alias("statefp"))
              .where(F.col("statefp").isNotNull()).distinct())
     return shapes.join(F.broadcast(codes), "statefp", "left_semi")
 
