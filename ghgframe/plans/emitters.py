@@ -373,3 +373,18 @@ SELECT CAST(row_number() OVER (ORDER BY co2e_emission NULLS FIRST, county NULLS
 FROM emitter_sector WHERE state = 'TX' AND year = 2020
 ORDER BY page_pos LIMIT 1000
 """
+
+
+def facility_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility ids grouped by shared normalised name in a state or shared coordinates."""
+    from ghgframe.operators import identity
+    return identity.facility_identity_groups(read_table(spark, data_dir, "emitter_sector"))
+
+
+def impute_missing_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct emitter rows with null or invalid emissions filled by estimates."""
+    from ghgframe.operators import impute
+    rows = emitter_rows(spark, data_dir)
+    return impute.impute_emissions(rows).select(
+        "facility_id", "facility_name", "state", "county", "sector_name", "subsector_name",
+        "year", "original_emission", "emissions", "imputed", "method")

@@ -170,3 +170,9 @@ SELECT reading_id, r.facility_id, r.unit_id, reading_date, em AS emissions, unit
 FROM r JOIN m ON r.facility_id = m.facility_id AND r.unit_id = m.unit_id
 WHERE unit_median > 0 AND em > 10 * unit_median
 """
+
+
+def forecast_unit_readings(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Each unit's daily readings forecast for the ``horizon`` days after its last one."""
+    from ghgframe.operators import forecast
+    return forecast.forecast_readings(readings(spark, data_dir), horizon)
