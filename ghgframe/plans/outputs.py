@@ -27,17 +27,17 @@ ANALYSIS_COLUMNS = ["facility_id", "year", "state", "county", "facility_name", "
 
 
 def ingest_state_emissions(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                           state: str | None = None, year: int | None = None,
-                           files_per_partition: int = 4) -> DataFrame:
+                           state: str | None = None, year: int | None = None) -> DataFrame:
     """Join, clean and de-duplicate facility records and facts; write the analysis table.
 
     The table is written under ``output_dir`` (a new folder of this run when
     not given), partitioned by ``state`` and ``year``; the validation report
     of the raw inputs is written beside it in ``validation_report``.
     ``state`` and ``year`` select cleaned values; a rerun for them replaces
-    just their partitions.  Rows are spread over ``files_per_partition``
-    writers per partition by a hash of the facility id, so one large state
-    is written by several tasks and a small one by few.
+    just their partitions.  The rows are rebalanced by ``(state, year)``
+    before writing: adaptive execution sizes the write tasks by bytes,
+    merging small state-years into one task and splitting a large one over
+    several, so file counts follow the data size rather than the task count.
     """
     out = (output_dir or run_folder(spark, "analysis-table")).rstrip("/")
     facilities = read_table(spark, data_dir, "facility_dim")
@@ -47,8 +47,7 @@ def ingest_state_emissions(spark: SparkSession, data_dir: str, output_dir: str |
         rows = rows.where(F.col("state") == state.strip().upper())
     if year is not None:
         rows = rows.where(F.col("year") == year)
-    spread = F.pmod(F.xxhash64("facility_id"), F.lit(files_per_partition))
-    (rows.repartition("state", "year", spread)
+    (rows.hint("rebalance", "state", "year")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("state", "year").parquet(f"{out}/table"))
     report = quality.validation_report(facilities, facts).withColumn(
@@ -80,7 +79,7 @@ def export_state_statistics(spark: SparkSession, data_dir: str,
     out = (output_dir or run_folder(spark, "state-statistics")).rstrip("/")
     stats = regional.county_statistics(emitter_rows(spark, data_dir)).select(
         *STATISTICS_COLUMNS, F.lower("state").alias("code"))
-    (stats.repartition("code").write.mode("overwrite")
+    (stats.hint("rebalance", "code").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("header", True)
      .option("escape", '"').option("emptyValue", '""')
      .partitionBy("code").csv(out))
