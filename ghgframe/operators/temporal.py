@@ -94,15 +94,17 @@ def unique_readings(readings: DataFrame) -> DataFrame:
     keeps the first delivery would have them; copies received at the same
     moment are identical.
     """
-    first = F.min_by(F.struct("facility_id", "unit_id", "reading_date", "emissions"),
-                     "received_at")
+    def first(c: str):
+        return F.min_by(c, "received_at").alias(c)
+    # one min_by per fixed-width column keeps the aggregate hash-based
     return (readings.groupBy("reading_id")
-            .agg(first.alias("_r"),
+            .agg(first("facility_id"), first("unit_id"), first("reading_date"),
+                 first("emissions"),
                  F.min("received_at").alias("first_received_at"),
                  F.count(F.lit(1)).alias("n_copies"))
-            .select("reading_id", "_r.facility_id", "_r.unit_id", "_r.reading_date",
-                    F.col("_r.emissions").alias("emissions_raw"), "first_received_at",
-                    "n_copies", nan_to_null("_r.emissions").alias("emissions")))
+            .select("reading_id", "facility_id", "unit_id", "reading_date",
+                    F.col("emissions").alias("emissions_raw"), "first_received_at",
+                    "n_copies", nan_to_null("emissions").alias("emissions")))
 
 
 def monthly_trend(readings: DataFrame) -> DataFrame:

@@ -42,14 +42,17 @@ def _deadline(days: int = LATE_DAYS):
 
 
 def ledger_stream(readings: DataFrame) -> DataFrame:
-    """Per reading id: earliest copy's values, first arrival and copies so far."""
-    first = F.min_by(F.struct("facility_id", "unit_id", "reading_date", "emissions"),
-                     "received_at")
+    """Per reading id: earliest copy's values, first arrival and copies so far.
+
+    One ``min_by`` per fixed-width column keeps the state rows fixed-width;
+    copies received at the same moment are identical, so the columns agree.
+    """
+    def first(c: str):
+        return F.min_by(c, "received_at").alias(c)
     return (readings.groupBy("reading_id")
-            .agg(first.alias("_r"), F.min("received_at").alias("first_received_at"),
-                 F.count(F.lit(1)).alias("n_copies"))
-            .select("reading_id", "_r.facility_id", "_r.unit_id", "_r.reading_date",
-                    "_r.emissions", "first_received_at", "n_copies"))
+            .agg(first("facility_id"), first("unit_id"), first("reading_date"),
+                 first("emissions"), F.min("received_at").alias("first_received_at"),
+                 F.count(F.lit(1)).alias("n_copies")))
 
 
 def run_ledger(spark: SparkSession, source: DataFrame, folder: str, checkpoint: str) -> None:
