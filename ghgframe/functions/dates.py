@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def year_to_date(year: Column | str) -> Column:
-    """1 January of the year; null when the year is null."""
+    """1 January of the year; null when the year is null or outside 1 to 9999."""
     y = F.col(year) if isinstance(year, str) else year
-    return F.make_date(y, F.lit(1), F.lit(1))
+    return F.when(y.between(1, 9999), F.make_date(y, F.lit(1), F.lit(1)))
 
 
 def month_start(d: Column | str) -> Column:
