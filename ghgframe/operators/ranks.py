@@ -30,9 +30,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
-from ghgframe.session import checkpoint_root
+from ghgframe.session import checkpointed
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
@@ -44,21 +43,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
-
-    Range bounds come from a sample of the input, and the input order of a
-    shuffled table varies between runs, so two evaluations of the numbering
-    could disagree.  Saving it makes every later branch read one numbering,
-    and a lost executor re-reads the saved files instead of recomputing.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
-
-
 def group_positions(df: DataFrame, keys: list[str], order: list[str],
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``_pos`` (0-based position within the group by ``order``) and ``_n`` (group size)."""
@@ -69,7 +53,7 @@ def group_positions(df: DataFrame, keys: list[str], order: list[str],
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_lid", F.monotonically_increasing_id()
                             - F.shiftleft(F.col("_pid").cast("long"), 33)))
-    ordered = _saved(numbered)
+    ordered = checkpointed(numbered)
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
                .select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0))
@@ -84,17 +68,8 @@ def group_positions(df: DataFrame, keys: list[str], order: list[str],
             .drop("_gidx", "_first", "_pid"))
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str,
-                    probs: dict[str, float], num_partitions: int | None = None) -> DataFrame:
-    """Linear-interpolation quantiles of ``value`` per group, ignoring nulls.
-
-    Quantile ``p`` of ``n`` sorted values is read at position ``p (n - 1)``
-    (0-based), interpolating between its two neighbours.  Returns the group
-    keys, ``n`` and one column per entry of ``probs``.  Groups without a
-    non-null value are absent.
-    """
-    ranked = group_positions(df.select(*keys, value).where(F.col(value).isNotNull()),
-                             keys, [value], num_partitions)
+def _quantiles_of_ranked(ranked: DataFrame, keys: list[str], value: str,
+                         probs: dict[str, float]) -> DataFrame:
     n1 = F.col("_n") - 1
     bounds = {}
     wanted: list[Column] = []
@@ -117,6 +92,25 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     return picked.select(*out)
 
 
+def _ranked_values(df: DataFrame, keys: list[str], value: str,
+                   num_partitions: int | None) -> DataFrame:
+    return group_positions(df.select(*keys, value).where(F.col(value).isNotNull()),
+                           keys, [value], num_partitions)
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str,
+                    probs: dict[str, float], num_partitions: int | None = None) -> DataFrame:
+    """Linear-interpolation quantiles of ``value`` per group, ignoring nulls.
+
+    Quantile ``p`` of ``n`` sorted values is read at position ``p (n - 1)``
+    (0-based), interpolating between its two neighbours.  Returns the group
+    keys, ``n`` and one column per entry of ``probs``.  Groups without a
+    non-null value are absent.
+    """
+    return _quantiles_of_ranked(_ranked_values(df, keys, value, num_partitions), keys, value,
+                                probs)
+
+
 BOX_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -137,11 +131,12 @@ def box_statistics(df: DataFrame, keys: list[str], value: str,
     the fences.  Returns keys, n, q1, median, q3, low_whisker, high_whisker,
     n_outliers.
     """
-    fences = box_fences(exact_quantiles(df, keys, value, BOX_QUARTILES, num_partitions))
-    values = df.select(*keys, value).where(F.col(value).isNotNull())
+    ranked = _ranked_values(df, keys, value, num_partitions)
+    fences = box_fences(_quantiles_of_ranked(ranked, keys, value, BOX_QUARTILES))
     v = F.col(value)
-    joined = _null_safe_join(values, fences.select(*keys, "q1", "q3", "_low_fence",
-                                                  "_high_fence"), keys)
+    # the whiskers read the same saved values, so the input is not computed again
+    joined = _null_safe_join(ranked.select(*keys, value),
+                             fences.select(*keys, "q1", "q3", "_low_fence", "_high_fence"), keys)
     spread = joined.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_low_fence"), v)).alias("_low"),
         F.max(F.when(v <= F.col("_high_fence"), v)).alias("_high"),

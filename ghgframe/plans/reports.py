@@ -5,8 +5,10 @@ here is one DataFrame in long form, ``(dataset, state, key, metric, value)``:
 ``dataset`` names the table, ``key`` holds that table's own key columns
 joined with ' | ', and each numeric column becomes one ``(metric, value)``
 row.  Every state is covered in one job.  All parts start from the same
-de-duplicated rows, so Spark reuses that shuffle across the union instead
-of repeating it per table.
+de-duplicated rows: within one plan Spark reuses that shuffle across the
+union, and the bundles whose parts also run eager steps (quantile numbering,
+rolling windows) save the rows once in the checkpoint folder and read them
+from there.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from ghgframe.functions.states import STATES
 from ghgframe.operators import bootstrap, geo, industry, ranks, regional, temporal
 from ghgframe.plans.emitters import emitter_rows
 from ghgframe.plans.readings import readings
+from ghgframe.session import checkpointed
 from ghgframe.sources.tables import read_table
 
 LONG_SCHEMA = "dataset string, state string, key string, metric string, value double"
@@ -74,8 +77,12 @@ def _code_of_fips() -> F.Column:
 
 
 def regional_map_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, the tables behind the map, sector, trend and facility figures."""
-    rows = emitter_rows(spark, data_dir)
+    """Per state, the tables behind the map, sector, trend and facility figures.
+
+    The de-duplicated emitter rows feed seven tables, so they are saved once
+    in the checkpoint folder and every table reads the saved rows.
+    """
+    rows = checkpointed(emitter_rows(spark, data_dir))
     shapes = read_table(spark, data_dir, "county_shapes")
     counties = rows.where(F.col("county").isNotNull()).select("state", "county").distinct()
     stats = regional.county_statistics(rows)
@@ -104,17 +111,25 @@ def regional_map_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables behind the four time-series figures, per facility (or state for years)."""
-    from ghgframe.plans import readings as reading_jobs
-    unique = readings(spark, data_dir)
+    """The tables behind the four time-series figures, per facility (or state for years).
+
+    The de-duplicated readings feed three of the tables, so they are saved
+    once in the checkpoint folder and read from there.
+    """
+    unique = checkpointed(readings(spark, data_dir).select(
+        "reading_id", "facility_id", "unit_id", "reading_date", "emissions"))
     band = bootstrap.mean_band(unique, "facility_id", "reading_date", "emissions")
-    monthly = reading_jobs.monthly_distribution(spark, data_dir)
-    rolling = reading_jobs.rolling_series(spark, data_dir)
+    boxes = ranks.box_statistics(unique.withColumn("month", F.month("reading_date")),
+                                 ["facility_id", "month"], "emissions")
+    rolled = ranks.rolling_mean(unique, ["facility_id", "unit_id"],
+                                ["reading_date", "reading_id"], "emissions", size=6)
+    rolling = (rolled.groupBy("facility_id", "reading_date")
+               .agg(F.avg("emissions").alias("actual"), F.avg("rolling_avg").alias("rolling")))
     annual = temporal.annual_mean(emitter_rows(spark, data_dir))
     return _union([
         to_long(band, "daily_mean_band", ["facility_id", "reading_date"],
                 ["n", "mean_emissions", "lower", "upper"], state=None),
-        to_long(monthly, "monthly_boxes", ["facility_id", "month", "month_name"],
+        to_long(boxes, "monthly_boxes", ["facility_id", "month"],
                 ["n", "q1", "median", "q3", "low_whisker", "high_whisker", "n_outliers"],
                 state=None),
         to_long(annual, "annual_mean", ["year"], ["mean_emissions"]),

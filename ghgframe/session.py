@@ -19,7 +19,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -72,3 +73,19 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     root = spark.conf.get("ghgframe.output.dir", None) or os.path.join(
         checkpoint_root(spark), "ghgframe-output")
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Later plans read the saved files: they all see the same rows (even when
+    ``df`` holds values that could differ between evaluations, such as
+    numbering after a sampled range partitioning), and a lost executor
+    re-reads files instead of recomputing the lineage.  The data is cached
+    while it is written, so it is computed only once.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
