@@ -54,11 +54,12 @@ def sector_names(sectors: DataFrame) -> DataFrame:
 def gas_totals(facts: DataFrame, sector_lookup: DataFrame) -> DataFrame:
     """Total value and distinct facilities per gas, year and sector name.
 
-    ``sector_lookup`` is ``sector_names``: one row per sector id of a fixed
-    catalogue, joined by broadcast.
+    ``sector_lookup`` is ``sector_names``: one row per sector id.  The join
+    is left to the planner, which broadcasts the lookup only after checking
+    its size and shuffles both sides otherwise.
     """
     rows = clean_facts(facts.dropDuplicates()).where(F.col("clean_year").isNotNull())
-    named = rows.join(F.broadcast(sector_lookup), "sector_id", "left")
+    named = rows.join(sector_lookup, "sector_id", "left")
     return (named.groupBy("gas_code", F.col("clean_year").alias("year"), "sector_name")
             .agg(total().alias("total_emissions"),
                  F.count_distinct("facility_id").alias("n_facilities")))

@@ -2,11 +2,12 @@
 
 Matching a county name to a boundary name is a containment test in either
 direction.  Evaluated pair by pair it is a theta join of every county with
-every boundary of its state.  Here each name is instead expanded into its
-distinct substrings, and containment becomes two equi-joins on
+every boundary of its state.  Here containment becomes two equi-joins on
 ``(state code, text)``: a boundary name contained in a county name equals one
-of the county's substrings, and the reverse.  County names are short, so the
-expansion is a small constant factor, and the joins are ordinary hash joins.
+of the county's substrings of that name's length, and a county name contained
+in a boundary name equals one of the boundary's substrings.  Boundary names
+come from a fixed table and are short; counties are expanded only at the
+lengths their state's names have.  The joins are ordinary hash joins.
 
 Geometry is ``array<array<array<array<double>>>>``: polygons, rings, points,
 ``[x, y]`` with longitude as x.  Areas and centroids are planar, computed
@@ -43,6 +44,16 @@ def boundary_names(shapes: DataFrame) -> DataFrame:
             .agg(F.min("pos").alias("pos"), F.max_by("geoid", "pos").alias("geoid")))
 
 
+def substrings_of_lengths(c: Column, lengths: Column) -> Column:
+    """Distinct substrings of ``c`` whose length is one of ``lengths``."""
+    n = F.length(c)
+    per_length = F.transform(
+        F.filter(lengths, lambda ln: ln <= n),
+        lambda ln: F.transform(F.sequence(F.lit(1), n - ln + 1),
+                               lambda i: F.substring(c, i, ln)))
+    return F.array_distinct(F.flatten(per_length))
+
+
 def match_counties(counties: DataFrame, shapes: DataFrame) -> DataFrame:
     """Match each ``(state, county)`` to the geoid of its first containing name.
 
@@ -50,12 +61,20 @@ def match_counties(counties: DataFrame, shapes: DataFrame) -> DataFrame:
     matches a boundary name of its state when either contains the other; the
     name with the smallest file position wins, even over an exact match.
     Returns ``state, county, geoid`` with a null geoid where nothing matches.
+
+    For "boundary name inside county name", a county is expanded only into
+    substrings whose lengths occur among its state's boundary names (a short
+    list per state), so the work grows linearly with the county name.
     """
     keyed = counties.select("state", "county", state_fips(state_code("state")).alias("statefp"))
     names = boundary_names(shapes)
+    lengths = names.groupBy("statefp").agg(
+        F.array_distinct(F.collect_list(F.length("name"))).alias("_lengths"))
     # boundary name inside the county name
-    county_parts = keyed.where(F.col("statefp").isNotNull()).select(
-        "state", "county", "statefp", F.explode(substrings(F.col("county"))).alias("text"))
+    county_parts = (keyed.where(F.col("statefp").isNotNull()).join(lengths, "statefp")
+                    .select("state", "county", "statefp",
+                            F.explode(substrings_of_lengths(F.col("county"), F.col("_lengths")))
+                            .alias("text")))
     inner = county_parts.join(names.withColumnRenamed("name", "text"), ["statefp", "text"])
     # county name inside the boundary name
     name_parts = names.select("statefp", "pos", "geoid",
