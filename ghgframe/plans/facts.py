@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ghgframe.operators import facts as ops
 from ghgframe.operators import quality
+from ghgframe.session import run_folder
 from ghgframe.sources.tables import read_table
 
 # Shared SQL pieces: outer white space, number text and whole-number text.
@@ -159,9 +160,17 @@ FROM s GROUP BY state, county
 """
 
 
-def out_of_range_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw fact rows with a numeric emission below 0 or above 1e9."""
-    return quality.out_of_range_emissions(read_table(spark, data_dir, "sector_facts"))
+def out_of_range_emissions(spark: SparkSession, data_dir: str,
+                           quarantine_dir: str | None = None) -> DataFrame:
+    """Raw fact rows with a numeric emission below 0 or above 1e9, quarantined.
+
+    The rows are written to their own table in ``quarantine_dir`` (a new
+    folder of this run when not given) and returned as read back from it.
+    """
+    rows = quality.out_of_range_emissions(read_table(spark, data_dir, "sector_facts"))
+    target = quarantine_dir or run_folder(spark, "out-of-range-facts")
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 OUT_OF_RANGE_EMISSIONS_SQL = f"""
