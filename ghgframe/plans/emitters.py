@@ -388,3 +388,29 @@ def impute_missing_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.impute_emissions(rows).select(
         "facility_id", "facility_name", "state", "county", "sector_name", "subsector_name",
         "year", "original_emission", "emissions", "imputed", "method")
+
+
+def county_sector_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's total and share of its county's total, per state, county and year."""
+    from pyspark.sql import Window
+    rows = emitter_rows(spark, data_dir).where(
+        F.col("county").isNotNull() & F.col("year").isNotNull()
+        & F.col("sector_name").isNotNull())
+    totals = (rows.groupBy("state", "county", "year", "sector_name")
+              .agg(F.coalesce(F.sum("emissions"), F.lit(0.0)).alias("total_emissions")))
+    county_total = F.sum("total_emissions").over(Window.partitionBy("state", "county", "year"))
+    return (totals.withColumn("county_total", county_total)
+            .withColumn("share", F.when(F.col("county_total") != 0,
+                                        F.col("total_emissions") / F.col("county_total"))))
+
+
+COUNTY_SECTOR_SHARE_BY_YEAR_SQL = EMITTER_ROWS_SQL + """,
+t AS (SELECT state, ckey AS county, year, sector_name, coalesce(sum(em), 0) AS total_emissions
+      FROM rows WHERE ckey IS NOT NULL AND year IS NOT NULL AND sector_name IS NOT NULL
+      GROUP BY 1, 2, 3, 4)
+SELECT *, sum(total_emissions) OVER (PARTITION BY state, county, year) AS county_total,
+       CASE WHEN sum(total_emissions) OVER (PARTITION BY state, county, year) <> 0
+            THEN total_emissions / sum(total_emissions) OVER (PARTITION BY state, county, year)
+       END AS share
+FROM t
+"""

@@ -176,3 +176,40 @@ def forecast_unit_readings(spark: SparkSession, data_dir: str, horizon: int = 30
     """Each unit's daily readings forecast for the ``horizon`` days after its last one."""
     from ghgframe.operators import forecast
     return forecast.forecast_readings(readings(spark, data_dir), horizon)
+
+
+def unit_reading_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of calendar days with a reading, per unit and month.
+
+    Months run from each unit's first to its last reading month; a month in
+    between without any reading shows 0 days.  The months of a unit are
+    generated with ``sequence`` from its first and last reading, not by a join.
+    """
+    from ghgframe.functions.dates import month_start
+    rows = readings(spark, data_dir)
+    keys = ["facility_id", "unit_id"]
+    days = (rows.groupBy(*keys, month_start("reading_date").alias("month"))
+            .agg(F.count_distinct("reading_date").alias("days_reported")))
+    span = rows.groupBy(*keys).agg(month_start(F.min("reading_date")).alias("_first"),
+                                   month_start(F.max("reading_date")).alias("_last"))
+    months = span.select(*keys, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH")))
+                         .alias("month"))
+    out = months.join(days, [*keys, "month"], "left")
+    in_month = F.dayofmonth(F.last_day("month"))
+    return out.select(*keys, "month", F.coalesce("days_reported", F.lit(0)).alias("days_reported"),
+                      in_month.alias("days_in_month"),
+                      (F.coalesce("days_reported", F.lit(0)) / in_month).alias("share_reported"))
+
+
+UNIT_READING_COMPLETENESS_SQL = READINGS_SQL + """,
+d AS (SELECT facility_id, unit_id, CAST(date_trunc('month', reading_date) AS DATE) AS month,
+             count(DISTINCT reading_date) AS days_reported FROM r GROUP BY 1, 2, 3),
+s AS (SELECT facility_id, unit_id, CAST(date_trunc('month', min(reading_date)) AS DATE) AS f,
+             CAST(date_trunc('month', max(reading_date)) AS DATE) AS l FROM r GROUP BY 1, 2),
+m AS (SELECT facility_id, unit_id, CAST(unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS DATE)
+             AS month FROM s)
+SELECT m.facility_id, m.unit_id, m.month, coalesce(d.days_reported, 0) AS days_reported,
+       CAST(day(last_day(m.month)) AS INT) AS days_in_month,
+       coalesce(d.days_reported, 0) / day(last_day(m.month)) AS share_reported
+FROM m LEFT JOIN d USING (facility_id, unit_id, month)
+"""

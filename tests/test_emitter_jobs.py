@@ -32,6 +32,8 @@ CASES = [
     ("county_distribution", emitters.county_distribution, emitters.COUNTY_DISTRIBUTION_SQL),
     ("county_outliers", emitters.county_outliers, emitters.COUNTY_OUTLIERS_SQL),
     ("emitter_sector_page", emitters.emitter_sector_page, emitters.EMITTER_SECTOR_PAGE_SQL),
+    ("county_sector_share_by_year", emitters.county_sector_share_by_year,
+     emitters.COUNTY_SECTOR_SHARE_BY_YEAR_SQL),
 ]
 
 

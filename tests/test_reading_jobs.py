@@ -18,6 +18,8 @@ CASES = [
     ("rolling_mean", readings.rolling_mean, readings.ROLLING_MEAN_SQL),
     ("rolling_series", readings.rolling_series, readings.ROLLING_SERIES_SQL),
     ("reading_spikes", readings.reading_spikes, readings.READING_SPIKES_SQL),
+    ("unit_reading_completeness", readings.unit_reading_completeness,
+     readings.UNIT_READING_COMPLETENESS_SQL),
 ]
 
 
