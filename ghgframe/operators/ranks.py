@@ -43,11 +43,30 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sort_partitions(df: DataFrame) -> int:
+    """Range partitions for a global sort of ``df``, sized from the plan's size estimate.
+
+    At least ``spark.sql.shuffle.partitions``; beyond that one partition per
+    ``ghgframe.sort.partitionBytes`` (128 MB by default) of estimated input,
+    so the number of sort tasks grows with the data.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target = int(spark.conf.get("ghgframe.sort.partitionBytes", str(PARTITION_BYTES)))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(-(-size // target), 1 << 20))
+
+
 def group_positions(df: DataFrame, keys: list[str], order: list[str],
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``_pos`` (0-based position within the group by ``order``) and ``_n`` (group size)."""
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or sort_partitions(df)
     numbered = (df.repartitionByRange(parts, *keys, *order)
                 .sortWithinPartitions(*keys, *order)
                 .withColumn("_pid", F.spark_partition_id())
