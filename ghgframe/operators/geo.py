@@ -54,7 +54,8 @@ def substrings_of_lengths(c: Column, lengths: Column) -> Column:
     return F.array_distinct(F.flatten(per_length))
 
 
-def match_counties(counties: DataFrame, shapes: DataFrame) -> DataFrame:
+def match_counties(counties: DataFrame, shapes: DataFrame, prefer_exact: bool = False
+                   ) -> DataFrame:
     """Match each ``(state, county)`` to the geoid of its first containing name.
 
     ``counties`` holds ``state`` and ``county`` (the county key).  A county
@@ -62,6 +63,9 @@ def match_counties(counties: DataFrame, shapes: DataFrame) -> DataFrame:
     name with the smallest file position wins, even over an exact match.
     Returns ``state, county, geoid`` with a null geoid where nothing matches.
 
+    With ``prefer_exact``, a boundary name equal to the county wins over
+    earlier names that merely contain it or are contained in it.
+
     For "boundary name inside county name", a county is expanded only into
     substrings whose lengths occur among its state's boundary names (a short
     list per state), so the work grows linearly with the county name.
@@ -75,15 +79,17 @@ def match_counties(counties: DataFrame, shapes: DataFrame) -> DataFrame:
                     .select("state", "county", "statefp",
                             F.explode(substrings_of_lengths(F.col("county"), F.col("_lengths")))
                             .alias("text")))
-    inner = county_parts.join(names.withColumnRenamed("name", "text"), ["statefp", "text"])
+    inner = (county_parts.join(names.withColumn("text", F.col("name")), ["statefp", "text"]))
     # county name inside the boundary name
-    name_parts = names.select("statefp", "pos", "geoid",
+    name_parts = names.select("statefp", "pos", "geoid", "name",
                               F.explode(substrings(F.col("name"))).alias("text"))
     outer = keyed.join(name_parts, (keyed.statefp == name_parts.statefp)
                        & (keyed.county == name_parts.text))
-    hits = (inner.select("state", "county", "pos", "geoid")
-            .unionByName(outer.select("state", "county", "pos", "geoid")))
-    best = hits.groupBy("state", "county").agg(F.min_by("geoid", "pos").alias("geoid"))
+    hits = (inner.select("state", "county", "pos", "geoid", "name")
+            .unionByName(outer.select("state", "county", "pos", "geoid", "name")))
+    rank = (F.struct((F.col("name") != F.col("county")).alias("_inexact"), F.col("pos"))
+            if prefer_exact else F.col("pos"))
+    best = hits.groupBy("state", "county").agg(F.min_by("geoid", rank).alias("geoid"))
     return keyed.select("state", "county").join(best, ["state", "county"], "left")
 
 
@@ -99,15 +105,17 @@ def emitting_boundaries(emitter_states: DataFrame, shapes: DataFrame) -> DataFra
 
 
 def map_values(shapes: DataFrame, matches: DataFrame, totals: DataFrame,
-               emitter_states: DataFrame) -> DataFrame:
+               emitter_states: DataFrame, sum_collisions: bool = False) -> DataFrame:
     """Each boundary of an emitting state with its matched county total, else 0.
 
-    When several counties match one geoid, the one whose key sorts last wins.
+    When several counties match one geoid, the one whose key sorts last wins
+    (as the map overwrites), or, with ``sum_collisions``, their totals add up.
     """
-    per_geoid = (matches.where(F.col("geoid").isNotNull())
-                 .join(totals.select("state", "county", "total_emissions"), ["state", "county"])
-                 .groupBy("geoid")
-                 .agg(F.max_by("total_emissions", "county").alias("emissions")))
+    matched = (matches.where(F.col("geoid").isNotNull())
+               .join(totals.select("state", "county", "total_emissions"), ["state", "county"])
+               .groupBy("geoid"))
+    per_geoid = matched.agg((F.sum("total_emissions") if sum_collisions
+                             else F.max_by("total_emissions", "county")).alias("emissions"))
     shown = emitting_boundaries(emitter_states, shapes)
     return (shown.join(per_geoid, "geoid", "left")
             .select("pos", "statefp", "geoid", "name",

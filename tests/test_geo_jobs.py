@@ -69,3 +69,26 @@ def test_first_match_in_file_order_wins(spark):
                             counties.select("state"))
     assert {r["pos"]: r["emissions"] for r in values.collect()} == {0: 70.0, 1: 0.0, 2: 5.0,
                                                                     3: 0.0}
+
+
+def test_prefer_exact_and_summed_collisions(spark):
+    counties = spark.createDataFrame(
+        [("TX", "HARRIS"), ("TX", "HARRISON"), ("TX", "PASO"), ("TX", "NOWHERE")],
+        "state string, county string")
+    shapes = spark.createDataFrame(
+        [(0, "48", "48001", "Harrison", [[_square(0, 0, 1, 1)]]),
+         (1, "48", "48003", "Harris", [[_square(0, 0, 1, 1)]]),
+         (2, "48", "48005", "El Paso", [[_square(0, 0, 1, 1)]]),
+         (3, "48", "48007", "Travis", [[_square(0, 0, 1, 1)]])],
+        "pos int, statefp string, geoid string, name string, "
+        "geometry array<array<array<array<double>>>>")
+    matches = geo.match_counties(counties, shapes, prefer_exact=True)
+    assert {r["county"]: r["geoid"] for r in matches.collect()} == {
+        "HARRIS": "48003", "HARRISON": "48001", "PASO": "48005", "NOWHERE": None}
+    totals = spark.createDataFrame([("TX", "HARRIS", 450.0), ("TX", "HARRISON", 70.0),
+                                    ("TX", "PASO", 5.0), ("TX", "NOWHERE", 9.0)],
+                                   "state string, county string, total_emissions double")
+    values = geo.map_values(shapes, matches, totals, counties.select("state"),
+                            sum_collisions=True)
+    assert {r["pos"]: r["emissions"] for r in values.collect()} == {0: 70.0, 1: 450.0, 2: 5.0,
+                                                                    3: 0.0}
