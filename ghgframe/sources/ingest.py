@@ -57,7 +57,7 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
 def ingest(spark: SparkSession, source, data_dir: str | None = None, state: str | None = None,
            year: int | None = None, validate: bool = True) -> DataFrame:
     """Read and clean emission rows from ``source`` (see module docstring)."""
-    if isinstance(source, str) and source.lower() in ("federal", "epa"):
+    if isinstance(source, str) and source.lower() == "federal":
         if data_dir is None:
             raise ValueError("the federal source needs the folder of its tables")
         rows = join_facility_facts(read_table(spark, data_dir, "facility_dim"),

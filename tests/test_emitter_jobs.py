@@ -1,4 +1,4 @@
-"""Emitter-table jobs against their reference SQL, run in DuckDB over the same tables."""
+"""Emitter-table jobs against SQL statements of the same results, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -39,6 +39,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-6)

@@ -1,4 +1,4 @@
-"""Imputation and forecasts, judged on held-out values against simple baselines."""
+"""Imputation and forecasts, measured on held-out values against simple baselines."""
 
 from __future__ import annotations
 

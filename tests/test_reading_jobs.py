@@ -1,4 +1,4 @@
-"""Reading jobs against reference SQL, plus the error bounds of the approximate ones."""
+"""Reading jobs against SQL statements of the same results, plus the error bounds of the approximate ones."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-6)
 
