@@ -64,8 +64,10 @@ def run_ledger(spark: SparkSession, source: DataFrame, folder: str, checkpoint:
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The current ledger: the last update of every reading id."""
     log = read_batch_log(spark, folder, LEDGER_SCHEMA)
-    latest = F.max_by(F.struct(*[c for c in log.columns if c != "reading_id"]), "n_copies")
-    return log.groupBy("reading_id").agg(latest.alias("_r")).select("reading_id", "_r.*")
+    # every update of a reading carries the same values and a growing count;
+    # one max_by per fixed-width column keeps the aggregate hash-based
+    return log.groupBy("reading_id").agg(
+        *[F.max_by(c, "n_copies").alias(c) for c in log.columns if c != "reading_id"])
 
 
 def _ledger(spark: SparkSession, data_dir: str, output_dir: str | None,
@@ -135,10 +137,8 @@ def stream_late_readings(spark: SparkSession, data_dir: str, output_dir: str | N
                       stream_checkpoint(spark, "late-readings", checkpoint_dir), sink=sink,
                       output_mode="update")
     late = read_batch_log(spark, f"{out}/late_readings", LATE_SCHEMA)
-    return (late.groupBy("reading_id")
-            .agg(F.min_by(F.struct(*[c for c in late.columns if c != "reading_id"]),
-                          "first_received_at").alias("_r"))
-            .select("reading_id", "_r.*"))
+    return late.groupBy("reading_id").agg(
+        *[F.min_by(c, "first_received_at").alias(c) for c in late.columns if c != "reading_id"])
 
 
 def monthly_totals_stream(readings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
@@ -153,10 +153,11 @@ def monthly_totals_stream(readings: DataFrame, late_days: int = LATE_DAYS) -> Da
     on_time = (readings.where(F.col("received_at") < _deadline(late_days))
                .withColumn("_day", F.col("reading_date").cast("timestamp"))
                .withWatermark("_day", f"{late_days + 1} days"))
-    first = F.min_by(F.struct("facility_id", "emissions"), "received_at")
     return (on_time.groupBy("reading_id", "_day", "reading_date")
-            .agg(first.alias("_r"), F.min("received_at").alias("first_received_at"))
-            .select("reading_id", "reading_date", "_r.facility_id", "_r.emissions",
+            .agg(F.min_by("facility_id", "received_at").alias("facility_id"),
+                 F.min_by("emissions", "received_at").alias("emissions"),
+                 F.min("received_at").alias("first_received_at"))
+            .select("reading_id", "reading_date", "facility_id", "emissions",
                     "first_received_at"))
 
 
@@ -174,10 +175,9 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str |
                       stream_checkpoint(spark, "monthly-totals", checkpoint_dir),
                       sink=batch_log_sink(f"{out}/on_time"), output_mode="update")
     on_time = read_batch_log(spark, f"{out}/on_time", ON_TIME_SCHEMA)
-    once = (on_time.groupBy("reading_id")
-            .agg(F.min_by(F.struct("reading_date", "facility_id", "emissions"),
-                          "first_received_at").alias("_r"))
-            .select("_r.*"))
+    once = on_time.groupBy("reading_id").agg(
+        *[F.min_by(c, "first_received_at").alias(c)
+          for c in ("reading_date", "facility_id", "emissions")])
     return (once.groupBy("facility_id", month_start("reading_date").alias("month"))
             .agg(F.coalesce(F.sum(nan_to_null("emissions")), F.lit(0.0)).alias("total_emissions"),
                  F.count(F.lit(1)).alias("n_readings")))

@@ -1,4 +1,4 @@
-"""Reading jobs against SQL statements of the same results, plus the error bounds of the approximate ones."""
+"""Reading jobs against SQL statements of the same results, and error bounds of estimates."""
 
 from __future__ import annotations
 
