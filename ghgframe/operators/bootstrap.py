@@ -5,9 +5,9 @@ of that day's readings.  One day of one facility holds one reading per
 reporting unit, so the values of a group are bounded by the facility's unit
 count, not by the data size.  Each group's values are gathered into a sorted
 array by a partially aggregated ``groupBy`` and the resampling runs in an
-Arrow-batched pandas UDF with NumPy.  The random stream of a group is seeded
-from ``(seed, facility_id, day)``, so a rerun, a retried task or a different
-partitioning gives the same band.
+Arrow-batched pandas UDF with NumPy, many groups per array operation.  Each
+draw is a hash of ``(seed, facility_id, day, replicate, draw)``, so a rerun, a
+retried task or a different partitioning gives the same band.
 """
 
 from __future__ import annotations
@@ -21,24 +21,63 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 BAND = StructType([StructField("lower", DoubleType()), StructField("upper", DoubleType())])
 
 
-def _band(values: np.ndarray, key: int, day: int, seed: int, replicates: int,
-          level: float) -> tuple[float, float]:
-    n = len(values)
-    if n == 1:
-        return float(values[0]), float(values[0])
-    rng = np.random.default_rng([seed, key & 0xFFFFFFFFFFFF, day & 0xFFFFFFFF])
-    means = values[rng.integers(0, n, size=(replicates, n))].mean(axis=1)
+_M1 = np.uint64(0xBF58476D1CE4E5B9)
+_M2 = np.uint64(0x94D049BB133111EB)
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    """The splitmix64 finaliser: a well-spread 64-bit hash of each value."""
+    x = x ^ (x >> np.uint64(30))
+    x = x * _M1
+    x = x ^ (x >> np.uint64(27))
+    x = x * _M2
+    return x ^ (x >> np.uint64(31))
+
+
+def _bands(values: list[np.ndarray], keys: np.ndarray, days: np.ndarray, seed: int,
+           replicates: int, level: float) -> tuple[np.ndarray, np.ndarray]:
+    """Bootstrap bands of many groups at once.
+
+    Draw ``j`` of replicate ``r`` of a group picks index
+    ``hash(seed, key, day, r, j) mod n``: the same group always gets the same
+    draws, whatever batch or task it is computed in.  Groups of equal size are
+    stacked into one matrix and resampled together, in chunks that keep
+    memory bounded.
+    """
+    lower = np.empty(len(values))
+    upper = np.empty(len(values))
+    sizes = np.array([len(v) for v in values])
     tail = (1.0 - level) / 2.0 * 100.0
-    lo, hi = np.percentile(means, [tail, 100.0 - tail])
-    return float(lo), float(hi)
+    with np.errstate(over="ignore"):
+        base = _mix(_mix(np.uint64(seed) ^ keys.astype(np.uint64)) ^ days.astype(np.uint64))
+        for n in np.unique(sizes):
+            rows = np.nonzero(sizes == n)[0]
+            if n == 1:
+                lower[rows] = upper[rows] = [values[i][0] for i in rows]
+                continue
+            step = max(1, 4_000_000 // (replicates * n))
+            draw = (np.arange(replicates, dtype=np.uint64)[:, None] * np.uint64(n)
+                    + np.arange(n, dtype=np.uint64)[None, :])
+            for start in range(0, len(rows), step):
+                part = rows[start:start + step]
+                matrix = np.stack([values[i] for i in part])
+                h = _mix(base[part][:, None, None] ^ (draw[None, :, :] * _GOLDEN))
+                idx = (h % np.uint64(n)).astype(np.int64)
+                means = np.take_along_axis(matrix[:, None, :].repeat(replicates, axis=1), idx,
+                                           axis=2).mean(axis=2)
+                lo, hi = np.percentile(means, [tail, 100.0 - tail], axis=1)
+                lower[part], upper[part] = lo, hi
+    return lower, upper
 
 
 def band_udf(seed: int, replicates: int, level: float):
     @F.pandas_udf(BAND)
     def band(values: pd.Series, key: pd.Series, day: pd.Series) -> pd.DataFrame:
-        out = [_band(np.asarray(v, dtype=float), int(k), int(d), seed, replicates, level)
-               for v, k, d in zip(values, key, day)]
-        return pd.DataFrame(out, columns=["lower", "upper"])
+        arrays = [np.asarray(v, dtype=float) for v in values]
+        lo, hi = _bands(arrays, key.to_numpy(dtype=np.int64), day.to_numpy(dtype=np.int64),
+                        seed, replicates, level)
+        return pd.DataFrame({"lower": lo, "upper": hi})
     return band
 
 
