@@ -68,7 +68,8 @@ def write_version(table: DataFrame, table_dir: str, version: int) -> str:
             return folder
     folder = f"{table_dir.rstrip('/')}/v={version:09d}-{uuid.uuid4().hex[:12]}"
     table.write.mode("errorifexists").parquet(folder)
-    return folder
+    return next(f for n, f in committed_versions(spark, table_dir)
+                if n == version and f.endswith(folder.rsplit("/", 1)[-1]))
 
 
 def upsert_latest(updates: DataFrame, table_dir: str, keys: list[str], order: list[str],
