@@ -11,8 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ghgframe.operators import geo
-from ghgframe.sources import geojson, service_api, service_pages
-from tests.conftest import close
+from ghgframe.sources import geojson, service_api
 
 
 def test_geojson_polygon_and_multipolygon(spark):
