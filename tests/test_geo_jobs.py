@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ghgframe.operators import geo
 from ghgframe.plans import geo as jobs
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, close
 
 CASES = [
     ("county_match", jobs.county_match, jobs.COUNTY_MATCH_SQL),
@@ -92,3 +92,33 @@ def test_prefer_exact_and_summed_collisions(spark):
                             sum_collisions=True)
     assert {r["pos"]: r["emissions"] for r in values.collect()} == {0: 70.0, 1: 450.0, 2: 5.0,
                                                                     3: 0.0}
+
+
+def _shoelace(geometry):
+    area = mx = my = 0.0
+    for poly in geometry:
+        for j, ring in enumerate(poly):
+            a = sx = sy = 0.0
+            for (x0, y0), (x1, y1) in zip(ring, ring[1:]):
+                c = x0 * y1 - x1 * y0
+                a += c
+                sx += (x0 + x1) * c
+                sy += (y0 + y1) * c
+            k = (1 if a > 0 else -1 if a < 0 else 0) * (1 if j == 0 else -1)
+            area, mx, my = area + k * a, mx + k * sx, my + k * sy
+    return area / 2, (mx / (3 * area) if area else None), (my / (3 * area) if area else None)
+
+
+def test_label_points_and_intensity_match_plain_shoelace(spark, sf_dir):
+    import duckdb
+    shapes = {r[0]: r[1] for r in duckdb.sql(
+        f"SELECT pos, geometry FROM '{sf_dir}/county_shapes.parquet'").fetchall()}
+    labels = jobs.county_label_points(spark, sf_dir).collect()
+    assert labels
+    for r in labels:
+        _, x, y = _shoelace(shapes[r["pos"]])
+        assert close(r["x"], x, rel=1e-9) and close(r["y"], y, rel=1e-9)
+    for r in jobs.county_emission_intensity(spark, sf_dir).collect():
+        area, _, _ = _shoelace(shapes[r["pos"]])
+        assert close(r["area"], area, rel=1e-9)
+        assert close(r["intensity"], r["emissions"] / area if area else None, rel=1e-9)
