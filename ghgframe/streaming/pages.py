@@ -12,12 +12,13 @@ were split into batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ghgframe.session import run_folder
 from ghgframe.sources import service_pages as pages_ops
 from ghgframe.sources import store
 from ghgframe.sources.tables import stream_table
-from ghgframe.streaming.runner import run_to_completion, stream_checkpoint
+from ghgframe.streaming.runner import run_to_completion, start_stream, stream_checkpoint
 
 
 def facility_page_sink(table_dir: str, quarantine_dir: str):
@@ -47,3 +48,14 @@ def stream_facility_pages(spark: SparkSession, data_dir: str, output_dir: str |
                                      "reported_industry_types string, latitude double, "
                                      "longitude double, source_response_id bigint")
     return pages_ops.facility_table_view(table)
+
+
+def start_facility_pages(spark: SparkSession, data_dir: str, output_dir: str,
+                         checkpoint_dir: str, processing_time: str = "1 minute"
+                         ) -> StreamingQuery:
+    """Keep the facility table current as pages arrive; returns the running query."""
+    out = output_dir.rstrip("/")
+    source = stream_table(spark, data_dir, "service_responses")
+    return start_stream(source, "facility_pages", checkpoint_dir,
+                        sink=facility_page_sink(f"{out}/facility_table", f"{out}/quarantine"),
+                        processing_time=processing_time)

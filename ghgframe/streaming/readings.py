@@ -20,6 +20,7 @@ results across restarts:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from ghgframe.functions.dates import month_start
@@ -28,7 +29,7 @@ from ghgframe.session import run_folder
 from ghgframe.sources import store
 from ghgframe.sources.tables import read_table, stream_table
 from ghgframe.streaming.runner import (batch_log_sink, read_batch_log, run_to_completion,
-                                       stream_checkpoint)
+                                       start_stream, stream_checkpoint)
 
 LATE_DAYS = 30
 
@@ -256,3 +257,31 @@ def stream_unit_latest_reading(spark: SparkSession, data_dir: str,
                       output_mode="update")
     latest = store.read_latest(spark, table)
     return latest.select("facility_id", "unit_id", "reading_id", "reading_date", "emissions")
+
+
+def start_reading_ledger(spark: SparkSession, data_dir: str, output_dir: str, checkpoint_dir: str,
+                         processing_time: str = "1 minute") -> StreamingQuery:
+    """Keep the reading ledger under ``<output_dir>/ledger`` current as readings arrive.
+
+    Returns the running query; ``read_ledger(spark, <output_dir>/ledger)``
+    gives the current ledger at any time, and the stream views above can be
+    computed from it.
+    """
+    source = stream_table(spark, data_dir, "facility_readings")
+    return start_stream(ledger_stream(source), "reading_ledger", checkpoint_dir,
+                        sink=batch_log_sink(f"{output_dir.rstrip('/')}/ledger"),
+                        output_mode="update", processing_time=processing_time)
+
+
+def start_unit_latest(spark: SparkSession, data_dir: str, output_dir: str, checkpoint_dir: str,
+                      processing_time: str = "1 minute") -> StreamingQuery:
+    """Keep the table of every unit's newest reading current; returns the running query."""
+    table = f"{output_dir.rstrip('/')}/units"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store.upsert_latest(batch, table, UNIT_KEYS, ["reading_date", "reading_id"],
+                            version=batch_id + 1)
+
+    source = stream_table(spark, data_dir, "facility_readings")
+    return start_stream(unit_latest_stream(source), "unit_latest", checkpoint_dir, sink=upsert,
+                        output_mode="update", processing_time=processing_time)

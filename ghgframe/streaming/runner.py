@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ghgframe.session import checkpoint_root
 from ghgframe.sources import store
@@ -27,21 +28,29 @@ def stream_checkpoint(spark: SparkSession, name: str, checkpoint_dir: str | None
     return f"{checkpoint_root(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def run_to_completion(stream: DataFrame, name: str, checkpoint: str, sink=None,
-                      output_mode: str = "append", path: str | None = None) -> None:
-    """Run a stream over all available input, then stop.
+def start_stream(stream: DataFrame, name: str, checkpoint: str, sink=None,
+                 output_mode: str = "append", path: str | None = None,
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream and return its query.
 
     ``sink`` is a ``foreachBatch`` function; otherwise the stream appends
-    Parquet files to ``path`` through the exactly-once file sink.
+    Parquet files to ``path`` through the exactly-once file sink.  With
+    ``processing_time`` (such as ``"1 minute"``) the query keeps running on
+    that trigger; without it, it processes what is available and stops.
     """
     writer = (stream.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
-              .option("checkpointLocation", checkpoint).outputMode(output_mode)
-              .trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint).outputMode(output_mode))
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
     if sink is not None:
-        query = writer.foreachBatch(sink).start()
-    else:
-        query = writer.format("parquet").start(path)
-    query.awaitTermination()
+        return writer.foreachBatch(sink).start()
+    return writer.format("parquet").start(path)
+
+
+def run_to_completion(stream: DataFrame, name: str, checkpoint: str, sink=None,
+                      output_mode: str = "append", path: str | None = None) -> None:
+    """Run a stream over all available input, then stop."""
+    start_stream(stream, name, checkpoint, sink, output_mode, path).awaitTermination()
 
 
 def batch_log_sink(folder: str):

@@ -168,3 +168,22 @@ def test_stream_facility_pages_equals_batch_merge(spark, sf_dir):
                                                  max_files_per_trigger=1)
     want = service.merge_facility_pages(spark, sf_dir, tempfile.mkdtemp(prefix="merge-"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_long_running_ledger_picks_up_new_files(spark, sf_dir, split_readings):
+    data_dir, files = _fresh(split_readings)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    ckpt = tempfile.mkdtemp(prefix="stream-ckpt-")
+    _arrive(data_dir, "facility_readings", files[:1])
+    query = streams.start_reading_ledger(spark, data_dir, out, ckpt, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        first = streams.read_ledger(spark, f"{out}/ledger").count()
+        _arrive(data_dir, "facility_readings", files[1:])
+        query.processAllAvailable()
+        total = streams.read_ledger(spark, f"{out}/ledger").count()
+    finally:
+        query.stop()
+    want = duckdb.sql(f"SELECT count(DISTINCT reading_id) "
+                      f"FROM '{sf_dir}/facility_readings.parquet'").fetchall()[0][0]
+    assert 0 < first < total == want
