@@ -23,14 +23,15 @@ MODULES = [emitters, facts, geo, outputs, readings, reports, service, agency, re
 
 
 def jobs() -> dict:
-    """Every public function whose first parameters are ``spark`` and ``data_dir``."""
+    """Every public function of ``(spark, data_dir)`` whose other parameters have defaults."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if ([p.name for p in params[:2]] == ["spark", "data_dir"]
+                    and all(p.default is not inspect.Parameter.empty for p in params[2:])):
                 found[name] = fn
     return found
 
