@@ -82,7 +82,16 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
 
-def name_key(c: Column | str) -> Column:
-    """Normalised facility name: NFC, upper case, single inner spaces, trimmed."""
-    collapsed = F.regexp_replace(F.upper(nfc(_col(c))), rf"{WHITE_SPACE}+", " ")
-    return strip_space(collapsed)
+def name_key(c: Column | str, normalize: bool = True) -> Column:
+    """Normalised facility name: NFC, upper case, single inner spaces, trimmed.
+
+    ``normalize=False`` skips the NFC step, for text known to be ASCII (which
+    NFC leaves unchanged), so that it never leaves the JVM.
+    """
+    text = nfc(_col(c)) if normalize else _col(c)
+    return strip_space(F.regexp_replace(F.upper(text), rf"{WHITE_SPACE}+", " "))
+
+
+def is_ascii(c: Column | str) -> Column:
+    """True for text made only of ASCII characters."""
+    return _col(c).rlike(r"^[\x00-\x7F]*$")

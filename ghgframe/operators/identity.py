@@ -24,14 +24,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ghgframe.functions.text import name_key
+from ghgframe.functions.text import is_ascii, name_key
 from ghgframe.session import checkpoint_root
 
 
 def identity_edges(emitters: DataFrame) -> DataFrame:
     """(facility_id, token) for every name and coordinate token of the emitter rows."""
-    names = (emitters.select("facility_id", "state", name_key("facility_name").alias("k"))
-             .where(F.col("k").isNotNull() & F.col("state").isNotNull())
+    named = emitters.where(F.col("facility_name").isNotNull() & F.col("state").isNotNull())
+    # only non-ASCII names can change under NFC, so only they go through Python
+    plain = named.where(is_ascii("facility_name")).select(
+        "facility_id", "state", name_key("facility_name", normalize=False).alias("k"))
+    accented = named.where(~is_ascii("facility_name")).select(
+        "facility_id", "state", name_key("facility_name").alias("k"))
+    names = (plain.unionByName(accented)
              .select("facility_id", F.concat_ws("\u0001", F.lit("n"), "state", "k")
                      .alias("token")))
     lat, lon = F.col("latitude"), F.col("longitude")
