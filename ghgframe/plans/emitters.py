@@ -414,3 +414,42 @@ SELECT *, sum(total_emissions) OVER (PARTITION BY state, county, year) AS county
        END AS share
 FROM t
 """
+
+
+def facility_emission_jumps(spark: SparkSession, data_dir: str, factor: float = 3.0
+                            ) -> DataFrame:
+    """Facility-years whose total is over ``factor`` times, or under 1 / ``factor`` of,
+    the facility's median year, to find reporting errors and real step changes.
+
+    Only facilities with a positive median and at least three reported years
+    are judged.  ``direction`` is 'up' or 'down'.
+    """
+    from ghgframe.operators.ranks import exact_quantiles
+    totals = (emitter_rows(spark, data_dir).where(F.col("year").isNotNull())
+              .groupBy("facility_id", "year")
+              .agg(F.coalesce(F.sum("emissions"), F.lit(0.0)).alias("total_emissions")))
+    medians = exact_quantiles(totals, ["facility_id"], "total_emissions",
+                              {"facility_median": 0.5}).where(
+        (F.col("n") >= 3) & (F.col("facility_median") > 0))
+    ratio = F.col("total_emissions") / F.col("facility_median")
+    return (totals.join(medians.select("facility_id", "facility_median"), "facility_id")
+            .withColumn("ratio", ratio)
+            .where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))
+            .withColumn("direction", F.when(F.col("ratio") > factor, F.lit("up"))
+                        .otherwise(F.lit("down")))
+            .select("facility_id", "year", "total_emissions", "facility_median", "ratio",
+                    "direction"))
+
+
+FACILITY_EMISSION_JUMPS_SQL = EMITTER_ROWS_SQL + """,
+t AS (SELECT facility_id, year, coalesce(sum(em), 0) AS total_emissions FROM rows
+      WHERE year IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT facility_id, quantile_cont(total_emissions, 0.5) AS facility_median FROM t
+      GROUP BY 1 HAVING count(*) >= 3)
+SELECT t.facility_id, year, total_emissions, facility_median,
+       total_emissions / facility_median AS ratio,
+       CASE WHEN total_emissions / facility_median > 3.0 THEN 'up' ELSE 'down' END AS direction
+FROM t JOIN m USING (facility_id)
+WHERE facility_median > 0
+  AND (total_emissions / facility_median > 3.0 OR total_emissions / facility_median < 1.0 / 3.0)
+"""

@@ -34,6 +34,8 @@ CASES = [
     ("emitter_sector_page", emitters.emitter_sector_page, emitters.EMITTER_SECTOR_PAGE_SQL),
     ("county_sector_share_by_year", emitters.county_sector_share_by_year,
      emitters.COUNTY_SECTOR_SHARE_BY_YEAR_SQL),
+    ("facility_emission_jumps", emitters.facility_emission_jumps,
+     emitters.FACILITY_EMISSION_JUMPS_SQL),
 ]
 
 
