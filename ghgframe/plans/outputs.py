@@ -1,13 +1,18 @@
 """Jobs that write tables: the cleaned analysis table and per-state CSV exports.
 
-Both write with dynamic partition overwrite: a run replaces exactly the
-partitions it produces and leaves every other partition as it was, so
-rerunning one state and year never duplicates rows and never touches other
-states.  Each job returns the rows read back from what it wrote.
+The analysis table is written with dynamic partition overwrite: a run
+replaces exactly the partitions it produces and leaves every other partition
+as it was, so rerunning one state and year never duplicates rows and never
+touches other states.  The CSV export moves each state's new folder into
+place and sets an earlier one aside.  Each job returns the rows read back
+from what it wrote.
 """
 
 from __future__ import annotations
 
+import urllib.parse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +68,7 @@ def ingest_state_emissions(spark: SparkSession, data_dir: str, output_dir: str |
 
 STATISTICS_SCHEMA = ("state string, county string, total_emissions double, "
                      "avg_emissions double, facility_count bigint, sector_count bigint, "
-                     "emissions_per_facility double, code string")
+                     "emissions_per_facility double")
 STATISTICS_COLUMNS = ["state", "county", "total_emissions", "avg_emissions", "facility_count",
                       "sector_count", "emissions_per_facility"]
 
@@ -72,17 +77,42 @@ def export_state_statistics(spark: SparkSession, data_dir: str,
                             output_dir: str | None = None) -> DataFrame:
     """Write each state's county statistics as CSV with a header, one folder per state.
 
-    Folders are ``code=<lower-case state code>``; text with commas or quotes
-    is quoted with doubled quotes.  A state's earlier export is replaced.
-    Returns every row read back from ``output_dir``.
+    Each state gets ``<output_dir>/<lower-case code>``; text with commas or
+    quotes is quoted with doubled quotes.  All states are written in one job
+    into a staging folder of this run, and each state's folder is then moved
+    into place.  An earlier export of a state is replaced: it is moved aside
+    under ``_replaced`` (which Spark readers skip), never deleted.  Returns
+    every row read back from ``output_dir``.
     """
     out = (output_dir or run_folder(spark, "state-statistics")).rstrip("/")
     stats = regional.county_statistics(emitter_rows(spark, data_dir)).select(
         *STATISTICS_COLUMNS, F.lower("state").alias("code"))
-    (stats.hint("rebalance", "code").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", True)
-     .option("escape", '"').option("emptyValue", '""')
-     .partitionBy("code").csv(out))
+    stage = f"{out}/_staging-{uuid.uuid4().hex[:12]}"
+    (stats.hint("rebalance", "code").write.option("header", True).option("escape", '"')
+     .option("emptyValue", '""').partitionBy("code").csv(stage))
+    _place_state_folders(spark, stage, out)
     back = (spark.read.schema(STATISTICS_SCHEMA).option("header", True).option("escape", '"')
-            .csv(out))
+            .option("recursiveFileLookup", True).csv(out))
     return back.select(*STATISTICS_COLUMNS)
+
+
+def _place_state_folders(spark: SparkSession, stage: str, out: str) -> None:
+    """Move ``stage/code=<x>`` to ``out/<x>``, setting an existing ``out/<x>`` aside."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    staged = path(stage)
+    fs = staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    run = uuid.uuid4().hex[:12]
+    for status in fs.listStatus(staged):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("code=")):
+            continue
+        code = urllib.parse.unquote(name.split("=", 1)[1])
+        target = path(f"{out}/{code}")
+        if fs.exists(target):
+            aside = path(f"{out}/_replaced/{code}-{run}")
+            fs.mkdirs(aside.getParent())
+            fs.rename(target, aside)
+        fs.rename(status.getPath(), target)
+    # the staging folder was made by this run and now holds only its marker files
+    fs.delete(staged, True)

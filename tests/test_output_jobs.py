@@ -44,6 +44,12 @@ def test_export_round_trip_and_replace(spark, odd_dir):
     for a, b in zip(g, w):
         assert all(close(x, y) for x, y in zip(a, b)), (a, b)
     states = {r["state"].lower() for r in want.select("state").distinct().collect()}
-    assert {d.split("=", 1)[1] for d in os.listdir(folder) if d.startswith("code=")} == states
+    assert {d for d in os.listdir(folder) if not d.startswith("_")} == states
+    for code in states:
+        files = [f for f in os.listdir(os.path.join(folder, code)) if f.endswith(".csv")]
+        with open(os.path.join(folder, code, files[0])) as fh:
+            assert fh.readline().startswith("state,county,total_emissions")
     again = outputs.export_state_statistics(spark, odd_dir, folder)
     assert again.count() == len(w)
+    assert {d for d in os.listdir(folder) if not d.startswith("_")} == states
+    assert len(os.listdir(os.path.join(folder, "_replaced"))) == len(states)
