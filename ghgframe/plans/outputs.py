@@ -1,11 +1,12 @@
 """Jobs that write tables: the cleaned analysis table and per-state CSV exports.
 
-The analysis table is written with dynamic partition overwrite: a run
-replaces exactly the partitions it produces and leaves every other partition
-as it was, so rerunning one state and year never duplicates rows and never
-touches other states.  The CSV export moves each state's new folder into
-place and sets an earlier one aside.  Each job returns the rows read back
-from what it wrote.
+Both write all partitions in one job into a staging folder of the run and
+then move each partition folder into place.  A run replaces exactly the
+partitions it produces and leaves every other partition as it was, so
+rerunning one state and year never duplicates rows and never touches other
+states; a replaced partition is set aside under ``_replaced`` (which Spark
+readers skip), never deleted.  Each job returns the rows read back from what
+it wrote.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def ingest_state_emissions(spark: SparkSession, data_dir: str, output_dir: str |
     not given), partitioned by ``state`` and ``year``; the validation report
     of the raw inputs is written beside it in ``validation_report``.
     ``state`` and ``year`` select cleaned values; a rerun for them replaces
-    just their partitions.  The rows are rebalanced by ``(state, year)``
+    just their partitions (earlier ones are set aside under ``_replaced``,
+    never deleted).  The rows are rebalanced by ``(state, year)``
     before writing: adaptive execution sizes the write tasks by bytes,
     merging small state-years into one task and splitting a large one over
     several, so file counts follow the data size rather than the task count.
@@ -52,9 +54,9 @@ def ingest_state_emissions(spark: SparkSession, data_dir: str, output_dir: str |
         rows = rows.where(F.col("state") == state.strip().upper())
     if year is not None:
         rows = rows.where(F.col("year") == year)
-    (rows.hint("rebalance", "state", "year")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("state", "year").parquet(f"{out}/table"))
+    stage = f"{out}/table/_staging-{uuid.uuid4().hex[:12]}"
+    (rows.hint("rebalance", "state", "year").write.partitionBy("state", "year").parquet(stage))
+    _move_into_place(spark, stage, f"{out}/table", levels=2)
     report = quality.validation_report(facilities, facts).withColumn(
         "run_id", F.lit(run_folder(spark, "run").rsplit("/", 1)[-1]))
     report.write.mode("append").partitionBy("run_id").parquet(f"{out}/validation_report")
@@ -90,29 +92,45 @@ def export_state_statistics(spark: SparkSession, data_dir: str,
     stage = f"{out}/_staging-{uuid.uuid4().hex[:12]}"
     (stats.hint("rebalance", "code").write.option("header", True).option("escape", '"')
      .option("emptyValue", '""').partitionBy("code").csv(stage))
-    _place_state_folders(spark, stage, out)
+    _move_into_place(spark, stage, out, levels=1,
+                     rename=lambda name: urllib.parse.unquote(name.split("=", 1)[1]))
     back = (spark.read.schema(STATISTICS_SCHEMA).option("header", True).option("escape", '"')
             .option("recursiveFileLookup", True).csv(out))
     return back.select(*STATISTICS_COLUMNS)
 
 
-def _place_state_folders(spark: SparkSession, stage: str, out: str) -> None:
-    """Move ``stage/code=<x>`` to ``out/<x>``, setting an existing ``out/<x>`` aside."""
+def _move_into_place(spark: SparkSession, stage: str, out: str, levels: int,
+                     rename=lambda name: name) -> None:
+    """Move the partition folders ``levels`` deep under ``stage`` to the same place under ``out``.
+
+    A folder already at the destination (an earlier run's partition) is moved
+    aside under ``out/_replaced/<run>/`` first, which Spark readers skip; it is
+    never deleted.  ``rename`` maps each folder name (such as ``code=ma`` to
+    ``ma``).  The staging folder, made by this run, is removed at the end.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path
     staged = path(stage)
     fs = staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     run = uuid.uuid4().hex[:12]
-    for status in fs.listStatus(staged):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("code=")):
-            continue
-        code = urllib.parse.unquote(name.split("=", 1)[1])
-        target = path(f"{out}/{code}")
-        if fs.exists(target):
-            aside = path(f"{out}/_replaced/{code}-{run}")
-            fs.mkdirs(aside.getParent())
-            fs.rename(target, aside)
-        fs.rename(status.getPath(), target)
-    # the staging folder was made by this run and now holds only its marker files
+
+    def walk(folder, names, depth):
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not status.isDirectory() or name.startswith(("_", ".")):
+                continue
+            parts = names + [rename(name)]
+            if depth + 1 < levels:
+                walk(status.getPath(), parts, depth + 1)
+                continue
+            relative = "/".join(parts)
+            target = path(f"{out}/{relative}")
+            if fs.exists(target):
+                aside = path(f"{out}/_replaced/{run}/{relative}")
+                fs.mkdirs(aside.getParent())
+                fs.rename(target, aside)
+            fs.mkdirs(target.getParent())
+            fs.rename(status.getPath(), target)
+
+    walk(staged, [], 0)
     fs.delete(staged, True)

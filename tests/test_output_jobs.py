@@ -30,6 +30,8 @@ def test_ingest_writes_cleaned_rows_and_reruns_replace(spark, sf_dir):
         *outputs.ANALYSIS_COLUMNS)
     assert _multiset(whole) == _multiset(expected)
     assert os.path.isdir(f"{folder}/table/state=TX/year=2020")
+    assert os.path.isdir(f"{folder}/table/_replaced")
+    assert not [d for d in os.listdir(f"{folder}/table") if d.startswith("_staging")]
     report = spark.read.parquet(f"{folder}/validation_report")
     assert report.select("run_id").distinct().count() == 2
 
@@ -52,4 +54,4 @@ def test_export_round_trip_and_replace(spark, odd_dir):
     again = outputs.export_state_statistics(spark, odd_dir, folder)
     assert again.count() == len(w)
     assert {d for d in os.listdir(folder) if not d.startswith("_")} == states
-    assert len(os.listdir(os.path.join(folder, "_replaced"))) == len(states)
+    assert len(os.listdir(os.path.join(folder, "_replaced"))) == 1
