@@ -120,11 +120,16 @@ def _move_into_place(spark: SparkSession, stage: str, out: str, levels: int,
             if not status.isDirectory() or name.startswith(("_", ".")):
                 continue
             parts = names + [rename(name)]
-            if depth + 1 < levels:
-                walk(status.getPath(), parts, depth + 1)
-                continue
             relative = "/".join(parts)
             target = path(f"{out}/{relative}")
+            if depth + 1 < levels:
+                if fs.exists(target):
+                    walk(status.getPath(), parts, depth + 1)
+                else:
+                    # nothing of this branch exists yet: move it whole
+                    fs.mkdirs(target.getParent())
+                    fs.rename(status.getPath(), target)
+                continue
             if fs.exists(target):
                 aside = path(f"{out}/_replaced/{run}/{relative}")
                 fs.mkdirs(aside.getParent())
