@@ -163,25 +163,64 @@ def monthly_totals_stream(readings: DataFrame, late_days: int = LATE_DAYS) -> Da
 
 
 ON_TIME_SCHEMA = ("reading_id bigint, reading_date date, facility_id bigint, emissions double, "
-                  "first_received_at timestamp_ntz")
+                  "first_received_at timestamp_ntz, batch bigint, month date")
+TOTALS_SCHEMA = ("facility_id bigint, month date, total_emissions double, n_readings bigint, "
+                 "batch bigint")
+
+
+def _month_totals(on_time: DataFrame) -> DataFrame:
+    once = on_time.groupBy("reading_id").agg(
+        *[F.min_by(c, "first_received_at").alias(c)
+          for c in ("month", "facility_id", "emissions")])
+    return (once.groupBy("facility_id", "month")
+            .agg(F.coalesce(F.sum(nan_to_null("emissions")), F.lit(0.0)).alias("total_emissions"),
+                 F.count(F.lit(1)).alias("n_readings")))
+
+
+def monthly_totals_sink(log_dir: str, totals_dir: str):
+    """Log each batch's on-time readings by month, then refresh the touched months' totals.
+
+    The log is one table partitioned by month, appended to by each batch.  Only the (facility, month) pairs of the batch are recomputed, from
+    the log's partitions of those months, and upserted into the keyed totals
+    table; the batch id orders the upserts.  A replayed batch may append its
+    rows again, which changes nothing, since totals count each reading id once.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = (batch.withColumn("month", month_start("reading_date"))
+                .withColumn("batch", F.lit(batch_id).cast("long")))
+        rows.write.mode("append").partitionBy("month").parquet(log_dir)
+        touched = rows.select("facility_id", "month").distinct()
+        months = [r[0] for r in touched.select("month").distinct().collect()]
+        if not months:
+            return
+        log = (spark.read.schema(ON_TIME_SCHEMA).parquet(log_dir)
+               .where(F.col("month").isin(months)))
+        fresh = (_month_totals(log).join(touched, ["facility_id", "month"], "left_semi")
+                 .withColumn("batch", F.lit(batch_id).cast("long")))
+        store.upsert_latest(fresh, totals_dir, ["facility_id", "month"], ["batch"],
+                            version=batch_id + 1)
+    return sink
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                           checkpoint_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Monthly totals per facility counting only readings that arrive within 30 days."""
+    """Running monthly totals per facility counting only readings that arrive within 30 days.
+
+    The totals table under ``<output_dir>/totals`` is brought up to date by
+    every batch; the returned table is its latest version.
+    """
     out = (output_dir or run_folder(spark, "monthly-totals")).rstrip("/")
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(monthly_totals_stream(source), "monthly_totals",
                       stream_checkpoint(spark, "monthly-totals", checkpoint_dir),
-                      sink=batch_log_sink(f"{out}/on_time"), output_mode="update")
-    on_time = read_batch_log(spark, f"{out}/on_time", ON_TIME_SCHEMA)
-    once = on_time.groupBy("reading_id").agg(
-        *[F.min_by(c, "first_received_at").alias(c)
-          for c in ("reading_date", "facility_id", "emissions")])
-    return (once.groupBy("facility_id", month_start("reading_date").alias("month"))
-            .agg(F.coalesce(F.sum(nan_to_null("emissions")), F.lit(0.0)).alias("total_emissions"),
-                 F.count(F.lit(1)).alias("n_readings")))
+                      sink=monthly_totals_sink(f"{out}/on_time", f"{out}/totals"),
+                      output_mode="update")
+    totals = store.read_latest(spark, f"{out}/totals", TOTALS_SCHEMA)
+    if totals is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA).drop("batch")
+    return totals.select("facility_id", "month", "total_emissions", "n_readings")
 
 
 def facility_states(facilities: DataFrame) -> DataFrame:
