@@ -8,11 +8,13 @@ results across restarts:
   streaming de-duplication with the exactly-once file sink);
 * ``ledger_stream`` keeps, per reading id, the values of its earliest copy,
   its first arrival and its number of copies, as a stateful aggregation whose
-  updates are logged batch by batch; de-duplicated readings, late readings,
-  state daily totals and reporting gaps are read from that ledger;
+  updates are logged batch by batch; de-duplicated readings, late readings
+  and reporting gaps are read from that ledger, and state daily totals are
+  kept current from its updates;
 * ``monthly_totals_stream`` counts only readings that arrive within 30 days.
   Its de-duplication state is keyed by reading date under a watermark, so a
   month's state is dropped once no on-time reading can still arrive for it;
+  each batch refreshes the totals of the months it touched;
 * ``unit_latest_stream`` upserts the newest reading of every unit into a
   keyed table.
 """
@@ -232,16 +234,66 @@ def facility_states(facilities: DataFrame) -> DataFrame:
             .agg(F.min_by("state", F.struct(-F.col("n"), F.col("state"))).alias("state")))
 
 
+STATE_LOG_SCHEMA = ("reading_id bigint, facility_id bigint, state string, reading_date date, "
+                    "emissions double, batch bigint, month date")
+STATE_TOTALS_SCHEMA = ("state string, reading_date date, total_emissions double, "
+                       "n_facilities bigint, batch bigint")
+
+
+def state_daily_sink(states: DataFrame, log_dir: str, totals_dir: str):
+    """Log each batch's readings with their facility's state, then refresh touched days.
+
+    ``states`` is the static facility-to-state table; the join with each
+    batch is planned by Spark (broadcast when the table is small).  The totals
+    of the (state, day) pairs the batch touched are recomputed from the log's
+    month partitions, counting each reading id once, and upserted.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = (batch.join(states, "facility_id")
+                .select("reading_id", "facility_id", "state", "reading_date", "emissions",
+                        F.lit(batch_id).cast("long").alias("batch"),
+                        month_start("reading_date").alias("month")))
+        rows.write.mode("append").partitionBy("month").parquet(log_dir)
+        touched = rows.select("state", "reading_date").distinct()
+        months = [r[0] for r in rows.select("month").distinct().collect()]
+        if not months:
+            return
+        log = (spark.read.schema(STATE_LOG_SCHEMA).parquet(log_dir)
+               .where(F.col("month").isin(months)))
+        once = log.groupBy("reading_id").agg(
+            *[F.max_by(c, "batch").alias(c)
+              for c in ("facility_id", "state", "reading_date", "emissions")])
+        fresh = (once.join(touched, ["state", "reading_date"], "left_semi")
+                 .groupBy("state", "reading_date")
+                 .agg(F.coalesce(F.sum(nan_to_null("emissions")), F.lit(0.0))
+                      .alias("total_emissions"),
+                      F.count_distinct("facility_id").alias("n_facilities"))
+                 .withColumn("batch", F.lit(batch_id).cast("long")))
+        store.upsert_latest(fresh, totals_dir, ["state", "reading_date"], ["batch"],
+                            version=batch_id + 1)
+    return sink
+
+
 def stream_state_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                               checkpoint_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily totals per state from the reading ledger and each facility's state."""
-    ledger = _ledger(spark, data_dir, output_dir, checkpoint_dir, max_files_per_trigger)
+    """Daily totals per state, kept current batch by batch from the reading ledger.
+
+    Each reading counts once with its earliest copy's values; a reading's
+    state is its facility's most frequent state in the facility records.
+    """
+    out = (output_dir or run_folder(spark, "state-daily-totals")).rstrip("/")
     states = facility_states(read_table(spark, data_dir, "facility_dim"))
-    return (ledger.join(states, "facility_id")
-            .groupBy("state", "reading_date")
-            .agg(F.coalesce(F.sum(nan_to_null("emissions")), F.lit(0.0)).alias("total_emissions"),
-                 F.count_distinct("facility_id").alias("n_facilities")))
+    source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
+    run_to_completion(ledger_stream(source), "state_daily_totals",
+                      stream_checkpoint(spark, "state-daily-totals", checkpoint_dir),
+                      sink=state_daily_sink(states, f"{out}/log", f"{out}/totals"),
+                      output_mode="update")
+    totals = store.read_latest(spark, f"{out}/totals", STATE_TOTALS_SCHEMA)
+    if totals is None:
+        return spark.createDataFrame([], STATE_TOTALS_SCHEMA).drop("batch")
+    return totals.select("state", "reading_date", "total_emissions", "n_facilities")
 
 
 def reporting_gaps(ledger: DataFrame, min_gap: int = 3) -> DataFrame:
