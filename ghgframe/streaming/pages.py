@@ -18,7 +18,7 @@ from ghgframe.session import run_folder
 from ghgframe.sources import service_pages as pages_ops
 from ghgframe.sources import store
 from ghgframe.sources.tables import stream_table
-from ghgframe.streaming.runner import run_to_completion, start_stream, stream_checkpoint
+from ghgframe.streaming.runner import reused, run_to_completion, start_stream, stream_checkpoint
 
 
 def facility_page_sink(table_dir: str, quarantine_dir: str):
@@ -29,7 +29,7 @@ def facility_page_sink(table_dir: str, quarantine_dir: str):
                             batch_id + 1)
         store.upsert_latest(latest, table_dir, pages_ops.MERGE_KEYS, pages_ops.MERGE_ORDER,
                             version=batch_id + 1)
-    return sink
+    return reused(sink)
 
 
 def stream_facility_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None,

@@ -30,8 +30,8 @@ from ghgframe.functions.text import nan_to_null, state_code
 from ghgframe.session import run_folder
 from ghgframe.sources import store
 from ghgframe.sources.tables import read_table, stream_table
-from ghgframe.streaming.runner import (batch_log_sink, read_batch_log, run_to_completion,
-                                       start_stream, stream_checkpoint)
+from ghgframe.streaming.runner import (batch_log_sink, read_batch_log, reused,
+                                       run_to_completion, start_stream, stream_checkpoint)
 
 LATE_DAYS = 30
 
@@ -137,8 +137,8 @@ def stream_late_readings(spark: SparkSession, data_dir: str, output_dir: str | N
 
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(ledger_stream(source), "late_readings",
-                      stream_checkpoint(spark, "late-readings", checkpoint_dir), sink=sink,
-                      output_mode="update")
+                      stream_checkpoint(spark, "late-readings", checkpoint_dir),
+                      sink=reused(sink), output_mode="update")
     late = read_batch_log(spark, f"{out}/late_readings", LATE_SCHEMA)
     return late.groupBy("reading_id").agg(
         *[F.min_by(c, "first_received_at").alias(c) for c in late.columns if c != "reading_id"])
@@ -191,7 +191,8 @@ def monthly_totals_sink(log_dir: str, totals_dir: str):
         spark = batch.sparkSession
         rows = (batch.withColumn("month", month_start("reading_date"))
                 .withColumn("batch", F.lit(batch_id).cast("long")))
-        rows.write.mode("append").partitionBy("month").parquet(log_dir)
+        # one writer per month keeps the log at one file per month and batch
+        rows.repartition("month").write.mode("append").partitionBy("month").parquet(log_dir)
         touched = rows.select("facility_id", "month").distinct()
         months = [r[0] for r in touched.select("month").distinct().collect()]
         if not months:
@@ -202,7 +203,7 @@ def monthly_totals_sink(log_dir: str, totals_dir: str):
                  .withColumn("batch", F.lit(batch_id).cast("long")))
         store.upsert_latest(fresh, totals_dir, ["facility_id", "month"], ["batch"],
                             version=batch_id + 1)
-    return sink
+    return reused(sink)
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -254,7 +255,8 @@ def state_daily_sink(states: DataFrame, log_dir: str, totals_dir: str):
                 .select("reading_id", "facility_id", "state", "reading_date", "emissions",
                         F.lit(batch_id).cast("long").alias("batch"),
                         month_start("reading_date").alias("month")))
-        rows.write.mode("append").partitionBy("month").parquet(log_dir)
+        # one writer per month keeps the log at one file per month and batch
+        rows.repartition("month").write.mode("append").partitionBy("month").parquet(log_dir)
         touched = rows.select("state", "reading_date").distinct()
         months = [r[0] for r in rows.select("month").distinct().collect()]
         if not months:
@@ -272,7 +274,7 @@ def state_daily_sink(states: DataFrame, log_dir: str, totals_dir: str):
                  .withColumn("batch", F.lit(batch_id).cast("long")))
         store.upsert_latest(fresh, totals_dir, ["state", "reading_date"], ["batch"],
                             version=batch_id + 1)
-    return sink
+    return reused(sink)
 
 
 def stream_state_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None,

@@ -53,6 +53,21 @@ def run_to_completion(stream: DataFrame, name: str, checkpoint: str, sink=None,
     start_stream(stream, name, checkpoint, sink, output_mode, path).awaitTermination()
 
 
+def reused(sink):
+    """Wrap a ``foreachBatch`` function that reads its batch more than once.
+
+    The batch is persisted for the length of the call, so its plan (which
+    includes the stateful operator) runs once, not once per use.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def batch_log_sink(folder: str):
     """A ``foreachBatch`` sink that keeps every batch as its own committed version."""
     def sink(batch: DataFrame, batch_id: int) -> None:
