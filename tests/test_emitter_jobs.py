@@ -44,3 +44,30 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_approx_quartiles_within_rank_error(spark, request, folder):
+    import bisect
+    from tests.conftest import duck
+    data_dir = request.getfixturevalue(folder)
+    rows = duck(data_dir).execute(emitters.EMITTER_ROWS_SQL + """
+        SELECT state, ckey, em FROM rows WHERE ckey IS NOT NULL AND em IS NOT NULL""").fetchall()
+    groups = {}
+    for state, county, v in rows:
+        groups.setdefault((state, county), []).append(v)
+    got = {(r["state"], r["county"]): r
+           for r in emitters.approx_county_quartiles(spark, data_dir).collect()}
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[key]
+        assert row["n"] == n
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            v = row[name]
+            assert v in values
+            lo, hi = bisect.bisect_left(values, v) + 1, bisect.bisect_right(values, v)
+            target = p * n
+            best = min(abs(r - target) for r in (lo, hi)) if not lo <= target <= hi else 0
+            assert best <= 0.01 * n + 1, (key, name, v, lo, hi, target)
