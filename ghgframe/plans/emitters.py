@@ -18,8 +18,14 @@ from ghgframe.sources.tables import read_table
 
 
 def emitter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct emitter rows with the emission and county key (see ``cleaning``)."""
-    return cleaning.emitter_rows(read_table(spark, data_dir, "emitter_sector"))
+    """Distinct emitter rows with the emission and county key (see ``cleaning``).
+
+    Read from the prepared tables when the session names them (see ``prepare``).
+    """
+    from ghgframe.plans.prepare import prepared
+    rows = cleaning.emitter_rows(read_table(spark, data_dir, "emitter_sector"))
+    ready = prepared(spark, data_dir, "emitter_rows", rows)
+    return rows if ready is None else ready
 
 
 # Shared SQL preamble: distinct emitter rows with the cleaned county key (ckey)

@@ -16,8 +16,14 @@ from ghgframe.sources.tables import read_table
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reading id, emissions with NaN as null."""
-    return temporal.unique_readings(read_table(spark, data_dir, "facility_readings"))
+    """One row per reading id, emissions with NaN as null.
+
+    Read from the prepared tables when the session names them (see ``prepare``).
+    """
+    from ghgframe.plans.prepare import prepared
+    unique = temporal.unique_readings(read_table(spark, data_dir, "facility_readings"))
+    ready = prepared(spark, data_dir, "unique_readings", unique)
+    return unique if ready is None else ready
 
 
 # Shared SQL preamble: one row per reading id, emission with NaN as null (em).
