@@ -153,8 +153,11 @@ def monthly_totals_stream(readings: DataFrame, late_days: int = LATE_DAYS) -> Da
     an on-time copy is never older than that, and a reading's state is
     dropped once the watermark passes its date.
     """
+    # the event time never runs ahead of the arrival, so a reading dated in the
+    # future cannot push the watermark past readings still arriving on time
+    day = F.least(F.col("reading_date").cast("timestamp"), F.col("received_at").cast("timestamp"))
     on_time = (readings.where(F.col("received_at") < _deadline(late_days))
-               .withColumn("_day", F.col("reading_date").cast("timestamp"))
+               .withColumn("_day", day)
                .withWatermark("_day", f"{late_days + 1} days"))
     return (on_time.groupBy("reading_id", "_day", "reading_date")
             .agg(F.min_by("facility_id", "received_at").alias("facility_id"),

@@ -187,3 +187,36 @@ def test_long_running_ledger_picks_up_new_files(spark, sf_dir, split_readings):
     want = duckdb.sql(f"SELECT count(DISTINCT reading_id) "
                       f"FROM '{sf_dir}/facility_readings.parquet'").fetchall()[0][0]
     assert 0 < first < total == want
+
+
+def test_future_dated_reading_does_not_drop_later_readings(spark):
+    import datetime as dt
+    data_dir = tempfile.mkdtemp(prefix="stream-data-")
+    folder = os.path.join(data_dir, "facility_readings.parquet")
+    os.makedirs(folder)
+    t = dt.datetime
+    # invented readings: the first file holds one reading dated years ahead
+    batches = [
+        [(1, 10, 1, dt.date(2030, 1, 1), 5.0, t(2020, 1, 2, 8))],
+        [(2, 10, 1, dt.date(2020, 1, 3), 1.0, t(2020, 1, 4, 8)),
+         (2, 10, 1, dt.date(2020, 1, 3), 1.0, t(2020, 1, 9, 8))],
+        [(3, 10, 1, dt.date(2020, 1, 5), 2.0, t(2020, 1, 6, 8)),
+         (4, 10, 1, dt.date(2020, 1, 5), 7.0, t(2020, 3, 1, 8))],
+    ]
+    schema = ("reading_id bigint, facility_id bigint, unit_id int, reading_date date, "
+              "emissions double, received_at timestamp_ntz")
+    staged = tempfile.mkdtemp(prefix="stream-stage-")
+    files = []
+    for i, rows in enumerate(batches):
+        path = os.path.join(staged, f"part-{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        part = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+        target = os.path.join(staged, f"part-{i:03d}.parquet")
+        os.link(os.path.join(path, part), target)
+        files.append(target)
+    _arrive(data_dir, "facility_readings", files)
+    got = {(r["facility_id"], r["month"]): (r["total_emissions"], r["n_readings"])
+           for r in streams.stream_monthly_totals(spark, data_dir, tempfile.mkdtemp(),
+                                                   tempfile.mkdtemp(),
+                                                   max_files_per_trigger=1).collect()}
+    assert got == {(10, dt.date(2030, 1, 1)): (5.0, 1), (10, dt.date(2020, 1, 1)): (3.0, 2)}
