@@ -4,13 +4,11 @@ Readings arrive in ``received_at`` order and can be delivered more than once.
 The jobs below read them with a file stream source and keep exactly-once
 results across restarts:
 
-* ``dedup_stream`` appends each reading once to a Parquet table (Spark's
-  streaming de-duplication with the exactly-once file sink);
 * ``ledger_stream`` keeps, per reading id, the values of its earliest copy,
   its first arrival and its number of copies, as a stateful aggregation whose
-  updates are logged batch by batch; de-duplicated readings, late readings
-  and reporting gaps are read from that ledger, and state daily totals are
-  kept current from its updates;
+  updates are logged batch by batch; each reading is delivered once from it,
+  late readings and reporting gaps are read from it, and state daily totals
+  are kept current from its updates;
 * ``monthly_totals_stream`` counts only readings that arrive within 30 days.
   Its de-duplication state is keyed by reading date under a watermark, so a
   month's state is dropped once no on-time reading can still arrive for it;
@@ -36,7 +34,8 @@ from ghgframe.streaming.runner import (batch_log_sink, read_batch_log, reused,
 LATE_DAYS = 30
 
 LEDGER_SCHEMA = ("reading_id bigint, facility_id bigint, unit_id int, reading_date date, "
-                 "emissions double, first_received_at timestamp_ntz, n_copies bigint")
+                 "emissions double, first_received_at timestamp_ntz, n_copies bigint, "
+                 "first_batch_at timestamp, last_batch_at timestamp")
 
 
 def _deadline(days: int = LATE_DAYS):
@@ -49,13 +48,20 @@ def ledger_stream(readings: DataFrame) -> DataFrame:
 
     One ``min_by`` per fixed-width column keeps the state rows fixed-width;
     copies received at the same moment are identical, so the columns agree.
+    ``first_batch_at`` and ``last_batch_at`` are the times of the first and
+    latest micro-batch that held a copy (a stream evaluates
+    ``current_timestamp`` once per batch), so a reading is new in a batch
+    exactly when the two are equal.
     """
     def first(c: str):
         return F.min_by(c, "received_at").alias(c)
-    return (readings.groupBy("reading_id")
+    return (readings.withColumn("_batch_at", F.current_timestamp())
+            .groupBy("reading_id")
             .agg(first("facility_id"), first("unit_id"), first("reading_date"),
                  first("emissions"), F.min("received_at").alias("first_received_at"),
-                 F.count(F.lit(1)).alias("n_copies")))
+                 F.count(F.lit(1)).alias("n_copies"),
+                 F.min("_batch_at").alias("first_batch_at"),
+                 F.max("_batch_at").alias("last_batch_at")))
 
 
 def run_ledger(spark: SparkSession, source: DataFrame, folder: str, checkpoint: str) -> None:
@@ -81,9 +87,14 @@ def _ledger(spark: SparkSession, data_dir: str, output_dir: str | None,
     return read_ledger(spark, folder)
 
 
-def dedup_stream(readings: DataFrame) -> DataFrame:
-    """Each reading id once, in the order of first arrival."""
-    return readings.dropDuplicates(["reading_id"])
+READING_COLUMNS = ["reading_id", "facility_id", "unit_id", "reading_date", "emissions",
+                   "first_received_at"]
+
+
+def new_readings(updates: DataFrame) -> DataFrame:
+    """The readings of a batch of ledger updates that no earlier batch held."""
+    return (updates.where(F.col("first_batch_at") == F.col("last_batch_at"))
+            .select(*READING_COLUMNS))
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -91,19 +102,33 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str, output_dir: str |
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliver each reading once; return every reading with first arrival and copy count.
 
-    De-duplicated readings are appended to ``<output_dir>/readings`` by the
-    exactly-once file sink; the returned table comes from the ledger.
+    One stream keeps the reading ledger.  Each batch logs its ledger updates
+    and appends the readings first seen in it to ``<output_dir>/readings``,
+    one committed version per batch, so a restart neither loses nor repeats
+    a reading.  The returned table comes from the ledger.
     """
     out = (output_dir or run_folder(spark, "dedup-readings")).rstrip("/")
+    ledger_log = batch_log_sink(f"{out}/ledger")
+    delivered = batch_log_sink(f"{out}/readings")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        ledger_log(batch, batch_id)
+        delivered(new_readings(batch), batch_id)
+
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
-    run_to_completion(dedup_stream(source), "dedup_readings",
-                      stream_checkpoint(spark, "dedup-readings",
-                                        checkpoint_dir and checkpoint_dir + "/dedup"),
-                      path=f"{out}/readings")
-    ledger = _ledger(spark, data_dir, out, checkpoint_dir and checkpoint_dir + "/ledger",
-                     max_files_per_trigger)
-    return ledger.select("reading_id", "facility_id", "unit_id", "reading_date", "emissions",
-                         "first_received_at", "n_copies")
+    run_to_completion(ledger_stream(source), "dedup_readings",
+                      stream_checkpoint(spark, "dedup-readings", checkpoint_dir),
+                      sink=reused(sink), output_mode="update")
+    return read_ledger(spark, f"{out}/ledger").select(*READING_COLUMNS, "n_copies")
+
+
+DELIVERED_SCHEMA = ("reading_id bigint, facility_id bigint, unit_id int, reading_date date, "
+                    "emissions double, first_received_at timestamp_ntz")
+
+
+def delivered_readings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The de-duplicated readings appended so far by ``stream_dedup_readings``."""
+    return read_batch_log(spark, f"{output_dir.rstrip('/')}/readings", DELIVERED_SCHEMA)
 
 
 def late_readings(ledger: DataFrame) -> DataFrame:

@@ -89,9 +89,10 @@ def test_stream_dedup_readings(spark, sf_dir, split_readings):
     got, out = _two_runs(spark, streams.stream_dedup_readings, _fresh(split_readings))
     want = duckdb.sql(FIRST_COPY.replace("{src}", sf_dir)).fetchall()
     _compare(got, want, ["reading_id"])
-    appended = spark.read.parquet(f"{out}/readings")
+    appended = streams.delivered_readings(spark, out)
     assert appended.count() == len(want)
     assert appended.select("reading_id").distinct().count() == len(want)
+    _compare(appended, [w[:6] for w in want], ["reading_id"])
 
 
 def test_stream_late_readings(spark, sf_dir, split_readings):
