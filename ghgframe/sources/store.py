@@ -96,3 +96,23 @@ def upsert_latest(updates: DataFrame, table_dir: str, keys: list[str], order: li
             .select(*keys, "_v.*"))
     write_version(best, table_dir, version)
     return version
+
+
+def replace_groups(updates: DataFrame, table_dir: str, group_keys: list[str], version: int
+                   ) -> int:
+    """Replace every row of the groups present in ``updates`` with ``updates``' rows.
+
+    Groups not in ``updates`` keep their rows.  Written as ``version``; a
+    replayed version already committed changes nothing.
+    """
+    spark = updates.sparkSession
+    previous = latest_version(spark, table_dir)
+    if previous and previous[0] >= version:
+        return previous[0]
+    merged = updates
+    if previous:
+        current = spark.read.schema(updates.schema).parquet(previous[1])
+        kept = current.join(updates.select(*group_keys).distinct(), group_keys, "left_anti")
+        merged = kept.unionByName(updates)
+    write_version(merged, table_dir, version)
+    return version

@@ -7,8 +7,10 @@ results across restarts:
 * ``ledger_stream`` keeps, per reading id, the values of its earliest copy,
   its first arrival and its number of copies, as a stateful aggregation whose
   updates are logged batch by batch; each reading is delivered once from it,
-  late readings and reporting gaps are read from it, and state daily totals
-  are kept current from its updates;
+  late readings are read from it, and state daily totals are kept current
+  from its updates;
+* ``gap_sink`` keeps each unit's stretches of covered days, so reporting gaps
+  are updated from the units a batch touches;
 * ``monthly_totals_stream`` counts only readings that arrive within 30 days.
   Its de-duplication state is keyed by reading date under a watermark, so a
   month's state is dropped once no on-time reading can still arrive for it;
@@ -210,7 +212,8 @@ def _month_totals(on_time: DataFrame) -> DataFrame:
 def monthly_totals_sink(log_dir: str, totals_dir: str):
     """Log each batch's on-time readings by month, then refresh the touched months' totals.
 
-    The log is one table partitioned by month, appended to by each batch.  Only the (facility, month) pairs of the batch are recomputed, from
+    The log is one table partitioned by month, appended to by each batch.
+    Only the (facility, month) pairs of the batch are recomputed, from
     the log's partitions of those months, and upserted into the keyed totals
     table; the batch id orders the upserts.  A replayed batch may append its
     rows again, which changes nothing, since totals count each reading id once.
@@ -343,12 +346,77 @@ def reporting_gaps(ledger: DataFrame, min_gap: int = 3) -> DataFrame:
                        .alias("missing_days"))
 
 
+STRETCH_SCHEMA = "facility_id bigint, unit_id int, stretch_start date, stretch_end date"
+
+
+def merge_stretches(stretches: DataFrame, min_gap: int = 3) -> DataFrame:
+    """Merge each unit's date intervals that lie fewer than ``min_gap`` missing days apart.
+
+    A classic gaps-and-islands pass: a window per unit over its intervals
+    (one row per interval, not per reading) starts a new island where an
+    interval begins more than ``min_gap`` days after everything before it.
+    """
+    unit = ["facility_id", "unit_id"]
+    w = Window.partitionBy(*unit).orderBy("stretch_start", "stretch_end")
+    reach = F.max("stretch_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reach.isNull() | (F.datediff("stretch_start", reach) > min_gap), 1)
+    islands = (stretches.withColumn("_new", F.coalesce(starts, F.lit(0)))
+               .withColumn("_island", F.sum("_new").over(w)))
+    return (islands.groupBy(*unit, "_island")
+            .agg(F.min("stretch_start").alias("stretch_start"),
+                 F.max("stretch_end").alias("stretch_end"))
+            .drop("_island"))
+
+
+def gaps_from_stretches(stretches: DataFrame) -> DataFrame:
+    """The gaps between consecutive stretches of each unit."""
+    w = Window.partitionBy("facility_id", "unit_id").orderBy("stretch_start")
+    nxt = stretches.withColumn("_next", F.lead("stretch_start").over(w))
+    return (nxt.where(F.col("_next").isNotNull())
+            .select("facility_id", "unit_id",
+                    F.date_add("stretch_end", 1).alias("gap_start"),
+                    F.date_sub("_next", 1).alias("gap_end"),
+                    (F.datediff("_next", "stretch_end") - 1).cast("int").alias("missing_days")))
+
+
+def gap_sink(table_dir: str, min_gap: int = 3):
+    """Fold each batch's reading dates into the units' stretches of covered days.
+
+    Only the units of the batch are read back, merged with their new dates
+    and written as a new version of the stretch table; other units keep
+    their rows.  A late reading inside a gap splits or closes it.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        unit = ["facility_id", "unit_id"]
+        days = (batch.select(*unit, F.col("reading_date").alias("stretch_start"),
+                             F.col("reading_date").alias("stretch_end")).distinct())
+        current = store.read_latest(spark, table_dir, STRETCH_SCHEMA)
+        if current is not None:
+            days = days.unionByName(current.join(days.select(*unit).distinct(), unit,
+                                                 "left_semi"))
+        store.replace_groups(merge_stretches(days, min_gap), table_dir, unit, batch_id + 1)
+    return reused(sink)
+
+
 def stream_reporting_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                           checkpoint_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Units that stopped reporting for three or more days, late readings included."""
-    return reporting_gaps(_ledger(spark, data_dir, output_dir, checkpoint_dir,
-                                  max_files_per_trigger))
+    """Units that stopped reporting for three or more days, late readings included.
+
+    The stream keeps, per unit, the stretches of days without such a gap;
+    each batch updates the stretches of the units it touched, and the gaps
+    are the spaces between stretches.
+    """
+    out = (output_dir or run_folder(spark, "reporting-gaps")).rstrip("/")
+    source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
+    run_to_completion(source.select("facility_id", "unit_id", "reading_date"), "reporting_gaps",
+                      stream_checkpoint(spark, "reporting-gaps", checkpoint_dir),
+                      sink=gap_sink(f"{out}/stretches"))
+    stretches = store.read_latest(spark, f"{out}/stretches", STRETCH_SCHEMA)
+    if stretches is None:
+        stretches = spark.createDataFrame([], STRETCH_SCHEMA)
+    return gaps_from_stretches(stretches)
 
 
 UNIT_KEYS = ["facility_id", "unit_id"]

@@ -1,4 +1,4 @@
-"""Emitter-table jobs against SQL statements of the same results, run in DuckDB over the same tables."""
+"""Emitter-table jobs against SQL statements of the same results, run in DuckDB."""
 
 from __future__ import annotations
 

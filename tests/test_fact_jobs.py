@@ -1,4 +1,4 @@
-"""Facility and fact jobs against SQL statements of the same results, run in DuckDB over the same tables."""
+"""Facility and fact jobs against SQL statements of the same results, run in DuckDB."""
 
 from __future__ import annotations
 

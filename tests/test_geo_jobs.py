@@ -1,4 +1,4 @@
-"""Map jobs against SQL statements of the same results, and the planar geometry against hand-worked shapes."""
+"""Map jobs against SQL statements of the same results, and geometry against hand-worked shapes."""
 
 from __future__ import annotations
 

@@ -221,3 +221,20 @@ def test_future_dated_reading_does_not_drop_later_readings(spark):
                                                    tempfile.mkdtemp(),
                                                    max_files_per_trigger=1).collect()}
     assert got == {(10, dt.date(2030, 1, 1)): (5.0, 1), (10, dt.date(2020, 1, 1)): (3.0, 2)}
+
+
+def test_late_days_split_and_close_gaps(spark):
+    import datetime as dt
+
+    def d(n):
+        return dt.date(2024, 1, n)
+    schema = "facility_id bigint, unit_id int, stretch_start date, stretch_end date"
+    # invented stretches of one unit, then three late days folded in
+    old = [(1, 1, d(1), d(5)), (1, 1, d(20), d(25))]
+    late = [(1, 1, d(12), d(12)), (1, 1, d(7), d(7)), (1, 1, d(17), d(17))]
+    merged = streams.merge_stretches(spark.createDataFrame(old + late, schema))
+    got = sorted((r["stretch_start"], r["stretch_end"]) for r in merged.collect())
+    assert got == [(d(1), d(7)), (d(12), d(12)), (d(17), d(25))]
+    gaps = sorted((r["gap_start"], r["gap_end"], r["missing_days"])
+                  for r in streams.gaps_from_stretches(merged).collect())
+    assert gaps == [(d(8), d(11), 4), (d(13), d(16), 4)]
