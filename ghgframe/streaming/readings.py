@@ -66,12 +66,6 @@ def ledger_stream(readings: DataFrame) -> DataFrame:
                  F.max("_batch_at").alias("last_batch_at")))
 
 
-def run_ledger(spark: SparkSession, source: DataFrame, folder: str, checkpoint: str) -> None:
-    """Run the ledger stream, logging each batch's updated readings under ``folder``."""
-    run_to_completion(ledger_stream(source), "reading_ledger", checkpoint,
-                      sink=batch_log_sink(folder), output_mode="update")
-
-
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The current ledger: the last update of every reading id."""
     log = read_batch_log(spark, folder, LEDGER_SCHEMA)
@@ -81,14 +75,6 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
         *[F.max_by(c, "n_copies").alias(c) for c in log.columns if c != "reading_id"])
 
 
-def _ledger(spark: SparkSession, data_dir: str, output_dir: str | None,
-            checkpoint_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
-    folder = (output_dir or run_folder(spark, "reading-ledger")).rstrip("/") + "/ledger"
-    source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
-    run_ledger(spark, source, folder, stream_checkpoint(spark, "reading-ledger", checkpoint_dir))
-    return read_ledger(spark, folder)
-
-
 READING_COLUMNS = ["reading_id", "facility_id", "unit_id", "reading_date", "emissions",
                    "first_received_at"]
 
@@ -329,23 +315,6 @@ def stream_state_daily_totals(spark: SparkSession, data_dir: str, output_dir: st
     return totals.select("state", "reading_date", "total_emissions", "n_facilities")
 
 
-def reporting_gaps(ledger: DataFrame, min_gap: int = 3) -> DataFrame:
-    """Runs of ``min_gap`` or more days without a reading, per unit.
-
-    A unit's series holds one row per reading date, so each window partition
-    is bounded by the number of calendar days, not by the data size.
-    """
-    days = ledger.select("facility_id", "unit_id", "reading_date").distinct()
-    w = Window.partitionBy("facility_id", "unit_id").orderBy("reading_date")
-    nxt = days.withColumn("_next", F.lead("reading_date").over(w))
-    gaps = nxt.where(F.datediff("_next", "reading_date") > min_gap)
-    return gaps.select("facility_id", "unit_id",
-                       F.date_add("reading_date", 1).alias("gap_start"),
-                       F.date_sub("_next", 1).alias("gap_end"),
-                       (F.datediff("_next", "reading_date") - 1).cast("int")
-                       .alias("missing_days"))
-
-
 STRETCH_SCHEMA = "facility_id bigint, unit_id int, stretch_start date, stretch_end date"
 
 
