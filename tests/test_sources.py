@@ -102,3 +102,26 @@ def test_facts_for_facilities_fetches_each_id(spark, sf_dir):
     want = sum(len(json.loads(b)) for _, b in latest.values())
     assert got.where("error IS NULL").count() == want
     assert got.where("error IS NOT NULL").count() == 1
+
+
+def test_ingest_reads_csv_and_json_paths(spark):
+    from ghgframe.sources import ingest
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    csv_path = os.path.join(folder, "nj.csv")
+    # invented rows: a quoted name with a doubled quote and comma, missing-value tokens
+    with open(csv_path, "w") as fh:
+        fh.write('facility,county,industry,ghg_quantity,year\n'
+                 '"Plant ""A"", East",Essex County,Power, 12.5 ,2021\n'
+                 'Plant B,NA,n/a,1,200,2021\n'
+                 'Plant C,Union County,Waste,NULL,2021.0\n')
+    rows = {r["facility_name"]: r for r in ingest.ingest(spark, csv_path).collect()}
+    assert rows['Plant "A", East']["emissions"] == 12.5
+    assert rows['Plant "A", East']["county"] == "ESSEX"
+    assert rows["Plant C"]["year"] == 2021 and rows["Plant C"]["emissions"] is None
+    assert rows["Plant B"]["county"] is None and rows["Plant B"]["sector_name"] is None
+    json_path = os.path.join(folder, "rows.json")
+    with open(json_path, "w") as fh:
+        fh.write('{"facility_name": "D", "county": "Kent County", "emissions": 3.0, "year": 2020}\n'
+                 '{"facility_name": "D", "county": "KENT", "emissions": 3.0, "year": 2020}\n')
+    got = ingest.ingest(spark, json_path).collect()
+    assert len(got) == 1 and got[0]["county"] == "KENT" and str(got[0]["date"]) == "2020-01-01"
