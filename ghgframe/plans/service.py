@@ -42,15 +42,19 @@ def parse_fact_pages(spark: SparkSession, data_dir: str,
     """Typed fact rows of every usable fact page.
 
     The facility ids whose fact request has no usable page are written to
-    ``failed_dir`` and their number and folder are logged; parsing goes on.
+    ``failed_dir`` and logged one by one; parsing goes on.
     """
     pages = _pages(spark, data_dir)
     target = failed_dir or run_folder(spark, "failed-fact-requests")
     failed = pages_ops.failed_fact_requests(pages)
     failed.write.mode("errorifexists").parquet(target)
-    n_failed = spark.read.parquet(target).count()
+    written = spark.read.parquet(target)
     log.warning("%d facility fact requests have no usable page; ids written to %s",
-                n_failed, target)
+                written.count(), target)
+    # one log line per id, fetched a partition at a time rather than all at once
+    for row in written.select("facility_id", "attempts").toLocalIterator():
+        log.warning("no usable fact page for facility %s after %s attempts",
+                    row["facility_id"], row["attempts"])
     return pages_ops.parse_fact_pages(pages)
 
 

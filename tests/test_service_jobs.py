@@ -132,3 +132,13 @@ def test_merge_facility_pages_is_idempotent(spark, sf_dir):
                                  o.get("reported_industry_types"))
         assert got[key][8] == rid
     assert len(store.committed_versions(spark, table)) == 2
+
+
+def test_failed_fact_requests_are_logged_one_by_one(spark, sf_dir, caplog):
+    import logging
+    failed_dir = tempfile.mkdtemp() + "/failed"
+    with caplog.at_level(logging.WARNING, logger="ghgframe.plans.service"):
+        service.parse_fact_pages(spark, sf_dir, failed_dir)
+    ids = {r["facility_id"] for r in spark.read.parquet(failed_dir).collect()}
+    logged = [m for m in caplog.messages if m.startswith("no usable fact page")]
+    assert len(logged) == len(ids) > 0
