@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ghgframe.session import run_folder
 from ghgframe.sources import agency_csv
@@ -18,14 +19,21 @@ def load_agency_csv(spark: SparkSession, data_dir: str, report_dir: str | None =
     """Canonical facility emission rows of every agency file.
 
     Each file's chosen columns, and any role left without one, are written
-    to ``report_dir`` (a new folder of this run when not given) and logged.
+    to ``report_dir`` (a new folder of this run when not given) and logged,
+    one line per file.
     """
     lines = read_table(spark, data_dir, "agency_lines")
     target = report_dir or run_folder(spark, "agency-column-report")
     agency_csv.column_report(lines).write.mode("errorifexists").parquet(target)
-    missing = spark.read.parquet(target).where("missing").count()
-    log.info("agency column report written to %s; %d file roles without a column",
-             target, missing)
+    report = spark.read.parquet(target)
+    per_file = report.groupBy("file_name").agg(
+        F.sort_array(F.collect_list(F.concat_ws("=", "role", F.coalesce(
+            "column_name", F.lit("MISSING"))))).alias("choices"),
+        F.max(F.col("missing").cast("int")).alias("incomplete"))
+    # one line per file, fetched a partition at a time rather than all at once
+    for row in per_file.toLocalIterator():
+        (log.warning if row["incomplete"] else log.info)(
+            "agency file %s: %s", row["file_name"], ", ".join(row["choices"]))
     return agency_csv.load_agency_lines(lines)
 
 

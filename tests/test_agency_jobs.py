@@ -124,3 +124,14 @@ def test_reconcile_matches_brute_force(spark, sf_dir):
     for k, cell in acc.items():
         assert close(got[k]["agency_total"], cell["agency"], rel=1e-9)
         assert close(got[k]["federal_total"], cell["federal"], rel=1e-9)
+
+
+def test_column_choices_are_logged_per_file(spark, sf_dir, caplog):
+    import logging
+    with caplog.at_level(logging.INFO, logger="ghgframe.plans.agency"):
+        agency.load_agency_csv(spark, sf_dir, tempfile.mkdtemp() + "/report")
+    files = {r[0] for r in duckdb.sql(
+        f"SELECT DISTINCT file_name FROM '{sf_dir}/agency_lines.parquet'").fetchall()}
+    logged = [m for m in caplog.messages if m.startswith("agency file ")]
+    assert len(logged) == len(files)
+    assert all("facility_name=" in m and "emissions=" in m for m in logged)
