@@ -63,6 +63,22 @@ def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages_ops.failed_requests(_pages(spark, data_dir))
 
 
+FAILED_REQUESTS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN status = 200 AND body IS NOT NULL AND resource IN ('facility', 'facts')
+                      AND json_valid(body)
+                 THEN json_type(body) = 'ARRAY'
+                      AND coalesce(list_bool_and(list_transform(
+                          json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
+                 ELSE false END AS usable
+  FROM service_responses)
+SELECT request_path, arg_max(resource, (fetched_at, response_id)) AS resource,
+       count(*) AS attempts, arg_max(status, (fetched_at, response_id)) AS last_status,
+       max(fetched_at) AS last_fetched_at
+FROM p GROUP BY request_path HAVING NOT bool_or(coalesce(usable, false))
+"""
+
+
 def merge_facility_pages(spark: SparkSession, data_dir: str,
                          table_dir: str | None = None) -> DataFrame:
     """Upsert the records of usable facility pages into the keyed facility table.

@@ -142,3 +142,11 @@ def test_failed_fact_requests_are_logged_one_by_one(spark, sf_dir, caplog):
     ids = {r["facility_id"] for r in spark.read.parquet(failed_dir).collect()}
     logged = [m for m in caplog.messages if m.startswith("no usable fact page")]
     assert len(logged) == len(ids) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_failed_requests_match_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(service.failed_requests(spark, data_dir), service.FAILED_REQUESTS_SQL,
+                     data_dir)
