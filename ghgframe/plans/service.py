@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ghgframe.plans.facts import _num, _whole
 from ghgframe.session import run_folder
 from ghgframe.sources import service_pages as pages_ops
 from ghgframe.sources import store
@@ -92,3 +93,43 @@ def merge_facility_pages(spark: SparkSession, data_dir: str,
     latest = pages_ops.latest_facility_records(records)
     store.upsert_latest(latest, table_dir, pages_ops.MERGE_KEYS, pages_ops.MERGE_ORDER)
     return pages_ops.facility_table_view(store.read_latest(spark, table_dir))
+
+
+def _usable_sql(resource: str) -> str:
+    return f"""CASE WHEN status = 200 AND body IS NOT NULL AND resource = '{resource}'
+                      AND json_valid(body)
+                 THEN json_type(body) = 'ARRAY'
+                      AND coalesce(list_bool_and(list_transform(
+                          json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
+                 ELSE false END"""
+
+
+def _field_sql(name: str) -> str:
+    return f"json_extract_string(body, '$[' || i || '].{name}')"
+
+
+def _records_sql(resource: str) -> str:
+    return f"""
+WITH p AS (SELECT * FROM service_responses WHERE {_usable_sql(resource)}),
+e AS (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM p)
+"""
+
+
+PARSE_FACILITY_PAGES_SQL = _records_sql("facility") + f"""
+SELECT response_id, CAST(i AS INT) AS record_pos, fetched_at,
+       CAST({_whole(_field_sql('facility_id'))} AS BIGINT) AS facility_id,
+       {_whole(_field_sql('year'))} AS year, {_field_sql('state')} AS state,
+       {_field_sql('county')} AS county, {_field_sql('facility_name')} AS facility_name,
+       {_field_sql('reported_industry_types')} AS reported_industry_types,
+       {_num(_field_sql('latitude'))} AS latitude, {_num(_field_sql('longitude'))} AS longitude
+FROM e
+"""
+
+PARSE_FACT_PAGES_SQL = _records_sql("facts") + f"""
+SELECT response_id, CAST(i AS INT) AS record_pos, facility_id AS requested_facility_id,
+       CAST({_whole(_field_sql('facility_id'))} AS BIGINT) AS facility_id,
+       {_whole(_field_sql('year'))} AS year, {_whole(_field_sql('sector_id'))} AS sector_id,
+       {_whole(_field_sql('subsector_id'))} AS subsector_id,
+       {_field_sql('gas_code')} AS gas_code, {_num(_field_sql('co2e_emission'))} AS co2e_emission
+FROM e
+"""

@@ -150,3 +150,14 @@ def test_failed_requests_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(service.failed_requests(spark, data_dir), service.FAILED_REQUESTS_SQL,
                      data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_parsed_pages_match_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(service.parse_facility_pages(spark, data_dir, tempfile.mkdtemp() + "/q"),
+                     service.PARSE_FACILITY_PAGES_SQL, data_dir,
+                     keys=["response_id", "record_pos"])
+    assert_same_rows(service.parse_fact_pages(spark, data_dir, tempfile.mkdtemp() + "/f"),
+                     service.PARSE_FACT_PAGES_SQL, data_dir, keys=["response_id", "record_pos"])
