@@ -133,3 +133,18 @@ SELECT response_id, CAST(i AS INT) AS record_pos, facility_id AS requested_facil
        {_field_sql('gas_code')} AS gas_code, {_num(_field_sql('co2e_emission'))} AS co2e_emission
 FROM e
 """
+
+
+MERGE_FACILITY_PAGES_SQL = f"""
+WITH r AS ({PARSE_FACILITY_PAGES_SQL}),
+m AS (SELECT facility_id, year,
+             arg_max({{'state': state, 'county': county, 'facility_name': facility_name,
+                      'types': reported_industry_types, 'latitude': latitude,
+                      'longitude': longitude, 'response_id': response_id}},
+                     (fetched_at, response_id, record_pos)) AS v
+      FROM r WHERE facility_id IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2)
+SELECT facility_id, year, v.state, v.county, v.facility_name,
+       v.types AS reported_industry_types, v.latitude, v.longitude,
+       v.response_id AS source_response_id
+FROM m
+"""

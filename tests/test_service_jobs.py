@@ -161,3 +161,11 @@ def test_parsed_pages_match_sql(spark, request, folder):
                      keys=["response_id", "record_pos"])
     assert_same_rows(service.parse_fact_pages(spark, data_dir, tempfile.mkdtemp() + "/f"),
                      service.PARSE_FACT_PAGES_SQL, data_dir, keys=["response_id", "record_pos"])
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_merged_pages_match_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(service.merge_facility_pages(spark, data_dir, tempfile.mkdtemp() + "/t"),
+                     service.MERGE_FACILITY_PAGES_SQL, data_dir, keys=["facility_id", "year"])
