@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ghgframe.functions.dates import month_start
 from ghgframe.functions.text import nan_to_null, state_code
+from ghgframe.plans.emitters import WS
 from ghgframe.session import run_folder
 from ghgframe.sources import store
 from ghgframe.sources.tables import read_table, stream_table
@@ -443,3 +444,61 @@ def start_unit_latest(spark: SparkSession, data_dir: str, output_dir: str, check
     source = stream_table(spark, data_dir, "facility_readings")
     return start_stream(unit_latest_stream(source), "unit_latest", checkpoint_dir, sink=upsert,
                         output_mode="update", processing_time=processing_time)
+
+
+# The final tables of the streams, stated in SQL over the whole readings table.
+FIRST_COPY_SQL = """
+SELECT reading_id, c.f AS facility_id, c.u AS unit_id, c.d AS reading_date, c.e AS emissions,
+       first_received_at, n_copies
+FROM (SELECT reading_id, arg_min({'f': facility_id, 'u': unit_id, 'd': reading_date,
+                                  'e': emissions}, received_at) AS c,
+             min(received_at) AS first_received_at, count(*) AS n_copies
+      FROM facility_readings GROUP BY reading_id) t
+"""
+
+STREAM_DEDUP_READINGS_SQL = FIRST_COPY_SQL
+
+STREAM_LATE_READINGS_SQL = f"""
+SELECT reading_id, facility_id, unit_id, reading_date, emissions, first_received_at,
+       CAST(CAST(first_received_at AS DATE) - reading_date AS INT) AS days_late
+FROM ({FIRST_COPY_SQL}) t
+WHERE first_received_at >= CAST(reading_date + INTERVAL 30 DAY AS TIMESTAMP)
+"""
+
+STREAM_MONTHLY_TOTALS_SQL = f"""
+SELECT facility_id, CAST(date_trunc('month', reading_date) AS DATE) AS month,
+       coalesce(sum(CASE WHEN isnan(emissions) THEN NULL ELSE emissions END), 0)
+       AS total_emissions, count(*) AS n_readings
+FROM ({FIRST_COPY_SQL}) t
+WHERE first_received_at < CAST(reading_date + INTERVAL 30 DAY AS TIMESTAMP)
+GROUP BY 1, 2
+"""
+
+STREAM_STATE_DAILY_TOTALS_SQL = f"""
+WITH s AS (SELECT facility_id, upper(regexp_replace(state, '^{WS}+|{WS}+$', '', 'g')) AS st,
+                  count(*) AS n
+           FROM facility_dim WHERE state IS NOT NULL GROUP BY 1, 2),
+fs AS (SELECT facility_id, arg_min(st, (-n, st)) AS state FROM s GROUP BY 1)
+SELECT fs.state, reading_date,
+       coalesce(sum(CASE WHEN isnan(emissions) THEN NULL ELSE emissions END), 0)
+       AS total_emissions, count(DISTINCT t.facility_id) AS n_facilities
+FROM ({FIRST_COPY_SQL}) t JOIN fs USING (facility_id)
+GROUP BY 1, 2
+"""
+
+STREAM_REPORTING_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT facility_id, unit_id, reading_date FROM facility_readings),
+n AS (SELECT *, lead(reading_date) OVER (PARTITION BY facility_id, unit_id
+                                         ORDER BY reading_date) AS nxt FROM d)
+SELECT facility_id, unit_id, CAST(reading_date + 1 AS DATE) AS gap_start,
+       CAST(nxt - 1 AS DATE) AS gap_end, CAST(nxt - reading_date - 1 AS INT) AS missing_days
+FROM n WHERE nxt - reading_date > 3
+"""
+
+STREAM_UNIT_LATEST_READING_SQL = """
+SELECT facility_id, unit_id, c.r AS reading_id, c.d AS reading_date, c.e AS emissions
+FROM (SELECT facility_id, unit_id,
+             arg_max({'r': reading_id, 'd': reading_date, 'e': emissions},
+                     (reading_date, reading_id)) AS c
+      FROM facility_readings GROUP BY 1, 2) t
+"""

@@ -238,3 +238,15 @@ def test_late_days_split_and_close_gaps(spark):
     gaps = sorted((r["gap_start"], r["gap_end"], r["missing_days"])
                   for r in streams.gaps_from_stretches(merged).collect())
     assert gaps == [(d(8), d(11), 4), (d(13), d(16), 4)]
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_readings", "stream_late_readings",
+                                  "stream_monthly_totals", "stream_state_daily_totals",
+                                  "stream_reporting_gaps", "stream_unit_latest_reading"])
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_stream_results_match_sql(spark, request, folder, name):
+    from tests.conftest import assert_same_rows
+    data_dir = request.getfixturevalue(folder)
+    job = getattr(streams, name)
+    sql = getattr(streams, name.upper() + "_SQL")
+    assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-9)
