@@ -120,3 +120,38 @@ UNMATCHED_COUNTIES_SQL = MATCHES_SQL + """
 SELECT m.state, m.county, t.total_emissions, t.n_facility_ids
 FROM m JOIN totals t USING (state, county) WHERE m.geoid IS NULL
 """
+
+
+def _shoelace_sql() -> str:
+    """Per ring of ``geometry``: signed sums a, mx, my (outer rings added, holes subtracted)."""
+    cross = "r[k][1] * r[k+1][2] - r[k+1][1] * r[k][2]"
+    sign = (f"(CASE WHEN len(r) < 4 THEN 0 WHEN j = 1 THEN 1 ELSE -1 END) * "
+            f"sign(list_sum(list_transform(range(1, len(r)), lambda k: {cross})))")
+
+    def term(weight: str) -> str:
+        return f"list_sum(list_transform(range(1, len(r)), lambda k: {weight}({cross})))"
+    return (f"flatten(list_transform(geometry, lambda poly: list_transform(poly, lambda r, j: "
+            f"{{'a': {sign} * {term('')}, "
+            f"'mx': {sign} * {term('(r[k][1] + r[k+1][1]) * ')}, "
+            f"'my': {sign} * {term('(r[k][2] + r[k+1][2]) * ')}}})))")
+
+
+SHAPE_SUMS_SQL = MATCHES_SQL + f""",
+g AS (SELECT v.pos, v.geoid, v.name, v.emissions, {_shoelace_sql()} AS rings FROM vals v),
+sums AS (SELECT pos, geoid, name, emissions,
+                list_sum(list_transform(rings, lambda x: x.a)) AS a,
+                list_sum(list_transform(rings, lambda x: x.mx)) AS mx,
+                list_sum(list_transform(rings, lambda x: x.my)) AS my FROM g)
+"""
+
+COUNTY_LABEL_POINTS_SQL = SHAPE_SUMS_SQL + """
+SELECT pos, geoid, name, CASE WHEN a <> 0 THEN mx / (3 * a) END AS x,
+       CASE WHEN a <> 0 THEN my / (3 * a) END AS y
+FROM sums WHERE emissions > 0
+"""
+
+COUNTY_EMISSION_INTENSITY_SQL = SHAPE_SUMS_SQL + """
+SELECT pos, geoid, a / 2 AS area, emissions,
+       CASE WHEN a <> 0 THEN emissions / (a / 2) END AS intensity
+FROM sums
+"""

@@ -14,6 +14,9 @@ CASES = [
     ("county_map_values", jobs.county_map_values, jobs.COUNTY_MAP_VALUES_SQL),
     ("state_boundaries", jobs.state_boundaries, jobs.STATE_BOUNDARIES_SQL),
     ("unmatched_counties", jobs.unmatched_counties, jobs.UNMATCHED_COUNTIES_SQL),
+    ("county_label_points", jobs.county_label_points, jobs.COUNTY_LABEL_POINTS_SQL),
+    ("county_emission_intensity", jobs.county_emission_intensity,
+     jobs.COUNTY_EMISSION_INTENSITY_SQL),
 ]
 
 
