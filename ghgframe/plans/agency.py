@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ghgframe.plans.emitters import WS
+from ghgframe.plans.facts import _num
 from ghgframe.session import run_folder
 from ghgframe.sources import agency_csv
 from ghgframe.sources.tables import read_table
@@ -47,3 +49,63 @@ def combine_agency_federal(spark: SparkSession, data_dir: str) -> DataFrame:
 def agency_federal_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agency and federal county totals for the same state, county and year."""
     return agency_csv.agency_federal_reconcile(combine_agency_federal(spark, data_dir))
+
+
+# CSV fields of a line without look-ahead: with a comma put in front of the
+# line, each field is a comma followed by a quoted run (with doubled quotes)
+# or by a run without commas.
+_FIELDS_SQL = """list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+   lambda f: CASE WHEN len(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                  THEN replace(f[2:len(f) - 1], '""', '"') ELSE f END)"""
+
+
+def _field_sql(role: str) -> str:
+    names = agency_csv.ROLE_COLUMNS[role]
+    pos = "coalesce(" + ", ".join(f"nullif(list_position(h.hdr, '{n}'), 0)" for n in names) + ")"
+    tokens = ", ".join(f"'{t}'" for t in agency_csv.MISSING_TOKENS)
+    return f"(CASE WHEN b.f[{pos}] IN ({tokens}) THEN NULL ELSE b.f[{pos}] END)"
+
+
+LOAD_AGENCY_CSV_SQL = f"""
+WITH h AS (SELECT file_name, {_FIELDS_SQL} AS hdr FROM agency_lines WHERE line_no = 1),
+b AS (SELECT file_name, line_no, state, {_FIELDS_SQL} AS f FROM agency_lines
+      WHERE line_no > 1 AND line <> '')
+SELECT b.file_name, b.line_no, b.state,
+       CAST(regexp_extract(b.file_name, '_co2e_([0-9]+)_', 1) AS INT) AS year,
+       {_field_sql('facility_name')} AS facility_name, {_field_sql('county')} AS county,
+       {_field_sql('sector_name')} AS sector_name, {_num(_field_sql('emissions'))} AS emissions
+FROM b LEFT JOIN h USING (file_name)
+"""
+
+
+
+def _county_key_sql(c: str) -> str:
+    return f"regexp_replace(replace(upper({c}), ' COUNTY', ''), '^{WS}+|{WS}+$', '', 'g')"
+
+
+COMBINE_AGENCY_FEDERAL_SQL = f"""
+SELECT 'federal' AS source, facility_id, state, {_county_key_sql('county')} AS county,
+       facility_name, sector_name, year,
+       CASE WHEN isnan(co2e_emission) THEN NULL ELSE co2e_emission END AS emissions
+FROM emitter_sector
+UNION ALL
+SELECT 'agency', CAST(NULL AS BIGINT), state, {_county_key_sql('county')}, facility_name,
+       sector_name, year, emissions
+FROM ({LOAD_AGENCY_CSV_SQL}) a
+"""
+
+AGENCY_FEDERAL_RECONCILE_SQL = f"""
+WITH c AS ({COMBINE_AGENCY_FEDERAL_SQL}),
+rows AS (SELECT DISTINCT * FROM c WHERE source = 'federal'
+         UNION ALL SELECT * FROM c WHERE source = 'agency'),
+kept AS (SELECT * FROM rows WHERE county IS NOT NULL AND year IS NOT NULL),
+scope AS (SELECT DISTINCT state, year FROM kept WHERE source = 'agency')
+SELECT state, county, year,
+       CASE WHEN count(*) FILTER (WHERE source = 'agency') > 0
+            THEN coalesce(sum(emissions) FILTER (WHERE source = 'agency'), 0) END AS agency_total,
+       CASE WHEN count(*) FILTER (WHERE source = 'federal') > 0
+            THEN coalesce(sum(emissions) FILTER (WHERE source = 'federal'), 0) END AS federal_total,
+       agency_total - federal_total AS difference
+FROM kept SEMI JOIN scope USING (state, year)
+GROUP BY state, county, year
+"""

@@ -135,3 +135,21 @@ def test_column_choices_are_logged_per_file(spark, sf_dir, caplog):
     logged = [m for m in caplog.messages if m.startswith("agency file ")]
     assert len(logged) == len(files)
     assert all("facility_name=" in m and "emissions=" in m for m in logged)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_load_matches_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(agency.load_agency_csv(spark, data_dir, tempfile.mkdtemp() + "/r"),
+                     agency.LOAD_AGENCY_CSV_SQL, data_dir, keys=["file_name", "line_no"])
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_combine_and_reconcile_match_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(agency.combine_agency_federal(spark, data_dir),
+                     agency.COMBINE_AGENCY_FEDERAL_SQL, data_dir)
+    assert_same_rows(agency.agency_federal_reconcile(spark, data_dir),
+                     agency.AGENCY_FEDERAL_RECONCILE_SQL, data_dir, rel=1e-9)
