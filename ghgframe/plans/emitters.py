@@ -459,3 +459,28 @@ FROM t JOIN m USING (facility_id)
 WHERE facility_median > 0
   AND (total_emissions / facility_median > 3.0 OR total_emissions / facility_median < 1.0 / 3.0)
 """
+
+
+# The same groups as a recursive closure over linked facility pairs: fine for
+# checking small tables, while the job itself never forms pairs of facilities.
+FACILITY_IDENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE
+toks AS (
+  SELECT facility_id, 'n' || chr(1) || state || chr(1) ||
+         regexp_replace(regexp_replace(upper(nfc_normalize(facility_name)), '{WS}+', ' ', 'g'),
+                        '^ | $', '', 'g') AS token
+  FROM emitter_sector WHERE facility_name IS NOT NULL AND state IS NOT NULL
+  UNION
+  SELECT facility_id, 'c' || chr(1) || CAST(latitude + 0.0 AS VARCHAR) || chr(1)
+         || CAST(longitude + 0.0 AS VARCHAR)
+  FROM emitter_sector
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude)
+    AND NOT isnan(longitude)),
+links AS (SELECT DISTINCT a.facility_id AS x, b.facility_id AS y
+          FROM toks a JOIN toks b USING (token)
+          UNION SELECT DISTINCT facility_id, facility_id FROM emitter_sector),
+reach(x, y) AS (SELECT x, y FROM links
+                UNION SELECT reach.x, links.y FROM reach JOIN links ON reach.y = links.x),
+groups AS (SELECT x AS facility_id, min(y) AS group_id FROM reach GROUP BY x)
+SELECT facility_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""

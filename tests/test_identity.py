@@ -61,3 +61,11 @@ def test_identity_groups_match_union_find(spark, request, folder):
     got = {r["facility_id"]: (r["group_id"], r["group_size"])
            for r in emitters.facility_identity_groups(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_identity_groups_match_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(emitters.facility_identity_groups(spark, data_dir),
+                     emitters.FACILITY_IDENTITY_GROUPS_SQL, data_dir, keys=["facility_id"])
