@@ -3,20 +3,8 @@
 Two ids are linked when rows of each share a token: the state with the
 normalised facility name, or the exact coordinates.  Rather than emitting
 every pair of ids that share a token (quadratic for a generic name such as a
-city landfill), the graph is kept bipartite: ids on one side, tokens on the
-other, one edge per (id, token).  Components are found by min-label
-propagation:
-
-1. each token takes the smallest label of its ids (a partially aggregated
-   ``groupBy``, so a token shared by very many ids costs one partial row per
-   map task);
-2. each id takes the smallest label of its tokens;
-3. each id jumps to the label of its label (pointer jumping), which halves
-   the remaining distance each round.
-
-The loop stops when no label changes.  Every round's labels are saved with a
-reliable checkpoint in the session's checkpoint folder, so lineage stays
-short and a lost executor never forces a replay of earlier rounds.
+city landfill), each id is linked to the smallest id of each of its tokens,
+which leaves the same components.
 """
 
 from __future__ import annotations
@@ -25,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghgframe.functions.text import is_ascii, name_key
-from ghgframe.session import checkpoint_root
+from ghgframe.operators.components import connected_components
+from ghgframe.session import saved
 
 
 def identity_edges(emitters: DataFrame) -> DataFrame:
@@ -48,41 +37,13 @@ def identity_edges(emitters: DataFrame) -> DataFrame:
     return names.unionByName(coords).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest node id of each node's component in the node-token graph.
-
-    ``nodes`` has ``facility_id``; ``edges`` has ``facility_id`` and ``token``.
-    Raises if the labels have not settled after ``max_rounds`` rounds.
-    """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("facility_id", F.col("facility_id").alias("label")).distinct()
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        token_min = (edges.join(labels, "facility_id")
-                     .groupBy("token").agg(F.min("label").alias("tl")))
-        node_min = (edges.join(token_min, "token")
-                    .groupBy("facility_id").agg(F.min("tl").alias("nl")))
-        stepped = (labels.join(node_min, "facility_id", "left")
-                   .select("facility_id", F.least("label", F.coalesce("nl", "label"))
-                           .alias("label")))
-        parent = stepped.select(F.col("facility_id").alias("label"),
-                                F.col("label").alias("pl"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("facility_id", F.least("label", F.coalesce("pl", "label"))
-                          .alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "facility_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"facility groups did not settle within {max_rounds} rounds")
-
-
 def facility_identity_groups(emitters: DataFrame) -> DataFrame:
     """Each facility id with its group id (smallest id of its group) and group size."""
-    nodes = emitters.select("facility_id").distinct()
-    labels = connected_labels(nodes, identity_edges(emitters))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("facility_id", F.col("label").alias("group_id"), "group_size"))
+    edges = saved(identity_edges(emitters), "identity-edges")
+    hubs = edges.groupBy("token").agg(F.min("facility_id").alias("hub"))
+    groups = connected_components(edges.join(hubs, "token").select("facility_id", "hub"))
+    labels = (emitters.select("facility_id").distinct()
+              .join(groups.withColumnRenamed("node", "facility_id"), "facility_id", "left")
+              .select("facility_id", F.coalesce("component", "facility_id").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("facility_id", "group_id", "group_size")

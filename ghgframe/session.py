@@ -9,14 +9,13 @@ it runs.  The settings below are the ones the plans rely on:
 * Arrow for the few pandas steps.
 
 Jobs that must cut lineage or keep state (iterative grouping, streams) use the
-folder named by ``spark.checkpoint.dir``.  On a cluster this must be a shared
-folder; it is only filled in here when the session has none, as in tests.
+folder set with ``SparkContext.setCheckpointDir`` or named by
+``spark.checkpoint.dir``.  On a cluster this must be a shared folder, so no
+local folder is ever made up here; without a setting those jobs raise an error.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +34,12 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "ghgframe") -> SparkSession:
-    """Return a session with the settings the plans expect."""
+                  app_name: str = "ghgframe", checkpoint_dir: str | None = None) -> SparkSession:
+    """Return a session with the settings the plans expect.
+
+    ``checkpoint_dir`` names the shared checkpoint folder; it applies when this call
+    starts the Spark context.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -44,25 +47,23 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, registered with the context.
-
-    Reads ``spark.checkpoint.dir``.  Only when it is unset (a local test
-    session) does it create a private folder and record it in the session.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="ghgframe-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    """The shared checkpoint folder: the context's own, else ``spark.checkpoint.dir``."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise ValueError("this job saves intermediate results: set spark.checkpoint.dir "
+                             "to a folder that the driver and all executors share")
         sc.setCheckpointDir(root)
-    return root
+    return spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
@@ -72,8 +73,8 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     checkpoint root.  Each call returns a fresh path, so a run never touches the
     output of another run.
     """
-    root = spark.conf.get("ghgframe.output.dir", None) or os.path.join(
-        checkpoint_root(spark), "ghgframe-output")
+    root = spark.conf.get("ghgframe.output.dir", None) or (
+        f"{checkpoint_root(spark).rstrip('/')}/ghgframe-output")
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -91,3 +92,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     saved = cached.checkpoint(eager=True)
     cached.unpersist()
     return saved
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new shared folder and return the table read back.
+
+    Unlike a checkpoint the table keeps column pruning, filters and size statistics, so
+    later joins can be planned on its real size.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

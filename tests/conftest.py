@@ -23,9 +23,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=4, app_name="ghgframe-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ghgframe-ckpt-"))
+    session = build_session(master="local[4]", shuffle_partitions=4, app_name="ghgframe-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="ghgframe-ckpt-"))
     yield session
     session.stop()
 
