@@ -106,10 +106,11 @@ def _met_templates(rows: DataFrame, templates: list, vocabulary: list[str]) -> D
     prefixes = []
     for label, own in templates:
         ordered, needed = [w for w in order if w in own], needed_words(len(own))
-        prefixes += [(word, at, label, needed, ordered)
+        prefixes += [F.struct(F.lit(word).alias("word"), F.lit(at).alias("place"),
+                              F.lit(label).alias("label"), F.lit(needed).alias("needed"),
+                              _literal(ordered).alias("template"))
                      for at, word in enumerate(ordered[:len(ordered) - needed + 1])]
-    index = rows.sparkSession.createDataFrame(
-        prefixes, "word string, place int, label string, needed int, template array<string>")
+    index = rows.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
     ordered = blocks.withColumn("seen", F.array_intersect(_literal(order), "seen"))
     enough = (F.size("seen") >= F.col("needed")) & (
         F.least(F.size("seen") - F.col("at"), F.size("template") - F.col("place")) >= F.col("needed"))
