@@ -79,10 +79,11 @@ def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
                       for k, f in variant_masks(max_bits)])
     variants = prints.select("fingerprint", F.explode(F.transform(
         masks, lambda m: F.col("fingerprint").bitwiseAND(m.keep).bitwiseXOR(m.flip))).alias("variant"))
-    a, b = (variants.select(F.col("fingerprint").alias(side), "variant") for side in "ab")
-    close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return (a.join(b.withColumnRenamed("variant", "met"), (F.col("variant") == F.col("met")) & close)
-            .select("a", "b").distinct())
+    a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
+    met = F.col("a.variant") == F.col("b.variant")
+    return (variants.alias("a")
+            .join(variants.alias("b"), met & (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits))
+            .select(a.alias("a"), b.alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
