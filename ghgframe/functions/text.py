@@ -65,6 +65,13 @@ def whole_number(c: Column | str) -> Column:
     return F.when((v == F.floor(v)) & (F.abs(v) < 2147483648.0), v.cast("int"))
 
 
+def whole_id(c: Column | str) -> Column:
+    """Number text whose value is whole, as a long without rounding; else null."""
+    t = strip_space(_col(c))
+    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
+    return F.when(v == F.floor(v), v.try_cast("long"))
+
+
 def is_non_numeric(c: Column | str) -> Column:
     """True for text that is present, not blank and not number text."""
     t = strip_space(_col(c))

@@ -124,7 +124,8 @@ def map_values(shapes: DataFrame, matches: DataFrame, totals: DataFrame,
 
 def _ring_sums(ring: Column) -> tuple[Column, Column, Column]:
     """Shoelace sums of a closed ring: (sum c, sum (x0+x1) c, sum (y0+y1) c)."""
-    idx = F.sequence(F.lit(0), F.size(ring) - 2)
+    idx = F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(
+        F.array().cast("array<int>"))
 
     def term(fn):
         return F.aggregate(F.transform(idx, fn), F.lit(0.0), lambda acc, t: acc + t)

@@ -90,11 +90,13 @@ def export_state_statistics(spark: SparkSession, data_dir: str,
     stats = regional.county_statistics(emitter_rows(spark, data_dir)).select(
         *STATISTICS_COLUMNS, F.lower("state").alias("code"))
     stage = f"{out}/_staging-{uuid.uuid4().hex[:12]}"
-    (stats.hint("rebalance", "code").write.option("header", True).option("escape", '"')
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+    (stats.hint("rebalance", "code").write.options(**exact)
      .option("emptyValue", '""').partitionBy("code").csv(stage))
     _move_into_place(spark, stage, out, levels=1,
                      rename=lambda name: urllib.parse.unquote(name.split("=", 1)[1]))
-    back = (spark.read.schema(STATISTICS_SCHEMA).option("header", True).option("escape", '"')
+    back = (spark.read.schema(STATISTICS_SCHEMA).options(**exact).option("multiLine", True)
             .option("recursiveFileLookup", True).csv(out))
     return back.select(*STATISTICS_COLUMNS)
 
@@ -114,6 +116,10 @@ def _move_into_place(spark: SparkSession, stage: str, out: str, levels: int,
     fs = staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     run = uuid.uuid4().hex[:12]
 
+    def move(source, target):
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}; the new rows are in {stage}")
+
     def walk(folder, names, depth):
         for status in fs.listStatus(folder):
             name = status.getPath().getName()
@@ -128,14 +134,14 @@ def _move_into_place(spark: SparkSession, stage: str, out: str, levels: int,
                 else:
                     # nothing of this branch exists yet: move it whole
                     fs.mkdirs(target.getParent())
-                    fs.rename(status.getPath(), target)
+                    move(status.getPath(), target)
                 continue
             if fs.exists(target):
                 aside = path(f"{out}/_replaced/{run}/{relative}")
                 fs.mkdirs(aside.getParent())
-                fs.rename(target, aside)
+                move(target, aside)
             fs.mkdirs(target.getParent())
-            fs.rename(status.getPath(), target)
+            move(status.getPath(), target)
 
     walk(staged, [], 0)
     fs.delete(staged, True)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ghgframe.functions.text import number_text, strip_space, whole_number
+from ghgframe.functions.text import number_text, strip_space, whole_id, whole_number
 
 FACILITY_FIELDS = ["facility_id", "year", "state", "county", "facility_name",
                    "reported_industry_types", "latitude", "longitude"]
@@ -26,7 +26,14 @@ def _record_schema(fields: list[str]) -> str:
 
 
 def _parsed(fields: list[str]) -> Column:
-    return F.from_json(F.col("body"), _record_schema(fields))
+    """The records of a body that is one strict JSON value.
+
+    The body is parsed inside an array, so text after it makes it invalid or a second entry.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")),
+                          f"array<{_record_schema(fields)}>",
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
 
 
 def _is_array_of_objects(parsed: Column) -> Column:
@@ -34,11 +41,15 @@ def _is_array_of_objects(parsed: Column) -> Column:
             & ~F.exists(parsed, lambda r: r.isNull()))
 
 
-def _with_parse(pages: DataFrame, resource: str, fields: list[str]) -> DataFrame:
+def _flagged(pages: DataFrame, fields: list[str]) -> DataFrame:
     parsed = _parsed(fields)
     ok = (F.col("status") == 200) & F.col("body").isNotNull() & _is_array_of_objects(parsed)
-    return pages.where(F.col("resource") == resource).select(
-        "*", parsed.alias("_records"), F.coalesce(ok, F.lit(False)).alias("_usable"))
+    return pages.select("*", parsed.alias("_records"),
+                        F.coalesce(ok, F.lit(False)).alias("_usable"))
+
+
+def _with_parse(pages: DataFrame, resource: str, fields: list[str]) -> DataFrame:
+    return _flagged(pages.where(F.col("resource") == resource), fields)
 
 
 def _reason() -> Column:
@@ -62,7 +73,7 @@ def parse_facility_pages(pages: DataFrame) -> DataFrame:
                         F.posexplode("_records").alias("record_pos", "r"))
     return rec.select(
         "response_id", F.col("record_pos").cast("int"), "fetched_at",
-        whole_number(F.col("r.facility_id")).cast("long").alias("facility_id"),
+        whole_id(F.col("r.facility_id")).alias("facility_id"),
         whole_number(F.col("r.year")).alias("year"),
         F.col("r.state").alias("state"), F.col("r.county").alias("county"),
         F.col("r.facility_name").alias("facility_name"),
@@ -78,7 +89,7 @@ def parse_fact_pages(pages: DataFrame) -> DataFrame:
                         F.posexplode("_records").alias("record_pos", "r"))
     return rec.select(
         "response_id", F.col("record_pos").cast("int"), "requested_facility_id",
-        whole_number(F.col("r.facility_id")).cast("long").alias("facility_id"),
+        whole_id(F.col("r.facility_id")).alias("facility_id"),
         whole_number(F.col("r.year")).alias("year"),
         whole_number(F.col("r.sector_id")).alias("sector_id"),
         whole_number(F.col("r.subsector_id")).alias("subsector_id"),
@@ -86,21 +97,11 @@ def parse_fact_pages(pages: DataFrame) -> DataFrame:
         number_text(F.col("r.co2e_emission")).alias("co2e_emission"))
 
 
-def _usable_any(pages: DataFrame) -> DataFrame:
-    fac = _with_parse(pages, "facility", FACILITY_FIELDS)
-    fct = _with_parse(pages, "facts", FACT_FIELDS)
-    cols = ["response_id", "request_path", "resource", "facility_id", "status", "fetched_at",
-            "_usable"]
-    other = pages.where(~F.col("resource").isin("facility", "facts")).select(
-        *cols[:-1], F.lit(False).alias("_usable"))
-    return fac.select(*cols).unionByName(fct.select(*cols)).unionByName(other)
-
-
 def failed_requests(pages: DataFrame) -> DataFrame:
     """Requests none of whose responses is usable, with their last attempt."""
     last = F.max_by(F.struct("status", "fetched_at", "resource"),
                     F.struct("fetched_at", "response_id"))
-    return (_usable_any(pages).groupBy("request_path")
+    return (_flagged(pages, FACT_FIELDS).groupBy("request_path")
             .agg(F.count(F.lit(1)).alias("attempts"), F.max("_usable").alias("_ok"),
                  last.alias("_last"))
             .where(~F.col("_ok"))

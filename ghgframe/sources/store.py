@@ -4,7 +4,9 @@ Each upsert writes a complete new version of the table into its own folder,
 ``v=<number>-<id>``; Spark's ``_SUCCESS`` marker commits it, and readers take
 the highest committed version.  Nothing is ever overwritten or deleted, so a
 failed write leaves the previous version intact and a replayed batch (same
-version number) finds its version already committed and changes nothing.
+version number) finds its version already committed and changes nothing.  A
+replayed batch is still computed, since a stream's operators commit their state
+only for batches that ran.
 Older versions can be removed by the owner of the folder when no reader
 needs them.
 
@@ -60,11 +62,16 @@ def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None
     return reader.parquet(found[1])
 
 
+def _compute(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("overwrite").save()
+
+
 def write_version(table: DataFrame, table_dir: str, version: int) -> str:
     """Write ``table`` as ``version`` unless that version is already committed."""
     spark = table.sparkSession
     for number, folder in committed_versions(spark, table_dir):
         if number == version:
+            _compute(table)
             return folder
     folder = f"{table_dir.rstrip('/')}/v={version:09d}-{uuid.uuid4().hex[:12]}"
     table.write.mode("errorifexists").parquet(folder)
@@ -85,6 +92,7 @@ def upsert_latest(updates: DataFrame, table_dir: str, keys: list[str], order: li
     if version is None:
         version = (previous[0] + 1) if previous else 1
     elif previous and previous[0] >= version:
+        _compute(updates)
         return previous[0]
     merged = updates
     if previous:
@@ -108,6 +116,7 @@ def replace_groups(updates: DataFrame, table_dir: str, group_keys: list[str], ve
     spark = updates.sparkSession
     previous = latest_version(spark, table_dir)
     if previous and previous[0] >= version:
+        _compute(updates)
         return previous[0]
     merged = updates
     if previous:

@@ -39,7 +39,7 @@ def stream_facility_pages(spark: SparkSession, data_dir: str, output_dir: str |
     out = (output_dir or run_folder(spark, "facility-pages")).rstrip("/")
     source = stream_table(spark, data_dir, "service_responses", max_files_per_trigger)
     run_to_completion(source, "facility_pages",
-                      stream_checkpoint(spark, "facility-pages", checkpoint_dir),
+                      stream_checkpoint(out, "facility-pages", checkpoint_dir),
                       sink=facility_page_sink(f"{out}/facility_table", f"{out}/quarantine"))
     table = store.read_latest(spark, f"{out}/facility_table")
     if table is None:

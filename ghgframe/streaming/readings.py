@@ -106,7 +106,7 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str, output_dir: str |
 
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(ledger_stream(source), "dedup_readings",
-                      stream_checkpoint(spark, "dedup-readings", checkpoint_dir),
+                      stream_checkpoint(out, "dedup-readings", checkpoint_dir),
                       sink=reused(sink), output_mode="update")
     return read_ledger(spark, f"{out}/ledger").select(*READING_COLUMNS, "n_copies")
 
@@ -151,7 +151,7 @@ def stream_late_readings(spark: SparkSession, data_dir: str, output_dir: str | N
 
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(ledger_stream(source), "late_readings",
-                      stream_checkpoint(spark, "late-readings", checkpoint_dir),
+                      stream_checkpoint(out, "late-readings", checkpoint_dir),
                       sink=reused(sink), output_mode="update")
     late = read_batch_log(spark, f"{out}/late_readings", LATE_SCHEMA)
     return late.groupBy("reading_id").agg(
@@ -235,7 +235,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str |
     out = (output_dir or run_folder(spark, "monthly-totals")).rstrip("/")
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(monthly_totals_stream(source), "monthly_totals",
-                      stream_checkpoint(spark, "monthly-totals", checkpoint_dir),
+                      stream_checkpoint(out, "monthly-totals", checkpoint_dir),
                       sink=monthly_totals_sink(f"{out}/on_time", f"{out}/totals"),
                       output_mode="update")
     totals = store.read_latest(spark, f"{out}/totals", TOTALS_SCHEMA)
@@ -307,7 +307,7 @@ def stream_state_daily_totals(spark: SparkSession, data_dir: str, output_dir: st
     states = facility_states(read_table(spark, data_dir, "facility_dim"))
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(ledger_stream(source), "state_daily_totals",
-                      stream_checkpoint(spark, "state-daily-totals", checkpoint_dir),
+                      stream_checkpoint(out, "state-daily-totals", checkpoint_dir),
                       sink=state_daily_sink(states, f"{out}/log", f"{out}/totals"),
                       output_mode="update")
     totals = store.read_latest(spark, f"{out}/totals", STATE_TOTALS_SCHEMA)
@@ -381,7 +381,7 @@ def stream_reporting_gaps(spark: SparkSession, data_dir: str, output_dir: str |
     out = (output_dir or run_folder(spark, "reporting-gaps")).rstrip("/")
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(source.select("facility_id", "unit_id", "reading_date"), "reporting_gaps",
-                      stream_checkpoint(spark, "reporting-gaps", checkpoint_dir),
+                      stream_checkpoint(out, "reporting-gaps", checkpoint_dir),
                       sink=gap_sink(f"{out}/stretches"))
     stretches = store.read_latest(spark, f"{out}/stretches", STRETCH_SCHEMA)
     if stretches is None:
@@ -404,7 +404,8 @@ def stream_unit_latest_reading(spark: SparkSession, data_dir: str,
                                output_dir: str | None = None, checkpoint_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert every unit's newest reading into a table keyed by facility and unit."""
-    table = (output_dir or run_folder(spark, "unit-latest")).rstrip("/") + "/units"
+    out = (output_dir or run_folder(spark, "unit-latest")).rstrip("/")
+    table = f"{out}/units"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.upsert_latest(batch, table, UNIT_KEYS, ["reading_date", "reading_id"],
@@ -412,7 +413,7 @@ def stream_unit_latest_reading(spark: SparkSession, data_dir: str,
 
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(unit_latest_stream(source), "unit_latest",
-                      stream_checkpoint(spark, "unit-latest", checkpoint_dir), sink=upsert,
+                      stream_checkpoint(out, "unit-latest", checkpoint_dir), sink=upsert,
                       output_mode="update")
     latest = store.read_latest(spark, table)
     return latest.select("facility_id", "unit_id", "reading_id", "reading_date", "emissions")

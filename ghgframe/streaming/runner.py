@@ -17,15 +17,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ghgframe.session import checkpoint_root
 from ghgframe.sources import store
 
 
-def stream_checkpoint(spark: SparkSession, name: str, checkpoint_dir: str | None) -> str:
-    """The given checkpoint folder, or a new one under the shared checkpoint root."""
-    if checkpoint_dir:
-        return checkpoint_dir
-    return f"{checkpoint_root(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
+def stream_checkpoint(output_dir: str, name: str, checkpoint_dir: str | None) -> str:
+    """The given checkpoint folder, or the stream's own folder beside its output.
+
+    Batches are numbered by the checkpoint, so a stream that writes to the same output again
+    must go on with the checkpoint that the output was written with.
+    """
+    return checkpoint_dir or f"{output_dir.rstrip('/')}/_checkpoints/{name}"
 
 
 def start_stream(stream: DataFrame, name: str, checkpoint: str, sink=None,

@@ -169,3 +169,20 @@ def test_merged_pages_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(service.merge_facility_pages(spark, data_dir, tempfile.mkdtemp() + "/t"),
                      service.MERGE_FACILITY_PAGES_SQL, data_dir, keys=["facility_id", "year"])
+
+
+def test_pages_are_judged_as_strict_json(spark):
+    # made-up bodies: the first and the last are valid, the others are not quite JSON
+    bodies = ['[{"facility_id": 3000000000, "year": 2015}]', '[{"facility_id": 1}] trailing',
+              "[{'facility_id': 1}]", '[{"facility_id": NaN}]', '[{"facility_id": 1}',
+              '[{"facility_id": "9007199254740993", "year": "2016.0"}]']
+    pages = spark.createDataFrame(
+        [(i, f"/p/{i}", "facility", None, None, None, 200, None, b) for i, b in enumerate(bodies)]
+        + [(9, "/p/9", "other", None, None, None, 200, None, "[{}]")],
+        "response_id long, request_path string, resource string, state string, year int, "
+        "facility_id long, status int, fetched_at timestamp_ntz, body string")
+    got = {(r.response_id, r.facility_id, r.year)
+           for r in ops.parse_facility_pages(pages).collect()}
+    assert got == {(0, 3000000000, 2015), (5, 9007199254740993, 2016)}
+    failed = {r.request_path for r in ops.failed_requests(pages).collect()}
+    assert failed == {"/p/1", "/p/2", "/p/3", "/p/4"}

@@ -250,3 +250,22 @@ def test_stream_results_match_sql(spark, request, folder, name):
     job = getattr(streams, name)
     sql = getattr(streams, name.upper() + "_SQL")
     assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-9)
+
+
+def test_later_files_are_added_with_the_output_folder_alone(spark, tmp_path):
+    # made-up readings of one unit, delivered in two files
+    schema = ("reading_id long, facility_id long, unit_id int, reading_date date, emissions double, "
+              "received_at timestamp_ntz")
+    folder = f"{tmp_path}/in"
+
+    def deliver(*rows):
+        (spark.createDataFrame(rows, "r long, v double").selectExpr(
+            "r AS reading_id", "1L AS facility_id", "1 AS unit_id", "DATE'2020-01-05' AS reading_date",
+            "v AS emissions", "TIMESTAMP_NTZ'2020-01-06 00:00:00' AS received_at")
+         .to(spark.createDataFrame([], schema).schema)
+         .coalesce(1).write.mode("append").parquet(f"{folder}/facility_readings.parquet"))
+
+    for rows, total in [([(1, 5.0)], 5.0), ([(2, 6.0), (3, 8.0)], 19.0)]:
+        deliver(*rows)
+        got = streams.stream_monthly_totals(spark, folder, output_dir=f"{tmp_path}/out").collect()
+        assert [v for r in got for v in r if v == total], got
