@@ -75,10 +75,10 @@ def variant_masks(max_bits: int) -> list[tuple[int, int]]:
 def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct fingerprints in column ``fingerprint`` that differ
     in at most ``max_bits`` bits."""
-    masks = F.array(*[F.struct(F.lit(k).alias("keep"), F.lit(f).alias("flip"))
-                      for k, f in variant_masks(max_bits)])
-    variants = prints.select("fingerprint", F.explode(F.transform(
-        masks, lambda m: F.col("fingerprint").bitwiseAND(m.keep).bitwiseXOR(m.flip))).alias("variant"))
+    own = F.col("fingerprint")
+    variants = prints.select("fingerprint", F.explode(F.array(*[
+        own.bitwiseAND(keep).bitwiseXOR(flip) for keep, flip in variant_masks(max_bits)
+    ])).alias("variant"))
     a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
     met = F.col("a.variant") == F.col("b.variant")
     return (variants.alias("a")
