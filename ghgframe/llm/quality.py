@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ghgframe.llm.texts import WHITE, let, text_of, words
+from ghgframe.llm.texts import KEY, WHITE, let, row_key, take_copies, text_of, words
 from ghgframe.session import saved
 
 SYMBOLS = "#*$%&|<>"
@@ -164,7 +164,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their own columns."""
-    narrow = measure(docs.select("doc_id", "lang", "text")).drop("text")
-    cutoffs = fit_cutoffs(narrow, labels)
-    rows = measure(docs.select(F.struct("*").alias("row"), "lang", "text"))
-    return judge(rows, cutoffs).where("kept").select("row.*")
+    measured = saved(measure(docs.select(
+        "doc_id", "lang", "text", *row_key(F.col("doc_id"), F.col("text"), F.col("source"))))
+        .drop("text"), "measures")
+    kept = judge(measured, fit_cutoffs(measured, labels)).where("kept")
+    return take_copies(docs, kept.select(*KEY, F.lit(1).alias("copies")))
