@@ -24,6 +24,7 @@ BAND = StructType([StructField("lower", DoubleType()), StructField("upper", Doub
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+DRAWS_AT_ONCE = 4_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -35,6 +36,59 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _exact_moments(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row: the values' mean, and standard deviation and skewness of the mean of n draws."""
+    n = matrix.shape[1]
+    centre = matrix.mean(axis=1)
+    off = matrix - centre[:, None]
+    spread = np.sqrt((off ** 2).mean(axis=1))
+    scale = np.where(spread > 0, spread, 1.0)
+    skew = ((off / scale[:, None]) ** 3).mean(axis=1) / np.sqrt(n)
+    return centre, spread / np.sqrt(n), skew
+
+
+def _calibrated_quantiles(matrix: np.ndarray, means: np.ndarray, levels: list[float]
+                          ) -> list[np.ndarray]:
+    """Quantiles of each row's resampled ``means``, weighted to have the exact moments.
+
+    The first three moments of a bootstrap mean follow from the values, so the resamples
+    are weighted (by regression on powers of the standardised mean) until theirs agree.
+    That removes most of the noise that plain resampling leaves in the tails.
+    """
+    centre, deviation, skew = _exact_moments(matrix)
+    scale = np.where(deviation > 0, deviation, 1.0)
+    ordered = np.sort(means, axis=1)
+    z = (ordered - centre[:, None]) / scale[:, None]
+    powers = np.stack([np.ones_like(z), z, z ** 2, z ** 3], axis=2)
+    exact = np.stack([np.ones_like(skew), np.zeros_like(skew), np.ones_like(skew), skew], axis=1)
+    gram = powers.transpose(0, 2, 1) @ powers
+    weights = powers @ (np.linalg.pinv(gram, hermitian=True) @ exact[:, :, None])
+    below = np.cumsum(weights[:, :, 0], axis=1)
+    last = means.shape[1] - 1
+    found = []
+    for level in levels:
+        reached = below >= level
+        place = np.where(reached.any(axis=1), reached.argmax(axis=1), last)
+        found.append(np.where(deviation > 0, np.take_along_axis(
+            ordered, place[:, None], axis=1)[:, 0], centre))
+    return found
+
+
+def _resampled_means(matrix: np.ndarray, base: np.ndarray, replicates: int) -> np.ndarray:
+    """Means of ``replicates`` resamples of each row, in chunks of at most DRAWS_AT_ONCE draws
+    (or one resample, if a row is longer)."""
+    rows, n = matrix.shape
+    means = np.empty((rows, replicates))
+    step = max(1, DRAWS_AT_ONCE // (rows * n))
+    for first in range(0, replicates, step):
+        number = np.arange(first, min(first + step, replicates), dtype=np.uint64)
+        draw = number[:, None] * np.uint64(n) + np.arange(n, dtype=np.uint64)[None, :]
+        h = _mix(base[:, None, None] ^ (draw[None, :, :] * _GOLDEN))
+        picked = (h % np.uint64(n)).astype(np.int64)
+        means[:, first:first + step] = matrix[np.arange(rows)[:, None, None], picked].mean(axis=2)
+    return means
+
+
 def _bands(values: list[np.ndarray], keys: np.ndarray, days: np.ndarray, seed: int,
            replicates: int, level: float) -> tuple[np.ndarray, np.ndarray]:
     """Bootstrap bands of many groups at once.
@@ -42,13 +96,12 @@ def _bands(values: list[np.ndarray], keys: np.ndarray, days: np.ndarray, seed: i
     Draw ``j`` of replicate ``r`` of a group picks index
     ``hash(seed, key, day, r, j) mod n``: the same group always gets the same
     draws, whatever batch or task it is computed in.  Groups of equal size are
-    stacked into one matrix and resampled together, in chunks that keep
-    memory bounded.
+    stacked into one matrix and resampled together.
     """
     lower = np.empty(len(values))
     upper = np.empty(len(values))
     sizes = np.array([len(v) for v in values])
-    tail = (1.0 - level) / 2.0 * 100.0
+    tail = (1.0 - level) / 2.0
     with np.errstate(over="ignore"):
         base = _mix(_mix(np.uint64(seed) ^ keys.astype(np.uint64)) ^ days.astype(np.uint64))
         for n in np.unique(sizes):
@@ -56,18 +109,13 @@ def _bands(values: list[np.ndarray], keys: np.ndarray, days: np.ndarray, seed: i
             if n == 1:
                 lower[rows] = upper[rows] = [values[i][0] for i in rows]
                 continue
-            step = max(1, 4_000_000 // (replicates * n))
-            draw = (np.arange(replicates, dtype=np.uint64)[:, None] * np.uint64(n)
-                    + np.arange(n, dtype=np.uint64)[None, :])
+            step = max(1, DRAWS_AT_ONCE // (replicates * n))
             for start in range(0, len(rows), step):
                 part = rows[start:start + step]
                 matrix = np.stack([values[i] for i in part])
-                h = _mix(base[part][:, None, None] ^ (draw[None, :, :] * _GOLDEN))
-                idx = (h % np.uint64(n)).astype(np.int64)
-                means = np.take_along_axis(matrix[:, None, :].repeat(replicates, axis=1), idx,
-                                           axis=2).mean(axis=2)
-                lo, hi = np.percentile(means, [tail, 100.0 - tail], axis=1)
-                lower[part], upper[part] = lo, hi
+                means = _resampled_means(matrix, base[part], replicates)
+                lower[part], upper[part] = _calibrated_quantiles(matrix, means,
+                                                                 [tail, 1.0 - tail])
     return lower, upper
 
 

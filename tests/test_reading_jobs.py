@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import numpy as np
 import pytest
 
+from ghgframe.operators import bootstrap
 from ghgframe.plans import readings
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, data_root, duck
 
 CASES = [
     ("monthly_trend", readings.monthly_trend, readings.MONTHLY_TREND_SQL),
@@ -70,3 +72,30 @@ def test_bootstrap_band_within_bounds(spark, small_dir):
         q01, q04, q96, q99 = _exact_bootstrap_quantiles(vals, [0.01, 0.04, 0.96, 0.99])
         assert q01 - 1e-9 <= r["lower"] <= q04 + 1e-9
         assert q96 - 1e-9 <= r["upper"] <= q99 + 1e-9
+
+
+def test_bootstrap_band_of_many_units_within_bounds(spark):
+    """Facility-days with 13 units or more, against the quantiles of 20,000 plain resamples."""
+    big_dir = os.path.join(data_root(), "sf0.1")
+    band = {(r["facility_id"], r["reading_date"]): r for r in
+            readings.daily_mean_band(spark, big_dir).where("n >= 13").collect()}
+    values = {key: [] for key in band}
+    for r in readings.readings(spark, big_dir).where("emissions IS NOT NULL").collect():
+        if (r["facility_id"], r["reading_date"]) in values:
+            values[r["facility_id"], r["reading_date"]].append(r["emissions"])
+    rng = np.random.default_rng(7)
+    assert band
+    for key, row in band.items():
+        vals = np.array(values[key])
+        assert len(vals) == row["n"]
+        means = vals[rng.integers(0, len(vals), (20_000, len(vals)))].mean(axis=1)
+        q01, q04, q96, q99 = np.quantile(means, [0.01, 0.04, 0.96, 0.99])
+        assert q01 <= row["lower"] <= q04 and q96 <= row["upper"] <= q99, (key, row)
+
+
+def test_bootstrap_of_one_long_group_is_resampled_in_chunks():
+    values = np.arange(50_000, dtype=float)
+    lower, upper = bootstrap._bands([values], np.array([1]), np.array([1]), 1, 200, 0.95)
+    spread = values.std() / np.sqrt(len(values))
+    assert abs((lower[0] - values.mean()) / spread + 1.96) < 0.5
+    assert abs((upper[0] - values.mean()) / spread - 1.96) < 0.5
