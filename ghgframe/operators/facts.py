@@ -13,7 +13,7 @@ partitions of a facility that reports far more facts than the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghgframe.functions.dates import year_to_date
@@ -116,6 +116,48 @@ def distinct_facilities(facilities: DataFrame) -> DataFrame:
                  F.max("clean_year").alias("last_year")))
 
 
+def reporting_streaks(facilities: DataFrame) -> DataFrame:
+    """Each facility's longest run of consecutive reporting years, and the years it missed.
+
+    Years are whole numbers from 1 to 9999, so a facility's years fit one short array.  Of
+    equally long runs the latest counts.  A facility without such a year keeps its row.
+    """
+    year = whole_number("year")
+    years = facilities.groupBy("facility_id").agg(
+        F.array_sort(F.collect_set(F.when(year.between(1, 9999), year))).alias("y"))
+    y = F.col("y")
+    starts = F.filter(y, lambda v, i: (i == 0) | (F.get(y, i - 1) != v - 1))
+    ends = F.filter(y, lambda v, i: (i == F.size(y) - 1) | (F.get(y, i + 1) != v + 1))
+    runs = F.zip_with(starts, ends, lambda a, b: F.struct((b - a + 1).alias("length"),
+                                                          b.alias("end"), a.alias("start")))
+    first, last = F.array_min(y), F.array_max(y)
+    return years.withColumn("best", F.array_max(runs)).select(
+        "facility_id", F.size(y).cast("long").alias("n_years"), first.alias("first_year"),
+        last.alias("last_year"), F.col("best.start").alias("streak_start"),
+        F.col("best.end").alias("streak_end"),
+        F.coalesce("best.length", F.lit(0)).alias("streak_years"),
+        F.when(F.size(y) > 0, F.array_except(F.sequence(first, last), y))
+        .otherwise(F.array().cast("array<int>")).alias("missing_years"))
+
+
+def gas_mix(facts: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Each gas's total and share of its sector's total, per sector name and year.
+
+    A sector is named by the row of its smallest subsector id; facts of unknown sectors
+    form one sector without a name.
+    """
+    names = (sectors.where(F.col("subsector_id").isNotNull()).groupBy("sector_id")
+             .agg(F.min_by("sector_name", "subsector_id").alias("sector_name")))
+    rows = clean_facts(facts.dropDuplicates()).where(F.col("clean_year").isNotNull())
+    gases = (rows.groupBy("sector_id", F.col("clean_year").alias("year"), "gas_code")
+             .agg(total().alias("value")).join(names, "sector_id", "left")
+             .groupBy("sector_name", "year", "gas_code").agg(total().alias("total_emissions")))
+    of_sector = F.sum("total_emissions").over(Window.partitionBy("sector_name", "year"))
+    return gases.withColumn("sector_total", of_sector).withColumn(
+        "share", F.when(F.col("sector_total") != 0,
+                        F.col("total_emissions") / F.col("sector_total")))
+
+
 def _nulls_last(c: str) -> list:
     return [F.col(c).isNull(), F.coalesce(F.col(c), F.lit(""))]
 

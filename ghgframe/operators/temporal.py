@@ -140,3 +140,49 @@ def approx_distinct_facilities(readings: DataFrame, rsd: float = 0.01) -> DataFr
                  F.approx_count_distinct(F.xxhash64("facility_id", "unit_id"), rsd)
                  .alias("units"),
                  F.count(F.lit(1)).alias("n_rows")))
+
+
+def readings_against_reported(readings: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each facility's yearly sum of readings beside the emissions it reported.
+
+    Readings are summed per day first, which spreads a facility with many units.
+    """
+    days = readings.groupBy("facility_id", "reading_date").agg(
+        F.sum("emissions").alias("emissions"))
+    measured = days.groupBy("facility_id", F.year("reading_date").alias("year")).agg(
+        total().alias("reading_total"), F.count("emissions").alias("n_days"))
+    reported = rows.groupBy("facility_id", "year").agg(total().alias("reported_total"))
+    return measured.join(reported, ["facility_id", "year"], "left").withColumn(
+        "ratio", F.when(F.col("reported_total") != 0,
+                        F.col("reading_total") / F.col("reported_total")))
+
+
+def change_drivers(rows: DataFrame) -> DataFrame:
+    """Each state's change on the year before, split by facilities that entered, left or stayed.
+
+    Every facility-year total is dealt to its own year and, as the earlier value, to the
+    next one, so one aggregation pairs them without a join.
+    """
+    totals = (rows.where(F.col("year").isNotNull()).groupBy("state", "year", "facility_id")
+              .agg(total().alias("t")))
+    unknown = F.lit(None).cast("double")
+    dealt = totals.select("state", "facility_id", F.inline(F.array(
+        F.struct(F.col("year").alias("year"), F.col("t").alias("now"), unknown.alias("before")),
+        F.struct((F.col("year") + 1).alias("year"), unknown.alias("now"),
+                 F.col("t").alias("before")))))
+    pairs = dealt.groupBy("state", "year", "facility_id").agg(
+        F.max("now").alias("now"), F.max("before").alias("before"))
+    now, before = F.col("now"), F.col("before")
+    entered, exited = before.isNull(), now.isNull()
+    stayed = now.isNotNull() & before.isNotNull()
+
+    def part(which, value):
+        return F.coalesce(F.sum(F.when(which, value)), F.lit(0.0))
+
+    return (pairs.groupBy("state", "year")
+            .agg(F.sum("before").alias("prev_total"), F.sum("now").alias("total_emissions"),
+                 part(entered, now).alias("entered"), part(exited, before).alias("exited"),
+                 part(stayed, now - before).alias("continuing_change"),
+                 F.count_if(entered).alias("n_entered"), F.count_if(exited).alias("n_exited"),
+                 F.count_if(stayed).alias("n_continuing"))
+            .where(F.col("prev_total").isNotNull() & F.col("total_emissions").isNotNull()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghgframe.plans.emitters import WS
-from ghgframe.plans.facts import _num
+from ghgframe.plans.facts import NUM, _num, _trim
 from ghgframe.session import run_folder
 from ghgframe.sources import agency_csv
 from ghgframe.sources.tables import read_table
@@ -109,3 +109,48 @@ SELECT state, county, year,
 FROM kept SEMI JOIN scope USING (state, year)
 GROUP BY state, county, year
 """
+
+
+def agency_only_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agency rows whose facility and county no federal row of that state and year names."""
+    loaded = agency_csv.load_agency_lines(read_table(spark, data_dir, "agency_lines"))
+    return agency_csv.agency_only(loaded, read_table(spark, data_dir, "emitter_sector"))
+
+
+AGENCY_ONLY_FACILITIES_SQL = f"""
+SELECT file_name, line_no, state, year, facility_name, {_county_key_sql('county')} AS county,
+       sector_name, emissions
+FROM ({LOAD_AGENCY_CSV_SQL}) a
+WHERE NOT EXISTS (SELECT 1 FROM emitter_sector e WHERE e.state = a.state AND e.year = a.year
+                  AND e.facility_name = a.facility_name
+                  AND {_county_key_sql('e.county')} = {_county_key_sql('a.county')})
+"""
+
+
+def agency_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency file: rows, missing columns, and emissions that are no number or out of range."""
+    return agency_csv.file_checks(read_table(spark, data_dir, "agency_lines"))
+
+
+def _missing_sql(role: str) -> str:
+    names = ", ".join(f"'{n}'" for n in agency_csv.ROLE_COLUMNS[role])
+    return f"CASE WHEN NOT coalesce(list_has_any(h.hdr, [{names}]), false) THEN '{role}' END"
+
+
+AGENCY_FILE_VALIDATION_SQL = f"""
+WITH h AS (SELECT file_name, {_FIELDS_SQL} AS hdr FROM agency_lines WHERE line_no = 1),
+b AS (SELECT file_name, line_no > 1 AND line <> '' AS is_row, {_FIELDS_SQL} AS f
+      FROM agency_lines),
+v AS (SELECT b.file_name, is_row, CASE WHEN is_row THEN {_field_sql('emissions')} END AS v,
+             concat_ws(', ', {', '.join(map(_missing_sql, agency_csv.REQUIRED_ROLES))}) AS gaps
+      FROM b LEFT JOIN h USING (file_name)),
+c AS (SELECT file_name, count(*) FILTER (WHERE is_row) AS n_rows, max(gaps) AS missing_columns,
+             count(*) FILTER (WHERE {_trim('v')} <> '' AND NOT regexp_matches({_trim('v')}, '{NUM}'))
+             AS type_errors,
+             count(*) FILTER (WHERE {_num('v')} < 0 OR {_num('v')} > 1e9) AS value_errors
+      FROM v GROUP BY file_name)
+SELECT file_name, n_rows, missing_columns,
+       CASE WHEN missing_columns = '' AND n_rows > 0 THEN type_errors END AS type_errors,
+       CASE WHEN missing_columns = '' AND n_rows > 0 THEN value_errors END AS value_errors
+FROM c
+"""

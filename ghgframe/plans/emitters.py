@@ -484,3 +484,25 @@ reach(x, y) AS (SELECT x, y FROM links
 groups AS (SELECT x AS facility_id, min(y) AS group_id FROM reach GROUP BY x)
 SELECT facility_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
 """
+
+
+def state_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year, the change by facilities that began, stopped or went on reporting."""
+    return temporal.change_drivers(emitter_rows(spark, data_dir))
+
+
+STATE_CHANGE_DRIVERS_SQL = EMITTER_ROWS_SQL + """,
+t AS (SELECT state, year, facility_id, coalesce(sum(em), 0) AS t FROM rows
+      WHERE year IS NOT NULL GROUP BY ALL),
+p AS (SELECT coalesce(a.state, b.state) AS state, coalesce(a.year, b.year + 1) AS year,
+             a.t AS now, b.t AS before
+      FROM t a FULL JOIN t b ON a.state IS NOT DISTINCT FROM b.state AND a.year = b.year + 1
+           AND a.facility_id IS NOT DISTINCT FROM b.facility_id)
+SELECT state, year, sum(before) AS prev_total, sum(now) AS total_emissions,
+       coalesce(sum(now) FILTER (WHERE before IS NULL), 0) AS entered,
+       coalesce(sum(before) FILTER (WHERE now IS NULL), 0) AS exited,
+       coalesce(sum(now - before), 0) AS continuing_change,
+       count(*) FILTER (WHERE before IS NULL) AS n_entered,
+       count(*) FILTER (WHERE now IS NULL) AS n_exited, count(now - before) AS n_continuing
+FROM p GROUP BY state, year HAVING count(now) > 0 AND count(before) > 0
+"""

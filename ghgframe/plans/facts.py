@@ -238,3 +238,46 @@ SELECT DISTINCT d.facility_id, {_whole('d.year')} AS year, {_state('d.state')} A
 FROM facility_dim d LEFT JOIN sector_facts f
   ON f.facility_id = d.facility_id AND {_whole('f.year')} IS NOT DISTINCT FROM {_whole('d.year')}
 """
+
+
+def facility_reporting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility, its longest run of reporting years and the years missing in its span."""
+    return ops.reporting_streaks(read_table(spark, data_dir, "facility_dim"))
+
+
+FACILITY_REPORTING_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT facility_id, {_whole('year')} AS y FROM facility_dim),
+isle AS (SELECT facility_id, y, y - row_number() OVER (PARTITION BY facility_id ORDER BY y) AS g
+         FROM d WHERE y BETWEEN 1 AND 9999),
+run AS (SELECT facility_id, min(y) AS s, max(y) AS e FROM isle GROUP BY facility_id, g),
+best AS (SELECT facility_id, s, e FROM run
+         QUALIFY row_number() OVER (PARTITION BY facility_id ORDER BY e - s DESC, e DESC) = 1),
+span AS (SELECT facility_id, count(*) AS n, min(y) AS a, max(y) AS z, list(y) AS ys
+         FROM isle GROUP BY facility_id)
+SELECT i.facility_id, coalesce(n, 0) AS n_years, a AS first_year, z AS last_year,
+       s AS streak_start, e AS streak_end, coalesce(e - s + 1, 0) AS streak_years,
+       coalesce(list_filter(range(a, z + 1), lambda v: NOT list_contains(ys, v)), [])
+       AS missing_years
+FROM (SELECT DISTINCT facility_id FROM facility_dim) i
+LEFT JOIN span ON span.facility_id IS NOT DISTINCT FROM i.facility_id
+LEFT JOIN best ON best.facility_id IS NOT DISTINCT FROM i.facility_id
+"""
+
+
+def gas_mix_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gas's share of every sector's yearly total, to follow fuel switching."""
+    return ops.gas_mix(read_table(spark, data_dir, "sector_facts"),
+                       read_table(spark, data_dir, "sector_dim"))
+
+
+GAS_MIX_BY_SECTOR_SQL = f"""
+WITH n AS (SELECT sector_id, sector_name FROM sector_dim WHERE subsector_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY sector_id ORDER BY subsector_id) = 1),
+g AS (SELECT sector_name, {_whole('year')} AS year, gas_code,
+             coalesce(sum({_num('co2e_emission')}), 0) AS total_emissions
+      FROM (SELECT DISTINCT * FROM sector_facts) f LEFT JOIN n USING (sector_id)
+      WHERE {_whole('year')} IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, sum(total_emissions) OVER (PARTITION BY sector_name, year) AS sector_total,
+       CASE WHEN sector_total <> 0 THEN total_emissions / sector_total END AS share
+FROM g
+"""

@@ -11,6 +11,7 @@ it wrote.
 
 from __future__ import annotations
 
+import logging
 import urllib.parse
 import uuid
 
@@ -21,15 +22,20 @@ from ghgframe.operators import facts as fact_ops
 from ghgframe.operators import quality, regional
 from ghgframe.plans.emitters import emitter_rows
 from ghgframe.session import run_folder
+from ghgframe.sources import service_pages
 from ghgframe.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 ANALYSIS_SCHEMA = (
     "facility_id bigint, county string, facility_name string, sector_name string, "
     "sector_id int, subsector_id int, gas_code string, latitude double, longitude double, "
-    "date date, emissions double, state string, year int")
+    "date date, emissions double, blank_state boolean, state string, year int")
 ANALYSIS_COLUMNS = ["facility_id", "year", "state", "county", "facility_name", "sector_name",
                     "sector_id", "subsector_id", "gas_code", "latitude", "longitude", "date",
                     "emissions"]
+#: The folder name Spark gives to a missing or blank partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def ingest_state_emissions(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -46,26 +52,63 @@ def ingest_state_emissions(spark: SparkSession, data_dir: str, output_dir: str |
     merging small state-years into one task and splitting a large one over
     several, so file counts follow the data size rather than the task count.
     """
+    return _write_analysis_table(spark, read_table(spark, data_dir, "facility_dim"),
+                                 read_table(spark, data_dir, "sector_facts"), output_dir, state,
+                                 year)
+
+
+def ingest_service_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         state: str | None = None, year: int | None = None) -> DataFrame:
+    """Turn saved pages of the federal service into the analysis table.
+
+    The latest usable response of every request is read and written like the raw tables in
+    ``ingest_state_emissions``.  Unusable pages go to ``quarantine`` beside the table, each run
+    in its own folder; facility ids without a usable fact page are logged and left out.
+    """
     out = (output_dir or run_folder(spark, "analysis-table")).rstrip("/")
-    facilities = read_table(spark, data_dir, "facility_dim")
-    facts = read_table(spark, data_dir, "sector_facts")
-    rows = fact_ops.join_facility_facts(facilities, facts)
-    if state is not None:
-        rows = rows.where(F.col("state") == state.strip().upper())
-    if year is not None:
-        rows = rows.where(F.col("year") == year)
+    pages = read_table(spark, data_dir, "service_responses")
+    unusable = service_pages.quarantined_pages(pages, "facility").unionByName(
+        service_pages.quarantined_pages(pages, "facts"))
+    unusable.write.parquet(f"{out}/quarantine/run={uuid.uuid4().hex[:12]}")
+    for row in service_pages.failed_fact_requests(pages).toLocalIterator():
+        log.warning("no usable fact page for facility %s after %s attempts", row["facility_id"],
+                    row["attempts"])
+    return _write_analysis_table(spark, service_pages.latest_records(pages, "facility"),
+                                 service_pages.latest_records(pages, "facts"), out, state, year)
+
+
+def _write_analysis_table(spark: SparkSession, facilities: DataFrame, facts: DataFrame,
+                          output_dir: str | None, state: str | None, year: int | None
+                          ) -> DataFrame:
+    out = (output_dir or run_folder(spark, "analysis-table")).rstrip("/")
+    code = None if state is None else state.strip().upper()
+
+    def chosen(df: DataFrame) -> DataFrame:
+        df = df if code is None else df.where(F.col("state") == code)
+        return df if year is None else df.where(F.col("year") == year)
+
+    def replaced(names: list[str]) -> bool:
+        wanted = [None if code is None else f"state={code or NO_VALUE}",
+                  None if year is None else f"year={year}"]
+        return all(w is None or w == urllib.parse.unquote(n) for w, n in zip(wanted, names))
+
+    # a blank partition value is stored like a missing one, so a column tells them apart
+    rows = chosen(fact_ops.join_facility_facts(facilities, facts)).withColumn(
+        "blank_state", F.col("state") == "")
     stage = f"{out}/table/_staging-{uuid.uuid4().hex[:12]}"
     (rows.hint("rebalance", "state", "year").write.partitionBy("state", "year").parquet(stage))
-    _move_into_place(spark, stage, f"{out}/table", levels=2)
+    _move_into_place(spark, stage, f"{out}/table", levels=2, replaced=replaced)
     report = quality.validation_report(facilities, facts).withColumn(
         "run_id", F.lit(run_folder(spark, "run").rsplit("/", 1)[-1]))
     report.write.mode("append").partitionBy("run_id").parquet(f"{out}/validation_report")
-    written = spark.read.schema(ANALYSIS_SCHEMA).parquet(f"{out}/table")
-    if state is not None:
-        written = written.where(F.col("state") == state.strip().upper())
-    if year is not None:
-        written = written.where(F.col("year") == year)
-    return written.select(*ANALYSIS_COLUMNS)
+    return chosen(read_analysis_table(spark, f"{out}/table"))
+
+
+def read_analysis_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of a written analysis table, blank states as blank text."""
+    written = spark.read.schema(ANALYSIS_SCHEMA).parquet(table_dir)
+    return written.withColumn("state", F.when(F.col("blank_state"), "").otherwise(
+        F.col("state"))).select(*ANALYSIS_COLUMNS)
 
 
 STATISTICS_SCHEMA = ("state string, county string, total_emissions double, "
@@ -94,7 +137,7 @@ def export_state_statistics(spark: SparkSession, data_dir: str,
              "ignoreTrailingWhiteSpace": False}
     (stats.hint("rebalance", "code").write.options(**exact)
      .option("emptyValue", '""').partitionBy("code").csv(stage))
-    _move_into_place(spark, stage, out, levels=1,
+    _move_into_place(spark, stage, out, levels=1, replaced=lambda names: True,
                      rename=lambda name: urllib.parse.unquote(name.split("=", 1)[1]))
     back = (spark.read.schema(STATISTICS_SCHEMA).options(**exact).option("multiLine", True)
             .option("recursiveFileLookup", True).csv(out))
@@ -102,13 +145,15 @@ def export_state_statistics(spark: SparkSession, data_dir: str,
 
 
 def _move_into_place(spark: SparkSession, stage: str, out: str, levels: int,
-                     rename=lambda name: name) -> None:
+                     replaced, rename=lambda name: name) -> None:
     """Move the partition folders ``levels`` deep under ``stage`` to the same place under ``out``.
 
     A folder already at the destination (an earlier run's partition) is moved
     aside under ``out/_replaced/<run>/`` first, which Spark readers skip; it is
-    never deleted.  ``rename`` maps each folder name (such as ``code=ma`` to
-    ``ma``).  The staging folder, made by this run, is removed at the end.
+    never deleted.  So is a partition that this run replaces (``replaced`` is given its
+    folder names) but has no rows for any more, if it holds nothing but Spark's data files.
+    ``rename`` maps each folder name (such as ``code=ma`` to ``ma``).  The staging folder,
+    made by this run, is removed at the end.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path
@@ -120,6 +165,30 @@ def _move_into_place(spark: SparkSession, stage: str, out: str, levels: int,
         if not fs.rename(source, target):
             raise OSError(f"could not move {source} to {target}; the new rows are in {stage}")
 
+    def set_aside(target, relative):
+        aside = path(f"{out}/_replaced/{run}/{relative}")
+        fs.mkdirs(aside.getParent())
+        move(target, aside)
+
+    def partitions(folder, names):
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and not name.startswith(("_", ".")):
+                if len(names) + 1 < levels:
+                    yield from partitions(status.getPath(), names + [name])
+                else:
+                    yield status.getPath(), names + [name]
+
+    def only_data(folder):
+        return all(s.isFile() and s.getPath().getName().startswith(("part-", "_", "."))
+                   for s in fs.listStatus(folder))
+
+    fresh = {"/".join(map(rename, names)) for _, names in partitions(staged, [])}
+    for folder, names in list(partitions(path(out), [])):
+        relative = "/".join(names)
+        if relative not in fresh and replaced(names) and only_data(folder):
+            set_aside(folder, relative)
+
     def walk(folder, names, depth):
         for status in fs.listStatus(folder):
             name = status.getPath().getName()
@@ -137,9 +206,7 @@ def _move_into_place(spark: SparkSession, stage: str, out: str, levels: int,
                     move(status.getPath(), target)
                 continue
             if fs.exists(target):
-                aside = path(f"{out}/_replaced/{run}/{relative}")
-                fs.mkdirs(aside.getParent())
-                move(target, aside)
+                set_aside(target, relative)
             fs.mkdirs(target.getParent())
             move(status.getPath(), target)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ghgframe.functions.dates import month_name
 from ghgframe.operators import bootstrap, ranks, temporal
 from ghgframe.operators.ranks import _null_safe_join
+from ghgframe.plans.emitters import emitter_rows
 from ghgframe.sources.tables import read_table
 
 
@@ -219,3 +220,23 @@ SELECT m.facility_id, m.unit_id, m.month, coalesce(d.days_reported, 0) AS days_r
        coalesce(d.days_reported, 0) / day(last_day(m.month)) AS share_reported
 FROM m LEFT JOIN d USING (facility_id, unit_id, month)
 """
+
+
+def readings_reported_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's yearly sum of readings against the emissions it reported."""
+    return temporal.readings_against_reported(readings(spark, data_dir),
+                                              emitter_rows(spark, data_dir))
+
+
+READINGS_REPORTED_RECONCILE_SQL = READINGS_SQL + """,
+m AS (SELECT facility_id, CAST(year(reading_date) AS INT) AS year,
+             coalesce(sum(em), 0) AS reading_total,
+             count(DISTINCT reading_date) FILTER (WHERE em IS NOT NULL) AS n_days
+      FROM r GROUP BY 1, 2),
+e AS (SELECT facility_id, year, coalesce(sum(CASE WHEN NOT isnan(co2e_emission)
+             THEN co2e_emission END), 0) AS reported_total
+      FROM (SELECT DISTINCT * FROM emitter_sector) d GROUP BY 1, 2)
+SELECT m.facility_id, m.year, reading_total, n_days, reported_total,
+       CASE WHEN reported_total <> 0 THEN reading_total / reported_total END AS ratio
+FROM m LEFT JOIN e ON e.facility_id = m.facility_id AND e.year = m.year
+"""

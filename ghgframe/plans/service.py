@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ghgframe.plans.facts import _num, _whole
+from ghgframe.plans.facts import _county, _num, _state, _whole
 from ghgframe.session import run_folder
 from ghgframe.sources import service_pages as pages_ops
 from ghgframe.sources import store
@@ -95,6 +95,24 @@ def merge_facility_pages(spark: SparkSession, data_dir: str,
     return pages_ops.facility_table_view(store.read_latest(spark, table_dir))
 
 
+def facility_record_history(spark: SparkSession, data_dir: str,
+                            table_dir: str | None = None) -> DataFrame:
+    """Every version of each facility-year record, with the times between which it held.
+
+    ``table_dir`` (a new folder of this run when not given) keeps what each fetch saw, in
+    ``observations``, and the versions derived from it, in ``history``.  Pages may come
+    again or in any order: an observation is kept once, and a late one can split a version.
+    """
+    table_dir = (table_dir or run_folder(spark, "facility-history")).rstrip("/")
+    seen = pages_ops.facility_observations(pages_ops.parse_facility_pages(_pages(spark, data_dir)))
+    version = store.upsert_latest(seen, f"{table_dir}/observations", pages_ops.OBSERVATION_KEYS,
+                                  ["response_id", "record_pos"])
+    versions = pages_ops.record_versions(
+        store.read_latest(spark, f"{table_dir}/observations"))
+    return spark.read.schema(versions.schema).parquet(
+        store.write_version(versions, f"{table_dir}/history", version))
+
+
 def _usable_sql(resource: str) -> str:
     return f"""CASE WHEN status = 200 AND body IS NOT NULL AND resource = '{resource}'
                       AND json_valid(body)
@@ -148,3 +166,35 @@ SELECT facility_id, year, v.state, v.county, v.facility_name,
        v.response_id AS source_response_id
 FROM m
 """
+
+FACILITY_RECORD_HISTORY_SQL = f"""
+WITH r AS ({PARSE_FACILITY_PAGES_SQL}),
+o AS (SELECT * FROM r WHERE facility_id IS NOT NULL AND year IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY facility_id, year, fetched_at
+                                 ORDER BY response_id DESC, record_pos DESC) = 1),
+v AS (SELECT *, row(state, county, facility_name, reported_industry_types, latitude, longitude)
+             AS v FROM o),
+c AS (SELECT *, lag(response_id) OVER t IS NULL OR lag(v) OVER t IS DISTINCT FROM v AS begun
+      FROM v WINDOW t AS (PARTITION BY facility_id, year ORDER BY fetched_at))
+SELECT facility_id, year, row_number() OVER t AS version, fetched_at AS valid_from,
+       lead(fetched_at) OVER t AS valid_to, state, county, facility_name,
+       reported_industry_types, latitude, longitude
+FROM c WHERE begun WINDOW t AS (PARTITION BY facility_id, year ORDER BY fetched_at)
+"""
+
+
+def _latest_records_sql(resource: str, parsed: str) -> str:
+    return f"""SELECT r.* FROM ({parsed}) r WHERE response_id IN (
+  SELECT arg_max(response_id, (fetched_at, response_id)) FROM service_responses
+  WHERE {_usable_sql(resource)} GROUP BY request_path)"""
+
+
+SERVICE_EMISSIONS_SQL = f"""
+SELECT DISTINCT d.facility_id, d.year, {_state('d.state')} AS state,
+       {_county('d.county')} AS county, d.facility_name, d.reported_industry_types AS sector_name,
+       f.sector_id, f.subsector_id, f.gas_code, d.latitude, d.longitude,
+       make_date(d.year, 1, 1) AS date, f.co2e_emission AS emissions
+FROM ({_latest_records_sql('facility', PARSE_FACILITY_PAGES_SQL)}) d
+LEFT JOIN ({_latest_records_sql('facts', PARSE_FACT_PAGES_SQL)}) f
+  ON f.facility_id = d.facility_id AND f.year IS NOT DISTINCT FROM d.year
+"""

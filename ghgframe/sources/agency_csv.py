@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ghgframe.functions.text import county_key, nan_to_null, number_text
+from ghgframe.functions.text import county_key, is_non_numeric, nan_to_null, number_text
+from ghgframe.operators.quality import out_of_range
 
 # A comma followed by an even number of double quotes up to the end of the line.
 FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
@@ -31,6 +32,9 @@ ROLE_COLUMNS = {
     "emissions": ["emissions", "ghg_quantity", "co2e_emission"],
 }
 
+# Roles in the order in which a check names the missing ones.
+REQUIRED_ROLES = ["emissions", "facility_name", "county", "sector_name"]
+
 # Field texts that mean "no value".
 MISSING_TOKENS = ["NA", "n/a", "N/A", "NULL", ""]
 
@@ -90,6 +94,34 @@ def column_report(lines: DataFrame) -> DataFrame:
             .withColumn("missing", F.col("column_name").isNull()))
 
 
+def file_checks(lines: DataFrame) -> DataFrame:
+    """One row per file: its rows, required columns it lacks, and bad emission values.
+
+    ``type_errors`` counts emissions that are present but no number, ``value_errors``
+    numbers outside [0, 1e9].  A file that lacks a column or has no rows gets null for both.
+    """
+    headers = (lines.where(F.col("line_no") == 1)
+               .select("file_name", split_fields(F.col("line")).alias("_header")).distinct())
+    pos = {role: _role_position(F.col("_header"), ROLE_COLUMNS[role]) for role in REQUIRED_ROLES}
+    missing = F.concat_ws(", ", *[F.when(pos[role].isNull(), F.lit(role))
+                                  for role in REQUIRED_ROLES])
+    layout = headers.select("file_name", missing.alias("_missing"),
+                            pos["emissions"].alias("_place"))
+    is_row = (F.col("line_no") > 1) & (F.col("line") != "")
+    value = _field(split_fields(F.col("line")), F.col("_place"))
+    rows = lines.join(layout, "file_name", "left").select(
+        "file_name", "_missing", is_row.alias("is_row"), F.when(is_row, value).alias("value"))
+    counted = rows.groupBy("file_name").agg(
+        F.count_if("is_row").alias("n_rows"),
+        F.coalesce(F.max("_missing"), F.lit(", ".join(REQUIRED_ROLES))).alias("missing_columns"),
+        F.count_if(is_non_numeric("value")).alias("type_errors"),
+        F.count_if(out_of_range("value")).alias("value_errors"))
+    checked = (F.col("missing_columns") == "") & (F.col("n_rows") > 0)
+    return counted.select("file_name", "n_rows", "missing_columns",
+                          *[F.when(checked, F.col(c)).alias(c)
+                            for c in ("type_errors", "value_errors")])
+
+
 def read_agency_files(spark: SparkSession, paths: list[str] | str, state: str | None = None
                       ) -> DataFrame:
     """Read CSV files into the line table (file_name, state, line_no, line).
@@ -152,3 +184,15 @@ def agency_federal_reconcile(combined: DataFrame) -> DataFrame:
         total("agency").alias("agency_total"), total("federal").alias("federal_total"))
     return out.withColumn("difference", F.col("agency_total") - F.col("federal_total"))
 
+
+def agency_only(loaded: DataFrame, emitters: DataFrame) -> DataFrame:
+    """Agency rows that no federal row equals in state, year, facility name and county key.
+
+    A null matches nothing, so rows with a null among these are kept.
+    """
+    keys = ["state", "year", "facility_name", "county"]
+    federal = emitters.select("state", "year", "facility_name",
+                              county_key("county").alias("county")).distinct()
+    return (loaded.withColumn("county", county_key("county")).join(federal, keys, "left_anti")
+            .select("file_name", "line_no", "state", "year", "facility_name", "county",
+                    "sector_name", "emissions"))

@@ -11,7 +11,7 @@ the failed requests, never dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghgframe.functions.text import number_text, strip_space, whole_id, whole_number
@@ -97,6 +97,22 @@ def parse_fact_pages(pages: DataFrame) -> DataFrame:
         number_text(F.col("r.co2e_emission")).alias("co2e_emission"))
 
 
+def latest_records(pages: DataFrame, resource: str) -> DataFrame:
+    """Raw records of each request's latest usable response, laid out like the raw tables.
+
+    Of responses fetched at the same time the one with the larger id counts.
+    """
+    fields = FACILITY_FIELDS if resource == "facility" else FACT_FIELDS
+    usable = _with_parse(pages, resource, fields).where(F.col("_usable"))
+    latest = usable.groupBy(F.col("request_path").alias("_path")).agg(
+        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("_id"))
+    current = usable.join(latest, F.col("request_path").eqNullSafe(F.col("_path"))
+                          & (F.col("response_id") == F.col("_id")), "left_semi")
+    typed = {"facility_id": whole_id, "sector_id": whole_number, "subsector_id": whole_number}
+    return current.select(F.inline("_records")).select(
+        *[typed[f](f).alias(f) if f in typed else F.col(f) for f in fields])
+
+
 def failed_requests(pages: DataFrame) -> DataFrame:
     """Requests none of whose responses is usable, with their last attempt."""
     last = F.max_by(F.struct("status", "fetched_at", "resource"),
@@ -120,6 +136,7 @@ def failed_fact_requests(pages: DataFrame) -> DataFrame:
 
 MERGE_KEYS = ["facility_id", "year"]
 MERGE_ORDER = ["fetched_at", "response_id", "record_pos"]
+OBSERVATION_KEYS = [*MERGE_KEYS, "fetched_at"]
 FACILITY_TABLE_COLUMNS = ["facility_id", "year", "state", "county", "facility_name",
                           "reported_industry_types", "latitude", "longitude"]
 
@@ -138,6 +155,30 @@ def latest_facility_records(records: DataFrame) -> DataFrame:
     return best.select(*MERGE_KEYS, "_v.*")
 
 
+def facility_observations(records: DataFrame) -> DataFrame:
+    """What each fetch saw of a facility-year: the last record of its latest page."""
+    keyed = records.where(F.col("facility_id").isNotNull() & F.col("year").isNotNull())
+    value = F.struct(*[c for c in FACILITY_TABLE_COLUMNS if c not in MERGE_KEYS], "response_id",
+                     "record_pos")
+    best = keyed.groupBy(*OBSERVATION_KEYS).agg(
+        F.max_by(value, F.struct("response_id", "record_pos")).alias("_v"))
+    return best.select(*OBSERVATION_KEYS, "_v.*")
+
+
+def record_versions(observations: DataFrame) -> DataFrame:
+    """Runs of equal successive observations of a facility-year, with their validity times."""
+    in_time = Window.partitionBy(*MERGE_KEYS).orderBy("fetched_at")
+    values = [c for c in FACILITY_TABLE_COLUMNS if c not in MERGE_KEYS]
+    seen = observations.withColumn("_now", F.struct(*values))
+    before = F.lag("_now").over(in_time)
+    begun = (seen.withColumn("_new", before.isNull() | ~before.eqNullSafe(F.col("_now")))
+             .where("_new"))
+    return begun.select(
+        *MERGE_KEYS, F.row_number().over(in_time).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_time).alias("valid_to"), *values)
+
+
 def facility_table_view(table: DataFrame) -> DataFrame:
     """The merged facility table in its published columns."""
     return table.select(*FACILITY_TABLE_COLUMNS,

@@ -153,3 +153,13 @@ def test_combine_and_reconcile_match_sql(spark, request, folder):
                      agency.COMBINE_AGENCY_FEDERAL_SQL, data_dir)
     assert_same_rows(agency.agency_federal_reconcile(spark, data_dir),
                      agency.AGENCY_FEDERAL_RECONCILE_SQL, data_dir, rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_checks_and_unmatched_rows_match_sql(spark, request, folder):
+    from tests.conftest import assert_same_rows
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(agency.agency_only_facilities(spark, data_dir),
+                     agency.AGENCY_ONLY_FACILITIES_SQL, data_dir, keys=["file_name", "line_no"])
+    assert_same_rows(agency.agency_file_validation(spark, data_dir),
+                     agency.AGENCY_FILE_VALIDATION_SQL, data_dir)

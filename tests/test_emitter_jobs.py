@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows
 
 CASES = [
     ("county_statistics", emitters.county_statistics, emitters.COUNTY_STATISTICS_SQL),
+    ("state_change_drivers", emitters.state_change_drivers, emitters.STATE_CHANGE_DRIVERS_SQL),
     ("top_counties", emitters.top_counties, emitters.TOP_COUNTIES_SQL),
     ("county_year_totals", emitters.county_year_totals, emitters.COUNTY_YEAR_TOTALS_SQL),
     ("facility_rank_in_county", emitters.facility_rank_in_county,

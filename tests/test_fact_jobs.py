@@ -20,6 +20,9 @@ CASES = [
     ("non_numeric_emissions", facts.non_numeric_emissions, facts.NON_NUMERIC_EMISSIONS_SQL),
     ("validation_report", facts.validation_report, facts.VALIDATION_REPORT_SQL),
     ("facility_emissions", facts.facility_emissions, facts.FACILITY_EMISSIONS_SQL),
+    ("facility_reporting_streaks", facts.facility_reporting_streaks,
+     facts.FACILITY_REPORTING_STREAKS_SQL),
+    ("gas_mix_by_sector", facts.gas_mix_by_sector, facts.GAS_MIX_BY_SECTOR_SQL),
 ]
 
 

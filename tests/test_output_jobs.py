@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-from ghgframe.plans import facts, outputs
-from ghgframe.plans import emitters
-from tests.conftest import close
+import pytest
+
+from ghgframe.plans import emitters, facts, outputs, service
+from ghgframe.sources.tables import SCHEMAS, table_path
+from tests.conftest import assert_same_rows, close
 
 
 def _multiset(df):
@@ -26,8 +28,7 @@ def test_ingest_writes_cleaned_rows_and_reruns_replace(spark, sf_dir):
     # rerun one state and year: same rows, no duplicates, other partitions untouched
     again = outputs.ingest_state_emissions(spark, sf_dir, folder, state="tx", year=2020)
     assert _multiset(again) == _multiset(expected.where("state = 'TX' AND year = 2020"))
-    whole = spark.read.schema(outputs.ANALYSIS_SCHEMA).parquet(f"{folder}/table").select(
-        *outputs.ANALYSIS_COLUMNS)
+    whole = outputs.read_analysis_table(spark, f"{folder}/table")
     assert _multiset(whole) == _multiset(expected)
     assert os.path.isdir(f"{folder}/table/state=TX/year=2020")
     assert os.path.isdir(f"{folder}/table/_replaced")
@@ -55,3 +56,36 @@ def test_export_round_trip_and_replace(spark, odd_dir):
     assert again.count() == len(w)
     assert {d for d in os.listdir(folder) if not d.startswith("_")} == states
     assert len(os.listdir(os.path.join(folder, "_replaced"))) == 1
+
+
+def _tables(spark, facilities, facts):
+    """A new data folder holding the given made-up raw records."""
+    folder = tempfile.mkdtemp(prefix="raw-")
+    for name, rows in (("facility_dim", facilities), ("sector_facts", facts)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(folder, name))
+    return folder
+
+
+def test_ingest_keeps_blank_states_and_drops_emptied_partitions(spark):
+    def record(number, year, state):
+        return (number, year, state, "Kent", "Plant", "Power", "1", "2")
+    first = _tables(spark, [record(1, "2020", "TX"), record(2, "2021", "TX"),
+                            record(3, "2020", " "), record(4, "2020", None)], [])
+    out = tempfile.mkdtemp(prefix="analysis-")
+    states = {r["facility_id"]: r["state"]
+              for r in outputs.ingest_state_emissions(spark, first, out).collect()}
+    assert states == {1: "TX", 2: "TX", 3: "", 4: None}
+    later = _tables(spark, [record(2, "2021", "TX")], [])
+    assert outputs.ingest_state_emissions(spark, later, out, state="TX", year=2020).count() == 0
+    left = outputs.read_analysis_table(spark, f"{out}/table")
+    assert sorted(r["facility_id"] for r in left.collect()) == [2, 3, 4]
+    assert outputs.ingest_state_emissions(spark, later, out).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_service_pages_become_the_analysis_table(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    out = tempfile.mkdtemp(prefix="pages-")
+    got = outputs.ingest_service_pages(spark, data_dir, out)
+    assert_same_rows(got, service.SERVICE_EMISSIONS_SQL, data_dir)
+    assert spark.read.parquet(f"{out}/quarantine").where("reason IS NULL").count() == 0

@@ -22,6 +22,8 @@ CASES = [
     ("reading_spikes", readings.reading_spikes, readings.READING_SPIKES_SQL),
     ("unit_reading_completeness", readings.unit_reading_completeness,
      readings.UNIT_READING_COMPLETENESS_SQL),
+    ("readings_reported_reconcile", readings.readings_reported_reconcile,
+     readings.READINGS_REPORTED_RECONCILE_SQL),
 ]
 
 

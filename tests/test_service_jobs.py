@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import tempfile
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from ghgframe.plans import service
 from ghgframe.sources import store
 from ghgframe.sources import service_pages as ops
-from tests.conftest import close
+from tests.conftest import assert_same_rows, close
 
 NUM = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
 
@@ -186,3 +187,25 @@ def test_pages_are_judged_as_strict_json(spark):
     assert got == {(0, 3000000000, 2015), (5, 9007199254740993, 2016)}
     failed = {r.request_path for r in ops.failed_requests(pages).collect()}
     assert failed == {"/p/1", "/p/2", "/p/3", "/p/4"}
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_record_history_matches_sql_and_reruns_change_nothing(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    table = tempfile.mkdtemp(prefix="history-")
+    for _ in range(2):
+        assert_same_rows(service.facility_record_history(spark, data_dir, table),
+                         service.FACILITY_RECORD_HISTORY_SQL, data_dir)
+
+
+def test_returning_values_make_a_new_version(spark):
+    # made-up observations: A, A, B, A
+    rows = [(7, 2020, datetime(2024, 1, day), "TX", county, None, None, None, 1.0, day, 0)
+            for day, county in ((1, "A"), (2, "A"), (3, "B"), (4, "A"))]
+    seen = spark.createDataFrame(
+        rows, "facility_id bigint, year int, fetched_at timestamp_ntz, state string, "
+              "county string, facility_name string, reported_industry_types string, "
+              "latitude double, longitude double, response_id bigint, record_pos int")
+    got = [(r["version"], r["county"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day)
+           for r in ops.record_versions(seen).orderBy("version").collect()]
+    assert got == [(1, "A", 1, 3), (2, "B", 3, 4), (3, "A", 4, None)]
