@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from ghgframe.functions.text import number_text, whole_number
+from ghgframe.functions.text import number_text, whole_id, whole_number
 
 TABLE_FIELDS = {
     "facility_dim": ["facility_id", "year", "state", "county", "facility_name",
@@ -41,6 +41,14 @@ TABLE_FIELDS = {
 }
 
 
+# Address of the service and the names it gives to the tables.
+SERVICE_URL = "https://data.epa.gov/efservice"
+SERVICE_TABLES = {
+    "facility_dim": "ghg.pub_dim_facility",
+    "sector_facts": "ghg.pub_facts_sector_ghg_emission",
+}
+
+
 def request_path(base: str, table: str, filters: list[tuple[str, str]], first: int,
                  last: int) -> str:
     parts = [base.rstrip("/"), table]
@@ -78,6 +86,7 @@ class ServiceReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.base = options["base_url"]
         self.table = options.get("table", "facility_dim")
+        self.service_table = options.get("service_table", SERVICE_TABLES[self.table])
         self.page_size = int(options.get("page_size", "1000"))
         self.transport = options.get("transport", "http")
         self.timeout = float(options.get("timeout", "30"))
@@ -109,7 +118,7 @@ class ServiceReader(DataSourceReader):
         first = 0
         while True:
             last = first + self.page_size - (1 if self.inclusive_end else 0)
-            path = request_path(self.base, self.table, partition.filters, first, last)
+            path = request_path(self.base, self.service_table, partition.filters, first, last)
             body, error = self._page(path)
             if error is not None:
                 yield (params, path, None, error, *([None] * len(fields)))
@@ -132,8 +141,8 @@ class ServiceReader(DataSourceReader):
 
 
 class ServiceDataSource(DataSource):
-    """``spark.read.format("ghg_service")`` with options base_url, table, filters,
-    page_size, transport, timeout, retries, inclusive_end."""
+    """``spark.read.format("ghg_service")`` with options base_url, table, service_table,
+    filters, page_size, transport, timeout, retries, inclusive_end."""
 
     @classmethod
     def name(cls):
@@ -150,9 +159,12 @@ class ServiceDataSource(DataSource):
 
 def read_service_table(spark: SparkSession, base_url: str, table: str,
                        filters: list[list[tuple[str, str]]], transport: str = "http",
-                       page_size: int = 1000) -> DataFrame:
+                       page_size: int = 1000, **options) -> DataFrame:
     """Scan the service for each filter combination; typed records plus error rows.
 
+    ``table`` names the record layout; further reader options (``service_table``, the
+    table's name at the service, ``timeout``, ``retries``, ``inclusive_end``) may follow.
+
     Facility records are typed like parsed facility pages and facts like
     parsed fact pages; ``error`` is set (and the fields null) for a
     combination whose request failed after retries.
@@ -160,14 +172,14 @@ def read_service_table(spark: SparkSession, base_url: str, table: str,
     spark.dataSource.register(ServiceDataSource)
     raw = (spark.read.format("ghg_service").option("base_url", base_url).option("table", table)
            .option("filters", json.dumps(filters)).option("transport", transport)
-           .option("page_size", str(page_size)).load())
+           .option("page_size", str(page_size)).options(**options).load())
     if table == "facility_dim":
-        typed = [whole_number(F.col("facility_id")).cast("long").alias("facility_id"),
+        typed = [whole_id("facility_id").alias("facility_id"),
                  whole_number(F.col("year")).alias("year"), "state", "county", "facility_name",
                  "reported_industry_types", number_text("latitude").alias("latitude"),
                  number_text("longitude").alias("longitude")]
     else:
-        typed = [whole_number(F.col("facility_id")).cast("long").alias("facility_id"),
+        typed = [whole_id("facility_id").alias("facility_id"),
                  whole_number(F.col("year")).alias("year"),
                  whole_number(F.col("sector_id")).alias("sector_id"),
                  whole_number(F.col("subsector_id")).alias("subsector_id"), "gas_code",
@@ -177,20 +189,22 @@ def read_service_table(spark: SparkSession, base_url: str, table: str,
 
 def facts_for_facilities(spark: SparkSession, base_url: str, facility_ids: DataFrame,
                          transport: str = "http", year: int | None = None,
-                         partitions: int | None = None, page_size: int = 1000) -> DataFrame:
+                         partitions: int | None = None, page_size: int = 1000,
+                         **reader_options) -> DataFrame:
     """Fact rows of each distinct facility id in ``facility_ids``.
 
     The ids stay distributed: they are spread over ``partitions`` tasks and
     each task requests its own ids' pages (``mapInPandas``), so the number of
     parallel requests is the partition count.  A failed id comes back as an
-    error row and the rest go on.
+    error row and the rest go on.  ``reader_options`` are those of ``read_service_table``.
     """
     fields = TABLE_FIELDS["sector_facts"]
     columns = ["request", "request_path", "row_number", "error", *fields]
     schema = ("request string, request_path string, row_number long, error string, "
               + ", ".join(f"`{f}` string" for f in fields))
     options = {"base_url": base_url, "table": "sector_facts", "transport": transport,
-               "page_size": str(page_size)}
+               "page_size": str(page_size),
+               **{name: str(value) for name, value in reader_options.items()}}
 
     def fetch(batches):
         reader = ServiceReader(options)
@@ -207,7 +221,7 @@ def facts_for_facilities(spark: SparkSession, base_url: str, facility_ids: DataF
     raw = ids.mapInPandas(fetch, schema)
     return raw.select(
         "request", "request_path", "row_number", "error",
-        whole_number(F.col("facility_id")).cast("long").alias("facility_id"),
+        whole_id("facility_id").alias("facility_id"),
         whole_number(F.col("year")).alias("year"),
         whole_number(F.col("sector_id")).alias("sector_id"),
         whole_number(F.col("subsector_id")).alias("subsector_id"), "gas_code",

@@ -6,7 +6,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from ghgframe.__main__ import run_job
 from ghgframe.plans import emitters, facts, outputs, service
 from ghgframe.sources.tables import SCHEMAS, table_path
 from tests.conftest import assert_same_rows, close
@@ -89,3 +91,13 @@ def test_service_pages_become_the_analysis_table(spark, request, folder):
     got = outputs.ingest_service_pages(spark, data_dir, out)
     assert_same_rows(got, service.SERVICE_EMISSIONS_SQL, data_dir)
     assert spark.read.parquet(f"{out}/quarantine").where("reason IS NULL").count() == 0
+
+
+def test_command_line_jobs_run_for_one_state_and_year(spark, small_dir):
+    whole = facts.facility_emissions(spark, small_dir)
+    state, year = whole.where("state <> '' AND year IS NOT NULL").select("state", "year").first()
+    want = _multiset(whole.where((F.col("state") == state) & (F.col("year") == year)))
+    for job in (outputs.ingest_state_emissions, facts.facility_emissions):
+        assert _multiset(run_job(job, spark, small_dir, state=state, year=year)) == want
+    with pytest.raises(ValueError, match="has no state"):
+        run_job(facts.distinct_facilities, spark, small_dir, state=state)

@@ -69,7 +69,8 @@ def test_service_scan_reads_saved_facility_pages(spark, sf_dir):
         want += len(json.loads(body))
     combos.append([("state", "ZZ"), ("year", "1999")])
     got = service_api.read_service_table(spark, "/svc", "facility_dim", combos,
-                                         transport=f"folder:{folder}")
+                                         transport=f"folder:{folder}",
+                                         service_table="facility_dim")
     assert got.where("error IS NULL").count() == want
     errors = got.where("error IS NOT NULL").collect()
     assert [(e["request_path"], e["error"]) for e in errors] == [
@@ -79,18 +80,18 @@ def test_service_scan_reads_saved_facility_pages(spark, sf_dir):
 def test_service_scan_pages_to_the_end(spark):
     folder = tempfile.mkdtemp(prefix="paged-")
     # made-up records for the test, two per page and a short last page
-    pages = {0: [{"facility_id": 1, "year": 2020}, {"facility_id": 2, "year": "2020"}],
+    table = "ghg.pub_dim_facility"
+    pages = {0: [{"facility_id": 3000000000, "year": 2020}, {"facility_id": 2, "year": "2020"}],
              2: [{"facility_id": 3, "year": 2020.0}, {"facility_id": 4, "year": None}],
              4: [{"facility_id": "5", "year": "n/a"}]}
     for first, recs in pages.items():
-        path = service_api.request_path("/svc", "facility_dim", [("state", "TX")], first,
-                                        first + 2)
+        path = service_api.request_path("/svc", table, [("state", "TX")], first, first + 2)
         with open(service_api.folder_file(folder, path), "w") as fh:
             json.dump(recs, fh)
     got = service_api.read_service_table(spark, "/svc", "facility_dim", [[("state", "TX")]],
                                          transport=f"folder:{folder}", page_size=2)
     rows = sorted((r["row_number"], r["facility_id"], r["year"]) for r in got.collect())
-    assert rows == [(0, 1, 2020), (1, 2, 2020), (2, 3, 2020), (3, 4, None), (4, 5, None)]
+    assert rows == [(0, 3000000000, 2020), (1, 2, 2020), (2, 3, 2020), (3, 4, None), (4, 5, None)]
 
 
 def test_facts_for_facilities_fetches_each_id(spark, sf_dir):
@@ -98,7 +99,7 @@ def test_facts_for_facilities_fetches_each_id(spark, sf_dir):
     ids = sorted({int(p.split("/")[5]) for p in latest})
     id_df = spark.createDataFrame([(i,) for i in ids + [999999999]], "facility_id long")
     got = service_api.facts_for_facilities(spark, "/svc", id_df, transport=f"folder:{folder}",
-                                           partitions=3)
+                                           partitions=3, service_table="sector_facts")
     want = sum(len(json.loads(b)) for _, b in latest.values())
     assert got.where("error IS NULL").count() == want
     assert got.where("error IS NOT NULL").count() == 1
