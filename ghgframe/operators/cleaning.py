@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghgframe.functions.text import county_key, nan_to_null
+from ghgframe.session import saved
 
 EMITTER_COLUMNS = [
     "facility_id", "facility_name", "state", "county", "sector_name", "sector_type",
@@ -52,10 +53,9 @@ def distinct_emitter_rows(emitters: DataFrame) -> DataFrame:
 def latest_year_rows(emitters: DataFrame) -> DataFrame:
     """Rows of each state's most recent reported year, repeats included.
 
-    The per-state maxima are one row per state, so the semi join against them
-    is broadcast at run time by adaptive execution; the big side is never
-    shuffled.
+    The per-state maxima are written first, so the planner knows their size: it
+    broadcasts them when they are small and then never shuffles the rows.
     """
-    latest = (emitters.where(F.col("year").isNotNull())
-              .groupBy("state").agg(F.max("year").alias("year")))
+    latest = saved(emitters.where(F.col("year").isNotNull())
+                   .groupBy("state").agg(F.max("year").alias("year")), "latest-years")
     return emitters.join(latest, ["state", "year"], "left_semi").select(*EMITTER_COLUMNS)

@@ -72,3 +72,8 @@ def test_approx_quartiles_within_rank_error(spark, request, folder):
             target = p * n
             best = min(abs(r - target) for r in (lo, hi)) if not lo <= target <= hi else 0
             assert best <= 0.01 * n + 1, (key, name, v, lo, hi, target)
+
+
+def test_latest_years_are_found_without_shuffling_the_rows(spark, sf_dir):
+    plan = emitters.latest_year_rows(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
