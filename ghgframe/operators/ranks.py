@@ -1,10 +1,16 @@
 """Positions within groups, exact quantiles, box statistics and rolling means.
 
-These operators need each row's position in its group's sorted order.  The
-obvious plans hold a whole group in one task: a window partitioned by the
-group, or the ``percentile`` aggregate (which keeps every distinct value of a
-group in one buffer).  A group holding a third of all rows would then run in
-a single task.  ``group_positions`` instead numbers rows with a global sort:
+These operators need the sorted order of each group.  The obvious plans hold a
+whole group in one task: a window partitioned by the group, or the
+``percentile`` aggregate (which keeps every distinct value of a group in one
+buffer).  A group holding a third of all rows would then run in a single task.
+
+Quantiles are found from counts.  Rows are first counted per group and value, so
+a value that fills a group is one row.  The counts are range-partitioned on
+(group, value), which cuts a large group into pieces of bounded size; running
+counts over the pieces, and within each, tell which value stands at a position.
+
+``group_positions`` numbers all rows with a global sort:
 
 1. range-partition on ``(group keys, order)`` into ``P`` partitions and sort
    within each, so a large group is spread over many partitions in order;
@@ -20,8 +26,7 @@ a single task.  ``group_positions`` instead numbers rows with a global sort:
    splits skewed partitions when it is not.
 
 Rows that tie on ``(keys, order)`` receive consecutive positions in an
-arbitrary order, so the order columns should either be unique within a group
-or carry all the values the caller reads (as for a quantile of one value).
+arbitrary order, so the order columns should be unique within a group.
 """
 
 from __future__ import annotations
@@ -87,34 +92,48 @@ def group_positions(df: DataFrame, keys: list[str], order: list[str],
             .drop("_gidx", "_first", "_pid"))
 
 
-def _quantiles_of_ranked(ranked: DataFrame, keys: list[str], value: str,
+def _counted_values(df: DataFrame, keys: list[str], value: str,
+                    num_partitions: int | None) -> tuple[DataFrame, DataFrame]:
+    """Each group's distinct non-null values with their counts, and the pieces they lie in.
+
+    The counts have ``_key`` (a struct of the keys, whose null fields compare as equal),
+    the value, ``_count`` and ``_piece``.  The pieces have ``_key``, ``_piece``, ``_before``
+    (the group's values in earlier pieces) and ``n`` (all its values).
+    """
+    counted = (df.where(F.col(value).isNotNull())
+               .groupBy(F.struct(*keys).alias("_key"), value).agg(F.count(F.lit(1)).alias("_count")))
+    counts = checkpointed(
+        counted.repartitionByRange(num_partitions or sort_partitions(df), "_key", value)
+        .withColumn("_piece", F.spark_partition_id()))
+    group = Window.partitionBy("_key")
+    earlier = group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = counts.groupBy("_key", "_piece").agg(F.sum("_count").alias("_size"))
+    return counts, sizes.select(
+        "_key", "_piece", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_size").over(group).alias("n"))
+
+
+def _quantiles_of_counts(counts: DataFrame, pieces: DataFrame, value: str,
                          probs: dict[str, float]) -> DataFrame:
-    n1 = F.col("_n") - 1
-    bounds = {}
-    wanted: list[Column] = []
+    """(_key, n, one column per entry of ``probs``) from the tables of `_counted_values`."""
+    so_far = (Window.partitionBy("_key", "_piece").orderBy(value)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.withColumn("_upto", F.sum("_count").over(so_far)).join(
+        pieces, ["_key", "_piece"])
+    end = F.col("_before") + F.col("_upto")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position < end) & (position >= end - F.col("_count")), F.col(value)))
+
+    picks, results = [], []
     for name, p in probs.items():
-        h = n1 * F.lit(float(p))
-        lo, hi = F.floor(h), F.ceil(h)
-        bounds[name] = (h, lo, hi)
-        wanted += [F.col("_pos") == lo, F.col("_pos") == hi]
-    needed = ranked.where(reduce(lambda a, b: a | b, wanted))
-    aggs = [F.max("_n").alias("n")]
-    for name, (h, lo, hi) in bounds.items():
-        aggs += [F.max(F.when(F.col("_pos") == lo, F.col(value))).alias(f"_{name}_lo"),
-                 F.max(F.when(F.col("_pos") == hi, F.col(value))).alias(f"_{name}_hi"),
-                 F.max(h - lo).alias(f"_{name}_frac")]
-    picked = needed.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col("n")]
-    for name in probs:
-        lo_v, hi_v, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        out.append((lo_v + frac * (hi_v - lo_v)).alias(name))
-    return picked.select(*out)
-
-
-def _ranked_values(df: DataFrame, keys: list[str], value: str,
-                   num_partitions: int | None) -> DataFrame:
-    return group_positions(df.select(*keys, value).where(F.col(value).isNotNull()),
-                           keys, [value], num_partitions)
+        place = (F.col("n") - 1) * F.lit(float(p))
+        picks += [value_at(F.floor(place)).alias(f"_{name}_low"),
+                  value_at(F.ceil(place)).alias(f"_{name}_high")]
+        low, high = F.col(f"_{name}_low"), F.col(f"_{name}_high")
+        results.append((low + (place - F.floor(place)) * (high - low)).alias(name))
+    return (placed.groupBy("_key").agg(F.max("n").alias("n"), *picks)
+            .select("_key", "n", *results))
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
@@ -126,8 +145,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     keys, ``n`` and one column per entry of ``probs``.  Groups without a
     non-null value are absent.
     """
-    return _quantiles_of_ranked(_ranked_values(df, keys, value, num_partitions), keys, value,
-                                probs)
+    counts, pieces = _counted_values(df, keys, value, num_partitions)
+    return _quantiles_of_counts(counts, pieces, value, probs).select("_key.*", "n", *probs)
 
 
 BOX_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -150,21 +169,18 @@ def box_statistics(df: DataFrame, keys: list[str], value: str,
     the fences.  Returns keys, n, q1, median, q3, low_whisker, high_whisker,
     n_outliers.
     """
-    ranked = _ranked_values(df, keys, value, num_partitions)
-    fences = box_fences(_quantiles_of_ranked(ranked, keys, value, BOX_QUARTILES))
-    v = F.col(value)
-    # the whiskers read the same saved values, so the input is not computed again
-    joined = _null_safe_join(ranked.select(*keys, value),
-                             fences.select(*keys, "q1", "q3", "_low_fence", "_high_fence"), keys)
-    spread = joined.groupBy(*keys).agg(
-        F.min(F.when(v >= F.col("_low_fence"), v)).alias("_low"),
-        F.max(F.when(v <= F.col("_high_fence"), v)).alias("_high"),
-        F.count_if((v < F.col("_low_fence")) | (v > F.col("_high_fence"))).alias("n_outliers"))
-    out = _null_safe_join(fences, spread, keys)
-    return out.select(*keys, "n", "q1", "median", "q3",
-                      F.least(F.col("_low"), F.col("q1")).alias("low_whisker"),
-                      F.greatest(F.col("_high"), F.col("q3")).alias("high_whisker"),
-                      "n_outliers")
+    counts, pieces = _counted_values(df, keys, value, num_partitions)
+    fences = box_fences(_quantiles_of_counts(counts, pieces, value, BOX_QUARTILES))
+    v, low, high = F.col(value), F.col("_low_fence"), F.col("_high_fence")
+    # the fences go to each piece of a group, so the values of a large group stay spread out
+    fenced = counts.join(pieces.select("_key", "_piece").join(fences, "_key"), ["_key", "_piece"])
+    box = ["n", "q1", "median", "q3"]
+    return (fenced.groupBy("_key").agg(
+        *[F.max(c).alias(c) for c in box],
+        F.min(F.when(v >= low, v)).alias("_low"), F.max(F.when(v <= high, v)).alias("_high"),
+        F.sum(F.when((v < low) | (v > high), F.col("_count")).otherwise(0)).alias("n_outliers"))
+        .select("_key.*", *box, F.least("_low", "q1").alias("low_whisker"),
+                F.greatest("_high", "q3").alias("high_whisker"), "n_outliers"))
 
 
 def outside_fences(df: DataFrame, keys: list[str], value: str,

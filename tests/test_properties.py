@@ -54,6 +54,20 @@ def test_quantiles_do_not_depend_on_partitioning(spark, values, parts):
         (len(present), q(0.25), q(0.5), q(0.75)))
 
 
+def test_quantiles_of_a_hot_group_read_counted_values_in_pieces(spark):
+    # invented rows: most belong to one group, and half of those hold one value
+    values = [0.0] * 2000 + [float(i) for i in range(1, 2001)]
+    rows = [("hot", v) for v in values] + [(None, 1.0), (None, 3.0), ("small", 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    counts, pieces = ranks._counted_values(df, ["g"], "v", 8)
+    assert counts.count() == 2004
+    assert pieces.where("_key.g = 'hot'").count() > 4
+    got = {r["g"]: (r["n"], r["q1"], r["median"], r["q3"], r["high_whisker"], r["n_outliers"])
+           for r in ranks.box_statistics(df, ["g"], "v", 8).collect()}
+    assert got == {"hot": (4000, 0.0, 0.5, 1000.25, 2000.0, 0), None: (2, 1.5, 2.0, 2.5, 3.0, 0),
+                   "small": (1, 5.0, 5.0, 5.0, 5.0, 0)}
+
+
 def test_county_totals_add_up_and_matrices_agree(spark, sf_dir):
     rows = emitters.emitter_rows(spark, sf_dir)
     by_county = regional.county_statistics(rows).groupBy("state").agg(
