@@ -92,7 +92,7 @@ def merge_facility_pages(spark: SparkSession, data_dir: str,
     records = pages_ops.parse_facility_pages(_pages(spark, data_dir))
     latest = pages_ops.latest_facility_records(records)
     store.upsert_latest(latest, table_dir, pages_ops.MERGE_KEYS, pages_ops.MERGE_ORDER)
-    return pages_ops.facility_table_view(store.read_latest(spark, table_dir))
+    return pages_ops.facility_table_view(store.read_latest(spark, table_dir, latest.schema))
 
 
 def facility_record_history(spark: SparkSession, data_dir: str,
@@ -108,7 +108,7 @@ def facility_record_history(spark: SparkSession, data_dir: str,
     version = store.upsert_latest(seen, f"{table_dir}/observations", pages_ops.OBSERVATION_KEYS,
                                   ["response_id", "record_pos"])
     versions = pages_ops.record_versions(
-        store.read_latest(spark, f"{table_dir}/observations"))
+        store.read_latest(spark, f"{table_dir}/observations", seen.schema))
     return spark.read.schema(versions.schema).parquet(
         store.write_version(versions, f"{table_dir}/history", version))
 

@@ -1,12 +1,16 @@
-"""A keyed Parquet table kept as committed versions, for upserts without a table format.
-
-Each upsert writes a complete new version of the table into its own folder,
-``v=<number>-<id>``; Spark's ``_SUCCESS`` marker commits it, and readers take
-the highest committed version.  Nothing is ever overwritten or deleted, so a
-failed write leaves the previous version intact and a replayed batch (same
-version number) finds its version already committed and changes nothing.  A
-replayed batch is still computed, since a stream's operators commit their state
-only for batches that ran.
+"""Parquet tables kept as committed versions, for logs and upserts without a table format.
+
+``write_version`` keeps a whole table as one version in a folder of its own,
+``v=<number>-<id>``; Spark's ``_SUCCESS`` marker commits it.
+
+``merge_into`` keeps a table in parts, such as hash buckets of its key or quarters of a year.  A
+merge writes new files only for the parts that its updates fall into, and then commits a
+version that lists the folder of every part.  Its cost follows the batch, not the table.
+
+Nothing is ever overwritten or deleted, so a failed write leaves the previous version
+intact and a replayed batch (same version number) finds its version already committed
+and changes nothing.  A replayed batch is still computed, since a stream's operators
+commit their state only for batches that ran.
 Older versions can be removed by the owner of the folder when no reader
 needs them.
 
@@ -18,11 +22,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v=(\d{9})-[0-9a-f]+$")
+_VERSION = re.compile(r"^v=(\d{9})-[0-9a-f]+(-parts)?$")
+PARTS = "-parts"
+#: Hash buckets of a keyed table; fixed for the life of a table.
+BUCKETS = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,35 +39,49 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """(version, folder) of every committed version, lowest first."""
+def _newest_first(spark: SparkSession, table_dir: str) -> Iterator[tuple[int, str]]:
+    """(version, folder) of the committed versions, highest first, each checked when reached."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
+        return
     found = []
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
-        if m and status.isDirectory() and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        m = _VERSION.match(status.getPath().getName())
+        if m and status.isDirectory():
             found.append((int(m.group(1)), status.getPath().toString()))
-    return sorted(found)
+    for number, folder in sorted(found, reverse=True):
+        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            yield number, folder
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """(version, folder) of every committed version, lowest first."""
+    return sorted(_newest_first(spark, table_dir))
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    versions = committed_versions(spark, table_dir)
-    return versions[-1] if versions else None
+    return next(_newest_first(spark, table_dir), None)
+
+
+def _part_folders(spark: SparkSession, version_folder: str) -> dict[str, str]:
+    """The folder of each part, relative to the table's; one row per part."""
+    listed = spark.read.schema("part string, folder string").parquet(version_folder)
+    return {r["part"]: r["folder"] for r in listed.collect()}
+
 
+def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
+    """The latest committed version.
 
-def read_latest(spark: SparkSession, table_dir: str, schema: str | None = None
-                ) -> DataFrame | None:
-    """The latest committed version, or None when the table has none yet."""
+    A table without a version, or without any part, is None, or empty if ``schema`` is given.
+    """
     found = latest_version(spark, table_dir)
-    if found is None:
-        return None
+    paths = [found[1]] if found else []
+    if found and found[1].endswith(PARTS):
+        paths = [f"{table_dir.rstrip('/')}/{f}" for f in _part_folders(spark, found[1]).values()]
+    if not paths:
+        return None if schema is None else spark.createDataFrame([], schema)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(found[1])
+    return reader.parquet(*paths)
 
 
 def _compute(rows: DataFrame) -> None:
@@ -69,59 +91,71 @@ def _compute(rows: DataFrame) -> None:
 def write_version(table: DataFrame, table_dir: str, version: int) -> str:
     """Write ``table`` as ``version`` unless that version is already committed."""
     spark = table.sparkSession
-    for number, folder in committed_versions(spark, table_dir):
+    for number, folder in _newest_first(spark, table_dir):
         if number == version:
             _compute(table)
             return folder
+        if number < version:
+            break
     folder = f"{table_dir.rstrip('/')}/v={version:09d}-{uuid.uuid4().hex[:12]}"
     table.write.mode("errorifexists").parquet(folder)
-    return next(f for n, f in committed_versions(spark, table_dir)
-                if n == version and f.endswith(folder.rsplit("/", 1)[-1]))
+    return next(f for n, f in _newest_first(spark, table_dir) if n == version)
 
 
-def upsert_latest(updates: DataFrame, table_dir: str, keys: list[str], order: list[str],
-                  version: int | None = None) -> int:
-    """Merge ``updates`` into the keyed table; per key the row greatest in ``order`` wins.
+def key_bucket(keys: list[str]) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(BUCKETS)).cast("string")
 
-    The result depends only on the rows, not on how they were batched, so
-    merging the same rows again changes nothing.  Returns the version written
-    (or found already committed).
+
+def merge_into(updates: DataFrame, table_dir: str, part: Column,
+               merge: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
+    """Merge ``updates`` into the table, writing only the parts that they fall into.
+
+    ``part`` names the part of a row by letters, digits and dashes and must depend on the
+    merged key alone.  ``merge`` gets the stored rows of those parts together with the
+    updates and returns the rows that they hold from now on, at least one for each part.
+    Returns the version written (or found already committed).
     """
-    spark = updates.sparkSession
-    previous = latest_version(spark, table_dir)
+    spark, root = updates.sparkSession, table_dir.rstrip("/")
+    previous = latest_version(spark, root)
     if version is None:
         version = (previous[0] + 1) if previous else 1
     elif previous and previous[0] >= version:
         _compute(updates)
         return previous[0]
-    merged = updates
-    if previous:
-        current = spark.read.schema(updates.schema).parquet(previous[1])
-        merged = current.unionByName(updates)
-    others = [c for c in updates.columns if c not in keys]
-    best = (merged.groupBy(*keys)
-            .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_v"))
-            .select(*keys, "_v.*"))
-    write_version(best, table_dir, version)
+    folders = _part_folders(spark, previous[1]) if previous else {}
+    name = f"{version:09d}-{uuid.uuid4().hex[:12]}"
+    updates = updates.persist()
+    try:
+        touched = [r[0] for r in updates.select(part).distinct().collect()]
+        stored = [f"{root}/{folders[p]}" for p in touched if p in folders]
+        rows = updates
+        if stored:
+            rows = spark.read.schema(updates.schema).parquet(*stored).unionByName(updates)
+        if touched:
+            # large parts are split over several tasks, small ones share a task
+            (merge(rows).withColumn("part", part).hint("rebalance", "part")
+             .write.partitionBy("part").parquet(f"{root}/rows/{name}"))
+    finally:
+        updates.unpersist()
+    folders.update({p: f"rows/{name}/part={p}" for p in touched})
+    (spark.createDataFrame(sorted(folders.items()), "part string, folder string").coalesce(1)
+     .write.parquet(f"{root}/v={name}{PARTS}"))
     return version
 
 
-def replace_groups(updates: DataFrame, table_dir: str, group_keys: list[str], version: int
-                   ) -> int:
-    """Replace every row of the groups present in ``updates`` with ``updates``' rows.
+def upsert_latest(updates: DataFrame, table_dir: str, keys: list[str], order: list,
+                  version: int | None = None, part: Column | None = None) -> int:
+    """Merge ``updates`` into the keyed table; per key the row greatest in ``order`` wins.
 
-    Groups not in ``updates`` keep their rows.  Written as ``version``; a
-    replayed version already committed changes nothing.
+    The result depends only on the rows, not on how they were batched, so
+    merging the same rows again changes nothing.  The table is kept in hash
+    buckets of the key unless ``part`` says otherwise.
     """
-    spark = updates.sparkSession
-    previous = latest_version(spark, table_dir)
-    if previous and previous[0] >= version:
-        _compute(updates)
-        return previous[0]
-    merged = updates
-    if previous:
-        current = spark.read.schema(updates.schema).parquet(previous[1])
-        kept = current.join(updates.select(*group_keys).distinct(), group_keys, "left_anti")
-        merged = kept.unionByName(updates)
-    write_version(merged, table_dir, version)
-    return version
+    others = [c for c in updates.columns if c not in keys]
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(*keys)
+                .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_v"))
+                .select(*keys, "_v.*"))
+    return merge_into(updates, table_dir, key_bucket(keys) if part is None else part, greatest,
+                      version)

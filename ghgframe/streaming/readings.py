@@ -21,14 +21,14 @@ results across restarts:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from ghgframe.functions.dates import month_start
 from ghgframe.functions.text import nan_to_null, state_code
 from ghgframe.plans.emitters import WS
-from ghgframe.session import run_folder
+from ghgframe.session import run_folder, saved
 from ghgframe.sources import store
 from ghgframe.sources.tables import read_table, stream_table
 from ghgframe.streaming.runner import (batch_log_sink, read_batch_log, reused,
@@ -187,6 +187,11 @@ TOTALS_SCHEMA = ("facility_id bigint, month date, total_emissions double, n_read
                  "batch bigint")
 
 
+def quarter_part(day: str) -> Column:
+    """The part of a table kept by quarter: batches in order of time touch one or two of them."""
+    return F.coalesce(F.date_format(day, "yyyy-q"), F.lit("none"))
+
+
 def _month_totals(on_time: DataFrame) -> DataFrame:
     once = on_time.groupBy("reading_id").agg(
         *[F.min_by(c, "first_received_at").alias(c)
@@ -220,7 +225,7 @@ def monthly_totals_sink(log_dir: str, totals_dir: str):
         fresh = (_month_totals(log).join(touched, ["facility_id", "month"], "left_semi")
                  .withColumn("batch", F.lit(batch_id).cast("long")))
         store.upsert_latest(fresh, totals_dir, ["facility_id", "month"], ["batch"],
-                            version=batch_id + 1)
+                            version=batch_id + 1, part=quarter_part("month"))
     return reused(sink)
 
 
@@ -239,8 +244,6 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str |
                       sink=monthly_totals_sink(f"{out}/on_time", f"{out}/totals"),
                       output_mode="update")
     totals = store.read_latest(spark, f"{out}/totals", TOTALS_SCHEMA)
-    if totals is None:
-        return spark.createDataFrame([], TOTALS_SCHEMA).drop("batch")
     return totals.select("facility_id", "month", "total_emissions", "n_readings")
 
 
@@ -253,48 +256,36 @@ def facility_states(facilities: DataFrame) -> DataFrame:
             .agg(F.min_by("state", F.struct(-F.col("n"), F.col("state"))).alias("state")))
 
 
-STATE_LOG_SCHEMA = ("reading_id bigint, facility_id bigint, state string, reading_date date, "
-                    "emissions double, batch bigint, month date")
-STATE_TOTALS_SCHEMA = ("state string, reading_date date, total_emissions double, "
-                       "n_facilities bigint, batch bigint")
+FACILITY_DAY_SCHEMA = ("state string, reading_date date, facility_id bigint, "
+                       "total_emissions double")
 
 
-def state_daily_sink(states: DataFrame, log_dir: str, totals_dir: str):
-    """Log each batch's readings with their facility's state, then refresh touched days.
+def state_daily_sink(states: DataFrame, table_dir: str):
+    """Add each batch's new readings to the totals per state, day and facility.
 
     ``states`` is the static facility-to-state table; the join with each
-    batch is planned by Spark (broadcast when the table is small).  The totals
-    of the (state, day) pairs the batch touched are recomputed from the log's
-    month partitions, counting each reading id once, and upserted.
+    batch is planned by Spark (broadcast when the table is small).  The ledger
+    delivers a reading as new once, so no earlier reading is read again.
     """
+    key = ["state", "reading_date", "facility_id"]
+
+    def added(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.sum("total_emissions").alias("total_emissions"))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = (batch.join(states, "facility_id")
-                .select("reading_id", "facility_id", "state", "reading_date", "emissions",
-                        F.lit(batch_id).cast("long").alias("batch"),
-                        month_start("reading_date").alias("month")))
-        # one writer per month keeps the log at one file per month and batch
-        rows.repartition("month").write.mode("append").partitionBy("month").parquet(log_dir)
-        touched = rows.select("state", "reading_date").distinct()
-        months = [r[0] for r in rows.select("month").distinct().collect()]
-        if not months:
-            return
-        log = (spark.read.schema(STATE_LOG_SCHEMA).parquet(log_dir)
-               .where(F.col("month").isin(months)))
-        once = log.groupBy("reading_id").agg(
-            *[F.max_by(c, "batch").alias(c)
-              for c in ("facility_id", "state", "reading_date", "emissions")])
-        fresh = (once.join(touched, ["state", "reading_date"], "left_semi")
-                 .groupBy("state", "reading_date")
-                 .agg(F.coalesce(F.sum(nan_to_null("emissions")), F.lit(0.0))
-                      .alias("total_emissions"),
-                      F.count_distinct("facility_id").alias("n_facilities"))
-                 .withColumn("batch", F.lit(batch_id).cast("long")))
-        store.upsert_latest(fresh, totals_dir, ["state", "reading_date"], ["batch"],
-                            version=batch_id + 1)
+        fresh = (new_readings(batch).join(states, "facility_id")
+                 .select(*key, F.coalesce(nan_to_null("emissions"), F.lit(0.0))
+                         .alias("total_emissions")))
+        store.merge_into(added(fresh), table_dir, quarter_part("reading_date"), added, batch_id + 1)
     return reused(sink)
 
 
+def state_daily_totals(facility_days: DataFrame) -> DataFrame:
+    return facility_days.groupBy("state", "reading_date").agg(
+        F.sum("total_emissions").alias("total_emissions"),
+        F.count("facility_id").alias("n_facilities"))
+
+
 def stream_state_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                               checkpoint_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
@@ -304,16 +295,13 @@ def stream_state_daily_totals(spark: SparkSession, data_dir: str, output_dir: st
     state is its facility's most frequent state in the facility records.
     """
     out = (output_dir or run_folder(spark, "state-daily-totals")).rstrip("/")
-    states = facility_states(read_table(spark, data_dir, "facility_dim"))
+    states = saved(facility_states(read_table(spark, data_dir, "facility_dim")), "facility-states")
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(ledger_stream(source), "state_daily_totals",
                       stream_checkpoint(out, "state-daily-totals", checkpoint_dir),
-                      sink=state_daily_sink(states, f"{out}/log", f"{out}/totals"),
-                      output_mode="update")
-    totals = store.read_latest(spark, f"{out}/totals", STATE_TOTALS_SCHEMA)
-    if totals is None:
-        return spark.createDataFrame([], STATE_TOTALS_SCHEMA).drop("batch")
-    return totals.select("state", "reading_date", "total_emissions", "n_facilities")
+                      sink=state_daily_sink(states, f"{out}/facility_days"), output_mode="update")
+    return state_daily_totals(store.read_latest(spark, f"{out}/facility_days",
+                                                FACILITY_DAY_SCHEMA))
 
 
 STRETCH_SCHEMA = "facility_id bigint, unit_id int, stretch_start date, stretch_end date"
@@ -352,20 +340,16 @@ def gaps_from_stretches(stretches: DataFrame) -> DataFrame:
 def gap_sink(table_dir: str, min_gap: int = 3):
     """Fold each batch's reading dates into the units' stretches of covered days.
 
-    Only the units of the batch are read back, merged with their new dates
-    and written as a new version of the stretch table; other units keep
-    their rows.  A late reading inside a gap splits or closes it.
+    Units are kept in hash buckets, and only the buckets of the batch's units are
+    merged and written again.  A late reading inside a gap splits or closes it.
     """
+    unit = ["facility_id", "unit_id"]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        unit = ["facility_id", "unit_id"]
         days = (batch.select(*unit, F.col("reading_date").alias("stretch_start"),
                              F.col("reading_date").alias("stretch_end")).distinct())
-        current = store.read_latest(spark, table_dir, STRETCH_SCHEMA)
-        if current is not None:
-            days = days.unionByName(current.join(days.select(*unit).distinct(), unit,
-                                                 "left_semi"))
-        store.replace_groups(merge_stretches(days, min_gap), table_dir, unit, batch_id + 1)
+        store.merge_into(days, table_dir, store.key_bucket(unit),
+                         lambda rows: merge_stretches(rows, min_gap), batch_id + 1)
     return reused(sink)
 
 
@@ -383,21 +367,33 @@ def stream_reporting_gaps(spark: SparkSession, data_dir: str, output_dir: str |
     run_to_completion(source.select("facility_id", "unit_id", "reading_date"), "reporting_gaps",
                       stream_checkpoint(out, "reporting-gaps", checkpoint_dir),
                       sink=gap_sink(f"{out}/stretches"))
-    stretches = store.read_latest(spark, f"{out}/stretches", STRETCH_SCHEMA)
-    if stretches is None:
-        stretches = spark.createDataFrame([], STRETCH_SCHEMA)
-    return gaps_from_stretches(stretches)
+    return gaps_from_stretches(store.read_latest(spark, f"{out}/stretches", STRETCH_SCHEMA))
 
 
 UNIT_KEYS = ["facility_id", "unit_id"]
+UNIT_SCHEMA = ("facility_id bigint, unit_id int, reading_id bigint, reading_date date, "
+               "emissions double, received_at timestamp_ntz")
+
+
+def _newest() -> list:
+    """Order of a unit's readings; of copies of one reading the earliest received counts."""
+    return ["reading_date", "reading_id", -F.unix_micros(F.col("received_at").cast("timestamp"))]
 
 
 def unit_latest_stream(readings: DataFrame) -> DataFrame:
     """Per unit, its reading with the greatest date (ties to the larger id)."""
-    best = F.max_by(F.struct("reading_id", "reading_date", "emissions"),
-                    F.struct("reading_date", "reading_id"))
-    return (readings.groupBy(*UNIT_KEYS).agg(best.alias("_r"))
-            .select(*UNIT_KEYS, "_r.reading_id", "_r.reading_date", "_r.emissions"))
+    return readings.groupBy(*UNIT_KEYS).agg(
+        *[F.max_by(c, F.struct(*_newest())).alias(c)
+          for c in ("reading_id", "reading_date", "emissions", "received_at")])
+
+
+def unit_latest_sink(table_dir: str):
+    """Upsert each batch's newest readings into the table keyed by facility and unit."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # the aggregate's output is sorted, which Spark cannot keep track of in a persisted batch
+        store.upsert_latest(batch.repartition(*UNIT_KEYS), table_dir, UNIT_KEYS, _newest(),
+                            version=batch_id + 1)
+    return sink
 
 
 def stream_unit_latest_reading(spark: SparkSession, data_dir: str,
@@ -405,17 +401,11 @@ def stream_unit_latest_reading(spark: SparkSession, data_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert every unit's newest reading into a table keyed by facility and unit."""
     out = (output_dir or run_folder(spark, "unit-latest")).rstrip("/")
-    table = f"{out}/units"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_latest(batch, table, UNIT_KEYS, ["reading_date", "reading_id"],
-                            version=batch_id + 1)
-
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(unit_latest_stream(source), "unit_latest",
-                      stream_checkpoint(out, "unit-latest", checkpoint_dir), sink=upsert,
-                      output_mode="update")
-    latest = store.read_latest(spark, table)
+                      stream_checkpoint(out, "unit-latest", checkpoint_dir),
+                      sink=unit_latest_sink(f"{out}/units"), output_mode="update")
+    latest = store.read_latest(spark, f"{out}/units", UNIT_SCHEMA)
     return latest.select("facility_id", "unit_id", "reading_id", "reading_date", "emissions")
 
 
@@ -436,14 +426,9 @@ def start_reading_ledger(spark: SparkSession, data_dir: str, output_dir: str, ch
 def start_unit_latest(spark: SparkSession, data_dir: str, output_dir: str, checkpoint_dir: str,
                       processing_time: str = "1 minute") -> StreamingQuery:
     """Keep the table of every unit's newest reading current; returns the running query."""
-    table = f"{output_dir.rstrip('/')}/units"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_latest(batch, table, UNIT_KEYS, ["reading_date", "reading_id"],
-                            version=batch_id + 1)
-
     source = stream_table(spark, data_dir, "facility_readings")
-    return start_stream(unit_latest_stream(source), "unit_latest", checkpoint_dir, sink=upsert,
+    return start_stream(unit_latest_stream(source), "unit_latest", checkpoint_dir,
+                        sink=unit_latest_sink(f"{output_dir.rstrip('/')}/units"),
                         output_mode="update", processing_time=processing_time)
 
 
