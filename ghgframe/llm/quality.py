@@ -1,12 +1,18 @@
 """Quality rules for texts, with cutoffs that reject few good texts.
 
 Fixed rules reject texts under 20 words and texts of which more than 30% of the words lie
-in repeated eight-word windows.  Further rules compare one measure of the text with a cutoff
-chosen from labelled documents, separately for each language.  A cutoff may be used only if
-an exact binomial test on the good labelled documents shows, at ``error`` over all tests
-together (Bonferroni), that it rejects at most its share of ``false_rejection``.  Of those,
-the one that rejects most documents labelled as bad is taken, and the most lenient of equals.
-A language with too few labels keeps the fixed rules alone.
+in repeated eight-word windows.  Further rules compare measures of the text with cutoffs
+chosen from labelled documents, separately for each language.
+
+Cutoffs are certified together, as one set.  ``tightenings`` fixes a few orders in which sets
+go from the most lenient to the strictest, each rejecting all that the one before rejects.  A
+set may be used if an exact binomial test on the language's good labelled documents shows that
+all its cutoffs together reject at most ``false_rejection`` of them.  Since sets of one order
+are nested, the first wrong one to pass decides whether any does, so an order needs no
+correction for its length; only the few orders share ``error``.  The guarantee holds for each
+language by itself, however many there are, and about 100 good labels suffice.  Of the sets
+that pass, the one that rejects most documents labelled as bad is taken, without the cutoffs
+that add none.  A language with too few labels keeps the fixed rules alone.
 
 A null text is an empty one and fails; null languages share one stratum with the empty name;
 labels that are null or belong to no document are left out.
@@ -16,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghgframe.llm.texts import KEY, WHITE, let, row_key, take_copies, text_of, words
@@ -120,29 +126,53 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * F.lit(p), 1.0).when(k < 1, F.exp(start)).otherwise(summed)
 
 
+def tightenings() -> list[list[tuple[str, float]]]:
+    """Orders of (measure, cutoff): each step sets or tightens one cutoff of the set so far.
+
+    Every measure comes first in one order, so none can keep the others from being used.
+    """
+    steps = [[(rule, cutoff) for cutoff in sorted(cutoffs, reverse=True)]
+             for rule, cutoffs in CUTOFFS.items()]
+    return [sum(steps[i:] + steps[:i], []) for i in range(len(steps))]
+
+
+def _base_failed() -> Column:
+    return ((F.col("n_words") < MIN_WORDS)
+            | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame,
                 false_rejection: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:
-    """(stratum, cutoffs): for each language a map from measure to its certified cutoff."""
+    """(stratum, cutoffs): for each language the certified cutoff of each measure, or null."""
     marks = (labels.where("quality is not null").groupBy("doc_id")
              .agg((F.min("quality") > 0).alias("good")))
-    tried = F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"),
-                 F.coalesce(_compared()[rule] > cutoff, F.lit(False)).alias("rejected"))
-        for rule, cutoffs in CUTOFFS.items() for cutoff in cutoffs])
-    trials = saved(
-        measured.select("doc_id", _stratum().alias("stratum"), tried.alias("tried"))
-        .join(marks, "doc_id").select("stratum", "good", F.inline("tried"))
-        .groupBy("stratum", "rule", "cutoff")
-        .agg(F.count_if("good").alias("n_good"),
-             F.count_if(F.col("good") & F.col("rejected")).alias("good_rejected"),
-             F.count_if(~F.col("good") & F.col("rejected")).alias("bad_rejected")), "cutoffs")
-    chance = binomial_at_most(F.col("good_rejected"), F.col("n_good"),
-                              false_rejection / len(CUTOFFS))
-    return (trials.where((chance <= error / max(1, trials.count())) & (F.col("bad_rejected") > 0))
-            .groupBy("stratum", "rule")
-            .agg(F.max_by("cutoff", F.struct("bad_rejected", "cutoff")).alias("cutoff"))
-            .groupBy("stratum")
-            .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    orders, compared = tightenings(), _compared()
+    first_rejecting = F.array(*[
+        F.struct(F.lit(n).alias("order"), F.coalesce(*[
+            F.when(compared[rule] > cutoff, F.struct(
+                F.lit(at).alias("at"), F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff")))
+            for at, (rule, cutoff) in enumerate(order)]).alias("step"))
+        for n, order in enumerate(orders)])
+    steps = (measured.select("doc_id", _stratum().alias("stratum"), _base_failed().alias("failed"),
+                             first_rejecting.alias("first"))
+             .join(marks, "doc_id").select("stratum", "good", "failed", F.inline("first"))
+             .groupBy("stratum", "order", "step")
+             .agg(F.count_if("good").alias("good"),
+                  F.count_if(~F.col("good") & ~F.col("failed")).alias("bad")))
+    # one row per step at most
+    whole = Window.partitionBy("stratum", "order")
+    so_far = whole.orderBy("step.at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    helps = F.when(F.col("bad") > 0, F.col("step"))
+    sets = (steps.withColumn("n_good", F.sum("good").over(whole)).where("step is not null")
+            .select("stratum", "order", "step.at", "n_good",
+                    F.sum("good").over(so_far).alias("good_rejected"),
+                    F.sum("bad").over(so_far).alias("bad_rejected"),
+                    F.struct(*[F.min(F.when(helps["rule"] == rule, helps["cutoff"])).over(so_far)
+                               .alias(rule) for rule in CUTOFFS]).alias("cutoffs")))
+    chance = binomial_at_most(F.col("good_rejected"), F.col("n_good"), false_rejection)
+    best = F.struct("bad_rejected", -F.col("good_rejected"), -F.col("at"), -F.col("order"))
+    return (sets.where((chance <= error / len(orders)) & (F.col("bad_rejected") > 0))
+            .groupBy("stratum").agg(F.max_by("cutoffs", best).alias("cutoffs")))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -150,8 +180,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     cutoffs = saved(cutoffs, "cutoffs")
     if cutoffs.count() <= SMALL_TABLE_ROWS:
         cutoffs = F.broadcast(cutoffs)
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
+    failed = _base_failed()
     over = [F.coalesce(value > F.get(F.array(F.col("_cut.cutoffs")[rule]), F.lit(0)), F.lit(False))
             for rule, value in _compared().items()]
     rejected = over[0]

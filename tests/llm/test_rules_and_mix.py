@@ -57,6 +57,26 @@ def test_cutoffs_spare_good_texts(spark):
     assert few.count() == 1800  # too few labels to certify a cutoff
 
 
+def test_a_hundred_good_labels_certify_a_cutoff_in_every_language(spark):
+    # made-up junk: every word ends in symbols
+    good, junk = sentences(13, 600, 30), [w.replace(" ", "## ") for w in sentences(14, 60, 30)]
+    # in the last language a tenth of the good texts holds many symbols, and junk repeats a line
+    lines = "\n".join(["one two three four"] * 2 + sentences(15, 1, 40))
+    docs = documents(spark, [*good, *junk]).withColumns({
+        "lang": F.concat(F.lit("l"), (F.col("doc_id") % 6).cast("string"))})
+    odd = (F.col("lang") == "l5") & (F.col("doc_id") < 600)
+    docs = docs.withColumn("text", F.when(odd & (F.col("doc_id") % 60 == 5), F.repeat(F.lit("a# b "), 20))
+                           .when((F.col("lang") == "l5") & (F.col("doc_id") >= 600), F.lit(lines))
+                           .otherwise(F.col("text")))
+    labels = docs.select("doc_id", (F.col("doc_id") < 600).cast("int").alias("quality"))
+    measured = quality.measure(docs)
+    fitted = {r.stratum: r.cutoffs.asDict() for r in quality.fit_cutoffs(measured, labels).collect()}
+    assert {k for k, v in fitted.items() if v["symbol_share"]} == {"l0", "l1", "l2", "l3", "l4"}
+    assert fitted["l5"]["dup_line_share"]
+    judged = quality.judge(measured.where("lang != 'l5'"), quality.fit_cutoffs(measured, labels))
+    assert {r.doc_id for r in judged.where("kept").collect()} == {i for i in range(600) if i % 6 != 5}
+
+
 def test_license_scan(spark):
     texts = [*ODD[:5], "MIT License apache-license\nMIT  license", "Released under the MIT License.",
              "The GENERAL public License", "general license public", "Licensed under CC BY-NC 4.0.",
