@@ -11,6 +11,11 @@ Nothing is ever overwritten or deleted, so a failed write leaves the previous ve
 intact and a replayed batch (same version number) finds its version already committed
 and changes nothing.  A replayed batch is still computed, since a stream's operators
 commit their state only for batches that ran.
+
+Batches are numbered by a stream's checkpoint, so each version's folder also names the
+checkpoint that it was written with.  A stream with another checkpoint counts from 0 again;
+its batches are no replays, and writing them to the same table raises an error.
+
 Older versions can be removed by the owner of the folder when no reader
 needs them.
 
@@ -27,7 +32,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v=(\d{9})-[0-9a-f]+(-parts)?$")
+_VERSION = re.compile(r"^v=(\d{9})-([0-9a-f]*)[0-9a-f]{12}(-parts)?$")
 PARTS = "-parts"
 #: Hash buckets of a keyed table; fixed for the life of a table.
 BUCKETS = 16
@@ -84,6 +89,30 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame |
     return reader.parquet(*paths)
 
 
+def _writer(spark: SparkSession) -> str:
+    """The id that the running stream keeps in its checkpoint; empty outside a stream."""
+    return (spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "").replace("-", "")
+
+
+def _new_name(spark: SparkSession, version: int) -> str:
+    return f"{version:09d}-{_writer(spark)}{uuid.uuid4().hex[:12]}"
+
+
+def _check_writer(spark: SparkSession, latest: tuple[int, str] | None, version: int) -> None:
+    """Raise an error if the table was written with another checkpoint.
+
+    Versions that name none can be continued, but not taken for a stream's replayed batch.
+    """
+    if latest is None:
+        return
+    number, folder = latest
+    written_by = _VERSION.match(folder.rsplit("/", 1)[-1]).group(2)
+    if written_by != _writer(spark) and (written_by or version <= number):
+        raise ValueError(
+            f"{folder} was written with another stream checkpoint: go on with that checkpoint, "
+            "or write to a new output folder")
+
+
 def _compute(rows: DataFrame) -> None:
     rows.write.format("noop").mode("overwrite").save()
 
@@ -91,13 +120,14 @@ def _compute(rows: DataFrame) -> None:
 def write_version(table: DataFrame, table_dir: str, version: int) -> str:
     """Write ``table`` as ``version`` unless that version is already committed."""
     spark = table.sparkSession
+    _check_writer(spark, latest_version(spark, table_dir), version)
     for number, folder in _newest_first(spark, table_dir):
         if number == version:
             _compute(table)
             return folder
         if number < version:
             break
-    folder = f"{table_dir.rstrip('/')}/v={version:09d}-{uuid.uuid4().hex[:12]}"
+    folder = f"{table_dir.rstrip('/')}/v={_new_name(spark, version)}"
     table.write.mode("errorifexists").parquet(folder)
     return next(f for n, f in _newest_first(spark, table_dir) if n == version)
 
@@ -119,11 +149,12 @@ def merge_into(updates: DataFrame, table_dir: str, part: Column,
     previous = latest_version(spark, root)
     if version is None:
         version = (previous[0] + 1) if previous else 1
-    elif previous and previous[0] >= version:
+    _check_writer(spark, previous, version)
+    if previous and previous[0] >= version:
         _compute(updates)
         return previous[0]
     folders = _part_folders(spark, previous[1]) if previous else {}
-    name = f"{version:09d}-{uuid.uuid4().hex[:12]}"
+    name = _new_name(spark, version)
     updates = updates.persist()
     try:
         touched = [r[0] for r in updates.select(part).distinct().collect()]

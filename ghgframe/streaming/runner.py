@@ -24,7 +24,7 @@ def stream_checkpoint(output_dir: str, name: str, checkpoint_dir: str | None) ->
     """The given checkpoint folder, or the stream's own folder beside its output.
 
     Batches are numbered by the checkpoint, so a stream that writes to the same output again
-    must go on with the checkpoint that the output was written with.
+    must go on with the checkpoint that the output was written with; with another one it fails.
     """
     return checkpoint_dir or f"{output_dir.rstrip('/')}/_checkpoints/{name}"
 

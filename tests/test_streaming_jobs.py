@@ -9,6 +9,7 @@ import time
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ghgframe.streaming import pages as page_streams
 from ghgframe.streaming import readings as streams
@@ -269,3 +270,13 @@ def test_later_files_are_added_with_the_output_folder_alone(spark, tmp_path):
         deliver(*rows)
         got = streams.stream_monthly_totals(spark, folder, output_dir=f"{tmp_path}/out").collect()
         assert [v for r in got for v in r if v == total], got
+
+
+def test_new_checkpoint_never_skips_readings(spark, small_dir, tmp_path):
+    out = str(tmp_path / "out")
+    for job in (streams.stream_unit_latest_reading, streams.stream_dedup_readings):
+        folder = f"{out}/{job.__name__}"
+        first = job(spark, small_dir, folder, f"{folder}-a").count()
+        with pytest.raises(StreamingQueryException, match="another stream checkpoint"):
+            job(spark, small_dir, folder, f"{folder}-b")
+        assert job(spark, small_dir, folder, f"{folder}-a").count() == first
