@@ -87,8 +87,10 @@ def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """One narrow row per row of ``docs``: id, fingerprint and the smallest id of the group
-    that links within ``max_bits`` bits reach from it (null if all its ids are null)."""
+    """One narrow row per row of ``docs``: id, fingerprint, the group that links within
+    ``max_bits`` bits reach from it, and the group's smallest id (null if all its ids are null).
+
+    ``component`` is a fingerprint of the group and names it; ids need not be unique."""
     prints = saved(with_fingerprints(docs, shingle_words).select(
         "doc_id", "fingerprint", *row_key(F.col("doc_id"), F.col("text"), F.col("source"))), "prints")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "prints")
@@ -97,15 +99,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) ->
     grouped = distinct.join(groups, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(grouped.join(firsts, "component").select("fingerprint", "component_id"),
-                        "fingerprint")
-            .select("doc_id", "fingerprint", "component_id", *KEY))
+    return (prints.join(grouped.join(firsts, "component")
+                        .select("fingerprint", "component", "component_id"), "fingerprint")
+            .select("doc_id", "fingerprint", "component", "component_id", *KEY))
 
 
 def distinct_documents(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group its smallest id stays."""
     first = (near_duplicate_groups(docs, shingle_words, max_bits)
              .where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    one = first.groupBy("component_id").agg(
+    one = first.groupBy("component").agg(
         F.min(F.struct(*KEY)).alias("key")).select("key.*", F.lit(1).alias("copies"))
     return take_copies(docs, one)

@@ -65,6 +65,15 @@ def test_fingerprints(spark):
         i: plain_fingerprint(t, 3) for i, t in enumerate(texts)}
 
 
+def test_unrelated_texts_with_equal_or_no_ids_stay(spark):
+    texts = sentences(21, 6, 60)
+    docs = documents(spark, [*texts, texts[0], texts[5]]).withColumn(
+        "doc_id", F.when(F.col("row") % 6 < 3, F.lit(0)).cast("long"))
+    kept = simhash.distinct_documents(docs, 3, 3)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 @pytest.mark.parametrize("max_bits", [2, 3])
 def test_linked_pairs_are_all_within_distance(spark, max_bits):
     base = [0, (1 << 64) - 1, 0x123456789ABCDEF0]
