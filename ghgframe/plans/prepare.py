@@ -11,9 +11,10 @@ does that work once and writes the results:
   values, partitioned by reading year.
 
 With ``ghgframe.prepared.dir`` set in the session, the jobs read these tables
-instead of recomputing them, as long as they were prepared from the same data
-folder (the folder name is part of the prepared path).  Without the setting
-nothing changes.
+instead of recomputing them, as long as they were prepared from the same input
+files: their names, sizes and modification times are part of the prepared path.
+After a change of the input, jobs compute from it again until ``prepare_tables``
+is called anew.  Without the setting nothing changes.
 """
 
 from __future__ import annotations
@@ -24,13 +25,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghgframe.operators import cleaning, temporal
-from ghgframe.sources.tables import read_table
+from ghgframe.sources.tables import read_table, table_path
 
 SETTING = "ghgframe.prepared.dir"
 
 
-def prepared_path(root: str, data_dir: str, name: str) -> str:
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+#: The input that each prepared table is computed from.
+INPUTS = {"emitter_rows": "emitter_sector", "unique_readings": "facility_readings"}
+
+
+def _input_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file of an input table."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
+def prepared_path(spark: SparkSession, root: str, data_dir: str, name: str) -> str:
+    files = _input_files(spark, table_path(data_dir, INPUTS[name]))
+    key = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
     return f"{root.rstrip('/')}/{key}/{name}"
 
 
@@ -47,7 +64,7 @@ def prepared(spark: SparkSession, data_dir: str, name: str, like: DataFrame
     root = spark.conf.get(SETTING, None)
     if not root:
         return None
-    path = prepared_path(root, data_dir, name)
+    path = prepared_path(spark, root, data_dir, name)
     if not _exists(spark, path):
         return None
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
@@ -56,16 +73,19 @@ def prepared(spark: SparkSession, data_dir: str, name: str, like: DataFrame
 def prepare_tables(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
     """Write the prepared tables of ``data_dir`` under ``output_dir``; returns their paths.
 
-    Set ``ghgframe.prepared.dir`` to ``output_dir`` for jobs to use them.
+    Set ``ghgframe.prepared.dir`` to ``output_dir`` for jobs to use them.  A table whose input
+    has not changed since it was prepared is left as it is.
     """
-    rows = cleaning.emitter_rows(read_table(spark, data_dir, "emitter_sector"))
-    readings = temporal.unique_readings(read_table(spark, data_dir, "facility_readings"))
-    paths = {"emitter_rows": prepared_path(output_dir, data_dir, "emitter_rows"),
-             "unique_readings": prepared_path(output_dir, data_dir, "unique_readings")}
-    (rows.hint("rebalance", "state").write.mode("errorifexists").partitionBy("state")
-     .parquet(paths["emitter_rows"]))
-    (readings.withColumn("reading_year", F.year("reading_date"))
-     .hint("rebalance", "reading_year").sortWithinPartitions("facility_id", "reading_date")
-     .write.mode("errorifexists").partitionBy("reading_year")
-     .parquet(paths["unique_readings"]))
+    # named before the input is read, so a change in between leaves the tables unused
+    paths = {name: prepared_path(spark, output_dir, data_dir, name) for name in INPUTS}
+    rows = cleaning.emitter_rows(read_table(spark, data_dir, INPUTS["emitter_rows"]))
+    readings = temporal.unique_readings(read_table(spark, data_dir, INPUTS["unique_readings"]))
+    if not _exists(spark, paths["emitter_rows"]):
+        (rows.hint("rebalance", "state").write.mode("errorifexists").partitionBy("state")
+         .parquet(paths["emitter_rows"]))
+    if not _exists(spark, paths["unique_readings"]):
+        (readings.withColumn("reading_year", F.year("reading_date"))
+         .hint("rebalance", "reading_year").sortWithinPartitions("facility_id", "reading_date")
+         .write.mode("errorifexists").partitionBy("reading_year")
+         .parquet(paths["unique_readings"]))
     return paths
