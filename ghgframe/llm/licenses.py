@@ -1,7 +1,9 @@
 """Find license notices by exact set-similarity join with notice templates.
 
-A text block is a line.  A block meets a template when it holds at least ``CONTAINMENT`` of the
-template's distinct words.  Words of templates are put in one global order, rarest in the corpus
+A text block is a line, or a run of words across lines and paragraphs, so that wrapped notices
+are found too.  A run is as long as the template's text, and longer by the share that
+``CONTAINMENT`` allows; every run of the text counts, wherever it starts.  A block meets a
+template when it holds at least ``CONTAINMENT`` of the template's distinct words.  Words of templates are put in one global order, rarest in the corpus
 first.  A block that meets a template must hold one of the template's first few words in that
 order (prefix filter), have enough words (length filter), and leave enough words after the first
 shared one on both sides (positional filter); only such candidates are counted in full.  The
@@ -55,6 +57,11 @@ def needed_words(n_words: int) -> int:
     return math.ceil(CONTAINMENT * n_words - 1e-9)
 
 
+def run_words(text: str) -> int:
+    """Length of the runs of words that are compared with a template."""
+    return int(len([w for w in re.split(BREAKS, text) if w]) / CONTAINMENT + 1e-9)
+
+
 def _literal(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
@@ -73,6 +80,27 @@ def _named_places(found: Column) -> Column:
     return F.filter(F.transform(found, place), lambda p: p.isNotNull())
 
 
+def _runs(found: Column, vocabulary: list[str]) -> Column:
+    """Blocks (of, seen): the template's words in each run that may meet template ``of``.
+
+    Only texts that hold enough words of a template anywhere are cut into runs for it.
+    """
+    templates = F.array(*[
+        F.struct(F.lit(n).alias("of"), _literal(own).alias("own"),
+                 F.lit(needed_words(len(own))).alias("needed"), F.lit(run_words(text)).alias("length"))
+        for n, (text, own) in enumerate((text, template_words(text)) for _, text in TEMPLATES)])
+
+    def cut(t):
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - t.length + 1, F.lit(1)))
+        held = F.transform(starts, lambda i: F.array_intersect(t.own, F.slice(found, i, t.length)))
+        enough = F.array_distinct(F.filter(held, lambda seen: F.size(seen) >= t.needed))
+        return F.transform(enough, lambda seen: F.struct(t.of.alias("of"), seen.alias("seen")))
+
+    possible = let(F.array_intersect(found, _literal(vocabulary)), lambda seen: F.filter(
+        templates, lambda t: F.size(F.array_intersect(seen, t.own)) >= t.needed))
+    return F.flatten(F.transform(possible, cut))
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """One narrow row per row of ``docs``: id, number of words, places that name a license,
     labels of the templates met and the highest share of a template found (0 if none is met)."""
@@ -84,6 +112,9 @@ def scan(docs: DataFrame) -> DataFrame:
     blocks = F.filter(F.transform(lines, lambda w: F.when(
         F.size(w) >= fewest, F.array_intersect(w, _literal(vocabulary)))),
         lambda seen: F.size(seen) >= fewest)
+    blocks = F.concat(
+        F.transform(blocks, lambda seen: F.struct(F.lit(None).cast("int").alias("of"), seen.alias("seen"))),
+        let(F.flatten(lines), lambda own: _runs(own, vocabulary)))
     names = F.when(F.contains(lower, F.lit("license")), let(F.flatten(lines), _named_places))
     found = let(lines, lambda own: F.struct(
         F.aggregate(own, F.lit(0), lambda n, w: n + F.size(w)).cast("long").alias("n_words")))
@@ -97,25 +128,28 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def _met_templates(rows: DataFrame, templates: list, vocabulary: list[str]) -> DataFrame:
-    """(row key, met, score) of the rows with a block that meets a template."""
-    blocks = rows.select(*KEY, F.posexplode("blocks").alias("block", "seen"))
+    """(row key, met, score) of the rows with a block that meets a template.
+
+    A line may meet any template, a run only the one it was cut for."""
+    blocks = rows.select(*KEY, F.inline("blocks"))
     # one row per template word at most
     seen = {r["word"]: r["n"] for r in blocks.select(F.explode("seen").alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
     prefixes = []
-    for label, own in templates:
+    for n, (label, own) in enumerate(templates):
         ordered, needed = [w for w in order if w in own], needed_words(len(own))
         prefixes += [F.struct(F.lit(word).alias("word"), F.lit(at).alias("place"),
-                              F.lit(label).alias("label"), F.lit(needed).alias("needed"),
+                              F.lit(n).alias("number"), F.lit(label).alias("label"), F.lit(needed).alias("needed"),
                               _literal(ordered).alias("template"))
                      for at, word in enumerate(ordered[:len(ordered) - needed + 1])]
     index = rows.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
     ordered = blocks.withColumn("seen", F.array_intersect(_literal(order), "seen"))
     enough = (F.size("seen") >= F.col("needed")) & (
         F.least(F.size("seen") - F.col("at"), F.size("template") - F.col("place")) >= F.col("needed"))
+    own = F.coalesce(F.col("of") == F.col("number"), F.lit(True))
     shared = F.size(F.array_intersect("seen", "template"))
-    return (ordered.select(*KEY, "seen", F.posexplode("seen").alias("at", "word"))
-            .join(F.broadcast(index), "word").where(enough & (shared >= F.col("needed")))
+    return (ordered.select(*KEY, "of", "seen", F.posexplode("seen").alias("at", "word"))
+            .join(F.broadcast(index), "word").where(own & enough & (shared >= F.col("needed")))
             .groupBy(*KEY).agg(F.collect_set("label").alias("met"),
                                F.max(shared / F.size("template")).alias("score")))

@@ -103,6 +103,32 @@ def test_license_scan(spark):
     assert set(got[9].met) == {"cc-by-nc"} and set(got[11].met) == {"gpl"}
 
 
+def test_notices_wrapped_over_lines(spark):
+    texts = {
+        "bsd": "Redistribution and use in source and binary forms, with or without\n"
+               "modification, are permitted provided that the following conditions are met:",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\n"
+               "in the Software without restriction, including without limitation the rights",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public\n"
+               "License, v. 2.0. If a copy of the MPL was not distributed with this",
+        "apache": "Unless required by applicable law or agreed to in writing, software\n"
+                  "distributed under the License is distributed on an \"AS IS\" BASIS,\nWITHOUT",
+        "gpl": "This program is free software: you can redistribute it and/or modify\n"
+               "it under the terms of the GNU General Public License as published by\n"
+               "the Free Software Foundation, either version 3"}
+    around = "\n".join(sentences(16, 30, 9))
+    shapes = [lambda t: t, lambda t: f"{around} {t} {around}", lambda t: t.replace("\n", "\n\n"),
+              lambda t: " * " + t.replace("\n", "\n *\n * "), lambda t: t.replace(" ", "\n")]
+    wanted = [(label, shape(text)) for label, text in texts.items() for shape in shapes]
+    # words of a short notice that stand near each other, but not together
+    apart = ["Released under the Apache License.\nSee MIT", "Permission is hereby\ngranted"]
+    docs = documents(spark, [text for _, text in wanted] + apart)
+    got = {r.doc_id: set(r.met) for r in licenses.scan(docs).collect()}
+    assert got == {i: {label} for i, (label, _) in enumerate(wanted)} | {
+        len(wanted): set(), len(wanted) + 1: set()}
+
+
 def test_mix_meets_targets(spark):
     texts = [" ".join(["w"] * (1 + i * 7 % 90)) for i in range(900)] + [None, "", "w " * 4000]
     sources = ["a"] * 5 + ["b", "c", None]
