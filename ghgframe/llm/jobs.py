@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgframe.llm import (bpe, chat, exact, licenses, lines, mixing, quality, simhash, substrings,
-                          token_counts)
+from ghgframe.llm import (bpe, chat, exact, importance, licenses, lines, mixing, quality, simhash,
+                          substrings, token_counts, topk, whitening)
 from ghgframe.llm.texts import read_table, text_of
 
 SHINGLE_WORDS = 3
@@ -114,3 +114,20 @@ def conversation_texts(turns: DataFrame) -> DataFrame:
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark texts, and the documents drawn for it."""
+    return importance.resample(read_table(spark, data_dir, "documents"),
+                               read_table(spark, data_dir, "benchmark")).drop("n_words")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors of largest inner product with every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return topk.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the eight directions of most variance, each scaled to one."""
+    return whitening.whitened(read_table(spark, data_dir, "embeddings"))
