@@ -5,7 +5,7 @@ node to the smallest node it can see, a *small star* step does so for its smalle
 neighbours.  Both keep the components as they are and flatten them towards one star
 around each component's smallest node, in a number of rounds that grows with the
 logarithm of the longest path.  A node with very many neighbours costs one partial
-minimum per map task, and the join that follows is split by adaptive execution.
+minimum per map task, and its links are never brought together in one task.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ghgframe.operators.heavy import with_lowest
 from ghgframe.session import saved
 
 
 def _hooked(pairs: DataFrame) -> DataFrame:
     """Each (node, near) row with the smallest ``near`` of its node, or the node itself."""
-    lowest = pairs.groupBy("node").agg(F.min("near").alias("lowest"))
-    return (pairs.join(lowest, "node")
-            .select("node", "near", F.least("node", "lowest").alias("lowest")))
+    return with_lowest(pairs, "node", "near").select(
+        "node", "near", F.least("node", "lowest").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                              F.least(a, b).alias("near")).distinct(), "edges")
     before = _fingerprint(edges)
     while before[0]:
-        edges = saved(_small_star(_large_star(edges)), "edges")
+        edges = saved(_small_star(saved(_large_star(edges), "edges")), "edges")
         after = _fingerprint(edges)
         if after == before:
             break

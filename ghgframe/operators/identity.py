@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ghgframe.functions.text import is_ascii, name_key
 from ghgframe.operators.components import connected_components
+from ghgframe.operators.heavy import with_lowest
 from ghgframe.session import saved
 
 
@@ -40,8 +41,8 @@ def identity_edges(emitters: DataFrame) -> DataFrame:
 def facility_identity_groups(emitters: DataFrame) -> DataFrame:
     """Each facility id with its group id (smallest id of its group) and group size."""
     edges = saved(identity_edges(emitters), "identity-edges")
-    hubs = edges.groupBy("token").agg(F.min("facility_id").alias("hub"))
-    groups = connected_components(edges.join(hubs, "token").select("facility_id", "hub"))
+    hubs = with_lowest(edges, "token", "facility_id", into="hub")
+    groups = connected_components(hubs.select("facility_id", "hub"))
     labels = (emitters.select("facility_id").distinct()
               .join(groups.withColumnRenamed("node", "facility_id"), "facility_id", "left")
               .select("facility_id", F.coalesce("component", "facility_id").alias("group_id")))

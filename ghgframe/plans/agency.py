@@ -7,9 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ghgframe.functions.text import county_key, name_key
+from ghgframe.operators.names import nearest_names
 from ghgframe.plans.emitters import WS
 from ghgframe.plans.facts import NUM, _num, _trim
-from ghgframe.session import run_folder
+from ghgframe.session import run_folder, saved
 from ghgframe.sources import agency_csv
 from ghgframe.sources.tables import read_table
 
@@ -127,6 +129,27 @@ WHERE NOT EXISTS (SELECT 1 FROM emitter_sector e WHERE e.state = a.state AND e.y
 """
 
 
+def agency_facility_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The federal facility of the same county whose name is most like each agency facility's.
+
+    The distance tells how far to trust a link: 0 for equal names, however they are spaced or
+    capitalised.
+    """
+    place = ["state", "county"]
+    loaded = agency_csv.load_agency_lines(read_table(spark, data_dir, "agency_lines"))
+
+    def named(rows, *more):
+        return (rows.select("state", county_key("county").alias("county"), "facility_name", *more)
+                .dropna(subset=[*place, "facility_name"]).distinct())
+
+    listed = saved(named(loaded).withColumn("name", name_key("facility_name")), "agency-names")
+    federal = named(read_table(spark, data_dir, "emitter_sector"), "facility_id").select(
+        *place, name_key("facility_name").alias("known_name"), F.col("facility_id").alias("id"))
+    nearest = nearest_names(listed, federal, place)
+    return listed.join(nearest, [*place, "name"], "left").select(
+        *place, "facility_name", F.col("id").alias("facility_id"), "distance")
+
+
 def agency_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency file: rows, missing columns, and emissions that are no number or out of range."""
     return agency_csv.file_checks(read_table(spark, data_dir, "agency_lines"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghgframe.functions.states import STATES
-from ghgframe.operators import geo, regional
+from ghgframe.operators import geo, location, regional
 from ghgframe.plans.emitters import EMITTER_ROWS_SQL, WS, emitter_rows
 from ghgframe.sources.tables import read_table
 
@@ -122,6 +122,46 @@ FROM m JOIN totals t USING (state, county) WHERE m.geoid IS NULL
 """
 
 
+def county_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boundary that holds each facility's coordinates beside the one its county name picks.
+
+    Where the two differ, the map shows the facility's emissions in the wrong county.
+    """
+    rows, shapes = _inputs(spark, data_dir)
+    lat, lon = F.col("latitude"), F.col("longitude")
+    placed = (rows.where(lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon))
+              .groupBy("facility_id", "state", "county", "latitude", "longitude")
+              .agg(regional.total().alias("total_emissions")))
+    named = geo.match_counties(_counties(placed), shapes).withColumnRenamed("geoid", "named_geoid")
+    return (location.locate(placed, shapes).join(named, ["state", "county"], "left")
+            .select("facility_id", "state", "county", "latitude", "longitude", "located_geoid",
+                    "named_geoid", (F.col("located_geoid") == F.col("named_geoid")).alias("agrees"),
+                    "total_emissions"))
+
+
+COUNTY_LOCATION_AUDIT_SQL = MATCHES_SQL + """,
+placed AS (SELECT facility_id, state, ckey AS county, latitude, longitude,
+                  coalesce(sum(em), 0) AS total_emissions
+           FROM rows WHERE NOT isnan(latitude) AND NOT isnan(longitude) GROUP BY ALL),
+place AS (SELECT DISTINCT longitude AS x, latitude AS y FROM placed),
+rings AS (SELECT pos, geoid, polygon, generate_subscripts(geometry[polygon], 1) AS ring,
+                 unnest(geometry[polygon]) AS points
+          FROM (SELECT *, generate_subscripts(geometry, 1) AS polygon FROM county_shapes) s),
+edges AS (SELECT pos, geoid, polygon, ring, points[k] AS a, points[k + 1] AS b
+          FROM (SELECT *, unnest(range(1, len(points))) AS k FROM rings) r),
+odd AS (SELECT x, y, pos, geoid, polygon, ring FROM place JOIN edges
+        ON (a[2] > y) <> (b[2] > y) AND x < a[1] + (y - a[2]) / (b[2] - a[2]) * (b[1] - a[1])
+        GROUP BY ALL HAVING count(*) % 2 = 1),
+held AS (SELECT x, y, pos, geoid FROM odd GROUP BY x, y, pos, geoid, polygon
+         HAVING min(ring) = 1 AND count(*) = 1),
+located AS (SELECT x, y, arg_min(geoid, pos) AS geoid FROM held GROUP BY x, y)
+SELECT p.facility_id, p.state, p.county, p.latitude, p.longitude, l.geoid AS located_geoid,
+       m.geoid AS named_geoid, l.geoid = m.geoid AS agrees, p.total_emissions
+FROM placed p LEFT JOIN located l ON l.x = p.longitude AND l.y = p.latitude
+LEFT JOIN m ON m.state = p.state AND m.county = p.county
+"""
+
+
 def _shoelace_sql() -> str:
     """Per ring of ``geometry``: signed sums a, mx, my (outer rings added, holes subtracted)."""
     cross = "r[k][1] * r[k+1][2] - r[k+1][1] * r[k][2]"

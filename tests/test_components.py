@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ghgframe.operators import components
+from ghgframe.operators.heavy import with_lowest
 
 
 def _expected(edges):
@@ -45,3 +47,25 @@ def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
     got = {r.node: r.component for r in components.connected_components(df).collect()}
     assert set(got) == set(ids) and set(got.values()) == {0}
     assert len(rounds) <= 20
+
+
+def test_a_node_with_a_third_of_all_links_is_spread_over_tasks(spark):
+    draw = random.Random(5)
+    edges = [(0, i) for i in range(1, 3000)]
+    edges += [(draw.randrange(3000, 20_000), draw.randrange(3000, 20_000)) for _ in range(6000)]
+    df = spark.createDataFrame(edges, "node long, near long").repartition(8)
+    got = {r.node: r.component for r in components.connected_components(df).collect()}
+    assert got == _expected(edges)
+    spread = with_lowest(df, "node", "near")
+    tasks = (spread.where("node = 0").groupBy(F.spark_partition_id()).count()).collect()
+    assert len(tasks) == 8 and sum(t["count"] for t in tasks) == 2999
+
+
+def test_lowest_value_of_frequent_rare_and_null_keys(spark):
+    rows = [(i % 7 if i % 2 else 100 + i, i, "x") for i in range(4000)] + [(None, 1, "x")]
+    df = spark.createDataFrame(rows, "k long, v long, more string")
+    lowest = {}
+    for k, v, _ in rows:
+        lowest[k] = min(v, lowest.get(k, v))
+    got = sorted(tuple(r) for r in with_lowest(df, "k", "v").collect())
+    assert got == sorted((k, v, x, lowest[k]) for k, v, x in rows if k is not None)

@@ -17,6 +17,7 @@ CASES = [
     ("county_label_points", jobs.county_label_points, jobs.COUNTY_LABEL_POINTS_SQL),
     ("county_emission_intensity", jobs.county_emission_intensity,
      jobs.COUNTY_EMISSION_INTENSITY_SQL),
+    ("county_location_audit", jobs.county_location_audit, jobs.COUNTY_LOCATION_AUDIT_SQL),
 ]
 
 
