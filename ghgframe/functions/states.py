@@ -1,87 +1,82 @@
 """State codes, names and FIPS codes as one small lookup table.
 
-The table has a fixed size (56 rows), so joining it by broadcast is always safe.
+The table has a fixed size (56 rows), so it is written into the plan as a map.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Two-letter postal code, standard English name and two-digit FIPS state code
+# Two-letter postal code, upper-case English name and two-digit FIPS state code
 # of the 50 states, the District of Columbia and the five inhabited territories.
 STATES = [
-    ("AL", "Alabama", "01"),
-    ("AK", "Alaska", "02"),
-    ("AZ", "Arizona", "04"),
-    ("AR", "Arkansas", "05"),
-    ("CA", "California", "06"),
-    ("CO", "Colorado", "08"),
-    ("CT", "Connecticut", "09"),
-    ("DE", "Delaware", "10"),
-    ("FL", "Florida", "12"),
-    ("GA", "Georgia", "13"),
-    ("HI", "Hawaii", "15"),
-    ("ID", "Idaho", "16"),
-    ("IL", "Illinois", "17"),
-    ("IN", "Indiana", "18"),
-    ("IA", "Iowa", "19"),
-    ("KS", "Kansas", "20"),
-    ("KY", "Kentucky", "21"),
-    ("LA", "Louisiana", "22"),
-    ("ME", "Maine", "23"),
-    ("MD", "Maryland", "24"),
-    ("MA", "Massachusetts", "25"),
-    ("MI", "Michigan", "26"),
-    ("MN", "Minnesota", "27"),
-    ("MS", "Mississippi", "28"),
-    ("MO", "Missouri", "29"),
-    ("MT", "Montana", "30"),
-    ("NE", "Nebraska", "31"),
-    ("NV", "Nevada", "32"),
-    ("NH", "New Hampshire", "33"),
-    ("NJ", "New Jersey", "34"),
-    ("NM", "New Mexico", "35"),
-    ("NY", "New York", "36"),
-    ("NC", "North Carolina", "37"),
-    ("ND", "North Dakota", "38"),
-    ("OH", "Ohio", "39"),
-    ("OK", "Oklahoma", "40"),
-    ("OR", "Oregon", "41"),
-    ("PA", "Pennsylvania", "42"),
-    ("RI", "Rhode Island", "44"),
-    ("SC", "South Carolina", "45"),
-    ("SD", "South Dakota", "46"),
-    ("TN", "Tennessee", "47"),
-    ("TX", "Texas", "48"),
-    ("UT", "Utah", "49"),
-    ("VT", "Vermont", "50"),
-    ("VA", "Virginia", "51"),
-    ("WA", "Washington", "53"),
-    ("WV", "West Virginia", "54"),
-    ("WI", "Wisconsin", "55"),
-    ("WY", "Wyoming", "56"),
-    ("DC", "District of Columbia", "11"),
-    ("PR", "Puerto Rico", "72"),
-    ("VI", "U.S. Virgin Islands", "78"),
-    ("GU", "Guam", "66"),
-    ("AS", "American Samoa", "60"),
-    ("MP", "Northern Mariana Islands", "69"),
+    ("AL", "ALABAMA", "01"),
+    ("AK", "ALASKA", "02"),
+    ("AZ", "ARIZONA", "04"),
+    ("AR", "ARKANSAS", "05"),
+    ("CA", "CALIFORNIA", "06"),
+    ("CO", "COLORADO", "08"),
+    ("CT", "CONNECTICUT", "09"),
+    ("DE", "DELAWARE", "10"),
+    ("FL", "FLORIDA", "12"),
+    ("GA", "GEORGIA", "13"),
+    ("HI", "HAWAII", "15"),
+    ("ID", "IDAHO", "16"),
+    ("IL", "ILLINOIS", "17"),
+    ("IN", "INDIANA", "18"),
+    ("IA", "IOWA", "19"),
+    ("KS", "KANSAS", "20"),
+    ("KY", "KENTUCKY", "21"),
+    ("LA", "LOUISIANA", "22"),
+    ("ME", "MAINE", "23"),
+    ("MD", "MARYLAND", "24"),
+    ("MA", "MASSACHUSETTS", "25"),
+    ("MI", "MICHIGAN", "26"),
+    ("MN", "MINNESOTA", "27"),
+    ("MS", "MISSISSIPPI", "28"),
+    ("MO", "MISSOURI", "29"),
+    ("MT", "MONTANA", "30"),
+    ("NE", "NEBRASKA", "31"),
+    ("NV", "NEVADA", "32"),
+    ("NH", "NEW HAMPSHIRE", "33"),
+    ("NJ", "NEW JERSEY", "34"),
+    ("NM", "NEW MEXICO", "35"),
+    ("NY", "NEW YORK", "36"),
+    ("NC", "NORTH CAROLINA", "37"),
+    ("ND", "NORTH DAKOTA", "38"),
+    ("OH", "OHIO", "39"),
+    ("OK", "OKLAHOMA", "40"),
+    ("OR", "OREGON", "41"),
+    ("PA", "PENNSYLVANIA", "42"),
+    ("RI", "RHODE ISLAND", "44"),
+    ("SC", "SOUTH CAROLINA", "45"),
+    ("SD", "SOUTH DAKOTA", "46"),
+    ("TN", "TENNESSEE", "47"),
+    ("TX", "TEXAS", "48"),
+    ("UT", "UTAH", "49"),
+    ("VT", "VERMONT", "50"),
+    ("VA", "VIRGINIA", "51"),
+    ("WA", "WASHINGTON", "53"),
+    ("WV", "WEST VIRGINIA", "54"),
+    ("WI", "WISCONSIN", "55"),
+    ("WY", "WYOMING", "56"),
+    ("DC", "DISTRICT OF COLUMBIA", "11"),
+    ("PR", "PUERTO RICO", "72"),
+    ("VI", "VIRGIN ISLANDS", "78"),
+    ("GU", "GUAM", "66"),
+    ("AS", "AMERICAN SAMOA", "60"),
+    ("MP", "NORTHERN MARIANA ISLANDS", "69"),
 ]
 
 
-def state_table(spark: SparkSession) -> DataFrame:
-    """The lookup as a DataFrame: state, state_name, statefp."""
-    return spark.createDataFrame(STATES, "state string, state_name string, statefp string")
-
-
 def _lookup(code: Column, field: int) -> Column:
     pairs = [F.lit(x) for row in STATES for x in (row[0], row[field])]
     return F.try_element_at(F.create_map(*pairs), code)
 
 
 def state_name(code: Column) -> Column:
-    """Full name of a state code; an unknown code is its own name."""
+    """Upper-case name of a state code; an unknown code is its own name."""
     return F.coalesce(_lookup(code, 1), code)
 
 

@@ -27,6 +27,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.ui.enabled": "false",
     # saved numberings are removed by Spark once no plan refers to them
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -44,6 +44,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _newest_first(spark: SparkSession, table_dir: str) -> Iterator[tuple[int, str]]:
     """(version, folder) of the committed versions, highest first, each checked when reached."""
     fs, root = _fs(spark, table_dir)

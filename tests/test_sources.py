@@ -94,6 +94,63 @@ def test_service_scan_pages_to_the_end(spark):
     assert rows == [(0, 3000000000, 2020), (1, 2, 2020), (2, 3, 2020), (3, 4, None), (4, 5, None)]
 
 
+def _requests(rows):
+    return {json.dumps(json.loads(r["request"]), sort_keys=True) for r in rows}
+
+
+def test_filters_on_the_result_change_the_requests(spark):
+    folder = tempfile.mkdtemp(prefix="filtered-")
+    # only the requests that name a state have a saved response
+    for state in ("TX", "OK"):
+        path = service_api.request_path("/svc", "t", [("year", "2020"), ("state", state)], 0, 1000)
+        with open(service_api.folder_file(folder, path), "w") as fh:
+            json.dump([{"facility_id": 1, "state": state, "county": "A"},
+                       {"facility_id": 2, "state": state, "county": "B"}], fh)
+
+    def scan(filters):
+        return service_api.read_service_table(spark, "/svc", "facility_dim", filters,
+                                              transport=f"folder:{folder}", service_table="t")
+    by_year = scan([[("year", "2020")]])
+    assert [r["error"] for r in by_year.collect()] == ["status 404"]
+    texas = by_year.where("state = 'TX'").collect()
+    assert _requests(texas) == {'{"state": "TX", "year": "2020"}'} and len(texas) == 2
+    both = by_year.where("state IN ('TX', 'OK') AND facility_id > 1").collect()
+    assert sorted(r["state"] for r in both) == ["OK", "TX"]
+    # a filter that no combination can meet sends no request
+    assert scan([[("year", "2020"), ("state", "TX")]]).where("state = 'OK'").collect() == []
+
+
+def test_a_stopped_fetch_asks_only_for_what_is_missing(spark):
+    folder, table = tempfile.mkdtemp(prefix="saved-"), tempfile.mkdtemp(prefix="facts-") + "/facts"
+
+    def respond(fid, first, records):
+        path = service_api.request_path("/svc", "t", [("facility_id", str(fid))], first, first + 2)
+        with open(service_api.folder_file(folder, path), "w") as fh:
+            fh.write(records if isinstance(records, str) else json.dumps(records))
+
+    def fetched():
+        ids = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 4, None)], "facility_id long")
+        got = service_api.fetch_facts(spark, "/svc", ids, table, rounds=3, page_size=2,
+                                      transport=f"folder:{folder}", service_table="t").collect()
+        return (sorted((r["facility_id"], r["gas_code"]) for r in got if r["error"] is None),
+                sorted(r["request"] for r in got if r["error"]))
+
+    # made-up facts: one facility is complete, one has none, one breaks off after a full page
+    respond(1, 0, [{"facility_id": 1, "gas_code": "a"}])
+    respond(2, 0, [])
+    respond(3, 0, [{"facility_id": 3, "gas_code": "b"}, {"facility_id": 3, "gas_code": "c"}])
+    records, errors = fetched()
+    assert records == [(1, "a")]
+    assert errors == ['{"facility_id": "3"}', '{"facility_id": "4"}']
+    # later answers: the finished requests would now fail, the others work
+    respond(1, 0, "broken")
+    respond(2, 0, "broken")
+    respond(3, 2, [{"facility_id": 3, "gas_code": "d"}])
+    respond(4, 0, [{"facility_id": 4, "gas_code": "e"}])
+    assert fetched() == ([(1, "a"), (3, "b"), (3, "c"), (3, "d"), (4, "e")], [])
+    assert fetched() == ([(1, "a"), (3, "b"), (3, "c"), (3, "d"), (4, "e")], [])
+
+
 def test_facts_for_facilities_fetches_each_id(spark, sf_dir):
     folder, latest = _save_pages(sf_dir, "facts")
     ids = sorted({int(p.split("/")[5]) for p in latest})
