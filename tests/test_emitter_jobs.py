@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from ghgframe.functions.states import state_name
 from ghgframe.plans import emitters
 from tests.conftest import assert_same_rows
 
@@ -47,6 +49,13 @@ def test_matches_sql(spark, request, folder, name, job, sql):
     assert_same_rows(job(spark, data_dir), sql, data_dir, rel=1e-6)
 
 
+def test_state_names_are_upper_case(spark):
+    codes = {"NJ": "NEW JERSEY", "DC": "DISTRICT OF COLUMBIA", "PR": "PUERTO RICO",
+             "VI": "VIRGIN ISLANDS", "MP": "NORTHERN MARIANA ISLANDS", "ZZ": "ZZ"}
+    df = spark.createDataFrame([(c,) for c in codes], "code string")
+    assert {r[0]: r[1] for r in df.select("code", state_name(F.col("code"))).collect()} == codes
+
+
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_approx_quartiles_within_rank_error(spark, request, folder):
     import bisect
