@@ -4,7 +4,8 @@ Token lists of neighbouring stretches of text form a monoid: a text is halved un
 parts are short, the parts are encoded, and neighbours are joined up the tree.  A join
 encodes anew only a window round the seam.  The window grows on both sides until it ends
 where white space follows another character: no match of the split pattern can cross such
-a place or look past it, so the tokens outside the window are those of the joined text.
+a place or look past it, so the tokens outside the window are those of the joined text.  A
+text without such a place, such as one long word, is encoded whole at each join.
 Decoding concatenates the bytes of the parts.
 
 Ids are packed as little-endian unsigned 32-bit integers in a binary column, four bytes
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 #: The split pattern of the vocabulary: contractions, letters, numbers, symbols, white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-PART_CHARS = 8192
+#: The longest leaf of the tree; ordinary documents have several.
+PART_CHARS = 256
 SETTLED = re.compile(r"(?<=\S)[ \n]")
 
 

@@ -52,10 +52,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed", "kept")
 
 
+def digest_index(spark: SparkSession, docs: DataFrame) -> str:
+    """The digest index in the folder that ``ghgframe.digestIndex.dir`` names, else a new one."""
+    return exact.open_index(spark, spark.conf.get("ghgframe.digestIndex.dir", None), docs)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document that stays for every document, by a new digest index."""
+    """The document that stays for every document, among all that the digest index has seen."""
     docs = read_table(spark, data_dir, "documents")
-    return exact.mark_duplicates(docs, exact.open_index(spark)).select(
+    return exact.mark_duplicates(docs, digest_index(spark, docs), data_dir).select(
         "doc_id", "keep_id", "group_size", "kept",
         F.lower(F.hex("digest")).alias("text_sha256"))
 

@@ -1,7 +1,7 @@
 """Token counts under a byte-level BPE vocabulary, without building the tokens.
 
 Texts are cut before each space that starts a word; the pieces between such cuts are
-encoded independently, so a piece met before costs one look-up.  New pieces are split into
+encoded independently, so a short piece met before costs one look-up.  New pieces are split into
 pre-tokens and merged together: all pre-tokens of a batch lie in one ragged NumPy array,
 and each step applies every sequence's lowest-ranked pair at all its places at once.  Only
 the number of symbols that survive is kept.
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from ghgframe.llm.bpe import SPLIT_PATTERN
 
+#: Pieces whose counts a worker keeps, and the longest of them in characters.
 KNOWN_PIECES = 400_000
+KNOWN_CHARS = 40
 WORD_START = re.compile(r" (?=\S)")
 
 
@@ -66,7 +68,12 @@ class PieceCounter:
             self.known.clear()
         new = list(set().union(*pieces) - self.known.keys()) if pieces else []
         self.known.update(zip(new, self._merged(new)))
-        return [n + sum(map(self.known.__getitem__, own)) for n, own in zip(counts, pieces)]
+        counts = [n + sum(map(self.known.__getitem__, own)) for n, own in zip(counts, pieces)]
+        # a text without blanks is one piece, too long to keep and not likely to come again
+        for piece in new:
+            if len(piece) > KNOWN_CHARS:
+                del self.known[piece]
+        return counts
 
     def _merged(self, pieces: list[str]) -> list[int]:
         """The number of tokens of each piece."""

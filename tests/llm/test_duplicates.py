@@ -22,7 +22,7 @@ def without_white(text):
 
 def test_exact_duplicates_and_index_reuse(spark, tmp_path):
     texts = [*ODD, "a b", "ab", "a  b", "other"]
-    index = exact.open_index(spark, f"file://{tmp_path}/index", buckets=4)
+    index = exact.open_index(spark, f"file://{tmp_path}/index")
     got = {r.doc_id: r for r in exact.mark_duplicates(documents(spark, texts), index).collect()}
     groups = defaultdict(list)
     for i, t in enumerate(texts):
@@ -32,10 +32,26 @@ def test_exact_duplicates_and_index_reuse(spark, tmp_path):
             assert (got[i].keep_id, got[i].group_size) == (min(members)[1], len(members))
             assert got[i].kept == (i == min(members)[1])
             assert bytes(got[i].digest) == hashlib.sha256(text.encode()).digest()
-    later = documents(spark, ["new", "a b c", "ab", "new"]).withColumn("doc_id", F.col("doc_id") + 100)
-    kept = exact.distinct_documents(later, exact.open_index(spark, f"file://{tmp_path}/index", 4))
-    assert kept.columns == later.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [100, 101]
+    # another corpus with the same ids, of which some stand for equal texts
+    later = documents(spark, ["new", "one", "ab", "new", "one"])
+    for _ in range(2):      # the second time as after a failed run
+        kept = exact.distinct_documents(later, exact.open_index(spark, f"file://{tmp_path}/index"), "b")
+        assert kept.columns == later.columns
+        assert sorted(r.doc_id for r in kept.collect()) == [0]
+
+
+def test_an_index_keeps_its_buckets(spark, tmp_path, monkeypatch):
+    docs = documents(spark, sentences(4, 50, 30))
+    monkeypatch.setattr(exact, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(exact, "FEWEST_BUCKETS", 3)
+    monkeypatch.setattr(exact, "MOST_BUCKETS", 5)
+    name = exact.open_index(spark, f"file://{tmp_path}/index", docs)
+    assert exact.distinct_documents(docs, name).count() == 50
+    spark.sql(f"DROP TABLE {name}")     # as in a new session; the files stay
+    assert exact.open_index(spark, f"file://{tmp_path}/index") == name
+    assert exact.distinct_documents(docs, name, "again").count() == 0
+    assert spark.table(name).count() == 50
+    assert [p.name for p in (tmp_path / "index").iterdir()] == ["buckets-5"]
 
 
 def test_repeated_rows_leave_one(spark):
