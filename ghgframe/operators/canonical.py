@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
-from ghgframe.functions.dates import month_name, month_start, year_to_date
+from ghgframe.functions.dates import year_to_date
 from ghgframe.functions.text import county_key, nan_to_null, number_text, whole_number
 
 log = logging.getLogger(__name__)
@@ -96,13 +96,14 @@ def sort_by_year(df: DataFrame) -> DataFrame:
 
 
 def preprocess(df: DataFrame, sort: bool = False) -> DataFrame:
-    """Canonical names, numbers, a date from the year, county keys, then distinct rows.
+    """Canonical names, numbers, dates (from the year where there are none), county keys, then
+    distinct rows.
 
     Each step is skipped when its column is absent; empty input passes
     through.  Sorting by year is optional and belongs at the output.
     """
     out = (df.transform(rename_columns).transform(coerce_numeric).transform(add_year_date)
-           .transform(clean_counties).dropDuplicates())
+           .transform(parse_dates).transform(clean_counties).dropDuplicates())
     return sort_by_year(out) if sort else out
 
 
@@ -118,16 +119,18 @@ def semi_join_facts(facts: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def filter_state_year(df: DataFrame, state: str | None = None, year: int | None = None
                       ) -> DataFrame:
-    """Rows of one state and, if given, one year (pushed down to the scan)."""
+    """Rows of one state, by its code in any case, and of one year; None means all."""
     if state is not None:
-        df = df.where(F.col("state") == state)
+        df = df.where(F.col("state") == state.strip().upper())
     if year is not None:
         df = df.where(F.col("year") == year)
     return df
 
 
 def parse_dates(df: DataFrame, column: str = "date", fmt: str | None = None) -> DataFrame:
-    """Make ``column`` a date (or keep a timestamp); unparseable text becomes null."""
+    """Make ``column``, if there, a date (or keep a timestamp); unparseable text becomes null."""
+    if column not in df.columns:
+        return df
     dtype = df.schema[column].dataType
     if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
         return df
@@ -137,14 +140,6 @@ def parse_dates(df: DataFrame, column: str = "date", fmt: str | None = None) ->
     return df.withColumn(column, parsed)
 
 
-def date_parts(df: DataFrame, column: str = "date") -> DataFrame:
-    """Add year, month number, month start and full English month name."""
-    d = F.col(column)
-    return df.withColumns({"date_year": F.year(d), "month": F.month(d),
-                           "month_start": month_start(d),
-                           "month_name": month_name(F.month(d))})
-
-
 REQUIRED_COLUMNS = ["emissions", "facility_name", "county", "sector_name"]
 
 

@@ -15,14 +15,19 @@ import logging
 import urllib.parse
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ghgframe.functions.text import state_code
+from ghgframe.operators import cleaning, quality, regional
 from ghgframe.operators import facts as fact_ops
-from ghgframe.operators import quality, regional
+from ghgframe.operators.canonical import filter_state_year, semi_join_facts
+from ghgframe.plans.agency import AGENCY_FILE_VALIDATION_SQL, LOAD_AGENCY_CSV_SQL
 from ghgframe.plans.emitters import emitter_rows
-from ghgframe.session import run_folder
-from ghgframe.sources import service_pages
+from ghgframe.plans.facts import FACILITY_EMISSIONS_SQL, NUM, _num, _trim
+from ghgframe.plans.service import SERVICE_EMISSIONS_SQL, raw_records_sql
+from ghgframe.session import run_folder, saved
+from ghgframe.sources import agency_csv, service_pages
 from ghgframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -66,7 +71,8 @@ def ingest_service_pages(spark: SparkSession, data_dir: str, output_dir: str | N
     in its own folder; facility ids without a usable fact page are logged and left out.
     """
     out = (output_dir or run_folder(spark, "analysis-table")).rstrip("/")
-    pages = read_table(spark, data_dir, "service_responses")
+    pages = saved(service_pages.parsed_pages(read_table(spark, data_dir, "service_responses")),
+                  "parsed-pages")
     unusable = service_pages.quarantined_pages(pages, "facility").unionByName(
         service_pages.quarantined_pages(pages, "facts"))
     unusable.write.parquet(f"{out}/quarantine/run={uuid.uuid4().hex[:12]}")
@@ -82,18 +88,13 @@ def _write_analysis_table(spark: SparkSession, facilities: DataFrame, facts: Dat
                           ) -> DataFrame:
     out = (output_dir or run_folder(spark, "analysis-table")).rstrip("/")
     code = None if state is None else state.strip().upper()
-
-    def chosen(df: DataFrame) -> DataFrame:
-        df = df if code is None else df.where(F.col("state") == code)
-        return df if year is None else df.where(F.col("year") == year)
-
     def replaced(names: list[str]) -> bool:
         wanted = [None if code is None else f"state={code or NO_VALUE}",
                   None if year is None else f"year={year}"]
         return all(w is None or w == urllib.parse.unquote(n) for w, n in zip(wanted, names))
 
     # a blank partition value is stored like a missing one, so a column tells them apart
-    rows = chosen(fact_ops.join_facility_facts(facilities, facts)).withColumn(
+    rows = _chosen_rows(facilities, facts, state, year).withColumn(
         "blank_state", F.col("state") == "")
     stage = f"{out}/table/_staging-{uuid.uuid4().hex[:12]}"
     (rows.hint("rebalance", "state", "year").write.partitionBy("state", "year").parquet(stage))
@@ -101,7 +102,17 @@ def _write_analysis_table(spark: SparkSession, facilities: DataFrame, facts: Dat
     report = quality.validation_report(facilities, facts).withColumn(
         "run_id", F.lit(run_folder(spark, "run").rsplit("/", 1)[-1]))
     report.write.mode("append").partitionBy("run_id").parquet(f"{out}/validation_report")
-    return chosen(read_analysis_table(spark, f"{out}/table"))
+    return filter_state_year(read_analysis_table(spark, f"{out}/table"), state, year)
+
+
+def _chosen_rows(facilities: DataFrame, facts: DataFrame, state: str | None, year: int | None
+                 ) -> DataFrame:
+    """The analysis rows of one state and year, or of all."""
+    if state is not None:
+        # facts of other states' facilities need not be joined at all
+        of_state = facilities.where(state_code("state") == state.strip().upper())
+        facts = semi_join_facts(facts, of_state)
+    return filter_state_year(fact_ops.join_facility_facts(facilities, facts), state, year)
 
 
 def read_analysis_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -111,6 +122,133 @@ def read_analysis_table(spark: SparkSession, table_dir: str) -> DataFrame:
         F.col("state"))).select(*ANALYSIS_COLUMNS)
 
 
+#: The columns of the table of all sources; a source without one of them leaves it null.
+ALL_SOURCES_SCHEMA = (
+    "source string, facility_id bigint, facility_name string, state string, county string, "
+    "year int, sector_name string, subsector_name string, sector_id int, subsector_id int, "
+    "gas_code string, latitude double, longitude double, date date, emissions double, "
+    "file_name string, line_no int")
+
+
+def ingest_all_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None
+                       ) -> DataFrame:
+    """Load every source into one emission table; one row per source with its failed checks.
+
+    The table lies in ``emissions`` under ``output_dir`` (a new folder of this run when not
+    given), partitioned by source.  Values are checked while they are read; a value that fails
+    is counted and logged, and its row stays.
+    """
+    out = (output_dir or run_folder(spark, "all-sources")).rstrip("/")
+    facilities, facts = (read_table(spark, data_dir, t) for t in ("facility_dim", "sector_facts"))
+    in_tables = [_Read(facilities, None, "year"), _Read(facts, "co2e_emission", "year")]
+    written = {"tables": _written(
+        fact_ops.join_facility_facts(*(r.rows for r in in_tables)), f"{out}/emissions/source=tables")}
+    counts = {"tables": [r.counts() for r in in_tables]}
+
+    pages = saved(service_pages.parsed_pages(read_table(spark, data_dir, "service_responses")),
+                  "parsed-pages")
+    records = {r: service_pages.latest_records(pages, r) for r in ("facility", "facts")}
+    written["pages"] = _written(fact_ops.join_facility_facts(records["facility"], records["facts"]),
+                                f"{out}/emissions/source=pages")
+    counts["pages"] = [_counted(service_pages.all_records(pages, "facility"), None, "year"),
+                       _counted(service_pages.all_records(pages, "facts"), "co2e_emission", "year")]
+
+    lines, files = read_table(spark, data_dir, "agency_lines"), Observation()
+    loaded = quality.observed(agency_csv.load_agency_lines(lines, with_text=True),
+                              "emissions_text", None, files)
+    written["files"] = _written(loaded.drop("emissions_text"), f"{out}/emissions/source=files")
+    counts["files"] = [quality.counts_of(files)]
+
+    emitters, distinct = read_table(spark, data_dir, "emitter_sector"), Observation()
+    rows = quality.observed(cleaning.distinct_emitter_rows(emitters), "co2e_emission", "year",
+                            distinct, times=F.col("n_copies"))
+    written["emitters"] = _written(rows.withColumnRenamed("co2e_emission", "emissions"),
+                                   f"{out}/emissions/source=emitters")
+    counts["emitters"] = [quality.counts_of(distinct)]
+
+    names = ["records_read", *quality.CHECKS]
+    found = []
+    for source, parts in counts.items():
+        read, *failed = (sum(p.get(name, 0) for p in parts) for name in names)
+        found.append((source, read, written[source], *failed))
+        for check, n in zip(quality.CHECKS, failed):
+            if n:
+                log.warning("source %s: %d records with %s", source, n, check)
+    return spark.createDataFrame(found, "source string, records_read bigint, rows_written bigint, "
+                                 + ", ".join(f"{c} bigint" for c in quality.CHECKS))
+
+
+def _checks_sql(rows: str, emission: str, year: str) -> str:
+    """Records of ``rows`` with their failed checks; the values are text as sent."""
+    def fails(text: str, test: str) -> str:
+        return f"count(*) FILTER (WHERE {_trim(text)} <> '' AND ({test}))"
+    return f"""(SELECT count(*) AS n,
+       {fails(emission, f"NOT regexp_matches({_trim(emission)}, '{NUM}')")} AS t,
+       {fails(emission, f"{_num(emission)} < 0 OR {_num(emission)} > 1e9")} AS v,
+       {fails(year, f"coalesce({_num(year)} % 1 <> 0, true)")} AS d FROM {rows})"""
+
+
+INGEST_ALL_SOURCES_SQL = f"""
+WITH checks AS (
+  SELECT 'tables' AS source, * FROM {_checks_sql("facility_dim", "CAST(NULL AS VARCHAR)", "year")}
+  UNION ALL SELECT 'tables', * FROM {_checks_sql("sector_facts", "co2e_emission", "year")}
+  UNION ALL SELECT 'pages', * FROM {_checks_sql(
+      f"({raw_records_sql('facility', ['year'])})", "CAST(NULL AS VARCHAR)", "year")}
+  UNION ALL SELECT 'pages', * FROM {_checks_sql(
+      f"({raw_records_sql('facts', ['year', 'co2e_emission'])})", "co2e_emission", "year")}
+  UNION ALL SELECT 'files', sum(n_rows), sum(type_errors), sum(value_errors), 0
+            FROM ({AGENCY_FILE_VALIDATION_SQL}) f
+  UNION ALL SELECT 'emitters', count(*), 0,
+                   count(*) FILTER (WHERE co2e_emission < 0 OR (co2e_emission > 1e9
+                                    AND NOT isnan(co2e_emission))), 0 FROM emitter_sector),
+written(source, n) AS (
+  SELECT 'tables', count(*) FROM ({FACILITY_EMISSIONS_SQL}) t
+  UNION ALL SELECT 'pages', count(*) FROM ({SERVICE_EMISSIONS_SQL}) p
+  UNION ALL SELECT 'files', count(*) FROM ({LOAD_AGENCY_CSV_SQL}) f
+  UNION ALL SELECT 'emitters', count(*) FROM (SELECT DISTINCT * FROM emitter_sector) e)
+SELECT source, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS records_read, any_value(w.n) AS rows_written,
+       CAST(coalesce(sum(t), 0) AS BIGINT) AS type_errors,
+       CAST(coalesce(sum(v), 0) AS BIGINT) AS value_errors,
+       CAST(coalesce(sum(d), 0) AS BIGINT) AS date_errors
+FROM checks c JOIN written w USING (source) GROUP BY source
+"""
+
+
+def read_all_sources(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The emission table that ``ingest_all_sources`` wrote."""
+    return spark.read.schema(ALL_SOURCES_SCHEMA).parquet(f"{output_dir.rstrip('/')}/emissions")
+
+
+def _written(rows: DataFrame, folder: str) -> int:
+    """Write the rows with the columns that the table of all sources has; their number."""
+    known = [c.split()[0] for c in ALL_SOURCES_SCHEMA.split(", ")]
+    counted = Observation()
+    (rows.select(*[c for c in known if c in rows.columns])
+     .observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(folder))
+    return quality.counts_of(counted).get("n", 0)
+
+
+def _counted(rows: DataFrame, emission: str | None, year: str | None) -> dict[str, int]:
+    failed = quality.value_checks(rows, emission, year)
+    return rows.agg(F.count(F.lit(1)).alias("records_read"),
+                    *[F.count_if(c).alias(name) for name, c in failed.items()]).first().asDict()
+
+
+class _Read:
+    """A table whose values are checked while a join reads it."""
+
+    def __init__(self, table: DataFrame, emission: str | None, year: str):
+        self.table, self.columns, self.found = table, (emission, year), Observation()
+        self.rows = quality.observed(table, emission, year, self.found)
+
+    def counts(self) -> dict[str, int]:
+        """The counts, taken anew if tasks ran twice because an executor was lost."""
+        counts = quality.counts_of(self.found)
+        if counts.get("records_read") != self.table.count():
+            counts = _counted(self.table, *self.columns)
+        return counts
+
+
 STATISTICS_SCHEMA = ("state string, county string, total_emissions double, "
                      "avg_emissions double, facility_count bigint, sector_count bigint, "
                      "emissions_per_facility double")

@@ -133,6 +133,12 @@ e AS (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM
 """
 
 
+def raw_records_sql(resource: str, fields: list[str]) -> str:
+    """The given fields, as text, of every record of a usable page."""
+    return _records_sql(resource) + "SELECT " + ", ".join(
+        f"{_field_sql(f)} AS {f}" for f in fields) + " FROM e"
+
+
 PARSE_FACILITY_PAGES_SQL = _records_sql("facility") + f"""
 SELECT response_id, CAST(i AS INT) AS record_pos, fetched_at,
        CAST({_whole(_field_sql('facility_id'))} AS BIGINT) AS facility_id,

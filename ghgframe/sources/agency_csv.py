@@ -62,22 +62,31 @@ def _field(fields: Column, position: Column) -> Column:
     return F.when(value.isin(*MISSING_TOKENS), F.lit(None)).otherwise(value)
 
 
-def load_agency_lines(lines: DataFrame) -> DataFrame:
+def load_agency_lines(lines: DataFrame, with_text: bool = False) -> DataFrame:
     """Canonical rows: file_name, line_no, state, year, facility_name, county, sector_name,
-    emissions.  ``emissions`` is number text or null ('1,200' is null)."""
+    emissions.  ``emissions`` is number text or null ('1,200' is null).
+
+    ``with_text`` adds ``emissions_text``, the emission as sent, for files that have all
+    required columns.
+    """
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name", split_fields(F.col("line")).alias("_header")))
     body = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .select("file_name", "line_no", "state", split_fields(F.col("line")).alias("_f")))
     joined = body.join(headers, "file_name", "left")
     pos = {role: _role_position(F.col("_header"), names) for role, names in ROLE_COLUMNS.items()}
+    complete = F.lit(True)
+    for role in REQUIRED_ROLES:
+        complete = complete & pos[role].isNotNull()
+    text = [F.when(complete, _field(F.col("_f"), pos["emissions"])).alias("emissions_text")]
     return joined.select(
         "file_name", F.col("line_no").cast("int"), "state",
         F.regexp_extract("file_name", FILE_YEAR, 1).try_cast("int").alias("year"),
         _field(F.col("_f"), pos["facility_name"]).alias("facility_name"),
         _field(F.col("_f"), pos["county"]).alias("county"),
         _field(F.col("_f"), pos["sector_name"]).alias("sector_name"),
-        number_text(_field(F.col("_f"), pos["emissions"])).alias("emissions"))
+        number_text(_field(F.col("_f"), pos["emissions"])).alias("emissions"),
+        *(text if with_text else []))
 
 
 def column_report(lines: DataFrame) -> DataFrame:

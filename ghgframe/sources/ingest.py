@@ -8,8 +8,9 @@ A source is either
 * a path: Parquet, CSV (header, doubled quotes) or JSON lines, chosen by
   extension, then put through ``canonical.preprocess``.
 
-State and year filters apply to the cleaned values.  Validation issues are
-logged and never stop the read; the caller gets the cleaned rows.
+State and year filters apply to the cleaned values.  Missing columns are logged and never
+stop the read.  Values are checked as they are read: give an ``Observation`` to get the
+number of records and of failed checks once the rows have been used.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ import logging
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ghgframe.operators import canonical
+from ghgframe.operators import canonical, quality
+from ghgframe.functions.text import state_code
 from ghgframe.operators.facts import join_facility_facts
 from ghgframe.sources.tables import read_table
 
@@ -37,8 +39,15 @@ class Source:
     read: Callable[[SparkSession], DataFrame]
     clean: Callable[[DataFrame], DataFrame] = canonical.preprocess
 
-    def get_data(self, spark: SparkSession) -> DataFrame:
-        return self.clean(self.read(spark))
+    def get_data(self, spark: SparkSession, checks: Observation | None = None) -> DataFrame:
+        return self.clean(_checked(self.read(spark), checks))
+
+
+def _checked(raw: DataFrame, checks: Observation | None) -> DataFrame:
+    if checks is None:
+        return raw
+    emission = next((c for c in canonical.ROLE_NAMES["emissions"] if c in raw.columns), None)
+    return quality.observed(raw, emission, "year" if "year" in raw.columns else None, checks)
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
@@ -55,24 +64,28 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, source, data_dir: str | None = None, state: str | None = None,
-           year: int | None = None, validate: bool = True) -> DataFrame:
-    """Read and clean emission rows from ``source`` (see module docstring)."""
+           year: int | None = None, validate: bool = True, checks: Observation | None = None,
+           newest_first: bool = False) -> DataFrame:
+    """Read and clean emission rows from ``source`` (see module docstring).
+
+    ``checks`` counts the values of the federal facts, or of the other sources' records, that
+    fail; ``newest_first`` sorts the result by year.
+    """
     if isinstance(source, str) and source.lower() == "federal":
         if data_dir is None:
             raise ValueError("the federal source needs the folder of its tables")
         rows = join_facility_facts(read_table(spark, data_dir, "facility_dim"),
-                                   read_table(spark, data_dir, "sector_facts"))
+                                   _checked(read_table(spark, data_dir, "sector_facts"), checks))
     elif isinstance(source, Source):
-        rows = source.get_data(spark)
+        rows = source.get_data(spark, checks)
     elif isinstance(source, str):
-        rows = canonical.preprocess(read_path(spark, source))
+        rows = canonical.preprocess(_checked(read_path(spark, source), checks))
     else:
         raise TypeError(f"unsupported source {source!r}")
     if state is not None:
-        rows = rows.where(F.upper(F.trim(F.col("state"))) == state.strip().upper())
-    if year is not None:
-        rows = rows.where(F.col("year") == year)
+        rows = rows.withColumn("state", state_code("state"))
+    rows = canonical.filter_state_year(rows, state, year)
     if validate:
         for issue in canonical.validate_columns(rows):
             log.warning("validation: %s", issue)
-    return rows
+    return canonical.sort_by_year(rows) if newest_first else rows

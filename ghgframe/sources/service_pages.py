@@ -19,6 +19,7 @@ from ghgframe.functions.text import number_text, strip_space, whole_id, whole_nu
 FACILITY_FIELDS = ["facility_id", "year", "state", "county", "facility_name",
                    "reported_industry_types", "latitude", "longitude"]
 FACT_FIELDS = ["facility_id", "year", "sector_id", "subsector_id", "gas_code", "co2e_emission"]
+FIELDS = {"facility": FACILITY_FIELDS, "facts": FACT_FIELDS}
 
 
 def _record_schema(fields: list[str]) -> str:
@@ -41,7 +42,19 @@ def _is_array_of_objects(parsed: Column) -> Column:
             & ~F.exists(parsed, lambda r: r.isNull()))
 
 
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their records in place of their bodies, for jobs that read them repeatedly.
+
+    Every function of this module that takes pages takes these too, and parses nothing again.
+    """
+    fields = list(dict.fromkeys(FACILITY_FIELDS + FACT_FIELDS))
+    # the reason why a page is unusable only needs to know whether it had a body
+    return _flagged(pages, fields).withColumn("body", F.when(F.col("body").isNotNull(), ""))
+
+
 def _flagged(pages: DataFrame, fields: list[str]) -> DataFrame:
+    if "_records" in pages.columns:
+        return pages
     parsed = _parsed(fields)
     ok = (F.col("status") == 200) & F.col("body").isNotNull() & _is_array_of_objects(parsed)
     return pages.select("*", parsed.alias("_records"),
@@ -60,8 +73,7 @@ def _reason() -> Column:
 
 def quarantined_pages(pages: DataFrame, resource: str) -> DataFrame:
     """Unusable pages of one resource with the reason they were set aside."""
-    fields = FACILITY_FIELDS if resource == "facility" else FACT_FIELDS
-    return (_with_parse(pages, resource, fields).where(~F.col("_usable"))
+    return (_with_parse(pages, resource, FIELDS[resource]).where(~F.col("_usable"))
             .select("response_id", "request_path", "resource", "status", "fetched_at",
                     _reason().alias("reason")))
 
@@ -102,15 +114,28 @@ def latest_records(pages: DataFrame, resource: str) -> DataFrame:
 
     Of responses fetched at the same time the one with the larger id counts.
     """
-    fields = FACILITY_FIELDS if resource == "facility" else FACT_FIELDS
-    usable = _with_parse(pages, resource, fields).where(F.col("_usable"))
+    usable = _usable(pages, resource)
     latest = usable.groupBy(F.col("request_path").alias("_path")).agg(
         F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("_id"))
     current = usable.join(latest, F.col("request_path").eqNullSafe(F.col("_path"))
                           & (F.col("response_id") == F.col("_id")), "left_semi")
     typed = {"facility_id": whole_id, "sector_id": whole_number, "subsector_id": whole_number}
-    return current.select(F.inline("_records")).select(
-        *[typed[f](f).alias(f) if f in typed else F.col(f) for f in fields])
+    return _raw_records(current, resource).withColumns(
+        {f: typed[f](f) for f in FIELDS[resource] if f in typed})
+
+
+def all_records(pages: DataFrame, resource: str) -> DataFrame:
+    """The records of every usable response as sent, earlier responses included."""
+    return _raw_records(_usable(pages, resource), resource)
+
+
+def _usable(pages: DataFrame, resource: str) -> DataFrame:
+    return _with_parse(pages, resource, FIELDS[resource]).where(F.col("_usable"))
+
+
+def _raw_records(pages: DataFrame, resource: str) -> DataFrame:
+    return pages.select(F.explode("_records").alias("r")).select(
+        *[F.col("r")[f].alias(f) for f in FIELDS[resource]])
 
 
 def failed_requests(pages: DataFrame) -> DataFrame:

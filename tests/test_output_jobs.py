@@ -93,6 +93,28 @@ def test_service_pages_become_the_analysis_table(spark, request, folder):
     assert spark.read.parquet(f"{out}/quarantine").where("reason IS NULL").count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_all_sources_in_one_table_with_their_checks(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    out = tempfile.mkdtemp(prefix="sources-")
+    report = outputs.ingest_all_sources(spark, data_dir, out)
+    assert_same_rows(report, outputs.INGEST_ALL_SOURCES_SQL, data_dir)
+    table = outputs.read_all_sources(spark, out)
+    written = {r["source"]: r["count"] for r in table.groupBy("source").count().collect()}
+    assert written == {r["source"]: r["rows_written"] for r in report.collect()}
+    federal = facts.facility_emissions(spark, data_dir)
+    assert _multiset(table.where("source = 'tables'").select(federal.columns)) == _multiset(federal)
+
+
+def test_all_sources_of_empty_tables(spark):
+    folder = tempfile.mkdtemp(prefix="empty-")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(table_path(folder, name))
+    rows = outputs.ingest_all_sources(spark, folder).collect()
+    assert sorted(r["source"] for r in rows) == ["emitters", "files", "pages", "tables"]
+    assert all(v == 0 for r in rows for v in r[1:])
+
+
 def test_command_line_jobs_run_for_one_state_and_year(spark, small_dir):
     whole = facts.facility_emissions(spark, small_dir)
     state, year = whole.where("state <> '' AND year IS NOT NULL").select("state", "year").first()

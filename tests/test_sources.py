@@ -183,3 +183,21 @@ def test_ingest_reads_csv_and_json_paths(spark):
                  '{"facility_name": "D", "county": "KENT", "emissions": 3.0, "year": 2020}\n')
     got = ingest.ingest(spark, json_path).collect()
     assert len(got) == 1 and got[0]["county"] == "KENT" and str(got[0]["date"]) == "2020-01-01"
+
+
+def test_ingest_counts_failed_values_and_sorts(spark):
+    from pyspark.sql import Observation
+
+    from ghgframe.sources import ingest
+    rows = [("A", "5", "2020", "x", "2020-02-03"), ("B", "n/a", "2021.5", "x", "3 March"),
+            ("C", "-1", "2022", "y", None), ("D", "", None, "y", "2020-01-01"), ("D", "2e9", "?", "y", "")]
+    raw = spark.createDataFrame(rows, "facility string, ghg_quantity string, year string, "
+                                "county string, date string")
+    checks = Observation()
+    got = ingest.ingest(spark, ingest.Source(lambda s: raw), checks=checks, validate=False,
+                        newest_first=True).collect()
+    assert [r["year"] for r in got][:2] == [2022, 2020]
+    assert {r["facility_name"]: str(r["date"]) for r in got if r["date"]} == {
+        "A": "2020-02-03", "D": "2020-01-01"}
+    assert checks.get == {"records_read": 5, "rows_written": 5, "type_errors": 1,
+                          "value_errors": 2, "date_errors": 2}
