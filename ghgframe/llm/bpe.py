@@ -17,6 +17,8 @@ from __future__ import annotations
 import base64
 import functools
 import re
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -41,23 +43,23 @@ class TreeEncoder:
         self.part_chars = part_chars
         self.bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                      special_tokens={})
-        self.n_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.n_bytes = [0] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.n_bytes[rank] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
-        return self._encode(text, 0, len(text))
+        return np.array(self._encode(text, 0, len(text)), "<u4")
 
-    def _encode(self, text: str, start: int, end: int) -> np.ndarray:
+    def _encode(self, text: str, start: int, end: int) -> array:
         if end - start <= self.part_chars:
-            return np.array(self.bpe.encode_ordinary(text[start:end]), "<u4")
+            return array("I", self.bpe.encode_ordinary(text[start:end]))
         seam = (start + end) // 2
         left, right = self._encode(text, start, seam), self._encode(text, seam, end)
         first, last = self._window(text, start, seam, end)
-        keep = len(left) - self._count(left[::-1], text[first:seam])
+        keep = len(left) - self._count(reversed(left), text[first:seam])
         skip = self._count(right, text[seam:last])
-        middle = np.array(self.bpe.encode_ordinary(text[first:last]), "<u4")
-        return np.concatenate([left[:keep], middle, right[skip:]])
+        middle = array("I", self.bpe.encode_ordinary(text[first:last]))
+        return left[:keep] + middle + right[skip:]
 
     @staticmethod
     def _window(text: str, start: int, seam: int, end: int) -> tuple[int, int]:
@@ -73,11 +75,13 @@ class TreeEncoder:
         found = SETTLED.search(text, seam, end)
         return first, found.start() if found else end
 
-    def _count(self, ids: np.ndarray, text: str) -> int:
+    def _count(self, ids: Iterable[int], text: str) -> int:
         """How many of the first ids spell ``text``, whose ends are token ends."""
-        size = len(text.encode())
-        return int(np.searchsorted(np.cumsum(self.n_bytes[ids[:size]]), size, "left")) + 1 \
-            if size else 0
+        left, count, n_bytes, ids = len(text.encode()), 0, self.n_bytes, iter(ids)
+        while left > 0:
+            left -= n_bytes[next(ids)]
+            count += 1
+        return count
 
     def decode(self, ids: np.ndarray) -> bytes:
         if len(ids) <= self.part_chars:
