@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ghgframe.functions.text import state_code
-from ghgframe.operators import cleaning, quality, regional
+from ghgframe.operators import cleaning, quality, regional, to_date
 from ghgframe.operators import facts as fact_ops
 from ghgframe.operators.canonical import filter_state_year, semi_join_facts
 from ghgframe.plans.agency import AGENCY_FILE_VALIDATION_SQL, LOAD_AGENCY_CSV_SQL
-from ghgframe.plans.emitters import emitter_rows
+from ghgframe.plans.emitters import EMITTER_ROWS_SQL, emitter_rows
 from ghgframe.plans.facts import FACILITY_EMISSIONS_SQL, NUM, _num, _trim
 from ghgframe.plans.service import SERVICE_EMISSIONS_SQL, raw_records_sql
 from ghgframe.session import run_folder, saved
-from ghgframe.sources import agency_csv, service_pages
+from ghgframe.sources import agency_csv, service_pages, store
 from ghgframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -249,6 +249,39 @@ class _Read:
         return counts
 
 
+def county_statistics_to_date(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                              years: list[int] | None = None) -> DataFrame:
+    """Each county's statistics over all years up to each year, kept current as years are added.
+
+    ``table_dir`` (a new folder of this run when not given) keeps what each year contributes.
+    Only rows of ``years`` are read, all years of the input when not given; adding a year again
+    replaces it.
+    """
+    table = table_dir or run_folder(spark, "statistics-to-date")
+    emitters = read_table(spark, data_dir, "emitter_sector")
+    if years is None:
+        found = emitters.where("year IS NOT NULL").select("year").distinct()
+        years = sorted(r["year"] for r in found.collect())      # calendar years, so a few
+    rows = cleaning.emitter_rows(emitters.where(F.col("year").isin(years)))
+    last = store.latest_version(spark, table)
+    store.merge_into(to_date.yearly_partials(rows, years, last[0] + 1 if last else 1), table,
+                     to_date.latest_loads)
+    return to_date.statistics_to_date(
+        store.read_merged(spark, table, to_date.latest_loads, to_date.PARTIAL_SCHEMA))
+
+
+COUNTY_STATISTICS_TO_DATE_SQL = EMITTER_ROWS_SQL + """,
+years AS (SELECT DISTINCT state, ckey, year FROM rows WHERE ckey IS NOT NULL AND year IS NOT NULL)
+SELECT y.state, y.ckey AS county, y.year, coalesce(sum(em), 0) AS total_emissions,
+       avg(em) AS avg_emissions, count(DISTINCT facility_name) AS facility_count,
+       count(DISTINCT sector_name) AS sector_count,
+       CASE WHEN count(DISTINCT facility_name) > 0
+            THEN coalesce(sum(em), 0) / count(DISTINCT facility_name) END AS emissions_per_facility
+FROM years y JOIN rows r ON r.state = y.state AND r.ckey = y.ckey AND r.year <= y.year
+GROUP BY y.state, y.ckey, y.year
+"""
+
+
 STATISTICS_SCHEMA = ("state string, county string, total_emissions double, "
                      "avg_emissions double, facility_count bigint, sector_count bigint, "
                      "emissions_per_facility double")

@@ -91,8 +91,10 @@ def merge_facility_pages(spark: SparkSession, data_dir: str,
     table_dir = table_dir or run_folder(spark, "facility-table")
     records = pages_ops.parse_facility_pages(_pages(spark, data_dir))
     latest = pages_ops.latest_facility_records(records)
-    store.upsert_latest(latest, table_dir, pages_ops.MERGE_KEYS, pages_ops.MERGE_ORDER)
-    return pages_ops.facility_table_view(store.read_latest(spark, table_dir, latest.schema))
+    newest = store.greatest(pages_ops.MERGE_KEYS, pages_ops.MERGE_ORDER)
+    store.merge_into(latest, table_dir, newest)
+    return pages_ops.facility_table_view(
+        store.read_merged(spark, table_dir, newest, latest.schema))
 
 
 def facility_record_history(spark: SparkSession, data_dir: str,
@@ -105,10 +107,10 @@ def facility_record_history(spark: SparkSession, data_dir: str,
     """
     table_dir = (table_dir or run_folder(spark, "facility-history")).rstrip("/")
     seen = pages_ops.facility_observations(pages_ops.parse_facility_pages(_pages(spark, data_dir)))
-    version = store.upsert_latest(seen, f"{table_dir}/observations", pages_ops.OBSERVATION_KEYS,
-                                  ["response_id", "record_pos"])
+    last = store.greatest(pages_ops.OBSERVATION_KEYS, ["response_id", "record_pos"])
+    version = store.merge_into(seen, f"{table_dir}/observations", last)
     versions = pages_ops.record_versions(
-        store.read_latest(spark, f"{table_dir}/observations", seen.schema))
+        store.read_merged(spark, f"{table_dir}/observations", last, seen.schema))
     return spark.read.schema(versions.schema).parquet(
         store.write_version(versions, f"{table_dir}/history", version))
 

@@ -3,9 +3,11 @@
 ``write_version`` keeps a whole table as one version in a folder of its own,
 ``v=<number>-<id>``; Spark's ``_SUCCESS`` marker commits it.
 
-``merge_into`` keeps a table in parts, such as hash buckets of its key or quarters of a year.  A
-merge writes new files only for the parts that its updates fall into, and then commits a
-version that lists the folder of every part.  Its cost follows the batch, not the table.
+``merge_into`` keeps a table as a few additions, whose rows are combined when they are read.  A
+merge writes its updates as one more addition, so its cost follows the batch.  Additions that
+have grown to about the size of the updates are combined with them in the same step, so there
+are never more than a few, each at least twice the size of the next.  A version lists its
+additions.
 
 Nothing is ever overwritten or deleted, so a failed write leaves the previous version
 intact and a replayed batch (same version number) finds its version already committed
@@ -29,13 +31,15 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v=(\d{9})-([0-9a-f]*)[0-9a-f]{12}(-parts)?$")
-PARTS = "-parts"
-#: Hash buckets of a keyed table; fixed for the life of a table.
-BUCKETS = 16
+_VERSION = re.compile(r"^v=(\d{9})-([0-9a-f]*)[0-9a-f]{12}(-additions)?$")
+ADDITIONS = "-additions"
+
+#: Turns rows of several additions into the rows that they stand for.  Combining rows that were
+#: combined before, in any grouping, must give the same.
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -73,25 +77,26 @@ def latest_version(spark: SparkSession, table_dir: str) -> tuple[int, str] | Non
     return next(_newest_first(spark, table_dir), None)
 
 
-def _part_folders(spark: SparkSession, version_folder: str) -> dict[str, str]:
-    """The folder of each part, relative to the table's; one row per part."""
-    listed = spark.read.schema("part string, folder string").parquet(version_folder)
-    return {r["part"]: r["folder"] for r in listed.collect()}
+def _additions(spark: SparkSession, version_folder: str) -> list[tuple[str, int]]:
+    """(folder, relative to the table's, and rows) of a version's additions, oldest first."""
+    listed = spark.read.schema("place int, folder string, n_rows bigint").parquet(version_folder)
+    return [(r["folder"], r["n_rows"]) for r in sorted(listed.collect())]
 
 
-def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    """The latest committed version.
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The latest version of a table written whole; None if there is none."""
+    found = latest_version(spark, table_dir)
+    return spark.read.parquet(found[1]) if found else None
 
-    A table without a version, or without any part, is None, or empty if ``schema`` is given.
-    """
+
+def read_merged(spark: SparkSession, table_dir: str, combine: Combine, schema) -> DataFrame:
+    """The latest version of a table that ``merge_into`` keeps with the same ``combine``."""
     found = latest_version(spark, table_dir)
-    paths = [found[1]] if found else []
-    if found and found[1].endswith(PARTS):
-        paths = [f"{table_dir.rstrip('/')}/{f}" for f in _part_folders(spark, found[1]).values()]
-    if not paths:
-        return None if schema is None else spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*paths)
+    folders = [f"{table_dir.rstrip('/')}/{f}" for f, _ in _additions(spark, found[1])] if found else []
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*folders)
+    return rows if len(folders) == 1 else combine(rows)
 
 
 def _writer(spark: SparkSession) -> str:
@@ -137,19 +142,9 @@ def write_version(table: DataFrame, table_dir: str, version: int) -> str:
     return next(f for n, f in _newest_first(spark, table_dir) if n == version)
 
 
-def key_bucket(keys: list[str]) -> Column:
-    return F.pmod(F.hash(*keys), F.lit(BUCKETS)).cast("string")
-
-
-def merge_into(updates: DataFrame, table_dir: str, part: Column,
-               merge: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
-    """Merge ``updates`` into the table, writing only the parts that they fall into.
-
-    ``part`` names the part of a row by letters, digits and dashes and must depend on the
-    merged key alone.  ``merge`` gets the stored rows of those parts together with the
-    updates and returns the rows that they hold from now on, at least one for each part.
-    Returns the version written (or found already committed).
-    """
+def merge_into(updates: DataFrame, table_dir: str, combine: Combine, version: int | None = None
+               ) -> int:
+    """Add ``updates`` to the table; returns the version written (or found committed)."""
     spark, root = updates.sparkSession, table_dir.rstrip("/")
     previous = latest_version(spark, root)
     if version is None:
@@ -158,40 +153,37 @@ def merge_into(updates: DataFrame, table_dir: str, part: Column,
     if previous and previous[0] >= version:
         _compute(updates)
         return previous[0]
-    folders = _part_folders(spark, previous[1]) if previous else {}
+    additions = _additions(spark, previous[1]) if previous else []
     name = _new_name(spark, version)
     updates = updates.persist()
     try:
-        touched = [r[0] for r in updates.select(part).distinct().collect()]
-        stored = [f"{root}/{folders[p]}" for p in touched if p in folders]
-        rows = updates
-        if stored:
-            rows = spark.read.schema(updates.schema).parquet(*stored).unionByName(updates)
-        if touched:
-            # large parts are split over several tasks, small ones share a task
-            (merge(rows).withColumn("part", part).hint("rebalance", "part")
-             .write.partitionBy("part").parquet(f"{root}/rows/{name}"))
+        size, joined = updates.count(), []
+        if size:
+            while additions and additions[-1][1] <= 2 * size:
+                folder, n_rows = additions.pop()
+                joined.append(f"{root}/{folder}")
+                size += n_rows
+            rows = updates
+            if joined:
+                rows = spark.read.schema(updates.schema).parquet(*joined).unionByName(updates)
+            combine(rows).write.parquet(f"{root}/rows/{name}")
+            additions.append((f"rows/{name}", spark.read.parquet(f"{root}/rows/{name}").count()))
     finally:
         updates.unpersist()
-    folders.update({p: f"rows/{name}/part={p}" for p in touched})
-    (spark.createDataFrame(sorted(folders.items()), "part string, folder string").coalesce(1)
-     .write.parquet(f"{root}/v={name}{PARTS}"))
+    (spark.createDataFrame([(i, *a) for i, a in enumerate(additions)],
+                           "place int, folder string, n_rows bigint").coalesce(1)
+     .write.parquet(f"{root}/v={name}{ADDITIONS}"))
     return version
 
 
-def upsert_latest(updates: DataFrame, table_dir: str, keys: list[str], order: list,
-                  version: int | None = None, part: Column | None = None) -> int:
-    """Merge ``updates`` into the keyed table; per key the row greatest in ``order`` wins.
+def greatest(keys: list[str], order: list) -> Combine:
+    """Keeps per key the row greatest in ``order``.
 
-    The result depends only on the rows, not on how they were batched, so
-    merging the same rows again changes nothing.  The table is kept in hash
-    buckets of the key unless ``part`` says otherwise.
+    The result depends only on the rows, not on how they were batched, so merging the same
+    rows again changes nothing.
     """
-    others = [c for c in updates.columns if c not in keys]
-
-    def greatest(rows: DataFrame) -> DataFrame:
-        return (rows.groupBy(*keys)
-                .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_v"))
+    def combine(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in keys]
+        return (rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_v"))
                 .select(*keys, "_v.*"))
-    return merge_into(updates, table_dir, key_bucket(keys) if part is None else part, greatest,
-                      version)
+    return combine

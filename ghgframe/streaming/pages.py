@@ -17,18 +17,20 @@ from pyspark.sql.streaming import StreamingQuery
 from ghgframe.session import run_folder
 from ghgframe.sources import service_pages as pages_ops
 from ghgframe.sources import store
-from ghgframe.sources.tables import stream_table
+from ghgframe.sources.tables import read_table, stream_table
 from ghgframe.streaming.runner import reused, run_to_completion, start_stream, stream_checkpoint
 
 
+NEWEST = store.greatest(pages_ops.MERGE_KEYS, pages_ops.MERGE_ORDER)
+
+
 def facility_page_sink(table_dir: str, quarantine_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         records = pages_ops.parse_facility_pages(batch)
         latest = pages_ops.latest_facility_records(records)
         store.write_version(pages_ops.quarantined_pages(batch, "facility"), quarantine_dir,
                             batch_id + 1)
-        store.upsert_latest(latest, table_dir, pages_ops.MERGE_KEYS, pages_ops.MERGE_ORDER,
-                            version=batch_id + 1)
+        store.merge_into(latest, table_dir, NEWEST, batch_id + 1)
     return reused(sink)
 
 
@@ -41,13 +43,10 @@ def stream_facility_pages(spark: SparkSession, data_dir: str, output_dir: str |
     run_to_completion(source, "facility_pages",
                       stream_checkpoint(out, "facility-pages", checkpoint_dir),
                       sink=facility_page_sink(f"{out}/facility_table", f"{out}/quarantine"))
-    table = store.read_latest(spark, f"{out}/facility_table")
-    if table is None:
-        return spark.createDataFrame([], "facility_id bigint, year int, state string, "
-                                     "county string, facility_name string, "
-                                     "reported_industry_types string, latitude double, "
-                                     "longitude double, source_response_id bigint")
-    return pages_ops.facility_table_view(table)
+    layout = pages_ops.latest_facility_records(pages_ops.parse_facility_pages(
+        read_table(spark, data_dir, "service_responses"))).schema
+    return pages_ops.facility_table_view(
+        store.read_merged(spark, f"{out}/facility_table", NEWEST, layout))
 
 
 def start_facility_pages(spark: SparkSession, data_dir: str, output_dir: str,

@@ -21,7 +21,7 @@ results across restarts:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -187,9 +187,7 @@ TOTALS_SCHEMA = ("facility_id bigint, month date, total_emissions double, n_read
                  "batch bigint")
 
 
-def quarter_part(day: str) -> Column:
-    """The part of a table kept by quarter: batches in order of time touch one or two of them."""
-    return F.coalesce(F.date_format(day, "yyyy-q"), F.lit("none"))
+LAST_BATCH = store.greatest(["facility_id", "month"], ["batch"])
 
 
 def _month_totals(on_time: DataFrame) -> DataFrame:
@@ -224,8 +222,7 @@ def monthly_totals_sink(log_dir: str, totals_dir: str):
                .where(F.col("month").isin(months)))
         fresh = (_month_totals(log).join(touched, ["facility_id", "month"], "left_semi")
                  .withColumn("batch", F.lit(batch_id).cast("long")))
-        store.upsert_latest(fresh, totals_dir, ["facility_id", "month"], ["batch"],
-                            version=batch_id + 1, part=quarter_part("month"))
+        store.merge_into(fresh, totals_dir, LAST_BATCH, batch_id + 1)
     return reused(sink)
 
 
@@ -243,7 +240,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str |
                       stream_checkpoint(out, "monthly-totals", checkpoint_dir),
                       sink=monthly_totals_sink(f"{out}/on_time", f"{out}/totals"),
                       output_mode="update")
-    totals = store.read_latest(spark, f"{out}/totals", TOTALS_SCHEMA)
+    totals = store.read_merged(spark, f"{out}/totals", LAST_BATCH, TOTALS_SCHEMA)
     return totals.select("facility_id", "month", "total_emissions", "n_readings")
 
 
@@ -260,6 +257,11 @@ FACILITY_DAY_SCHEMA = ("state string, reading_date date, facility_id bigint, "
                        "total_emissions double")
 
 
+def _facility_day_sums(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("state", "reading_date", "facility_id")
+            .agg(F.sum("total_emissions").alias("total_emissions")))
+
+
 def state_daily_sink(states: DataFrame, table_dir: str):
     """Add each batch's new readings to the totals per state, day and facility.
 
@@ -267,16 +269,12 @@ def state_daily_sink(states: DataFrame, table_dir: str):
     batch is planned by Spark (broadcast when the table is small).  The ledger
     delivers a reading as new once, so no earlier reading is read again.
     """
-    key = ["state", "reading_date", "facility_id"]
-
-    def added(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(F.sum("total_emissions").alias("total_emissions"))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = (new_readings(batch).join(states, "facility_id")
-                 .select(*key, F.coalesce(nan_to_null("emissions"), F.lit(0.0))
+                 .select("state", "reading_date", "facility_id",
+                         F.coalesce(nan_to_null("emissions"), F.lit(0.0))
                          .alias("total_emissions")))
-        store.merge_into(added(fresh), table_dir, quarter_part("reading_date"), added, batch_id + 1)
+        store.merge_into(_facility_day_sums(fresh), table_dir, _facility_day_sums, batch_id + 1)
     return reused(sink)
 
 
@@ -300,7 +298,7 @@ def stream_state_daily_totals(spark: SparkSession, data_dir: str, output_dir: st
     run_to_completion(ledger_stream(source), "state_daily_totals",
                       stream_checkpoint(out, "state-daily-totals", checkpoint_dir),
                       sink=state_daily_sink(states, f"{out}/facility_days"), output_mode="update")
-    return state_daily_totals(store.read_latest(spark, f"{out}/facility_days",
+    return state_daily_totals(store.read_merged(spark, f"{out}/facility_days", _facility_day_sums,
                                                 FACILITY_DAY_SCHEMA))
 
 
@@ -340,16 +338,14 @@ def gaps_from_stretches(stretches: DataFrame) -> DataFrame:
 def gap_sink(table_dir: str, min_gap: int = 3):
     """Fold each batch's reading dates into the units' stretches of covered days.
 
-    Units are kept in hash buckets, and only the buckets of the batch's units are
-    merged and written again.  A late reading inside a gap splits or closes it.
+    Each batch adds its own days; a late reading inside a gap splits or closes it.
     """
     unit = ["facility_id", "unit_id"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         days = (batch.select(*unit, F.col("reading_date").alias("stretch_start"),
                              F.col("reading_date").alias("stretch_end")).distinct())
-        store.merge_into(days, table_dir, store.key_bucket(unit),
-                         lambda rows: merge_stretches(rows, min_gap), batch_id + 1)
+        store.merge_into(days, table_dir, lambda rows: merge_stretches(rows, min_gap), batch_id + 1)
     return reused(sink)
 
 
@@ -367,7 +363,8 @@ def stream_reporting_gaps(spark: SparkSession, data_dir: str, output_dir: str |
     run_to_completion(source.select("facility_id", "unit_id", "reading_date"), "reporting_gaps",
                       stream_checkpoint(out, "reporting-gaps", checkpoint_dir),
                       sink=gap_sink(f"{out}/stretches"))
-    return gaps_from_stretches(store.read_latest(spark, f"{out}/stretches", STRETCH_SCHEMA))
+    return gaps_from_stretches(
+        store.read_merged(spark, f"{out}/stretches", merge_stretches, STRETCH_SCHEMA))
 
 
 UNIT_KEYS = ["facility_id", "unit_id"]
@@ -391,8 +388,8 @@ def unit_latest_sink(table_dir: str):
     """Upsert each batch's newest readings into the table keyed by facility and unit."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         # the aggregate's output is sorted, which Spark cannot keep track of in a persisted batch
-        store.upsert_latest(batch.repartition(*UNIT_KEYS), table_dir, UNIT_KEYS, _newest(),
-                            version=batch_id + 1)
+        store.merge_into(batch.repartition(*UNIT_KEYS), table_dir,
+                         store.greatest(UNIT_KEYS, _newest()), batch_id + 1)
     return sink
 
 
@@ -405,7 +402,8 @@ def stream_unit_latest_reading(spark: SparkSession, data_dir: str,
     run_to_completion(unit_latest_stream(source), "unit_latest",
                       stream_checkpoint(out, "unit-latest", checkpoint_dir),
                       sink=unit_latest_sink(f"{out}/units"), output_mode="update")
-    latest = store.read_latest(spark, f"{out}/units", UNIT_SCHEMA)
+    latest = store.read_merged(spark, f"{out}/units", store.greatest(UNIT_KEYS, _newest()),
+                               UNIT_SCHEMA)
     return latest.select("facility_id", "unit_id", "reading_id", "reading_date", "emissions")
 
 
