@@ -140,6 +140,24 @@ def reporting_streaks(facilities: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<int>")).alias("missing_years"))
 
 
+def sector_moves(facilities: DataFrame) -> DataFrame:
+    """Facility-years whose set of reported industry types differs from the year before.
+
+    Years are whole numbers from 1 to 9999; the year before is the facility's latest earlier
+    one with a record.  Texts are compared as sent.
+    """
+    year = whole_number("year")
+    texts = F.array_sort(F.collect_set("reported_industry_types"))
+    years = (facilities.select("facility_id", year.alias("year"), "reported_industry_types")
+             .where(F.col("year").between(1, 9999))
+             .groupBy("facility_id", "year").agg(texts.alias("industry_types")))
+    in_time = Window.partitionBy("facility_id").orderBy("year")
+    return (years.withColumns({"prev_year": F.lag("year").over(in_time),
+                               "prev_industry_types": F.lag("industry_types").over(in_time)})
+            .where("prev_year IS NOT NULL AND industry_types <> prev_industry_types")
+            .select("facility_id", "year", "prev_year", "industry_types", "prev_industry_types"))
+
+
 def gas_mix(facts: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each gas's total and share of its sector's total, per sector name and year.
 

@@ -13,7 +13,7 @@ facility.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghgframe.functions.dates import month_name, month_start
@@ -186,3 +186,20 @@ def change_drivers(rows: DataFrame) -> DataFrame:
                  F.count_if(entered).alias("n_entered"), F.count_if(exited).alias("n_exited"),
                  F.count_if(stayed).alias("n_continuing"))
             .where(F.col("prev_total").isNotNull() & F.col("total_emissions").isNotNull()))
+
+
+def monthly_total_revisions(readings: DataFrame) -> DataFrame:
+    """What each month of arrival added to a facility's monthly total, and the total so far."""
+    added = (readings.groupBy("facility_id", month_start("reading_date").alias("month"),
+                              month_start("first_received_at").alias("received_month"))
+             .agg(F.count(F.lit(1)).alias("n_added"), total().alias("added_emissions")))
+    so_far = Window.partitionBy("facility_id", "month").orderBy("received_month")
+    return added.withColumn("total_so_far", F.sum("added_emissions").over(so_far))
+
+
+def delay_days(day: str, received: str) -> Column:
+    """Days of 24 hours, with their fraction, from the start of a day to a time without zone."""
+    time_of_day = (F.hour(received) * 3600 + F.minute(received) * 60
+                   + F.extract(F.lit("SECOND"), F.col(received)))
+    return F.datediff(received, day) + time_of_day.cast("double") / 86400
+

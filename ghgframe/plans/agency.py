@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ghgframe.functions.text import county_key, name_key
 from ghgframe.operators.names import nearest_names
-from ghgframe.plans.emitters import WS
+from ghgframe.plans.emitters import EMITTER_ROWS_SQL, WS
 from ghgframe.plans.facts import NUM, _num, _trim
 from ghgframe.session import run_folder, saved
 from ghgframe.sources import agency_csv
@@ -129,6 +129,39 @@ WHERE NOT EXISTS (SELECT 1 FROM emitter_sector e WHERE e.state = a.state AND e.y
 """
 
 
+def merged_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None
+                     ) -> DataFrame:
+    """County emissions of all known facilities, of which each counts in one source only.
+
+    All federal rows count, and the agency rows of facilities that the federal data lacks for
+    that year.  The merged rows are written with their source to ``rows`` under ``output_dir``
+    (a new folder of this run when not given).  Agency rows without facility name, county or
+    year can't be told apart from federal ones; they go to ``set_aside``.
+    """
+    out = (output_dir or run_folder(spark, "merged-inventory")).rstrip("/")
+    emitters = read_table(spark, data_dir, "emitter_sector")
+    loaded = agency_csv.load_agency_lines(read_table(spark, data_dir, "agency_lines"))
+    unmatched = saved(agency_csv.agency_only(loaded, emitters), "agency-only")
+    known = F.col("facility_name").isNotNull() & F.col("county").isNotNull() & F.col("year").isNotNull()
+    unmatched.where(~known).write.parquet(f"{out}/set_aside")
+    federal = agency_csv.federal_rows(emitters.dropDuplicates())
+    rows = federal.unionByName(agency_csv.agency_rows(unmatched.where(known)))
+    rows.write.partitionBy("source").parquet(f"{out}/rows")
+    merged = spark.read.schema(rows.schema).parquet(f"{out}/rows")
+    return agency_csv.merged_inventory(merged)
+
+
+MERGED_INVENTORY_SQL = EMITTER_ROWS_SQL + f""",
+m AS (SELECT state, ckey AS county, year, em AS federal, NULL AS added, NULL AS name FROM rows
+      UNION ALL SELECT state, county, year, NULL, emissions, facility_name
+      FROM ({AGENCY_ONLY_FACILITIES_SQL}) a WHERE facility_name IS NOT NULL)
+SELECT state, county, year, coalesce(sum(federal), 0) AS federal_total,
+       coalesce(sum(added), 0) AS added_total, federal_total + added_total AS total_emissions,
+       count(DISTINCT name) AS n_added
+FROM m WHERE county IS NOT NULL AND year IS NOT NULL GROUP BY state, county, year
+"""
+
+
 def agency_facility_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The federal facility of the same county whose name is most like each agency facility's.
 

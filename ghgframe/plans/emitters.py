@@ -506,3 +506,28 @@ SELECT state, year, sum(before) AS prev_total, sum(now) AS total_emissions,
        count(*) FILTER (WHERE now IS NULL) AS n_exited, count(now - before) AS n_continuing
 FROM p GROUP BY state, year HAVING count(now) > 0 AND count(before) > 0
 """
+
+
+def national_emission_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All facilities of each year from the largest emitter down, with their cumulative share.
+
+    It shows how few facilities cause most of the country's emissions.
+    """
+    totals = (emitter_rows(spark, data_dir).where(F.col("year").isNotNull())
+              .groupBy("year", "facility_id").agg(regional.total().alias("total_emissions")))
+    ranked = ranks.running_totals(totals, ["year"], [F.desc("total_emissions"), F.asc("facility_id")],
+                                  "total_emissions")
+    return ranked.select(
+        "year", "facility_id", "total_emissions", F.col("_place").cast("long").alias("national_rank"),
+        F.when(F.col("_all") != 0, F.col("_so_far") / F.col("_all")).alias("cumulative_share"))
+
+
+NATIONAL_EMISSION_CONCENTRATION_SQL = EMITTER_ROWS_SQL + """,
+t AS (SELECT year, facility_id, coalesce(sum(em), 0) AS total_emissions
+      FROM rows WHERE year IS NOT NULL GROUP BY 1, 2)
+SELECT year, facility_id, total_emissions, row_number() OVER w AS national_rank,
+       CASE WHEN sum(total_emissions) OVER (PARTITION BY year) <> 0
+            THEN sum(total_emissions) OVER (w ROWS UNBOUNDED PRECEDING)
+                 / sum(total_emissions) OVER (PARTITION BY year) END AS cumulative_share
+FROM t WINDOW w AS (PARTITION BY year ORDER BY total_emissions DESC, facility_id)
+"""

@@ -281,3 +281,21 @@ SELECT *, sum(total_emissions) OVER (PARTITION BY sector_name, year) AS sector_t
        CASE WHEN sector_total <> 0 THEN total_emissions / sector_total END AS share
 FROM g
 """
+
+
+def facility_sector_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility-years with other industry types than the year before, to explain sector totals."""
+    return ops.sector_moves(read_table(spark, data_dir, "facility_dim"))
+
+
+FACILITY_SECTOR_MOVES_SQL = f"""
+WITH y AS (SELECT facility_id, {_whole('year')} AS year, reported_industry_types AS t
+           FROM facility_dim),
+s AS (SELECT facility_id, year,
+             coalesce(list_sort(list(DISTINCT t) FILTER (WHERE t IS NOT NULL)), []) AS industry_types
+      FROM y WHERE year BETWEEN 1 AND 9999 GROUP BY 1, 2),
+p AS (SELECT *, lag(year) OVER w AS prev_year, lag(industry_types) OVER w AS prev_industry_types
+      FROM s WINDOW w AS (PARTITION BY facility_id ORDER BY year))
+SELECT facility_id, year, prev_year, industry_types, prev_industry_types
+FROM p WHERE prev_year IS NOT NULL AND industry_types <> prev_industry_types
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgframe.functions.dates import month_name
+from ghgframe.functions.dates import month_name, month_start
 from ghgframe.operators import bootstrap, ranks, temporal
 from ghgframe.operators.ranks import _null_safe_join
 from ghgframe.plans.emitters import emitter_rows
@@ -240,3 +240,44 @@ SELECT m.facility_id, m.year, reading_total, n_days, reported_total,
        CASE WHEN reported_total <> 0 THEN reading_total / reported_total END AS ratio
 FROM m LEFT JOIN e ON e.facility_id = m.facility_id AND e.year = m.year
 """
+
+
+def monthly_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each facility's monthly total changed as late readings arrived."""
+    return temporal.monthly_total_revisions(readings(spark, data_dir))
+
+
+FIRST_RECEIVED_SQL = READINGS_SQL + """,
+f AS (SELECT r.*, t.first_received_at FROM r JOIN (
+        SELECT reading_id, min(received_at) AS first_received_at FROM facility_readings
+        GROUP BY reading_id) t USING (reading_id))
+"""
+
+MONTHLY_TOTAL_REVISIONS_SQL = FIRST_RECEIVED_SQL + """,
+a AS (SELECT facility_id, CAST(date_trunc('month', reading_date) AS DATE) AS month,
+             CAST(date_trunc('month', first_received_at) AS DATE) AS received_month,
+             count(*) AS n_added, coalesce(sum(em), 0) AS added_emissions
+      FROM f GROUP BY 1, 2, 3)
+SELECT *, sum(added_emissions) OVER (PARTITION BY facility_id, month ORDER BY received_month)
+          AS total_so_far FROM a
+"""
+
+
+def unit_reading_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit and month, how long readings took to arrive, to find slow reporters."""
+    keys = ["facility_id", "unit_id", "month"]
+    delayed = readings(spark, data_dir).select(
+        "facility_id", "unit_id", month_start("reading_date").alias("month"),
+        temporal.delay_days("reading_date", "first_received_at").alias("delay"))
+    return ranks.exact_quantiles(delayed, keys, "delay", {"median": 0.5, "longest": 1.0}).select(
+        *keys, F.col("n").alias("n_readings"), F.col("median").alias("median_delay_days"),
+        F.col("longest").alias("max_delay_days"))
+
+
+UNIT_READING_DELAYS_SQL = FIRST_RECEIVED_SQL + """,
+d AS (SELECT facility_id, unit_id, CAST(date_trunc('month', reading_date) AS DATE) AS month,
+             epoch_us(first_received_at - CAST(reading_date AS TIMESTAMP)) / 86400e6 AS delay FROM f)
+SELECT facility_id, unit_id, month, count(*) AS n_readings, quantile_cont(delay, 0.5)
+       AS median_delay_days, max(delay) AS max_delay_days
+FROM d GROUP BY 1, 2, 3
+"""

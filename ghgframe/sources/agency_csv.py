@@ -205,3 +205,19 @@ def agency_only(loaded: DataFrame, emitters: DataFrame) -> DataFrame:
     return (loaded.withColumn("county", county_key("county")).join(federal, keys, "left_anti")
             .select("file_name", "line_no", "state", "year", "facility_name", "county",
                     "sector_name", "emissions"))
+
+
+def merged_inventory(rows: DataFrame) -> DataFrame:
+    """Emissions of rows in the combined layout per state, county and year, by source, and how
+    many facilities only the agencies know.  Rows without county or year are left out."""
+    rows = rows.where("county IS NOT NULL AND year IS NOT NULL")
+    is_added = F.col("source") == "agency"
+
+    def total(mine: Column) -> Column:
+        return F.coalesce(F.sum(F.when(mine, F.col("emissions"))), F.lit(0.0))
+    return (rows.groupBy("state", "county", "year")
+            .agg(total(~is_added).alias("federal_total"), total(is_added).alias("added_total"),
+                 F.count_distinct(F.when(is_added, F.col("facility_name"))).alias("n_added"))
+            .select("state", "county", "year", "federal_total", "added_total",
+                    (F.col("federal_total") + F.col("added_total")).alias("total_emissions"),
+                    "n_added"))

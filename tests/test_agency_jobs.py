@@ -163,3 +163,15 @@ def test_checks_and_unmatched_rows_match_sql(spark, request, folder):
                      agency.AGENCY_ONLY_FACILITIES_SQL, data_dir, keys=["file_name", "line_no"])
     assert_same_rows(agency.agency_file_validation(spark, data_dir),
                      agency.AGENCY_FILE_VALIDATION_SQL, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_merged_inventory_counts_each_facility_once(spark, request, folder):
+    from tests.conftest import assert_same_rows
+    data_dir, out = request.getfixturevalue(folder), tempfile.mkdtemp(prefix="inventory-")
+    assert_same_rows(agency.merged_inventory(spark, data_dir, out), agency.MERGED_INVENTORY_SQL,
+                     data_dir, ["state", "county", "year"], rel=1e-6)
+    added = spark.read.parquet(f"{out}/rows").where("source = 'agency'")
+    aside = spark.read.parquet(f"{out}/set_aside")
+    assert added.count() + aside.count() == agency.agency_only_facilities(spark, data_dir).count()
+    assert aside.where("facility_name IS NOT NULL AND county IS NOT NULL AND year IS NOT NULL").isEmpty()

@@ -39,6 +39,8 @@ CASES = [
      emitters.COUNTY_SECTOR_SHARE_BY_YEAR_SQL),
     ("facility_emission_jumps", emitters.facility_emission_jumps,
      emitters.FACILITY_EMISSION_JUMPS_SQL),
+    ("national_emission_concentration", emitters.national_emission_concentration,
+     emitters.NATIONAL_EMISSION_CONCENTRATION_SQL),
 ]
 
 

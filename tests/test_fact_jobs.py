@@ -23,6 +23,7 @@ CASES = [
     ("facility_reporting_streaks", facts.facility_reporting_streaks,
      facts.FACILITY_REPORTING_STREAKS_SQL),
     ("gas_mix_by_sector", facts.gas_mix_by_sector, facts.GAS_MIX_BY_SECTOR_SQL),
+    ("facility_sector_moves", facts.facility_sector_moves, facts.FACILITY_SECTOR_MOVES_SQL),
 ]
 
 

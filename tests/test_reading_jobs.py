@@ -24,6 +24,9 @@ CASES = [
      readings.UNIT_READING_COMPLETENESS_SQL),
     ("readings_reported_reconcile", readings.readings_reported_reconcile,
      readings.READINGS_REPORTED_RECONCILE_SQL),
+    ("monthly_total_revisions", readings.monthly_total_revisions,
+     readings.MONTHLY_TOTAL_REVISIONS_SQL),
+    ("unit_reading_delays", readings.unit_reading_delays, readings.UNIT_READING_DELAYS_SQL),
 ]
 
 
