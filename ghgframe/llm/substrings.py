@@ -7,7 +7,12 @@ into two halves by a bit of their hash and each neighbouring pair of a first-hal
 second-half name gets a new name.  Names depend on content alone, so equal sequences get equal
 names everywhere, but for the edges, where text outside the sequence took part.  Each symbol
 therefore carries the range of words that decided it.  The symbols decided inside a window are
-the same wherever the window stands, and the one with the lowest name represents it.
+the same wherever the window stands, and the longest of them, of equals the one with the lowest
+name, represents it: long symbols are rare.
+
+A first pass finds what is frequent all the same.  A window that very many places share is known
+to be a repeat from then on, and its places need not meet.  The windows of a frequent symbol are
+told apart by the hash of their words, so they are spread over many tasks.
 
 Spark brings the places of each representative together.  Windows at the same offset from equal
 symbols are then verified by a hash of all their words.  Places whose symbol and windows agree
@@ -25,9 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ghgframe.llm.texts import KEY, row_key
+from ghgframe.session import saved
 
 WINDOW_WORDS = 35
 ROUNDS = 4
+#: A symbol or window with more than one place in this many is frequent; so there are few.
+ONE_IN = 2000
 CHUNK_BYTES = 2_000_000
 #: Bytes kept of a window's hash, beside the eight of its symbol's name.
 HASH_BYTES = 6
@@ -96,19 +104,21 @@ class Symbols:
         stays = ~joined
         return Symbols(names[stays], self.starts[stays], self.docs[stays], low[stays], high[stays])
 
-    def lowest_inside(self, starts: np.ndarray, size: int) -> np.ndarray:
-        """For each window the symbol with the lowest name, the first of equals, among those that
-        its words alone decided; -1 where there is none."""
+    def representatives(self, starts: np.ndarray, size: int, n_words: int) -> np.ndarray:
+        """For each window the longest symbol, of equals the one with the lowest name, among those
+        that its words alone decided; -1 where there is none."""
         first = np.searchsorted(self.low, starts, "left")
         count = np.searchsorted(self.high, starts + size, "right") - first
         best = np.full(len(starts), -1)
+        length = np.diff(np.append(self.starts, n_words)).clip(0, 63).astype(np.uint64)
+        rank = (np.uint64(63) - length << np.uint64(58)) | (self.names >> np.uint64(6))
         lowest, width = np.arange(len(self.names)), 1
         while width <= max(count, default=0):
             fits = (count >= width) & (count < 2 * width)
             a, b = lowest[first[fits]], lowest[first[fits] + count[fits] - width]
-            best[fits] = np.where(self.names[a] <= self.names[b], a, b)
+            best[fits] = np.where(rank[a] <= rank[b], a, b)
             a, b = lowest[:-width], lowest[width:]
-            lowest, width = np.where(self.names[a] <= self.names[b], a, b), 2 * width
+            lowest, width = np.where(rank[a] <= rank[b], a, b), 2 * width
         return best
 
 
@@ -124,25 +134,88 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             np.searchsorted(first_bytes, starts, "right") - 1)
 
 
-def window_places(texts: list[bytes], keys: np.ndarray, size: int) -> pa.RecordBatch:
+class Windows:
+    """All windows of several texts: where each starts, the hash of its words, and the name and
+    start of the symbol that represents it."""
+
+    def __init__(self, texts: list[bytes], size: int):
+        words, self.docs = word_hashes(texts)
+        starts = np.arange(max(0, len(words) - size + 1))
+        self.starts = starts = starts[self.docs[starts] == self.docs[starts + size - 1]]
+        self.hashes = range_hashes(words, starts, starts + size)
+        symbols = Symbols.of_words(words, self.docs)
+        if len(starts):
+            symbols = symbols.runs()
+            for number in range(ROUNDS):
+                symbols = symbols.pairs(number)
+        chosen = symbols.representatives(starts, size, len(words))
+        # inside a long run no symbol is decided by the window alone: its first word stands for it
+        self.none = chosen < 0
+        self.names = np.where(self.none, words[starts], symbols.names[chosen] if len(starts) else 0)
+        self.at = np.where(self.none, starts, symbols.starts[chosen] if len(starts) else 0)
+
+    def run_starts(self) -> np.ndarray:
+        """The first of each run of successive windows with the same symbol."""
+        new = np.ones(len(self.starts), bool)
+        new[1:] = ((self.at[1:] != self.at[:-1]) | (self.none[1:] != self.none[:-1])
+                   | (self.names[1:] != self.names[:-1]) | (self.starts[1:] != self.starts[:-1] + 1))
+        return np.flatnonzero(new)
+
+    def tell_apart(self, often: Frequent, keys: np.ndarray) -> np.ndarray:
+        """Spread the places of frequent symbols and windows; which windows are known repeats.
+
+        A frequent window needs no other place to be a repeat, so its text stands for it.  Other
+        windows of a frequent symbol are represented by the hash of all their words.
+        """
+        known = is_among(self.hashes, often.windows)
+        begins = known.copy()
+        begins[1:] &= ~known[:-1] | (self.starts[1:] != self.starts[:-1] + 1)
+        run = np.maximum.accumulate(np.where(begins, np.arange(len(known)), 0))
+        own = mixed(keys["key_long"].astype(np.int64).view(np.uint64))[self.docs[self.starts]]
+        split = ~known & is_among(self.names, often.symbols)
+        self.names = np.where(known, own, np.where(split, mixed(self.hashes), self.names))
+        self.at = np.where(known, self.starts[run], np.where(split, self.starts, self.at))
+        return known
+
+
+class Frequent:
+    """Hashes of the windows and names of the symbols that very many places share, sorted."""
+
+    def __init__(self, windows=(), symbols=()):
+        self.windows, self.symbols = (np.sort(np.array(v, np.int64).view(np.uint64))
+                                      for v in (windows, symbols))
+
+
+def is_among(values: np.ndarray, found: np.ndarray) -> np.ndarray:
+    if not len(found):
+        return np.zeros(len(values), bool)
+    return found[np.searchsorted(found, values).clip(0, len(found) - 1)] == values
+
+
+def frequent_here(texts: list[bytes], size: int, one_in: int) -> pa.RecordBatch:
+    """What may be frequent in the corpus, as it is in these texts, with the number of runs."""
+    windows = Windows(texts, size)
+    runs = windows.run_starts()
+    kinds, names, counts = [["runs"]], [np.zeros(1, np.uint64)], [np.array([len(runs)])]
+    for kind, values in (("window", windows.hashes), ("symbol", windows.names[runs])):
+        name, n = np.unique(values, return_counts=True)
+        often = n >= max(2, len(runs) / (4 * one_in))
+        kinds.append([kind] * int(often.sum()))
+        names.append(name[often])
+        counts.append(n[often])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(sum(kinds, [])), pa.array(np.concatenate(names).view(np.int64)),
+         pa.array(np.concatenate(counts).astype(np.int64))], ["kind", "name", "n"])
+
+
+def window_places(texts: list[bytes], keys: np.ndarray, size: int, often: Frequent = Frequent()
+                  ) -> pa.RecordBatch:
     """One row per run of windows with the same representative symbol, owners joined."""
-    words, docs = word_hashes(texts)
-    starts = np.arange(max(0, len(words) - size + 1))
-    starts = starts[docs[starts] == docs[starts + size - 1]]
-    hashes = range_hashes(words, starts, starts + size)
-    plain = symbols = Symbols.of_words(words, docs)
-    if len(starts):
-        symbols = plain.runs()
-        for number in range(ROUNDS):
-            symbols = symbols.pairs(number)
-    chosen = symbols.lowest_inside(starts, size)
-    none = chosen < 0
-    # inside a long run no symbol is decided by the window alone: its first word stands for it
-    names = np.where(none, words[starts], symbols.names[chosen] if len(starts) else 0)
-    at = np.where(none, starts, symbols.starts[chosen] if len(starts) else 0)
-    new = np.ones(len(starts), bool)
-    new[1:] = (at[1:] != at[:-1]) | (none[1:] != none[:-1]) | (starts[1:] != starts[:-1] + 1)
-    first = np.flatnonzero(new)
+    windows = Windows(texts, size)
+    known = windows.tell_apart(often, keys)
+    docs, starts, hashes, names, at = (windows.docs, windows.starts, windows.hashes,
+                                       windows.names, windows.at)
+    first = windows.run_starts()
     after = np.append(first[1:], len(starts))
     doc = docs[starts[first]]
     first_word = np.searchsorted(docs, np.arange(len(texts)))
@@ -157,12 +230,14 @@ def window_places(texts: list[bytes], keys: np.ndarray, size: int) -> pa.RecordB
     row = order[lead]
     short = np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]).tobytes()
     packed, ends = owners[order].tobytes(), np.append(lead[1:], len(order))
+    # the text of a known repeat counts as two places
+    times = np.where(known[first[row]], 2, 1).tolist()
     return pa.RecordBatch.from_arrays([
         pa.array(names[first[row]].view(np.int64)), pa.array(offset[row].astype(np.int32)),
         pa.array([short[a * HASH_BYTES:b * HASH_BYTES] for a, b in
                   zip(first[row].tolist(), after[row].tolist())], pa.binary()),
-        pa.array([packed[a * OWNER.itemsize:b * OWNER.itemsize] for a, b in
-                  zip(lead.tolist(), ends.tolist())], pa.binary())],
+        pa.array([packed[a * OWNER.itemsize:b * OWNER.itemsize] * n for a, b, n in
+                  zip(lead.tolist(), ends.tolist(), times)], pa.binary())],
         ["symbol", "offset", "hashes", "owners"])
 
 
@@ -216,15 +291,36 @@ def repeated_spans(places: pa.Table, size: int) -> pa.RecordBatch:
         ["key_long", "key_int", "start", "end"])
 
 
-def repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    for batch in batches:
+        for start, end in _chunks(batch):
+            part = batch.slice(start, end - start)
+            yield part, [(t or "").encode() for t in part.column("text").to_pylist()]
+
+
+def find_frequent(text: DataFrame, size: int, one_in: int = ONE_IN) -> Frequent:
+    """The windows and symbols with more than one in ``one_in`` of all places; these are at most
+    a few thousand, whatever the size of the corpus."""
+    def here(batches):
+        for _, texts in _parts(batches):
+            yield frequent_here(texts, size, one_in)
+
+    counts = saved(text.mapInArrow(here, "kind string, name long, n long")
+                   .groupBy("kind", "name").agg(F.sum("n").alias("n")), "frequent")
+    runs = counts.where("kind = 'runs'").agg(F.sum("n")).first()[0] or 0
+    found = counts.where((F.col("kind") != "runs") & (F.col("n") * one_in > runs)).collect()
+    return Frequent(*([r["name"] for r in found if r["kind"] == k] for k in ("window", "symbol")))
+
+
+def repeats(docs: DataFrame, size: int = WINDOW_WORDS, one_in: int = ONE_IN) -> DataFrame:
     """Spans of words (row key, start, end) under repeated windows of ``size`` words."""
+    text = docs.select("text", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"),
+                       *row_key(F.col("doc_id"), F.col("text"), F.col("source")))
+    often = find_frequent(text.select("text", "n_bytes"), size, one_in)
+
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in _chunks(batch):
-                part = batch.slice(start, end - start)
-                keys = {k: part.column(k).to_numpy() for k in KEY}
-                texts = [(t or "").encode() for t in part.column("text").to_pylist()]
-                yield window_places(texts, keys, size)
+        for part, texts in _parts(batches):
+            yield window_places(texts, {k: part.column(k).to_numpy() for k in KEY}, size, often)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -238,8 +334,6 @@ def repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         if held:
             yield repeated_spans(_shared(held), size)
 
-    text = docs.select("text", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"),
-                       *row_key(F.col("doc_id"), F.col("text"), F.col("source")))
     return (text.mapInArrow(places, PLACES).repartition("symbol").sortWithinPartitions("symbol")
             .mapInArrow(spans, SPANS))
 
@@ -255,10 +349,10 @@ def _shared(places: pa.Table) -> pa.Table:
     return places.filter(pa.array(several))
 
 
-def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def without_repeats(docs: DataFrame, size: int = WINDOW_WORDS, one_in: int = ONE_IN) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``, the other words joined by one
     space (columns of these names are replaced).  A null text has no words."""
-    found = repeats(docs, size).groupBy(*KEY).agg(
+    found = repeats(docs, size, one_in).groupBy(*KEY).agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("n_words long, n_removed long, kept_text string")

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -114,9 +115,8 @@ def without_repeated_windows(texts, size):
     return out
 
 
-@pytest.mark.parametrize("chunk_bytes", [300, 2_000_000])
-def test_repeated_word_sequences(spark, monkeypatch, chunk_bytes):
-    monkeypatch.setattr(substrings, "CHUNK_BYTES", chunk_bytes)
+@pytest.mark.parametrize("one_in", [1, 300, 100_000])
+def test_repeated_word_sequences(spark, one_in):
     shared = sentences(5, 3, 60)
     own = sentences(6, 12, 50)
     texts = [*ODD[:5], "Repeat " * 300, "a b " * 60, "Repeat " * 34, "Repeat " * 35, shared[0],
@@ -124,10 +124,33 @@ def test_repeated_word_sequences(spark, monkeypatch, chunk_bytes):
              shared[1][:200] + " end " + own[3], shared[2] + " " + own[4] + " " + shared[2], *own[5:],
              " ".join(shared[1].split()[:34]), *sentences(7, 20, 80, vocabulary=2)]
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text)
-           for r in substrings.without_repeats(documents(spark, texts)).collect()}
+           for r in substrings.without_repeats(documents(spark, texts), one_in=one_in).collect()}
     assert got == dict(enumerate(without_repeated_windows(texts, 35)))
 
 
+def test_a_passage_that_all_texts_share_is_spread_over_symbols(spark):
+    passage = sentences(31, 1, 60)[0]
+    texts = [f"{a} {passage} {b}".encode() for a, b in zip(sentences(32, 400, 30), sentences(33, 400, 30))]
+    keys = {"key_long": np.arange(400), "key_int": np.zeros(400, np.int32)}
+    docs = documents(spark, [t.decode() for t in texts]).withColumn("n_bytes", F.lit(500))
+    often = substrings.find_frequent(docs.select("text", "n_bytes"), 35, one_in=200)
+    assert len(often.windows) == 26 and len(often.symbols)
+
+    def most_places(*more):
+        places = substrings.window_places(texts, keys, 35, *more)
+        n = Counter()
+        for symbol, owners in zip(places["symbol"].to_pylist(), places["owners"].to_pylist()):
+            n[symbol] += len(owners) // substrings.OWNER.itemsize
+        return max(n.values())
+    assert most_places() >= 400 and most_places(often) <= 40
+
+
+def test_repeats_of_repeated_rows_and_empty_tables(spark):
+    docs = documents(spark, sentences(34, 3, 40))
+    assert {r.n_removed for r in substrings.without_repeats(docs.union(docs)).collect()} == {40}
+    assert substrings.without_repeats(docs.limit(0)).collect() == []
+
+
 def test_symbols_bounds_are_ordered():
     texts = [t.encode() for t in [*sentences(9, 30, 90, vocabulary=3), "", "a " * 80]]
     symbols = substrings.Symbols.of_words(*substrings.word_hashes(texts)).runs()
