@@ -3,11 +3,14 @@
 A text block is a line, or a run of words across lines and paragraphs, so that wrapped notices
 are found too.  A run is as long as the template's text, and longer by the share that
 ``CONTAINMENT`` allows; every run of the text counts, wherever it starts.  A block meets a
-template when it holds at least ``CONTAINMENT`` of the template's distinct words.  Words of templates are put in one global order, rarest in the corpus
-first.  A block that meets a template must hold one of the template's first few words in that
-order (prefix filter), have enough words (length filter), and leave enough words after the first
-shared one on both sides (positional filter); only such candidates are counted in full.  The
-templates are part of this module, so their words and prefixes have a fixed size.
+template when it holds at least ``CONTAINMENT`` of the template's distinct words.
+
+Words of templates are put in one global order, rarest in the corpus first.  A block that meets
+a template must hold one of the template's first few words in that order (prefix filter), have
+enough words (length filter), and leave enough words after the first shared one on both sides
+(positional filter); only such candidates are counted in full.  Runs are formed only round
+places of those first words, where enough other words of the template stand near.  Templates
+have a fixed size, whatever the corpus.
 
 Beside the join, places where a license is named are listed.  Words here are runs of letters,
 digits and non-ASCII characters, A-Z in lower case.  A null text has no words.
@@ -45,6 +48,14 @@ TEMPLATES = [
             "are permitted provided that the following conditions are met"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of "
+            "conditions and the following disclaimer"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("agpl", "GNU Affero General Public License"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
@@ -80,70 +91,112 @@ def _named_places(found: Column) -> Column:
     return F.filter(F.transform(found, place), lambda p: p.isNotNull())
 
 
-def _runs(found: Column, vocabulary: list[str]) -> Column:
-    """Blocks (of, seen): the template's words in each run that may meet template ``of``.
-
-    Only texts that hold enough words of a template anywhere are cut into runs for it.
-    """
-    templates = F.array(*[
-        F.struct(F.lit(n).alias("of"), _literal(own).alias("own"),
-                 F.lit(needed_words(len(own))).alias("needed"), F.lit(run_words(text)).alias("length"))
-        for n, (text, own) in enumerate((text, template_words(text)) for _, text in TEMPLATES)])
-
-    def cut(t):
-        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - t.length + 1, F.lit(1)))
-        held = F.transform(starts, lambda i: F.array_intersect(t.own, F.slice(found, i, t.length)))
-        enough = F.array_distinct(F.filter(held, lambda seen: F.size(seen) >= t.needed))
-        return F.transform(enough, lambda seen: F.struct(t.of.alias("of"), seen.alias("seen")))
-
-    possible = let(F.array_intersect(found, _literal(vocabulary)), lambda seen: F.filter(
-        templates, lambda t: F.size(F.array_intersect(seen, t.own)) >= t.needed))
-    return F.flatten(F.transform(possible, cut))
-
-
-def scan(docs: DataFrame) -> DataFrame:
+class Templates:
+    """Notice templates, given as (label, text) pairs or a table with these columns."""
+
+    def __init__(self, templates: list[tuple[str, str]] | DataFrame):
+        if isinstance(templates, DataFrame):
+            templates = [tuple(r) for r in templates.select("label", "text").collect()]
+        known = [(label, text, template_words(text)) for label, text in templates]
+        self.all = [t for t in known if t[2]]
+        self.vocabulary = sorted({w for _, _, own in self.all for w in own})
+        self.fewest = min((needed_words(len(own)) for _, _, own in self.all), default=1)
+
+    def literal(self, order: dict[str, int] | None = None) -> Column:
+        """An array with each template's words, the number needed and the length of its runs;
+        given the global order, also the words one of which a block must hold."""
+        def fields(n, text, own):
+            needed = needed_words(len(own))
+            yield from (F.lit(n).alias("of"), _literal(own).alias("own"),
+                        F.lit(needed).alias("needed"), F.lit(run_words(text)).alias("length"))
+            if order:
+                prefix = sorted(own, key=order.get)[:len(own) - needed + 1]
+                yield _literal(prefix).alias("prefix")
+        return F.array(*[F.struct(*fields(n, text, own)) for n, (_, text, own) in enumerate(self.all)])
+
+
+def _hits(found: Column, templates: Templates) -> Column:
+    """All template words of a text (``word``) and their places (``at``), for texts that hold
+    enough words of some template anywhere; null for the others."""
+    words = F.array_intersect(found, _literal(templates.vocabulary))
+    possible = let(words, lambda seen: F.exists(
+        templates.literal(), lambda t: F.size(F.array_intersect(seen, t.own)) >= t.needed))
+    def is_known(word):
+        return word.isin(templates.vocabulary)
+    at = F.filter(F.sequence(F.lit(0), F.size(found) - 1), lambda i: is_known(F.get(found, i)))
+    return F.when(possible, F.struct(at.alias("at"), F.filter(found, is_known).alias("word")))
+
+
+def _runs(hits: Column, templates: Column) -> Column:
+    """Blocks (of, seen): the template's words in each run that may meet template ``of``."""
+    def of_template(t):
+        def near(word, i):
+            # a run that holds the place lies within one run's length of it
+            first = F.greatest(i - t.length + 2, F.lit(1))
+            around = F.zip_with(F.slice(hits["at"], first, 2 * t.length - 1),
+                                F.slice(hits["word"], first, 2 * t.length - 1),
+                                lambda at, own: F.struct(at.alias("at"), own.alias("word")))
+            return F.when(F.array_contains(t.prefix, word), F.filter(
+                around, lambda h: (F.abs(h.at - F.get(hits["at"], i)) < t.length)
+                & F.array_contains(t.own, h.word)))
+
+        def cut(around):
+            return F.transform(around, lambda first: F.array_distinct(F.transform(F.filter(
+                around, lambda h: h.at.between(first.at, first.at + t.length - 1)), lambda h: h.word)))
+
+        def enough(words):
+            return F.size(words) >= t.needed
+        places = F.filter(F.transform(hits["word"], near), lambda p: p.isNotNull() & enough(
+            F.array_distinct(F.transform(p, lambda h: h.word))))
+        met = F.array_distinct(F.filter(F.flatten(F.transform(places, cut)), enough))
+        return F.transform(met, lambda seen: F.struct(t.of.alias("of"), seen.alias("seen")))
+    return F.flatten(F.transform(templates, of_template))
+
+
+def scan(docs: DataFrame, templates: list[tuple[str, str]] | DataFrame = TEMPLATES) -> DataFrame:
     """One narrow row per row of ``docs``: id, number of words, places that name a license,
     labels of the templates met and the highest share of a template found (0 if none is met)."""
-    templates = [(label, template_words(text)) for label, text in TEMPLATES]
-    vocabulary = sorted({w for _, own in templates for w in own})
-    fewest = min(needed_words(len(own)) for _, own in templates)
+    templates = Templates(templates)
     lower = F.translate(text_of("text"), UPPER, LOWER)
     lines = F.transform(F.split(lower, "\n"), lambda line: F.array_remove(F.split(line, BREAKS), ""))
     blocks = F.filter(F.transform(lines, lambda w: F.when(
-        F.size(w) >= fewest, F.array_intersect(w, _literal(vocabulary)))),
-        lambda seen: F.size(seen) >= fewest)
-    blocks = F.concat(
-        F.transform(blocks, lambda seen: F.struct(F.lit(None).cast("int").alias("of"), seen.alias("seen"))),
-        let(F.flatten(lines), lambda own: _runs(own, vocabulary)))
-    names = F.when(F.contains(lower, F.lit("license")), let(F.flatten(lines), _named_places))
-    found = let(lines, lambda own: F.struct(
-        F.aggregate(own, F.lit(0), lambda n, w: n + F.size(w)).cast("long").alias("n_words")))
+        F.size(w) >= templates.fewest, F.array_intersect(w, _literal(templates.vocabulary)))),
+        lambda seen: F.size(seen) >= templates.fewest)
+    named = F.contains(lower, F.lit("license"))
+    found = let(F.flatten(lines), lambda own: F.struct(
+        F.size(own).cast("long").alias("n_words"), F.when(named, _named_places(own)).alias("places"),
+        _hits(own, templates).alias("hits")))
     rows = saved(docs.select(
-        "doc_id", *row_key(F.col("doc_id"), F.col("text"), F.col("source")),
-        found["n_words"].alias("n_words"), names.alias("places"), blocks.alias("blocks")), "licenses")
-    met = _met_templates(rows, templates, vocabulary)
-    return rows.drop("blocks").join(met, KEY, "left").select(
+        "doc_id", *row_key(F.col("doc_id"), F.col("text"), F.col("source")), found.alias("found"),
+        blocks.alias("lines")).select("doc_id", *KEY, "found.*", "lines"), "licenses")
+    met = _met_templates(rows, templates)
+    return rows.join(met, KEY, "left").select(
         "doc_id", "n_words", F.coalesce("places", F.array()).alias("places"),
         F.coalesce("met", F.array()).alias("met"), F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
-def _met_templates(rows: DataFrame, templates: list, vocabulary: list[str]) -> DataFrame:
+def _met_templates(rows: DataFrame, templates: Templates) -> DataFrame:
     """(row key, met, score) of the rows with a block that meets a template.
 
     A line may meet any template, a run only the one it was cut for."""
-    blocks = rows.select(*KEY, F.inline("blocks"))
+    words = F.concat(F.flatten("lines"), F.coalesce("hits.word", F.array()))
     # one row per template word at most
-    seen = {r["word"]: r["n"] for r in blocks.select(F.explode("seen").alias("word"))
+    seen = {r["word"]: r["n"] for r in rows.select(F.explode(words).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
-    order = sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
+    order = sorted(templates.vocabulary, key=lambda w: (seen.get(w, 0), w))
+    place = {w: i for i, w in enumerate(order)}
     prefixes = []
-    for n, (label, own) in enumerate(templates):
-        ordered, needed = [w for w in order if w in own], needed_words(len(own))
+    for n, (label, _, own) in enumerate(templates.all):
+        ordered, needed = sorted(own, key=place.get), needed_words(len(own))
         prefixes += [F.struct(F.lit(word).alias("word"), F.lit(at).alias("place"),
-                              F.lit(n).alias("number"), F.lit(label).alias("label"), F.lit(needed).alias("needed"),
-                              _literal(ordered).alias("template"))
+                              F.lit(n).alias("number"), F.lit(label).alias("label"),
+                              F.lit(needed).alias("needed"), _literal(ordered).alias("template"))
                      for at, word in enumerate(ordered[:len(ordered) - needed + 1])]
     index = rows.sparkSession.range(1).select(F.inline(F.array(*prefixes)))
+    runs = rows.where("hits IS NOT NULL").select(
+        *KEY, F.inline(_runs(F.col("hits"), templates.literal(place))))
+    blocks = runs.unionByName(rows.select(*KEY, F.lit(None).cast("int").alias("of"),
+                                          F.explode("lines").alias("seen")))
     ordered = blocks.withColumn("seen", F.array_intersect(_literal(order), "seen"))
     enough = (F.size("seen") >= F.col("needed")) & (
         F.least(F.size("seen") - F.col("at"), F.size("template") - F.col("place")) >= F.col("needed"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -129,6 +130,56 @@ def test_notices_wrapped_over_lines(spark):
         len(wanted): set(), len(wanted) + 1: set()}
 
 
+def _met_by_any_run(text, templates):
+    """Labels and best share over all lines and all runs of words, each counted in full."""
+    words = [w for w in re.split(licenses.BREAKS, (text or "").lower()) if w]
+    lines = [set(re.split(licenses.BREAKS, line)) for line in (text or "").lower().split("\n")]
+    met = {}
+    for label, template in templates:
+        own, length = set(licenses.template_words(template)), licenses.run_words(template)
+        runs = [set(words[i:i + length]) for i in range(max(1, len(words) - length + 1))]
+        share = max(len(own & block) / len(own) for block in lines + runs)
+        if share >= licenses.CONTAINMENT:
+            met[label] = max(share, met.get(label, 0))
+    return met
+
+
+def test_scan_equals_comparing_every_run(spark):
+    draw = random.Random(8)
+    # made-up templates and texts that hold most of their words, some in the wrong place
+    templates = [("a", "k0 k1 k2 k3 k4 k5 k6 k7 k8 k9 k10"), ("b", "k1 k1 m1 m2 m3 m2"), ("c", "k5")]
+    templates += [("d", " ".join(f"k{i % 13} n{i}" for i in range(15)))]
+    texts = [None, "", "k5", "x " * 50]
+    for _ in range(300):
+        words = draw.choice(templates)[1].split()
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(words) + 1)
+            words[at:at + draw.randrange(2)] = draw.choice([[], ["x"], ["k3"], ["\n"], ["x"] * 9])
+        around = [draw.choice(["x", "k1", "k9", "m2", "\n"]) for _ in range(12)]
+        texts.append(" ".join(around[:6] + words + around[6:]))
+    table = spark.createDataFrame(templates + [("none", " .")], "label string, text string")
+    docs = documents(spark, texts)
+    for given in (templates, table):
+        got = {r.doc_id: r for r in licenses.scan(docs, given).collect()}
+        for i, text in enumerate(texts):
+            want = _met_by_any_run(text, templates)
+            assert set(got[i].met) == set(want), text
+            assert math.isclose(got[i].score, max(want.values(), default=0))
+
+
+def test_scan_of_long_texts_empty_tables_and_repeated_rows(spark):
+    notice = " ".join(licenses.TEMPLATES[1][1].split())
+    common = "the of to this software is in any and or with without a copy permission "
+    long = common * 35_000 + notice.replace(" ", "\n") + common * 35_000      # a million words
+    row = licenses.scan(documents(spark, [long])).first()
+    assert (row.n_words, row.met) == (len(long.split()), ["mit"])
+    docs = documents(spark, [notice, "MIT License"])
+    rows = licenses.scan(docs.union(docs)).collect()
+    assert sorted((r.n_words, *r.met) for r in rows) == [(2,), (2,)] + [
+        (len(notice.split()), "mit")] * 2
+    assert licenses.scan(docs.limit(0)).collect() == []
+
+
 def test_mix_meets_targets(spark):
     texts = [" ".join(["w"] * (1 + i * 7 % 90)) for i in range(900)] + [None, "", "w " * 4000]
     sources = ["a"] * 5 + ["b", "c", None]
