@@ -31,8 +31,7 @@ from ghgframe.plans.emitters import WS
 from ghgframe.session import run_folder, saved
 from ghgframe.sources import store
 from ghgframe.sources.tables import read_table, stream_table
-from ghgframe.streaming.runner import (batch_log_sink, read_batch_log, reused,
-                                       run_to_completion, start_stream, stream_checkpoint)
+from ghgframe.streaming.runner import reused, run_to_completion, start_stream, stream_checkpoint
 
 LATE_DAYS = 30
 
@@ -67,13 +66,23 @@ def ledger_stream(readings: DataFrame) -> DataFrame:
                  F.max("_batch_at").alias("last_batch_at")))
 
 
+def _latest_updates(updates: DataFrame) -> DataFrame:
+    """The last of several updates of a reading, which has the largest count."""
+    # one max_by per fixed-width column keeps the aggregate hash-based
+    return updates.groupBy("reading_id").agg(
+        *[F.max_by(c, "n_copies").alias(c) for c in updates.columns if c != "reading_id"])
+
+
+def ledger_sink(folder: str):
+    """Keep the ledger table current: each batch adds its updates."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store.merge_into(batch, folder, _latest_updates, batch_id + 1)
+    return sink
+
+
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The current ledger: the last update of every reading id."""
-    log = read_batch_log(spark, folder, LEDGER_SCHEMA)
-    # every update of a reading carries the same values and a growing count;
-    # one max_by per fixed-width column keeps the aggregate hash-based
-    return log.groupBy("reading_id").agg(
-        *[F.max_by(c, "n_copies").alias(c) for c in log.columns if c != "reading_id"])
+    return store.read_merged(spark, folder, _latest_updates, LEDGER_SCHEMA)
 
 
 READING_COLUMNS = ["reading_id", "facility_id", "unit_id", "reading_date", "emissions",
@@ -91,18 +100,17 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str, output_dir: str |
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliver each reading once; return every reading with first arrival and copy count.
 
-    One stream keeps the reading ledger.  Each batch logs its ledger updates
-    and appends the readings first seen in it to ``<output_dir>/readings``,
-    one committed version per batch, so a restart neither loses nor repeats
+    One stream keeps the reading ledger.  Each batch adds its updates to the ledger
+    and the readings first seen in it to ``<output_dir>/readings``, as one
+    committed version each, so a restart neither loses nor repeats
     a reading.  The returned table comes from the ledger.
     """
     out = (output_dir or run_folder(spark, "dedup-readings")).rstrip("/")
-    ledger_log = batch_log_sink(f"{out}/ledger")
-    delivered = batch_log_sink(f"{out}/readings")
+    ledger = ledger_sink(f"{out}/ledger")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ledger_log(batch, batch_id)
-        delivered(new_readings(batch), batch_id)
+        ledger(batch, batch_id)
+        store.merge_into(new_readings(batch), f"{out}/readings", _as_they_are, batch_id + 1)
 
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(ledger_stream(source), "dedup_readings",
@@ -115,9 +123,14 @@ DELIVERED_SCHEMA = ("reading_id bigint, facility_id bigint, unit_id int, reading
                     "emissions double, first_received_at timestamp_ntz")
 
 
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def delivered_readings(spark: SparkSession, output_dir: str) -> DataFrame:
     """The de-duplicated readings appended so far by ``stream_dedup_readings``."""
-    return read_batch_log(spark, f"{output_dir.rstrip('/')}/readings", DELIVERED_SCHEMA)
+    return store.read_merged(spark, f"{output_dir.rstrip('/')}/readings", _as_they_are,
+                             DELIVERED_SCHEMA)
 
 
 def late_readings(ledger: DataFrame) -> DataFrame:
@@ -133,29 +146,31 @@ LATE_SCHEMA = ("reading_id bigint, facility_id bigint, unit_id int, reading_date
                "emissions double, first_received_at timestamp_ntz, days_late int")
 
 
+def _first_arrivals(late: DataFrame) -> DataFrame:
+    return late.groupBy("reading_id").agg(
+        *[F.min_by(c, "first_received_at").alias(c) for c in late.columns if c != "reading_id"])
+
+
 def stream_late_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                          checkpoint_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Side output of late readings.
 
-    Each batch of ledger updates is logged, and its late readings are written
-    to the quarantine log ``<output_dir>/late_readings`` in the same batch.
+    Each batch of ledger updates goes to the ledger, and its late readings
+    to the quarantine table ``<output_dir>/late_readings`` in the same batch.
     """
     out = (output_dir or run_folder(spark, "late-readings")).rstrip("/")
-    ledger_log = batch_log_sink(f"{out}/ledger")
-    late_log = batch_log_sink(f"{out}/late_readings")
+    ledger, late = ledger_sink(f"{out}/ledger"), f"{out}/late_readings"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ledger_log(batch, batch_id)
-        late_log(late_readings(batch), batch_id)
+        ledger(batch, batch_id)
+        store.merge_into(late_readings(batch), late, _first_arrivals, batch_id + 1)
 
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(ledger_stream(source), "late_readings",
                       stream_checkpoint(out, "late-readings", checkpoint_dir),
                       sink=reused(sink), output_mode="update")
-    late = read_batch_log(spark, f"{out}/late_readings", LATE_SCHEMA)
-    return late.groupBy("reading_id").agg(
-        *[F.min_by(c, "first_received_at").alias(c) for c in late.columns if c != "reading_id"])
+    return store.read_merged(spark, late, _first_arrivals, LATE_SCHEMA)
 
 
 def monthly_totals_stream(readings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
@@ -417,7 +432,7 @@ def start_reading_ledger(spark: SparkSession, data_dir: str, output_dir: str, ch
     """
     source = stream_table(spark, data_dir, "facility_readings")
     return start_stream(ledger_stream(source), "reading_ledger", checkpoint_dir,
-                        sink=batch_log_sink(f"{output_dir.rstrip('/')}/ledger"),
+                        sink=ledger_sink(f"{output_dir.rstrip('/')}/ledger"),
                         output_mode="update", processing_time=processing_time)
 
 
