@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ghgframe.functions.states import STATES, state_name
 from ghgframe.functions.text import state_code
-from ghgframe.operators import cleaning, industry, ranks, regional, temporal
+from ghgframe.operators import cleaning, industry, nearby, ranks, regional, temporal
 from ghgframe.sources.tables import read_table
 
 
@@ -531,3 +531,11 @@ SELECT year, facility_id, total_emissions, row_number() OVER w AS national_rank,
                  / sum(total_emissions) OVER (PARTITION BY year) END AS cumulative_share
 FROM t WINDOW w AS (PARTITION BY year ORDER BY total_emissions DESC, facility_id)
 """
+
+
+def nearby_emissions(spark: SparkSession, data_dir: str, radius_km: float = 10.0) -> DataFrame:
+    """The emissions of all other facilities near each facility and year.
+
+    High sums mark places where many emitters stand close together.
+    """
+    return nearby.nearby_emissions(emitter_rows(spark, data_dir), radius_km)
