@@ -4,10 +4,12 @@ A source's target over its size is the number of copies that each of its documen
 get on average.  The whole part is given to every document; the fractional parts are rounded
 in pairs.  Each pair moves words from one document to the other until one of the two has no
 or a full copy, in the direction drawn at random so that no document is favoured; the sum of
-words stays what it was.  Documents are dealt into groups of bounded size that do this side
-by side, each group leaves at most one open document per source, and the open ones are
-rounded in further rounds until a source has a single one, which is drawn alone.  The taken
-words of a source hence differ from its target by less than its largest document.
+words stays what it was.  Documents are dealt into groups of bounded size, by their source and
+at random, that do this side by side.  Each group leaves at most one open document per source,
+and the open ones are rounded in further rounds, with fewer groups for each source, until a
+source has a single one, which is drawn alone.  The taken words of a source hence differ from
+its target by less than its largest document.  Neither many sources nor a large one make a
+group large.
 
 A document's size is its number of words; null texts have none.  Null is a source of its own.
 Draws depend on the document id and the round only, so reruns agree.
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ghgframe.llm.texts import KEY, row_key, take_copies, text_of, words
+from ghgframe.operators.ranks import running_totals
 from ghgframe.session import saved
 
 WEIGHTS = [5, 2, 1]
@@ -40,25 +43,24 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     weight.  So a source gets its cap or ``level * weight`` with one level for all, found by
     running sums over the sources in the order in which they reach their caps.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
+        "of", F.lit(0))
+    places = running_totals(totals, ["of"], [F.col("source").asc_nulls_last()], [])
     weights = F.array(*[F.lit(float(w)) for w in WEIGHTS])
-    capped = totals.select(
-        "source", "source_size", F.get(weights, place % len(WEIGHTS)).alias("weight"),
+    capped = places.select(
+        "of", "source", "source_size",
+        F.get(weights, ((F.col("_place") - 1) % len(WEIGHTS)).cast("int")).alias("weight"),
         (MAX_COPIES * F.col("source_size")).cast("double").alias("cap"))
-    order = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
-    before, rest = (order.rowsBetween(Window.unboundedPreceding, -1),
-                    order.rowsBetween(0, Window.unboundedFollowing))
-    everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding,
-                                                      Window.unboundedFollowing)
-    level = ((TOTAL_SHARE * F.sum("source_size").over(everything)
-              - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(rest))
-    levelled = capped.withColumn("level", level)
-    holds = F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))
+    filled = running_totals(capped, ["of"], [F.col("cap") / F.col("weight"),
+                                             F.col("source").asc_nulls_last()],
+                            ["source_size", "cap", "weight"])
+    level = ((TOTAL_SHARE * F.col("source_size_all") - (F.col("cap_so_far") - F.col("cap")))
+             / (F.col("weight_all") - F.col("weight_so_far") + F.col("weight")))
     # levels rise up to the first source that stays under its cap and fall after it
-    return (levelled.withColumn("level", F.max(holds).over(everything))
-            .select("source", "source_size", F.coalesce(
-                F.least("cap", F.col("level") * F.col("weight")), "cap").alias("target")))
+    holds = F.when(level * F.col("weight") <= F.col("cap"), level)
+    common = F.lit(filled.agg(F.max(holds)).first()[0]).cast("double")
+    return filled.select("source", "source_size", F.coalesce(
+        F.least("cap", common * F.col("weight")), "cap").alias("target"))
 
 
 def round_pairs(rows: pd.DataFrame) -> pd.DataFrame:
@@ -92,12 +94,14 @@ def round_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     return rows
 
 
-def _round(rows: DataFrame, level: int, group_rows: int, n_rows: int) -> DataFrame:
-    """One level of the tree: deal the rows into groups and round within each."""
-    pieces = max(1, math.ceil(n_rows / group_rows))
+def _round(rows: DataFrame, level: int, splits: int, n_groups: int) -> DataFrame:
+    """One level of the tree: round within ``n_groups`` groups, ``splits`` for each source."""
+    kinds = max(1, math.ceil(n_groups / splits))
+    split = F.pmod(F.xxhash64("row_no", F.lit(level)), F.lit(splits))
+    kind = F.pmod(F.xxhash64("source", F.lit(level)), F.lit(kinds))
     dealt = rows.withColumns({
         "draw": F.xxhash64(F.lit(level), "row_no").bitwiseAND((1 << 53) - 1) / float(1 << 53),
-        "piece": F.pmod(F.xxhash64("row_no", F.lit(level)), F.lit(pieces)).cast("int")})
+        "piece": (split * kinds + kind).cast("int")})
     return dealt.groupBy("piece").applyInPandas(round_pairs, FIELDS)
 
 
@@ -118,18 +122,21 @@ def copy_numbers(docs: DataFrame, group_rows: int = GROUP_ROWS,
     fractions = (wanted.where((F.col("size") > 0) & (F.col("average") > whole))
                  .select("source", (F.col("average") - whole).alias("copies"), "size",
                          F.col(KEY[0]).alias("row_no")))
-    level, n_rows, done = 0, rows.count(), []
-    state = saved(_round(fractions, level, group_rows, n_rows), "mix")
+    # a source with many rows is split over several groups, small ones share a group
+    largest, n_rows = rows.groupBy("source").count().agg(
+        F.coalesce(F.max("count"), F.lit(0)), F.coalesce(F.sum("count"), F.lit(0))).first()
+    splits, level, done = max(1, math.ceil(largest / group_rows)), 0, []
+    state = saved(_round(fractions, level, splits, math.ceil(n_rows / group_rows)), "mix")
     while True:
         still_open = state.where("copies > 0 and copies < 1").select("source", "copies", "size",
                                                                      "row_no")
         done.append(state.where("copies = 1").select("row_no"))
-        n_open, n_sources = still_open.agg(F.count(F.lit(1)), F.count_distinct(
-            F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")))).first()
         level += 1
-        if n_open == n_sources:
+        if splits == 1:
             break
-        state = saved(_round(still_open, level, max(open_rows, 2 * n_sources), n_open), "mix")
+        splits = math.ceil(splits / open_rows)
+        state = saved(_round(still_open, level, splits, math.ceil(still_open.count() / open_rows)),
+                      "mix")
     last = still_open.where(
         F.xxhash64(F.lit(level), "row_no").bitwiseAND((1 << 53) - 1) / float(1 << 53)
         < F.col("copies")).select("row_no")

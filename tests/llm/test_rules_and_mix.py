@@ -201,6 +201,18 @@ def test_mix_meets_targets(spark):
     assert mixing.copy_numbers(docs.limit(0)).count() == 0
 
 
+def test_mix_of_many_sources(spark):
+    texts = ["w " * (1 + i * 7 % 40) for i in range(2000)] + ["w " * 30] * 1000
+    sources = [f"s{i % 600}" for i in range(2000)] + ["large"] * 1000
+    rows = mixing.copy_numbers(documents(spark, texts, sources), group_rows=100, open_rows=5).collect()
+    taken, largest, target = Counter(), Counter(), {r.source: r.target for r in rows}
+    for r in rows:
+        taken[r.source] += r.copies * r.size
+        largest[r.source] = max(largest[r.source], r.size)
+    assert len(rows) == 3000 and len(target) == 601
+    assert all(abs(taken[s] - target[s]) <= largest[s] for s in target)
+
+
 def test_mix_of_repeated_rows(spark):
     docs = documents(spark, ["one two three"], ["a"])
     repeated = docs.union(docs).union(docs).union(docs)
