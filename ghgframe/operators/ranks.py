@@ -92,31 +92,31 @@ def group_positions(df: DataFrame, keys: list[str], order: list[str],
             .drop("_gidx", "_first", "_pid"))
 
 
-def running_totals(df: DataFrame, keys: list[str], order: list[Column], value: str,
+def running_totals(df: DataFrame, keys: list[str], order: list[Column], values: list[str],
                    num_partitions: int | None = None) -> DataFrame:
-    """Add each row's place in its group, the total of ``value`` so far and that of the group.
+    """Add each row's place in its group, and per value its total so far and in the group.
 
-    ``_place`` counts from 1 in ``order``, which should leave no ties; ``_so_far`` includes
-    the row itself.  A group may lie in several sort partitions: each adds up its own rows and
-    starts from the totals of those before it.
+    ``_place`` counts from 1 in ``order``, which should leave no ties; ``<value>_so_far``
+    includes the row itself, ``<value>_all`` is the total of the group.  A group may lie in
+    several sort partitions: each adds up its own rows and starts from the totals of those
+    before it.
     """
     pieces = checkpointed(
         df.repartitionByRange(num_partitions or sort_partitions(df), *keys, *order)
-        .withColumn("_piece", F.spark_partition_id()))
+        .withColumns({"_piece": F.spark_partition_id(), "_one": F.lit(1).cast("long")}))
+    sums = {"_one": "_place", **{v: f"{v}_so_far" for v in values}}
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (pieces.groupBy(*keys, "_piece")
-              .agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_total"))
-              .select(*keys, "_piece", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_r"),
-                      F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_t"),
-                      F.sum("_total").over(group).alias("_all")))
-    here = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    so_far = F.sum(value).over(here.rowsBetween(Window.unboundedPreceding, 0))
-    placed = pieces.withColumns({"_place": F.row_number().over(here), "_so_far": so_far})
+    totals = (pieces.groupBy(*keys, "_piece").agg(*[F.sum(v).alias(f"_of_{v}") for v in sums])
+              .select(*keys, "_piece", *[F.coalesce(F.sum(f"_of_{v}").over(earlier), F.lit(0))
+                                         .alias(f"_before_{v}") for v in sums],
+                      *[F.sum(f"_of_{v}").over(group).alias(f"{v}_all") for v in values]))
+    here = (Window.partitionBy(*keys, "_piece").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, 0))
+    placed = pieces.withColumns({name: F.sum(v).over(here) for v, name in sums.items()})
     return (_null_safe_join(placed, totals, [*keys, "_piece"])
-            .withColumns({"_place": F.col("_r") + F.col("_place"),
-                          "_so_far": F.col("_t") + F.col("_so_far")})
-            .drop("_piece", "_r", "_t"))
+            .withColumns({name: F.col(f"_before_{v}") + F.col(name) for v, name in sums.items()})
+            .drop("_piece", "_one", *[f"_before_{v}" for v in sums]))
 
 
 def _counted_values(df: DataFrame, keys: list[str], value: str,

@@ -516,10 +516,11 @@ def national_emission_concentration(spark: SparkSession, data_dir: str) -> DataF
     totals = (emitter_rows(spark, data_dir).where(F.col("year").isNotNull())
               .groupBy("year", "facility_id").agg(regional.total().alias("total_emissions")))
     ranked = ranks.running_totals(totals, ["year"], [F.desc("total_emissions"), F.asc("facility_id")],
-                                  "total_emissions")
+                                  ["total_emissions"])
+    whole = F.col("total_emissions_all")
     return ranked.select(
-        "year", "facility_id", "total_emissions", F.col("_place").cast("long").alias("national_rank"),
-        F.when(F.col("_all") != 0, F.col("_so_far") / F.col("_all")).alias("cumulative_share"))
+        "year", "facility_id", "total_emissions", F.col("_place").alias("national_rank"),
+        F.when(whole != 0, F.col("total_emissions_so_far") / whole).alias("cumulative_share"))
 
 
 NATIONAL_EMISSION_CONCENTRATION_SQL = EMITTER_ROWS_SQL + """,
