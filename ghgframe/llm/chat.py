@@ -4,11 +4,12 @@ A log has one row per event: ``conv_id``, ``seq``, ``kind``, ``role`` and ``text
 starts a new message, a ``delta`` adds text to the current one, an ``edit`` replaces its text, and
 ``regenerate`` empties it for the deltas that follow.  Events of a conversation are folded in the
 order of ``seq`` (null last; ties by kind, role and text).  Every row counts, repeated ones too; null
-texts and roles are empty, and a line break in a role becomes a space.
+texts and roles are empty.
 
 A message is rendered as ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line
 break.  Inside roles and texts each ``<|`` gets a backslash after the ``<``, and one more if
 backslashes stand there already, so no control string can appear and the texts can be read back.
+A line break in a role, which would end it, is written as ``<n|``.
 A conversation becomes one row, as its training example is one text.
 """
 
@@ -29,6 +30,14 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
+def escaped_role(role: Column) -> Column:
+    return F.replace(F.regexp_replace(role, r"<(\\*)(n?)\|", r"<\\$1$2|"), F.lit("\n"), F.lit("<n|"))
+
+
+def unescaped_role(role: Column) -> Column:
+    return F.regexp_replace(F.replace(role, F.lit("<n|"), F.lit("\n")), r"<\\(\\*)(n?)\|", r"<$1$2|")
+
+
 def turn_events(turns: DataFrame) -> DataFrame:
     """Events of a table of finished turns (``conv_id``, ``turn``, ``role``, ``text``)."""
     return turns.select("conv_id", F.col("turn").alias("seq"), F.lit("message").alias("kind"),
@@ -59,7 +68,7 @@ def rendered(events: DataFrame) -> DataFrame:
     characters from 0, of each text that is learned."""
     before = (Window.partitionBy("conv_id").orderBy("number")
               .rowsBetween(Window.unboundedPreceding, -1))
-    head = F.concat(F.lit(START), escaped(F.translate("role", "\n", " ")), F.lit("\n"))
+    head = F.concat(F.lit(START), escaped_role(F.col("role")), F.lit("\n"))
     body = F.struct((F.coalesce(F.sum(F.length("shown")).over(before), F.lit(0))
                      + F.length("head")).cast("int").alias("start"),
                     F.length("body").alias("length"))
@@ -81,7 +90,7 @@ def read_turns(formatted: Column) -> Column:
     def turn(part):
         plain = F.substr(part, F.lit(len(START) + 1))
         role = F.substring_index(plain, "\n", 1)
-        return F.struct(unescaped(role).alias("role"), unescaped(
+        return F.struct(unescaped_role(role).alias("role"), unescaped(
             F.substr(plain, F.length(role) + 2)).alias("text"))
     return F.transform(shown, turn)
 

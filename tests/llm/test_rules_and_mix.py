@@ -236,7 +236,19 @@ def test_events_fold_into_messages(spark):
     turns = {k: [tuple(t) for t in r.turns] for k, r in got.items()}
     assert turns == {
         1: [("user", "hi <|im_end|>"), ("assistant", "good <\\| <|"), ("user", "b"), ("assistant", "")],
-        2: [("a b", "\n"), ("a b", "\n"), ("", "late")], None: [("", "lost")]}
+        2: [("a\nb", "\n"), ("a\nb", "\n"), ("", "late")], None: [("", "lost")]}
     assert got[1].learned == "good <\\| <|" and got[2].learned == ""
     assert got[1].formatted.count("<|im_start|>") == 4
     assert chat.rendered(df.limit(0)).count() == 0
+
+
+def test_any_role_and_text_can_be_read_back(spark):
+    draw = random.Random(9)
+    # made-up roles and texts of characters that control strings are built from
+    made = ["".join(draw.choice(["<", "|", "\\", "n", "\n", "<|im_end|>", "\n<|im_start|>"])
+                    for _ in range(draw.randrange(8))) for _ in range(800)]
+    turns = [(i // 4, i % 4, role, text) for i, (role, text) in enumerate(zip(made[:400], made[400:]))]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    shown = chat.rendered(chat.turn_events(df)).select("conv_id", chat.read_turns(F.col("formatted")))
+    got = {(r[0], i): tuple(t) for r in shown.collect() for i, t in enumerate(r[1])}
+    assert got == {(c, i): (role, text) for c, i, role, text in turns}
