@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.data_dir or not args.output_dir:
         parser.error("give a known job, a data folder and an output folder ('list' shows jobs)")
-    from ghgframe.session import build_session
+    from ghgframe.session import build_session, remove_saved
     spark = build_session(master=args.master)
     result = run_job(available[args.job], spark, args.data_dir, state=args.state,
                      year=args.year)
@@ -79,6 +79,7 @@ def main(argv: list[str] | None = None) -> int:
         writer.option("header", True).option("escape", '"').csv(args.output_dir)
     else:
         writer.parquet(args.output_dir)
+    remove_saved(spark)
     return 0
 
 

@@ -95,12 +95,30 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return saved
 
 
+#: Folders of the tables that this process saved, by application.
+_SAVED: dict[str, list[str]] = {}
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet to a new shared folder and return the table read back.
 
     Unlike a checkpoint the table keeps column pruning, filters and size statistics, so
-    later joins can be planned on its real size.
+    later joins can be planned on its real size.  ``remove_saved`` removes the folders.
     """
     path = run_folder(df.sparkSession, purpose)
+    _SAVED.setdefault(df.sparkSession.sparkContext.applicationId, []).append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_saved(spark: SparkSession) -> int:
+    """Remove the intermediate tables that this application saved; returns their number.
+
+    Call it between jobs, once their results are written: a result that was not written yet
+    may still read these tables.  Output tables are not touched.
+    """
+    folders = _SAVED.pop(spark.sparkContext.applicationId, [])
+    for folder in folders:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return len(folders)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ghgframe import session
 from ghgframe.session import checkpoint_root, checkpointed, run_folder
 
 
@@ -30,3 +31,16 @@ def test_checkpointed_plan_reads_saved_rows(spark):
     assert first == again
     assert "ExistingRDD" in saved._jdf.queryExecution().toString() or "LogicalRDD" in \
         saved._jdf.queryExecution().toString()
+
+
+def test_saved_tables_can_be_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_SAVED", {})
+    (tmp_path / "other").mkdir()
+    spark.conf.set("ghgframe.output.dir", str(tmp_path))
+    try:
+        tables = [session.saved(spark.range(5), "a"), session.saved(spark.range(7), "b")]
+    finally:
+        spark.conf.unset("ghgframe.output.dir")
+    assert [t.count() for t in tables] == [5, 7]
+    assert session.remove_saved(spark) == 2 and session.remove_saved(spark) == 0
+    assert [p.name for p in tmp_path.iterdir()] == ["other"]
