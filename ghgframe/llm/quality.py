@@ -25,7 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ghgframe.llm.texts import KEY, WHITE, let, row_key, take_copies, text_of, words
+from ghgframe.llm.texts import WHITE, let, text_of, words
 from ghgframe.session import saved
 
 SYMBOLS = "#*$%&|<>"
@@ -192,9 +192,12 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns."""
-    measured = saved(measure(docs.select(
-        "doc_id", "lang", "text", *row_key(F.col("doc_id"), F.col("text"), F.col("source"))))
-        .drop("text"), "measures")
-    kept = judge(measured, fit_cutoffs(measured, labels)).where("kept")
-    return take_copies(docs, kept.select(*KEY, F.lit(1).alias("copies")))
+    """The rows of ``docs`` that pass, with their own columns.
+
+    Rows are saved with their measures, so that they can be filtered where they are read: no
+    text is shuffled.
+    """
+    measured = saved(measure(docs.select(F.struct("*").alias("row"), "doc_id", "lang", "text"))
+                     .drop("text"), "measures")
+    cutoffs = fit_cutoffs(measured.drop("row"), labels)
+    return judge(measured, cutoffs).where("kept").select("row.*")
