@@ -86,9 +86,8 @@ def approx_distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.approx_distinct_facilities(read_table(spark, data_dir, "facility_readings"))
 
 
-def monthly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box statistics per facility and calendar month, always twelve months."""
-    rows = readings(spark, data_dir)
+def monthly_boxes(rows: DataFrame) -> DataFrame:
+    """Box statistics per facility and calendar month of unique readings, always twelve months."""
     boxes = ranks.box_statistics(rows.withColumn("month", F.month("reading_date")),
                                  ["facility_id", "month"], "emissions")
     months = (rows.select("facility_id").distinct()
@@ -100,6 +99,11 @@ def monthly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                     "low_whisker", "high_whisker", "n_outliers"))
 
 
+def monthly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics per facility and calendar month, always twelve months."""
+    return monthly_boxes(readings(spark, data_dir))
+
+
 MONTHLY_DISTRIBUTION_SQL = READINGS_SQL + """,
 v AS (SELECT facility_id, CAST(month(reading_date) AS INT) AS month, em FROM r
       WHERE em IS NOT NULL),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ghgframe.functions.states import STATES
 from ghgframe.operators import bootstrap, geo, industry, ranks, regional, temporal
 from ghgframe.plans.emitters import emitter_rows
-from ghgframe.plans.readings import readings
+from ghgframe.plans.readings import monthly_boxes, readings
 from ghgframe.session import checkpointed, saved
 from ghgframe.sources.tables import read_table
 
@@ -162,8 +162,6 @@ def series_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     unique = checkpointed(readings(spark, data_dir).select(
         "reading_id", "facility_id", "unit_id", "reading_date", "emissions"))
     band = bootstrap.mean_band(unique, "facility_id", "reading_date", "emissions")
-    boxes = ranks.box_statistics(unique.withColumn("month", F.month("reading_date")),
-                                 ["facility_id", "month"], "emissions")
     rolled = ranks.rolling_mean(unique, ["facility_id", "unit_id"],
                                 ["reading_date", "reading_id"], "emissions", size=6)
     rolling = (rolled.groupBy("facility_id", "reading_date")
@@ -172,7 +170,7 @@ def series_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union([
         to_long(band, "daily_mean_band", ["facility_id", "reading_date"],
                 ["n", "mean_emissions", "lower", "upper"], state=None),
-        to_long(boxes, "monthly_boxes", ["facility_id", "month"],
+        to_long(monthly_boxes(unique), "monthly_boxes", ["facility_id", "month"],
                 ["n", "q1", "median", "q3", "low_whisker", "high_whisker", "n_outliers"],
                 state=None),
         to_long(annual, "annual_mean", ["year"], ["mean_emissions"]),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ghgframe.plans import emitters, geo, reports
+from ghgframe.plans import emitters, geo, readings, reports
 from tests.conftest import close
 
 # dataset of a bundle: the job that gives the same table, its key and its values
@@ -36,12 +36,22 @@ REGIONAL = {
     "county_boxes": (emitters.county_distribution, ["county"],
                      ["q1", "median", "q3", "low_whisker", "high_whisker", "n_outliers"]),
 }
+SERIES = {
+    "daily_mean_band": (readings.daily_mean_band, ["facility_id", "reading_date"],
+                        ["mean_emissions", "lower", "upper"]),
+    "monthly_boxes": (readings.monthly_distribution, ["facility_id", "month"],
+                      ["q1", "median", "q3", "low_whisker", "high_whisker", "n_outliers"]),
+    "annual_mean": STATE_REPORT["annual_mean"],
+    "rolling_series": (readings.rolling_series, ["facility_id", "reading_date"],
+                       ["actual", "rolling"]),
+}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("bundle,tables", [(reports.state_emissions_report, STATE_REPORT),
-                                           (reports.regional_map_datasets, REGIONAL)],
-                         ids=["state report", "regional"])
+                                           (reports.regional_map_datasets, REGIONAL),
+                                           (reports.series_chart_datasets, SERIES)],
+                         ids=["state report", "regional", "series"])
 def test_bundles_hold_the_tables_of_the_single_jobs(spark, request, folder, bundle, tables):
     data_dir = request.getfixturevalue(folder)
     got = {}
@@ -59,13 +69,3 @@ def test_bundles_hold_the_tables_of_the_single_jobs(spark, request, folder, bund
         assert got[dataset].keys() == want.keys(), dataset
         for k, value in want.items():
             assert close(got[dataset][k], None if value is None else float(value)), (dataset, k)
-
-
-def test_regional_and_series_bundles_run(spark, small_dir):
-    regional = reports.regional_map_datasets(spark, small_dir)
-    names = {r["dataset"] for r in regional.select("dataset").distinct().collect()}
-    assert names == {"county_map", "county_labels", "sector_ranking", "sector_composition",
-                     "annual_total", "facility_counts", "county_boxes"}
-    series = reports.series_chart_datasets(spark, small_dir)
-    names = {r["dataset"] for r in series.select("dataset").distinct().collect()}
-    assert names == {"daily_mean_band", "monthly_boxes", "annual_mean", "rolling_series"}
