@@ -74,15 +74,19 @@ def variant_masks(max_bits: int) -> list[tuple[int, int]]:
 
 def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct fingerprints in column ``fingerprint`` that differ
-    in at most ``max_bits`` bits."""
+    in at most ``max_bits`` bits.
+
+    Spark's size estimate does not count the rows that ``explode`` adds, so without the hint it
+    would broadcast over a hundred variants of every fingerprint through the driver.
+    """
     own = F.col("fingerprint")
     variants = prints.select("fingerprint", F.explode(F.array(*[
         own.bitwiseAND(keep).bitwiseXOR(flip) for keep, flip in variant_masks(max_bits)
     ])).alias("variant"))
     a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
     met = F.col("a.variant") == F.col("b.variant")
-    return (variants.alias("a")
-            .join(variants.alias("b"), met & (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits))
+    near = (a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits)
+    return (variants.alias("a").join(variants.alias("b").hint("merge"), met & near)
             .select(a.alias("a"), b.alias("b")).distinct())
 
 

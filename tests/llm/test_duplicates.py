@@ -104,6 +104,12 @@ def test_linked_pairs_are_all_within_distance(spark, max_bits):
                    if a < b and ((a ^ b) % (1 << 64)).bit_count() <= max_bits}
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.linked_pairs(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def without_repeated_windows(texts, size):
     found = [[w for w in re.split(f"[{WHITE}]+", t or "") if w] for t in texts]
     seen = Counter(tuple(w[i:i + size]) for w in found for i in range(len(w) - size + 1))
