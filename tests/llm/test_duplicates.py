@@ -110,6 +110,17 @@ def test_variants_of_fingerprints_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
 
 
+def test_near_duplicates_broadcast_little(spark):
+    docs = documents(spark, sentences(41, 3000, 8)).drop("copies")
+    # the smallest hash table of several keys takes 4 MB, the variants of 3000 texts over 8
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        assert simhash.near_duplicate_groups(docs, 3, 3).count() == 3000
+        assert simhash.distinct_documents(docs, 3, 3).count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def without_repeated_windows(texts, size):
     found = [[w for w in re.split(f"[{WHITE}]+", t or "") if w] for t in texts]
     seen = Counter(tuple(w[i:i + size]) for w in found for i in range(len(w) - size + 1))
