@@ -90,7 +90,9 @@ def nearby_emissions(rows: DataFrame, radius_km: float = 10.0) -> DataFrame:
         F.count_if(~F.col("roams")).alias("n"),
         F.coalesce(F.sum(F.when(~F.col("roams"), F.col("own"))), F.lit(0).cast(EXACT)).alias("total")),
         "emitter-places")
-    circles = places.select(*PLACE, F.inline(grid.reached(F.col("latitude"), F.col("longitude"))))
+    # Spark's size estimate counts a place once, not once per cell, and would broadcast the cells
+    circles = places.select(*PLACE, F.inline(grid.reached(
+        F.col("latitude"), F.col("longitude")))).hint("merge")
 
     def within(others: DataFrame) -> DataFrame:
         other = _in_cells(others, grid).withColumnsRenamed({"latitude": "lat", "longitude": "lon"})

@@ -74,3 +74,11 @@ def test_many_facilities_at_one_place(spark):
                                       "2.0D AS longitude", "0.1D AS emissions")
     rows = nearby_emissions(df).collect()
     assert {(r.n_nearby, r.nearby_emissions) for r in rows} == {(2999, 299.9)}
+
+
+def test_cells_of_circles_are_not_broadcast(spark):
+    df = spark.range(4000).selectExpr("id AS facility_id", "2020 AS year", "89.0D AS latitude",
+                                      "id * 0.05D - 100 AS longitude", "1.0D AS emissions")
+    plan = nearby_emissions(df)._jdf.queryExecution().executedPlan().toString()
+    cells = [line for line in plan.splitlines() if "Join" in line and "band" in line]
+    assert len(cells) == 1 and "SortMergeJoin" in cells[0], cells
