@@ -24,16 +24,18 @@ BAND = StructType([StructField("lower", DoubleType()), StructField("upper", Doub
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-DRAWS_AT_ONCE = 4_000_000
+#: Arrays of this many numbers stay in a core's cache.
+DRAWS_AT_ONCE = 25_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """The splitmix64 finaliser: a well-spread 64-bit hash of each value."""
     x = x ^ (x >> np.uint64(30))
-    x = x * _M1
-    x = x ^ (x >> np.uint64(27))
-    x = x * _M2
-    return x ^ (x >> np.uint64(31))
+    x *= _M1
+    x ^= x >> np.uint64(27)
+    x *= _M2
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _exact_moments(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,11 +61,12 @@ def _calibrated_quantiles(matrix: np.ndarray, means: np.ndarray, levels: list[fl
     scale = np.where(deviation > 0, deviation, 1.0)
     ordered = np.sort(means, axis=1)
     z = (ordered - centre[:, None]) / scale[:, None]
-    powers = np.stack([np.ones_like(z), z, z ** 2, z ** 3], axis=2)
+    square = z * z
+    powers = np.stack([np.ones_like(z), z, square, square * z], axis=1)
     exact = np.stack([np.ones_like(skew), np.zeros_like(skew), np.ones_like(skew), skew], axis=1)
-    gram = powers.transpose(0, 2, 1) @ powers
-    weights = powers @ (np.linalg.pinv(gram, hermitian=True) @ exact[:, :, None])
-    below = np.cumsum(weights[:, :, 0], axis=1)
+    gram = powers @ powers.transpose(0, 2, 1)
+    factors = np.linalg.pinv(gram, hermitian=True) @ exact[:, :, None]
+    below = np.cumsum((factors.transpose(0, 2, 1) @ powers)[:, 0], axis=1)
     last = means.shape[1] - 1
     found = []
     for level in levels:
@@ -75,17 +78,21 @@ def _calibrated_quantiles(matrix: np.ndarray, means: np.ndarray, levels: list[fl
 
 
 def _resampled_means(matrix: np.ndarray, base: np.ndarray, replicates: int) -> np.ndarray:
-    """Means of ``replicates`` resamples of each row, in chunks of at most DRAWS_AT_ONCE draws
-    (or one resample, if a row is longer)."""
+    """Means of ``replicates`` resamples of each row, added up draw by draw, at most
+    DRAWS_AT_ONCE at a time (or one for each row, if there are more rows)."""
     rows, n = matrix.shape
+    size, starts = np.uint64(n), np.arange(rows)[:, None] * n
     means = np.empty((rows, replicates))
-    step = max(1, DRAWS_AT_ONCE // (rows * n))
+    step = max(1, DRAWS_AT_ONCE // rows)
     for first in range(0, replicates, step):
         number = np.arange(first, min(first + step, replicates), dtype=np.uint64)
-        draw = number[:, None] * np.uint64(n) + np.arange(n, dtype=np.uint64)[None, :]
-        h = _mix(base[:, None, None] ^ (draw[None, :, :] * _GOLDEN))
-        picked = (h % np.uint64(n)).astype(np.int64)
-        means[:, first:first + step] = matrix[np.arange(rows)[:, None, None], picked].mean(axis=2)
+        total = np.zeros((rows, len(number)))
+        for nth in range(n):
+            draw = (number * size + np.uint64(nth)) * _GOLDEN
+            h = _mix(base[:, None] ^ draw[None, :])
+            h -= h // size * size       # the remainder; dividing by one number is much faster
+            total += matrix.take(h.astype(np.int64) + starts)
+        means[:, first:first + step] = total / n
     return means
 
 
@@ -109,7 +116,7 @@ def _bands(values: list[np.ndarray], keys: np.ndarray, days: np.ndarray, seed: i
             if n == 1:
                 lower[rows] = upper[rows] = [values[i][0] for i in rows]
                 continue
-            step = max(1, DRAWS_AT_ONCE // (replicates * n))
+            step = max(1, DRAWS_AT_ONCE // max(replicates, n))
             for start in range(0, len(rows), step):
                 part = rows[start:start + step]
                 matrix = np.stack([values[i] for i in part])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -104,3 +105,16 @@ def test_bootstrap_of_one_long_group_is_resampled_in_chunks():
     spread = values.std() / np.sqrt(len(values))
     assert abs((lower[0] - values.mean()) / spread + 1.96) < 0.5
     assert abs((upper[0] - values.mean()) / spread - 1.96) < 0.5
+
+
+def test_resampling_works_in_small_arrays():
+    values = [np.array([i, i + 1.5]) for i in range(2000)]
+    days = np.arange(2000)
+    tracemalloc.start()
+    try:
+        lower, upper = bootstrap._bands(values, days, days, 1, 1000, 0.95)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (lower == days).all() and (upper == days + 1.5).all()
+    assert peak < 10_000_000
