@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ghgframe.llm.texts import KEY, LOWER, UPPER, row_key, take_copies
 from ghgframe.operators.components import connected_components
+from ghgframe.operators.heavy import with_lowest
 from ghgframe.session import saved
 
 HASH_SEED = 42
@@ -94,17 +95,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) ->
     """One narrow row per row of ``docs``: id, fingerprint, the group that links within
     ``max_bits`` bits reach from it, and the group's smallest id (null if all its ids are null).
 
-    ``component`` is a fingerprint of the group and names it; ids need not be unique."""
+    ``component`` is a fingerprint of the group and names it; ids need not be unique.  Tables
+    that grow with the documents are joined by a shuffle: even below Spark's broadcast limit
+    their hash tables would take several times that limit on the driver."""
     prints = saved(with_fingerprints(docs, shingle_words).select(
         "doc_id", "fingerprint", *row_key(F.col("doc_id"), F.col("text"), F.col("source"))), "prints")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "prints")
     groups = connected_components(linked_pairs(distinct, max_bits)).withColumnRenamed(
         "node", "fingerprint")
-    grouped = distinct.join(groups, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(grouped.join(firsts, "component")
-                        .select("fingerprint", "component", "component_id"), "fingerprint")
+    grouped = saved(distinct.join(groups.hint("merge"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")), "groups")
+    named = with_lowest(grouped, "component", "first_id", "component_id")
+    return (prints.join(named.hint("merge"), "fingerprint")
             .select("doc_id", "fingerprint", "component", "component_id", *KEY))
 
 

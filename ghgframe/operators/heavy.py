@@ -22,14 +22,15 @@ def with_lowest(rows: DataFrame, key: str, value: str, into: str = "lowest") ->
     """``rows`` with the smallest ``value`` of their ``key`` in column ``into``.
 
     ``rows`` is read three times, so it should be a stored table or close to one.  Rows with a
-    null key are left out.
+    null key are left out.  The other keys can be as many as the rows; the hint keeps Spark from
+    collecting them on the driver to broadcast them.
     """
     lowest = saved(rows.where(F.col(key).isNotNull()).groupBy(key)
                    .agg(F.min(value).alias(into), F.count(F.lit(1)).alias("_rows")), "lowest")
     total = lowest.agg(F.sum("_rows")).first()[0] or 0
     is_heavy = F.col("_rows") * ONE_IN > total
     heavy = F.broadcast(lowest.where(is_heavy).drop("_rows"))
-    others = lowest.where(~is_heavy).drop("_rows")
+    others = lowest.where(~is_heavy).drop("_rows").hint("merge")
     columns = [*rows.columns, into]
     return (rows.join(heavy, key).select(*columns)
             .union(rows.join(heavy, key, "left_anti").join(others, key).select(*columns)))

@@ -121,6 +121,19 @@ def test_near_duplicates_broadcast_little(spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
 
 
+def test_fingerprints_of_all_documents_are_not_broadcast(spark):
+    docs = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 10).alias("text"),
+        F.lit("web").alias("source"))
+    # the smallest hash table of one key takes 1 MB, that of all documents over 2
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1536k")
+    try:
+        found = simhash.near_duplicate_groups(docs, 3, 3).groupBy("component_id").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {tuple(r) for r in found} == {(i, 6000) for i in range(10)}
+
+
 def without_repeated_windows(texts, size):
     found = [[w for w in re.split(f"[{WHITE}]+", t or "") if w] for t in texts]
     seen = Counter(tuple(w[i:i + size]) for w in found for i in range(len(w) - size + 1))

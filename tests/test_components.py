@@ -69,3 +69,14 @@ def test_lowest_value_of_frequent_rare_and_null_keys(spark):
         lowest[k] = min(v, lowest.get(k, v))
     got = sorted(tuple(r) for r in with_lowest(df, "k", "v").collect())
     assert got == sorted((k, v, x, lowest[k]) for k, v, x in rows if k is not None)
+
+
+def test_lowest_values_of_many_keys_are_not_broadcast(spark):
+    rows = spark.range(120_000).select((F.col("id") % 60_000).alias("k"), F.col("id").alias("v"))
+    # the smallest hash table takes 1 MB, that of all keys over 2
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1536k")
+    try:
+        found = with_lowest(rows, "k", "v")
+        assert found.where("lowest = k").count() == 120_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
