agency_facility_links: names are cut into pieces once

Symptom: linking 4,928 agency facilities to 15,228 federal names took 51 s, almost all of it in single tasks that only prepared names.
Evidence: to number repeated two-letter pieces, each piece of a name cut the whole name into pieces again; the two stages doing this took 18 s each.
Fix: names are joined on their different pieces, which need no numbers and bound the edits just as well, so a name is cut in one pass; links and distances stay the same.
Effect: at 1 GB of input CPU 902 -> 401 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 5154 -> 1746 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 207 -> 79 s, peak JVM execution memory of a task 811 -> 811 MB; with hot keys, at 1 GB of input CPU 968 -> 411 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -1,10 +1,10 @@
 """The most similar name by edit distance, exact at any distance.
 
 Two names within ``r`` edits share most of their two-letter pieces: each edit spoils two of
-them at most.  So if both names list their pieces in one fixed order, such a pair has a piece
-in common among the first ``2 r + 1`` of each.  Names are joined on these pieces, pairs whose
-lengths differ too much are dropped, and the rest is measured.  A name whose nearest one lies
-within the radius is settled; the others go on to the next, wider radius.  The few that are
+them at most.  So if both names list their different pieces in one fixed order, such a pair has
+a piece in common among the first ``2 r + 1`` of each.  Names are joined on these pieces, pairs
+whose lengths differ too much are dropped, and the rest is measured.  A name whose nearest one
+lies within the radius is settled; the others go on to the next, wider radius.  The few that are
 far from every name are in the end compared with all distinct names of their group.
 """
 
@@ -20,17 +20,11 @@ PIECE = 2
 
 
 def _pieces(name: Column, radius: int) -> Column:
-    """Hashes of the pieces to join on; a piece that occurs again counts as another one."""
-    size = F.length(name)
-    pieces = F.when(size >= PIECE, F.transform(F.sequence(F.lit(1), size - PIECE + 1),
-                                               lambda i: F.substring(name, i, PIECE)))
-    pieces = F.coalesce(pieces, F.array().cast("array<string>"))
-    numbered = F.transform(pieces, lambda p, i: F.xxhash64(
-        p, F.size(F.filter(F.slice(pieces, F.lit(1), i), lambda q: q == p))))
-    first = F.slice(F.sort_array(numbered), 1, PIECE * radius + 1)
-    # two names this short may have no piece in common
-    return F.when(size < PIECE * (radius + 1), F.array_append(first, F.lit(0).cast("long"))
-                  ).otherwise(first)
+    """Hashes of the different pieces to join on."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name) - PIECE + 1, F.lit(1)))
+    pieces = F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring(name, i, PIECE))))
+    # names with fewer pieces than that may have none in common, so they keep a 0 that all share
+    return F.slice(F.array_append(F.sort_array(pieces), F.lit(0).cast("long")), 1, PIECE * radius + 1)
 
 
 def _nearest(pairs: DataFrame, group: list[str], distance: Column) -> DataFrame:

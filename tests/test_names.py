@@ -6,8 +6,9 @@ import random
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
-from ghgframe.operators.names import nearest_names
+from ghgframe.operators.names import _pieces, nearest_names
 from ghgframe.plans import agency
 from ghgframe.sources.tables import read_table
 
@@ -51,6 +52,23 @@ def test_equals_comparing_all_pairs(spark, radii):
                      for g, n in names if g in ("x", "y") and n is not None}
 
 
+def test_names_that_repeat_a_few_pieces(spark):
+    known = [("A" * 30, 1), ("AB" * 15, 2), ("CD" * 12, 3), ("", 4), ("A", 5)]
+    names = ["A" * 27, "B" + "AB" * 13, "DC" * 12, "AXA" * 8, "XY", "B", "CXD" * 8]
+    got = nearest_names(spark.createDataFrame([("x", n) for n in names], "g string, name string"),
+                        spark.createDataFrame([("x", *k) for k in known],
+                                              "g string, known_name string, id long"), ["g"])
+    assert {r.name: (r.distance, r.id) for r in got.collect()} == {
+        n: _nearest(n, known) for n in names}
+
+
+def test_a_name_is_cut_into_pieces_once(spark):
+    cut = spark.range(1).select(F.col("id").cast("string").alias("name")).select(
+        _pieces(F.col("name"), 3).alias("pieces"))
+    plan = cut._jdf.queryExecution().analyzed().toString()
+    assert plan.count("substring(") == 1, plan
+
+
 def _key(text):
     return " ".join(unicodedata.normalize("NFC", text).upper().split())
 
