@@ -31,7 +31,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d{9})-([0-9a-f]*)[0-9a-f]{12}(-additions)?$")
@@ -142,9 +142,20 @@ def write_version(table: DataFrame, table_dir: str, version: int) -> str:
     return next(f for n, f in _newest_first(spark, table_dir) if n == version)
 
 
-def merge_into(updates: DataFrame, table_dir: str, combine: Combine, version: int | None = None
-               ) -> int:
-    """Add ``updates`` to the table; returns the version written (or found committed)."""
+def _write_counted(rows: DataFrame, folder: str) -> int:
+    """Write ``rows`` as Parquet and return their number, taken while they are written."""
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("n_rows")).write.parquet(folder)
+    return written.get["n_rows"]
+
+
+def merge_into(updates: DataFrame, table_dir: str, combine: Combine, version: int | None = None,
+               persisted: bool = False, combined: bool = False) -> int:
+    """Add ``updates`` to the table; returns the version written (or found committed).
+
+    Updates that are read from a ``persisted`` table are not persisted once more.  Updates that
+    are ``combined`` already, which ``combine`` alone would not change, are written as they are.
+    """
     spark, root = updates.sparkSession, table_dir.rstrip("/")
     previous = latest_version(spark, root)
     if version is None:
@@ -155,10 +166,14 @@ def merge_into(updates: DataFrame, table_dir: str, combine: Combine, version: in
         return previous[0]
     additions = _additions(spark, previous[1]) if previous else []
     name = _new_name(spark, version)
-    updates = updates.persist()
+    # combined updates that no earlier addition can be joined with are only written, not counted first
+    read_once = combined and not additions
+    keep = not (read_once or persisted)
+    if keep:
+        updates = updates.persist()
     try:
-        size, joined = updates.count(), []
-        if size:
+        size, joined = None if read_once else updates.count(), []
+        if size != 0:
             while additions and additions[-1][1] <= 2 * size:
                 folder, n_rows = additions.pop()
                 joined.append(f"{root}/{folder}")
@@ -166,10 +181,13 @@ def merge_into(updates: DataFrame, table_dir: str, combine: Combine, version: in
             rows = updates
             if joined:
                 rows = spark.read.schema(updates.schema).parquet(*joined).unionByName(updates)
-            combine(rows).write.parquet(f"{root}/rows/{name}")
-            additions.append((f"rows/{name}", spark.read.parquet(f"{root}/rows/{name}").count()))
+            n_rows = _write_counted(rows if combined and not joined else combine(rows),
+                                    f"{root}/rows/{name}")
+            if n_rows:
+                additions.append((f"rows/{name}", n_rows))
     finally:
-        updates.unpersist()
+        if keep:
+            updates.unpersist()
     (spark.createDataFrame([(i, *a) for i, a in enumerate(additions)],
                            "place int, folder string, n_rows bigint").coalesce(1)
      .write.parquet(f"{root}/v={name}{ADDITIONS}"))

@@ -74,9 +74,10 @@ def _latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def ledger_sink(folder: str):
-    """Keep the ledger table current: each batch adds its updates."""
+    """Keep the ledger table current: each persisted batch adds its updates, one per reading."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into(batch, folder, _latest_updates, batch_id + 1)
+        store.merge_into(batch, folder, _latest_updates, batch_id + 1, persisted=True,
+                         combined=True)
     return sink
 
 
@@ -110,7 +111,8 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str, output_dir: str |
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ledger(batch, batch_id)
-        store.merge_into(new_readings(batch), f"{out}/readings", _as_they_are, batch_id + 1)
+        store.merge_into(new_readings(batch), f"{out}/readings", _as_they_are, batch_id + 1,
+                         persisted=True, combined=True)
 
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(ledger_stream(source), "dedup_readings",
@@ -164,7 +166,8 @@ def stream_late_readings(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ledger(batch, batch_id)
-        store.merge_into(late_readings(batch), late, _first_arrivals, batch_id + 1)
+        store.merge_into(late_readings(batch), late, _first_arrivals, batch_id + 1,
+                         persisted=True, combined=True)
 
     source = stream_table(spark, data_dir, "facility_readings", max_files_per_trigger)
     run_to_completion(ledger_stream(source), "late_readings",
@@ -432,7 +435,7 @@ def start_reading_ledger(spark: SparkSession, data_dir: str, output_dir: str, ch
     """
     source = stream_table(spark, data_dir, "facility_readings")
     return start_stream(ledger_stream(source), "reading_ledger", checkpoint_dir,
-                        sink=ledger_sink(f"{output_dir.rstrip('/')}/ledger"),
+                        sink=reused(ledger_sink(f"{output_dir.rstrip('/')}/ledger")),
                         output_mode="update", processing_time=processing_time)
 
 

@@ -96,6 +96,26 @@ def test_stream_dedup_readings(spark, sf_dir, split_readings):
     _compare(appended, [w[:6] for w in want], ["reading_id"])
 
 
+@pytest.mark.parametrize("job", [streams.stream_dedup_readings, streams.stream_late_readings])
+def test_ledger_updates_of_a_batch_are_computed_once(spark, small_dir, monkeypatch, job):
+    seen, ledger = spark.sparkContext.accumulator(0), streams.ledger_stream
+
+    def counted(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows
+
+    def watched(readings):
+        updates = ledger(readings)
+        return updates.mapInPandas(counted, updates.schema)
+
+    monkeypatch.setattr(streams, "ledger_stream", watched)
+    job(spark, small_dir)
+    ids = duckdb.sql("SELECT count(DISTINCT reading_id) "
+                     f"FROM '{small_dir}/facility_readings.parquet'").fetchall()[0][0]
+    assert seen.value == ids
+
+
 def test_stream_late_readings(spark, sf_dir, split_readings):
     got, _ = _two_runs(spark, streams.stream_late_readings, _fresh(split_readings))
     want = duckdb.sql(f"""
