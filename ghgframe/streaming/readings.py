@@ -212,17 +212,17 @@ def _month_totals(on_time: DataFrame) -> DataFrame:
     once = on_time.groupBy("reading_id").agg(
         *[F.min_by(c, "first_received_at").alias(c)
           for c in ("month", "facility_id", "emissions")])
-    return (once.groupBy("facility_id", "month")
+    return (once.where(F.col("facility_id").isNotNull()).groupBy("facility_id", "month")
             .agg(F.coalesce(F.sum(nan_to_null("emissions")), F.lit(0.0)).alias("total_emissions"),
                  F.count(F.lit(1)).alias("n_readings")))
 
 
 def monthly_totals_sink(log_dir: str, totals_dir: str):
-    """Log each batch's on-time readings by month, then refresh the touched months' totals.
+    """Refresh the totals of the months a batch touches, then log its on-time readings by month.
 
     The log is one table partitioned by month, appended to by each batch.
-    Only the (facility, month) pairs of the batch are recomputed, from
-    the log's partitions of those months, and upserted into the keyed totals
+    Only the (facility, month) pairs of the batch are recomputed, from its own
+    rows and the log's partitions of those months, and upserted into the keyed totals
     table; the batch id orders the upserts.  A replayed batch may append its
     rows again, which changes nothing, since totals count each reading id once.
     """
@@ -230,17 +230,21 @@ def monthly_totals_sink(log_dir: str, totals_dir: str):
         spark = batch.sparkSession
         rows = (batch.withColumn("month", month_start("reading_date"))
                 .withColumn("batch", F.lit(batch_id).cast("long")))
-        # one writer per month keeps the log at one file per month and batch
-        rows.repartition("month").write.mode("append").partitionBy("month").parquet(log_dir)
-        touched = rows.select("facility_id", "month").distinct()
-        months = [r[0] for r in touched.select("month").distinct().collect()]
+        months = [r[0] for r in rows.select("month").distinct().collect()]
         if not months:
             return
-        log = (spark.read.schema(ON_TIME_SCHEMA).parquet(log_dir)
-               .where(F.col("month").isin(months)))
-        fresh = (_month_totals(log).join(touched, ["facility_id", "month"], "left_semi")
-                 .withColumn("batch", F.lit(batch_id).cast("long")))
-        store.merge_into(fresh, totals_dir, LAST_BATCH, batch_id + 1)
+        if store.path_exists(spark, log_dir):
+            log = (spark.read.schema(ON_TIME_SCHEMA).parquet(log_dir)
+                   .where(F.col("month").isin(months)))
+            touched = rows.select("facility_id", "month").distinct()
+            fresh = _month_totals(log.unionByName(rows)).join(
+                touched, ["facility_id", "month"], "left_semi")
+        else:
+            fresh = _month_totals(rows)
+        store.merge_into(fresh.withColumn("batch", F.lit(batch_id).cast("long")), totals_dir,
+                         LAST_BATCH, batch_id + 1, combined=True)
+        # one writer per month keeps the log at one file per month and batch
+        rows.repartition("month").write.mode("append").partitionBy("month").parquet(log_dir)
     return reused(sink)
 
 

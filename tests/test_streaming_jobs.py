@@ -138,6 +138,30 @@ def test_stream_monthly_totals(spark, sf_dir, split_readings):
     _compare(got, want, ["facility_id", "month"])
 
 
+def test_monthly_totals_do_not_read_a_batch_back_from_the_log(spark, tmp_path, monkeypatch):
+    import datetime as dt
+    files, merge = [], streams.store.merge_into
+
+    def watched(rows, *more, **named):
+        files.append(len(rows.inputFiles()))
+        return merge(rows, *more, **named)
+
+    monkeypatch.setattr(streams.store, "merge_into", watched)
+    sink = streams.monthly_totals_sink(f"{tmp_path}/log", f"{tmp_path}/totals")
+    day, month = dt.date(2020, 1, 5), dt.date(2020, 1, 1)
+    # made-up readings: one comes again later, one has no facility, one no value
+    batches = [[(1, 10, 5.0, 6), (2, 10, 1.0, 6), (3, None, 4.0, 7), (4, 20, 8.0, 7)], [],
+               [(1, 10, 5.0, 9), (5, 10, 2.0, 9), (6, 10, None, 9)]]
+    for i, batch in enumerate(batches):
+        rows = [(r, day, f, v, dt.datetime(2020, 1, at)) for r, f, v, at in batch]
+        sink(spark.createDataFrame(rows, "reading_id long, reading_date date, facility_id long, "
+                                         "emissions double, first_received_at timestamp_ntz"), i)
+    assert files == [0, 1]
+    totals = streams.store.read_merged(spark, f"{tmp_path}/totals", streams.LAST_BATCH,
+                                       streams.TOTALS_SCHEMA)
+    assert sorted(tuple(r)[:4] for r in totals.collect()) == [(10, month, 8.0, 4), (20, month, 8.0, 1)]
+
+
 def test_stream_unit_latest_reading(spark, sf_dir, split_readings):
     got, _ = _two_runs(spark, streams.stream_unit_latest_reading, _fresh(split_readings))
     want = duckdb.sql(f"""
